@@ -15,11 +15,13 @@ _MIN_ROWS_PER_SALT = 200
 def key_spread(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Over how many tasks a row's key should be spread: 1 unless the key is hot in `rows`.
 
-    The expression works on any DataFrame whose key columns have the same names and types. It
-    costs one pass over the keys of `rows`, which yields a map with at most `_BUCKETS` entries.
+    The expression works on any DataFrame with these key columns. It costs one pass over the keys
+    of `rows`, which yields a map with at most `_BUCKETS` entries.
     """
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    # Equal values of different types hash differently, so keys are brought to the measured type.
+    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(_BUCKETS))
     counted = rows.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("size"))
     share = F.greatest(F.sum("size") / salts, F.lit(_MIN_ROWS_PER_SALT))
     sizes = F.map_from_entries(F.collect_list(F.struct("bucket", "size")))
