@@ -1,17 +1,19 @@
 """Which accounts are active when."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardscope.domain import SITES
 from cardscope.functions.columns import as_rows, not_null, or_zero
-from cardscope.functions.dates import dated_through, each_day, month_of
-from cardscope.operators.activity import count_per_month, daily_transactions
+from cardscope.functions.dates import dated_through, day_block, each_day, months_from
+from cardscope.operators.activity import daily_transactions, month_bits
 from cardscope.operators.filters import approved_purchases, on_sites
-from cardscope.operators.grids import stacked, text_array, zero_filled
+from cardscope.operators.grids import add_up, stacked, text_array, zero_filled
 from cardscope.operators.joins import days_after
 from cardscope.operators.ranking import exact_median
+from cardscope.operators.skew import HotKeys
 from cardscope.periods import ReportWindow, month_start
+from cardscope.storage.scratch import materialize
 
 
 def account_activity_flows(purchases: DataFrame, window: ReportWindow) -> DataFrame:
@@ -26,15 +28,15 @@ def account_activity_flows(purchases: DataFrame, window: ReportWindow) -> DataFr
         .where(not_null("account_id") & on_sites() & dated_through("op_at", window.end))
         .groupBy("site", "account_id")
         .agg(
-            (month_of(F.min("op_at")) < F.lit(months[0])).alias("active_earlier"),
-            F.transform(count_per_month("op_at", months), lambda count: count > 0).alias("pattern"),
+            F.greatest(months_from(F.lit(months[0]), F.min("op_at")), F.lit(0)).alias("first_bit"),
+            month_bits("op_at", months).alias("pattern"),
         )
-        .groupBy("site", "active_earlier", "pattern")
+        .groupBy("site", "first_bit", "pattern")
         .agg(F.count("*").alias("accounts"))
     )
-    position = F.col("position")
-    now, last_month = F.get("pattern", position + 1), F.get("pattern", position)
-    seen = F.col("active_earlier") | F.array_contains(F.slice("pattern", 1, position + 1), True)
+    bit = F.col("position") + 1
+    now, last_month = F.getbit("pattern", bit) == 1, F.getbit("pattern", bit - 1) == 1
+    seen = F.col("first_bit") < bit
     flows = {
         "active": now,
         "first_time": now & ~seen,
@@ -54,33 +56,24 @@ def rolling_activity(purchases: DataFrame, window: ReportWindow, days: int = 30)
 
     An account enters the count with a purchase after a pause and leaves it `days` after the last
     purchase before the next pause. Adding up those entries and exits avoids copying every purchase
-    into each span that it belongs to.
+    into each span that it belongs to. No pause fits inside a block of `days` days, so the first
+    and last purchase of each block are all that is shuffled.
     """
     scanned = window.widened(before=days - 1)
-
-    def beside_pause(step: int) -> Column:
-        def is_edge(day: Column, position: Column) -> Column:
-            distance = F.abs(F.datediff(day, F.get("days", position + step)))
-            return F.coalesce(distance > days, F.lit(True))
-
-        return F.filter("days", is_edge)
-
+    in_order = Window.partitionBy("site", "account_id").orderBy("first_day")
     moves = as_rows(
-        [
-            {"edges": beside_pause(-1), "delay": F.lit(0), "active_accounts": F.lit(1)},
-            {"edges": beside_pause(1), "delay": F.lit(days), "active_accounts": F.lit(-1)},
-        ]
+        {"op_date": F.col(day), "active_accounts": F.lit(step)} for day, step in (("entry", 1), ("exit", -1))
     )
-    # An account's set of days is bounded by the length of the window.
-    entries_and_exits = (
+    entries_and_exits = add_up(
         approved_purchases(purchases, scanned)
         .where(on_sites() & not_null("account_id"))
-        .groupBy("site", "account_id")
-        .agg(F.sort_array(F.collect_set(F.to_date("op_at"))).alias("days"))
+        .groupBy("site", "account_id", day_block("op_at", days))
+        .agg(F.to_date(F.min("op_at")).alias("first_day"), F.date_add(F.max("op_at"), days).alias("exit"))
+        .withColumn("entry", F.greatest("first_day", F.lag("exit").over(in_order)))
         .select("site", moves)
-        .withColumn("edge", F.explode("edges"))
-        .select("site", F.date_add("edge", "delay").alias("op_date"), "active_accounts")
-        .where(dated_through("op_date", window.end))
+        .where(dated_through("op_date", window.end)),
+        ["site", "op_date"],
+        ["active_accounts"],
     )
     daily = zero_filled(
         stacked(daily_transactions(purchases, scanned), entries_and_exits),
@@ -101,18 +94,18 @@ def rolling_activity(purchases: DataFrame, window: ReportWindow, days: int = 30)
 def account_usage_profile(accounts: DataFrame, purchases: DataFrame, window: ReportWindow) -> DataFrame:
     """Recency, frequency and spend in the window for every account issued by its end."""
     bought = approved_purchases(purchases, window).where(not_null("account_id"))
-    marks = F.transform(count_per_month("op_at", window.months), lambda n: F.when(n > 0, "x"))
     usage = bought.groupBy("account_id").agg(
         F.count("*").alias("transactions"),
         F.count_if(F.col("card_type") == "virtual").alias("virtual_transactions"),
         F.sum("amount_usd").alias("volume_usd"),
-        F.array_join(marks, "", null_replacement=" ").alias("calendar"),
+        month_bits("op_at", window.months).alias("months"),
         days_after(F.max("op_at"), F.lit(window.end)).alias("days_since_last"),
     )
-    # The calendar has one character per month, so its words are the runs of active months.
-    streaks = F.transform(F.split("calendar", " "), lambda run: F.length(run))
+    usage = materialize(usage, "usage")
+    busiest = HotKeys(usage, ["account_id"], weight="transactions")
+    tickets = exact_median(bought, ["account_id"], "amount_usd", "median_ticket_usd", busiest)
+    streaks = F.transform(F.split(F.bin("months"), "0"), lambda ones: F.length(ones))
     issued = accounts.where(not_null("account_id") & dated_through("created_at", window.end))
-    tickets = exact_median(bought, ["account_id"], "amount_usd", "median_ticket_usd")
     return (
         issued.select("account_id")
         .distinct()
@@ -121,7 +114,7 @@ def account_usage_profile(accounts: DataFrame, purchases: DataFrame, window: Rep
         .select(
             "account_id",
             *[or_zero(c).alias(c) for c in ("transactions", "virtual_transactions", "volume_usd")],
-            or_zero(F.length(F.replace("calendar", F.lit(" ")))).alias("active_months"),
+            or_zero(F.bit_count("months")).alias("active_months"),
             or_zero(F.array_max(streaks)).alias("longest_streak"),
             "median_ticket_usd",
             "days_since_last",

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscope.domain import EARLY_SPEND_DAYS, HISTORY_START
-from cardscope.functions.columns import not_null
-from cardscope.functions.dates import dated_in
+from cardscope.functions.columns import as_rows, not_null
+from cardscope.functions.dates import dated_in, day_block
 from cardscope.functions.numbers import percent
 from cardscope.operators.accounts import original_accounts, primary_holders
 from cardscope.operators.grids import stacked
 from cardscope.operators.history import CUSTOMER_KEY, prospects
 from cardscope.operators.joins import days_after
 from cardscope.operators.sequences import with_earlier
-from cardscope.operators.skew import key_spread, salted_join
+from cardscope.operators.skew import HotKeys, salted_join
 from cardscope.operators.spend import daily_issues, daily_spend, match_early_days
 from cardscope.periods import ReportWindow
 from cardscope.plans.marts import by_month
@@ -29,31 +29,43 @@ def site_issues(accounts: DataFrame, window: ReportWindow) -> DataFrame:
     return daily_issues(accounts.where(not_null("account_id", "site")), window, ["site"]).drop("copies")
 
 
-def owned_issues(holders: DataFrame, issues: DataFrame, **days: Column) -> DataFrame:
-    """Per primary holder and site, the set of issue dates that pass each of the named tests.
-
-    An account's dates travel as one array, bounded by the calendar, so an account with many
-    holders and many rows does not yield every pair of them.
-    """
-    per_account = issues.groupBy("account_id", "site").agg(
-        *[F.collect_set(F.when(test, F.col("issue_date"))).alias(name) for name, test in days.items()]
-    )
-    return salted_join(primary_holders(holders), per_account, ["account_id"]).drop("account_id")
-
-
-def with_outcomes(candidates: DataFrame, owned: DataFrame, days: int = CONVERSION_DAYS) -> DataFrame:
-    """Adds to each prospect, for every array of dates in `owned`, whether one follows in time."""
-    outcomes = [column for column in owned.columns if column not in CUSTOMER_KEY]
+def with_outcomes(
+    candidates: DataFrame, holders: DataFrame, issues: DataFrame, **outcomes: Column
+) -> DataFrame:
+    """Adds one flag per named test: whether an issue that passes it followed the first proposal.
 
-    def in_time(day: Column) -> Column:
-        return days_after("first_at", day).between(0, days)
+    An issue counts if it is on the prospect's site, within `CONVERSION_DAYS` of `first_at`, and
+    of an account on which the customer is a primary holder.
 
+    The calendar is cut into blocks as long as that span, which so covers the end of one block and
+    the start of the next. An account's last issue in the one and first in the other settle the
+    matter, so its holders each meet one row instead of all of its issues.
+    """
+    block = day_block("issue_date", CONVERSION_DAYS + 1)
+    sides = as_rows({"block": block - back, "is_next": F.lit(back == 1)} for back in (0, 1))
+    day, is_next = F.col("issue_date"), F.col("is_next")
+    edges = [
+        F.struct(
+            F.max(F.when(test & ~is_next, day)).alias("last"), F.min(F.when(test & is_next, day)).alias("next")
+        ).alias(outcome)
+        for outcome, test in outcomes.items()
+    ]
+    block_key = ["account_id", "site", "block"]
+    blocks = issues.select("*", sides).groupBy(*block_key).agg(*edges)
+
+    def in_time(outcome: str) -> Column:
+        last, following = (days_after("first_at", f"{outcome}.{edge}") for edge in ("last", "next"))
+        return F.bool_or((last >= 0) | (following <= CONVERSION_DAYS)).alias(outcome)
+
+    owners = primary_holders(holders)
+    held = salted_join(owners, candidates.select(*CUSTOMER_KEY, "first_at"), ["customer_id"])
+    held = held.withColumn("block", day_block("first_at", CONVERSION_DAYS + 1))
     reached = (
-        salted_join(owned, candidates.select(*CUSTOMER_KEY, "first_at"), CUSTOMER_KEY)
+        salted_join(held, blocks, block_key, hot=HotKeys(owners, ["account_id"]))
         .groupBy(*CUSTOMER_KEY)
-        .agg(*[F.bool_or(F.exists(outcome, in_time)).alias(outcome) for outcome in outcomes])
+        .agg(*map(in_time, outcomes))
     )
-    return candidates.join(reached, list(CUSTOMER_KEY), "left").fillna(False, outcomes)
+    return candidates.join(reached, list(CUSTOMER_KEY), "left").fillna(False, list(outcomes))
 
 
 def conversion_funnel(
@@ -70,9 +82,9 @@ def conversion_funnel(
     issue_span = window.widened(after=CONVERSION_DAYS)
     spend = daily_spend(purchases, issue_span.widened(after=EARLY_SPEND_DAYS))
     issues = match_early_days(site_issues(accounts, issue_span), spend, EARLY_SPEND_DAYS)
-    owned = owned_issues(holders, issues, converted=F.lit(True), activated=not_null("op_date"))
+    steps = {"converted": F.lit(True), "activated": not_null("op_date")}
     funnel = by_month(
-        with_outcomes(prospects(proposals, window), materialize(owned, "owned-issues")),
+        with_outcomes(prospects(proposals, window), holders, issues, **steps),
         "first_at",
         ["site"],
         F.count("*").alias("prospects"),
@@ -114,7 +126,7 @@ def issuance_attribution(
         ties=[~is_offer],
         sums={"proposals_before": is_offer.cast("long")},
         maxima={"credited": F.when(is_offer, offer)},
-        spread=key_spread(stacked(offers, owned), CUSTOMER_KEY),
+        hot=HotKeys(stacked(offers, owned), CUSTOMER_KEY),
     )
     unowned = issued.where(~not_null(*CUSTOMER_KEY)).withColumn("proposals_before", F.lit(0))
     return stacked(timeline.where(~is_offer), unowned).select(

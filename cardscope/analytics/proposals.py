@@ -12,7 +12,7 @@ from cardscope.operators.grids import stacked
 from cardscope.operators.history import CUSTOMER_KEY
 from cardscope.operators.joins import days_after
 from cardscope.operators.sequences import with_earlier
-from cardscope.operators.skew import key_spread
+from cardscope.operators.skew import HotKeys
 from cardscope.periods import ReportWindow
 from cardscope.plans.marts import by_month
 
@@ -37,7 +37,7 @@ def repeat_proposal_transitions(
         "created_at",
         ties=["product_id"],
         maxima={"previous": F.struct("created_at", "product_id")},
-        spread=key_spread(offers, CUSTOMER_KEY),
+        hot=HotKeys(offers, CUSTOMER_KEY),
     )
     # Gaps are whole days, so the calendar bounds the distinct values that `median` holds.
     return (

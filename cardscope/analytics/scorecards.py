@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardscope.domain import HISTORY_START, SITES
@@ -22,17 +22,16 @@ def site_months(
 ) -> DataFrame:
     """Proposals, accounts issued, approved transactions and volume for every month and site."""
 
-    def entries(rows: DataFrame, time: str, count: str, *amounts: str) -> DataFrame:
+    def cells(rows: DataFrame, time: str, count: str, *measures: Column) -> DataFrame:
         counted = rows.where(on_sites() & dated_in(time, span))
-        return counted.select(month_of(time).alias("month"), "site", F.lit(1).alias(count), *amounts)
+        return counted.groupBy(month_of(time).alias("month"), "site").agg(F.count("*").alias(count), *measures)
 
-    bought = approved_purchases(purchases).withColumnRenamed("amount_usd", "volume_usd")
-    rows = stacked(
-        entries(proposals, "created_at", "proposals"),
-        entries(accounts, "created_at", "issued"),
-        entries(bought, "op_at", "transactions", "volume_usd"),
+    totals = stacked(
+        cells(proposals, "created_at", "proposals"),
+        cells(accounts, "created_at", "issued"),
+        cells(approved_purchases(purchases), "op_at", "transactions", F.sum("amount_usd").alias("volume_usd")),
     )
-    return zero_filled(rows, month=each_month(span), site=text_array(SITES))
+    return zero_filled(totals, month=each_month(span), site=text_array(SITES))
 
 
 def site_scorecard(

@@ -1,12 +1,15 @@
 """Approved volume cut in ways that the volume mart cannot offer."""
 
+from itertools import chain, combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardscope.functions.columns import not_null, or_zero, total
+from cardscope.functions.columns import not_null, total
 from cardscope.functions.dates import dated_in, month_key, month_of
 from cardscope.functions.numbers import percent, round_cents, whole_quotient
 from cardscope.operators.accounts import original_accounts
+from cardscope.operators.activity import month_bits
 from cardscope.operators.filters import (
     approved_purchases,
     is_approved,
@@ -14,38 +17,29 @@ from cardscope.operators.filters import (
     is_refund,
     on_sites,
 )
-from cardscope.operators.grids import add_up
+from cardscope.operators.grids import stacked, text_array
 from cardscope.operators.ranking import amount_band, with_rank_range
 from cardscope.periods import ReportWindow
 from cardscope.plans.marts import SITE_KEY, VOLUME_KEY, by_month
 
+_CARD_KEY = ["site", "card_type"]
 
-def _per_account(purchases: DataFrame, window: ReportWindow, *keys: str) -> DataFrame:
-    """Approved `transactions` and exact `volume_usd` per account, `month` and `keys`."""
-    return (
+
+def volume_by_product(accounts: DataFrame, purchases: DataFrame, window: ReportWindow) -> DataFrame:
+    """Volume per month, site of purchase and the product as which the account was first issued."""
+    account_months = (
         approved_purchases(purchases, window)
-        .groupBy("account_id", month_of("op_at").alias("month"), *keys)
+        .groupBy("account_id", month_of("op_at").alias("month"), "site")
         .agg(F.count("*").alias("transactions"), F.sum("amount_usd").alias("volume_usd"))
     )
-
-
-def _cell_figures(active_accounts: Column) -> list[Column]:
-    return [
+    products = original_accounts(accounts).select("account_id", "product_id")
+    return by_month(
+        account_months.join(products, "account_id", "left"),
+        "month",
+        ["site", "product_id"],
         total("transactions").alias("transactions"),
-        active_accounts.alias("active_accounts"),
+        F.count("account_id").alias("active_accounts"),
         round_cents(F.sum("volume_usd")).alias("volume_usd"),
-    ]
-
-
-def volume_by_product(accounts: DataFrame, purchases: DataFrame, window: ReportWindow) -> DataFrame:
-    """Volume per month, site of purchase and the product as which the account was first issued."""
-    products = original_accounts(accounts).select("account_id", "product_id")
-    return (
-        _per_account(purchases, window, "site")
-        .join(products, "account_id", "left")
-        .groupBy("month", "site", "product_id")
-        .agg(*_cell_figures(F.count("account_id")))
-        .withColumn("month", month_key("month"))
     )
 
 
@@ -53,18 +47,46 @@ def volume_subtotals(purchases: DataFrame, window: ReportWindow) -> DataFrame:
     """Volume and exact active accounts for every subtotal of month, site and card type.
 
     `total_level` adds 4, 2 and 1 for a month, site and card type that is left out.
+
+    A distinct count over a cube would shuffle eight rows per account and cell. Here an account's
+    active months travel as the bits of one integer and are unrolled after accounts are counted.
     """
-    cube = (
-        _per_account(purchases, window, "site", "card_type")
+    bought = approved_purchases(purchases, window)
+    sums = (
+        by_month(bought, "op_at", _CARD_KEY, F.count("*").alias("count"), F.sum("amount_usd").alias("exact"))
         .cube(*VOLUME_KEY)
-        .agg(F.grouping_id().alias("total_level"), *_cell_figures(F.count_distinct("account_id")))
+        .agg(
+            F.grouping_id().alias("total_level"),
+            F.sum("count").alias("transactions"),
+            round_cents(F.sum("exact")).alias("volume_usd"),
+        )
+    )
+    patterns = (
+        bought.where(not_null("account_id"))
+        .groupingSets(_with_account(_CARD_KEY), "account_id", *_CARD_KEY)
+        .agg(F.grouping_id().alias("total_level"), month_bits("op_at", window.months).alias("months"))
+        .groupBy("total_level", *_CARD_KEY, "months")
+        .agg(F.count("*").alias("active_accounts"))
     )
-    figures = [column for column in cube.columns if column != "total_level"]
-    return cube.withColumn("month", month_key("month")).select(
-        F.col("total_level").cast("int"), *figures
+    active_months = F.filter(text_array(window.month_keys), lambda _, bit: F.getbit("months", bit) == 1)
+    counts = patterns.withColumn("month", F.explode(F.array_append(active_months, F.lit(None).cast("string"))))
+    counts = counts.withColumn("total_level", F.col("total_level") + 4 * F.col("month").isNull().cast("int"))
+    return (
+        stacked(sums, counts)
+        .groupBy(F.col("total_level").cast("int"), *VOLUME_KEY)
+        .agg(
+            total("transactions").alias("transactions"),
+            total("active_accounts").alias("active_accounts"),
+            F.sum("volume_usd").alias("volume_usd"),
+        )
     )
 
 
+def _with_account(dimensions: list[str]) -> list[list[str]]:
+    subsets = (combinations(dimensions, size) for size in range(len(dimensions) + 1))
+    return [["account_id", *subset] for subset in chain.from_iterable(subsets)]
+
+
 def approval_and_refund_rates(operations: DataFrame, window: ReportWindow) -> DataFrame:
     """What gross volume leaves out: failed attempts, refunds and the net volume of each cell."""
     bought, refunded = is_purchase() & is_approved(), is_refund() & is_approved()
@@ -88,25 +110,35 @@ def approval_and_refund_rates(operations: DataFrame, window: ReportWindow) -> Da
 def top_spenders(purchases: DataFrame, window: ReportWindow, top: int = 10) -> DataFrame:
     """The `top` accounts by volume in each month and site, and their share of all its volume.
 
-    Spark applies the rank filter in each task before the shuffle, so no month is sorted whole.
+    Spark applies the rank filter in each task before the shuffle, so no month is sorted whole. The
+    month's total is ranked ahead of its accounts and so comes through the same scan.
     """
-    by_volume = Window.partitionBy(*SITE_KEY).orderBy(F.desc("volume_usd"), "account_id")
-    leaders = (
-        _per_account(purchases.where(on_sites() & not_null("account_id")), window, "site")
-        .withColumn("volume_usd", or_zero("volume_usd"))
-        .withColumn("position", F.row_number().over(by_volume))
-        .where(F.col("position") <= top)
-    )
-    operations = approved_purchases(purchases.where(on_sites()), window)
-    whole = add_up(operations.withColumn("month", month_of("op_at")), SITE_KEY, ["amount_usd"])
-    return leaders.join(whole, list(SITE_KEY)).select(
-        month_key("month").alias("month"),
-        "site",
-        "position",
-        "account_id",
-        "transactions",
-        "volume_usd",
-        percent("volume_usd", "amount_usd").alias("share_pct"),
+    is_total, cell = F.col("is_total"), Window.partitionBy(*SITE_KEY)
+    in_order = cell.orderBy(is_total.desc(), F.desc("volume_usd"), "account_id")
+    return (
+        approved_purchases(purchases, window)
+        .where(on_sites())
+        .withColumn("month", month_of("op_at"))
+        .groupingSets([[*SITE_KEY, "account_id"], list(SITE_KEY)], *SITE_KEY, "account_id")
+        .agg(
+            (F.grouping("account_id") == 1).alias("is_total"),
+            F.count("*").alias("transactions"),
+            total("amount_usd").alias("volume_usd"),
+        )
+        .where(is_total | not_null("account_id"))
+        .withColumn("place", F.row_number().over(in_order))
+        .where(F.col("place") <= top + 1)
+        .withColumn("share_pct", percent("volume_usd", F.first("volume_usd").over(in_order)))
+        .where(~is_total)
+        .select(
+            month_key("month").alias("month"),
+            "site",
+            (F.col("place") - 1).alias("position"),
+            "account_id",
+            "transactions",
+            "volume_usd",
+            "share_pct",
+        )
     )
 
 

@@ -34,6 +34,11 @@ def time_slot(time: ColumnOrName, minutes: int) -> Column:
     return F.floor((F.unix_date(F.to_date(time)).cast("long") * 1440 + minute_of_day) / minutes)
 
 
+def day_block(time: ColumnOrName, days: int) -> Column:
+    """The number of the block, `days` long and counted from 1970, in which a date lies."""
+    return F.floor(F.unix_date(F.to_date(time)) / days)
+
+
 def dated_from(time: ColumnOrName, first_day: date) -> Column:
     return F.to_date(time) >= F.lit(first_day)
 

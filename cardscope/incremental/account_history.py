@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardscope.functions.columns import as_rows, not_null
 from cardscope.operators.sequences import with_earlier
-from cardscope.operators.skew import key_spread
+from cardscope.operators.skew import HotKeys
 from cardscope.storage.scratch import materialize
 
 
@@ -26,7 +26,7 @@ def product_periods(accounts: DataFrame) -> DataFrame:
         ["account_id"],
         "loaded_at",
         maxima={"previous": F.struct("loaded_at", "state")},
-        spread=key_spread(loaded, ["account_id"]),
+        hot=HotKeys(loaded, ["account_id"]),
     )
     is_change = ~F.col("state").eqNullSafe(F.col("previous.state"))
     changes = materialize(compared.where(is_change).drop("previous"), "account-changes")

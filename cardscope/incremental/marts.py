@@ -12,7 +12,7 @@ from cardscope.functions.columns import not_null, or_zero, total
 from cardscope.functions.dates import dated_in, month_key
 from cardscope.functions.numbers import round_cents, rounded_ratio
 from cardscope.incremental.job import IncrementalJob
-from cardscope.incremental.merging import add_to_mart, candidates
+from cardscope.incremental.merging import BatchKeys, add_to_mart
 from cardscope.operators.filters import approved_purchases
 from cardscope.operators.grids import stacked
 from cardscope.operators.spend import COHORT_KEY, daily_issues, daily_totals, match_early_days
@@ -91,21 +91,20 @@ class EarlySpendJob(IncrementalJob):
         return update.append(DAILY_SPEND, spend, partition_by=month_key("op_date"))
 
     def new_matches(
-        self, old_issues: Table, new_issues: DataFrame, issue_months: list[str], new_spend: Table
+        self, issues: DataFrame, arrived: DataFrame, arrived_months: list[str], new_spend: Table
     ) -> DataFrame:
-        """The pairs of an issue and a day of spend of which at least one came with this batch."""
-        fresh = new_spend.read()
-        matches = [match_early_days(new_issues, fresh, self.days, "inner")]
-        waiting = old_issues.only(months_near(new_spend.partitions, before=self.days))
-        if waiting.pieces:
-            issues = candidates(waiting.read(), fresh, ["account_id"]).select(*new_issues.columns)
-            matches.append(match_early_days(issues, fresh, self.days, "inner"))
-        stored = self.store.table(DAILY_SPEND, like=fresh)
-        earlier = stored.only(months_near(issue_months, after=self.days))
+        """The pairs of an issue and a day of spend of which at least one is new.
+
+        `issues` carry `is_new_issue`; the new ones are among those that `arrived` with the batch.
+        """
+        spend = new_spend.read()
+        stored = self.store.table(DAILY_SPEND, like=spend)
+        earlier = stored.only(months_near(arrived_months, after=self.days))
+        spend = spend.withColumn("is_new_spend", F.lit(True))
         if earlier.pieces:
-            spend = candidates(earlier.read(), new_issues, ["account_id"])
-            matches.append(match_early_days(new_issues, spend, self.days, "inner"))
-        return stacked(*matches)
+            spend = stacked(spend, BatchKeys(arrived, ["account_id"]).candidates(earlier.read()))
+        matches = match_early_days(issues, spend, self.days, "inner")
+        return matches.where(F.col("is_new_issue") | F.col("is_new_spend"))
 
 
 def months_near(months: Sequence[str], before: int = 0, after: int = 0) -> set[str]:
@@ -128,14 +127,16 @@ class EarlySpendMart(EarlySpendJob):
             lambda: update.append(self.ISSUES, issues, partition_by="month"),
             lambda: self.append_spend(update, rows),
         )
-        new_issues, months = appended.read(), appended.partitions
+        arrived, months = appended.read(), appended.partitions
+        concerned = old_issues.only({*months, *months_near(new_spend.partitions, before=self.days)})
+        issues = stacked(arrived.withColumn("is_new_issue", F.lit(True)), concerned.read())
         new_accounts = (
-            stacked(new_issues, old_issues.only(months).read().withColumn("known", F.lit(True)))
+            issues.where(F.col("month").isin(months))
             .groupBy("account_id", *COHORT_KEY)
-            .agg((F.count("known") == 0).cast("long").alias("accounts"))
+            .agg((F.count("is_new_issue") == F.count("*")).cast("long").alias("accounts"))
             .drop("account_id")
         )
-        collected = self.new_matches(old_issues, new_issues, months, new_spend).select(
+        collected = self.new_matches(issues, arrived, months, new_spend).select(
             *COHORT_KEY, (F.col("spend_usd") * F.col("copies")).alias("exact_usd")
         )
         add_to_mart(update, MART, stacked(new_accounts, collected), COHORT_KEY, self._with_mean)

@@ -31,19 +31,28 @@ def touched_months(rows: DataFrame, month: ColumnOrName = "month") -> list[str]:
     return [row[0] for row in rows.select(month).distinct().collect()]
 
 
-def candidates(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key is in the batch, and the rare others with the same fingerprint.
+class BatchKeys:
+    """Tells the stored rows that a batch may concern from the rest, by a fingerprint of the key.
 
-    The range of the first key, an id, is pushed into the scan. The stored rows are only shuffled
-    if the batch is too large to broadcast.
+    The first key must be an id: its range is pushed into the scan. If the batch `is_small`, its
+    fingerprints are broadcast and the stored rows are never shuffled.
     """
-    lead = F.col(keys[0])
-    size, lowest, highest = incoming.agg(F.count("*"), F.min(lead), F.max(lead)).first()
-    wanted = incoming.select(F.xxhash64(*keys).alias("_fingerprint"))
-    if size <= BROADCAST_KEYS:
-        wanted = F.broadcast(wanted)
-    in_range = stored.where(lead.isNull() | lead.between(F.lit(lowest), F.lit(highest)))
-    return in_range.join(wanted, F.xxhash64(*keys) == F.col("_fingerprint"), "left_semi")
+
+    def __init__(self, incoming: DataFrame, keys: Sequence[str]) -> None:
+        lead = F.col(keys[0])
+        size, lowest, highest = incoming.agg(F.count("*"), F.min(lead), F.max(lead)).first()
+        self.is_small = size <= BROADCAST_KEYS
+        self._in_range = lead.isNull() | lead.between(F.lit(lowest or 0), F.lit(highest or 0))
+        self._matches = self._in_range & (F.xxhash64(*keys) == F.col("_fingerprint"))
+        fingerprints = incoming.select(F.xxhash64(*keys).alias("_fingerprint"))
+        self._fingerprints = F.broadcast(fingerprints) if self.is_small else fingerprints
+
+    def candidates(self, stored: DataFrame) -> DataFrame:
+        """The rows whose key is in the batch, and the rare others with the same fingerprint."""
+        return stored.join(self._fingerprints, self._matches, "left_semi")
+
+    def others(self, stored: DataFrame) -> DataFrame:
+        return stored.join(self._fingerprints, self._matches, "left_anti")
 
 
 def not_yet_stored(
@@ -56,7 +65,7 @@ def not_yet_stored(
     """
     if not table.pieces:
         return incoming
-    known = candidates(table.read(), incoming, keys).select(F.struct("*").alias("stored"))
+    known = BatchKeys(incoming, keys).candidates(table.read()).select(F.struct("*").alias("stored"))
     same_key = all_of(F.col(key).eqNullSafe(F.col(f"stored.{key}")) for key in keys)
     return incoming.join(known, same_key if covered is None else same_key & covered, "left_anti")
 
@@ -71,18 +80,22 @@ def upsert(
     """Merges a batch with one row per key into a table with one row per key.
 
     `combine` reduces rows to one per key. Only the files that hold one of the batch's keys are
-    rewritten, and they are written in key order to keep later batches to few files.
+    rewritten. With a small batch their other rows are copied without a shuffle, and the changed
+    rows, which are the likeliest to change again, end up in files of their own.
     """
-    stale = _files_with_keys(update.store.table(name, like=incoming), incoming, keys)
-    update.replace(stale, combine(stacked(stale.read(), incoming).repartitionByRange(*keys)))
-
-
-def _files_with_keys(table: Table, incoming: DataFrame, keys: Sequence[str]) -> Table:
+    table = update.store.table(name, like=incoming)
     if not table.pieces:
-        return table
-    stored = table.read().select(*keys, F.col("_metadata.file_name").alias("file"))
-    files = {row.file for row in candidates(stored, incoming, keys).select("file").distinct().collect()}
-    return table.with_pieces(piece for piece in table.pieces if piece.rpartition("/")[2] in files)
+        update.append(name, incoming.hint("rebalance"))
+        return
+    batch = BatchKeys(incoming, keys)
+    located = table.read().select(*keys, F.col("_metadata.file_name").alias("file"))
+    files = {row.file for row in batch.candidates(located).select("file").distinct().collect()}
+    stale = table.with_pieces(piece for piece in table.pieces if piece.rpartition("/")[2] in files)
+    old = stale.read()
+    if batch.is_small:
+        update.replace(stale, stacked(batch.others(old), combine(stacked(batch.candidates(old), incoming))))
+    else:
+        update.replace(stale, combine(stacked(old, incoming)))
 
 
 def log_replacements(
@@ -100,7 +113,7 @@ def log_replacements(
     entries = incoming.withColumn("replaced", F.when(F.lit(False), F.col("state")))
     log = update.store.table(name, like=entries)
     if log.pieces:
-        known = candidates(log.read(), incoming, keys).withColumn("replaced", F.col("state"))
+        known = BatchKeys(incoming, keys).candidates(log.read()).withColumn("replaced", F.col("state"))
         entries = (
             stacked(entries, known)
             .groupBy(*keys)

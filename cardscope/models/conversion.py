@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardscope.analytics.funnel import CONVERSION_DAYS, owned_issues, site_issues, with_outcomes
+from cardscope.analytics.funnel import CONVERSION_DAYS, site_issues, with_outcomes
 from cardscope.domain import HISTORY_START, PRODUCT_NAMES, SITES
 from cardscope.functions.columns import not_null
 from cardscope.functions.dates import dated_from, dated_through
@@ -47,8 +47,7 @@ def first_offers(
         .where(not_null("site", "first_at"))
     )
     issues = site_issues(accounts, ReportWindow(history_start, last_day).widened(after=CONVERSION_DAYS))
-    owned = owned_issues(holders, issues, converted=F.lit(True))
-    return with_outcomes(pairs, materialize(owned, "owned-issues"))
+    return with_outcomes(materialize(pairs, "first-offers"), holders, issues, converted=F.lit(True))
 
 
 def train(offers: DataFrame, store: Store) -> None:

@@ -78,7 +78,7 @@ def conversion_scores(
     tables, store = Portfolio.in_folder(spark, data_dir), output_store(spark, out_dir, "models")
     training, scoring = _training_and_scoring(run_date)
     offers = conversion.first_offers(tables.proposals, tables.holders, tables.accounts, scoring.end)
-    offers = materialize(offers, "first-offers")
+    offers = materialize(offers, "offer-outcomes")
     conversion.train(offers.where(dated_in("first_at", training)), store)
     return conversion.score(offers.where(dated_in("first_at", scoring)), store)
 

@@ -6,7 +6,7 @@ so an outlier cannot excuse itself. A short history is filled up with the portfo
 site on which the account was issued.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from cardscope.domain import CARD_TYPES, SITES
 from cardscope.functions.columns import not_null, or_zero
 from cardscope.operators.accounts import original_accounts
 from cardscope.operators.grids import text_array
-from cardscope.operators.skew import salted_join
+from cardscope.operators.skew import HotKeys, salted_join
 from cardscope.sources.schemas import OPERATION_COLUMNS
+from cardscope.storage.scratch import materialize
 
 # The portfolio's habits weigh as much as this many of an account's own operations.
 _PRIOR_OPERATIONS = 5
@@ -34,14 +35,14 @@ def unusual_operations(accounts: DataFrame, operations: DataFrame) -> DataFrame:
     """
     operations = operations.select(*OPERATION_COLUMNS)
     homes = original_accounts(accounts).select("account_id", _slot("site", SITES).alias("home_slot"))
-    profiles = (
-        _encoded(operations.where(not_null("account_id")))
-        .groupBy("account_id")
-        .agg(_profile().alias("own"))
-        .join(homes, "account_id", "left")
+    profiles = _encoded(operations).groupBy("account_id").agg(F.count("*").alias("operations"), *_tallies())
+    profiles = materialize(profiles.join(homes, "account_id", "left"), "account-habits")
+    identified = profiles.where(not_null("account_id")).select(
+        "account_id", "home_slot", _profile(F.col).alias("own")
     )
-    compared = _encoded(salted_join(operations, profiles, ["account_id"], "left")).withColumn(
-        "portfolio", _encoded(operations).agg(_profile()).scalar()
+    busiest = HotKeys(profiles, ["account_id"], weight="operations")
+    compared = _encoded(salted_join(operations, identified, ["account_id"], "left", busiest)).withColumn(
+        "portfolio", profiles.agg(_profile(F.sum)).scalar()
     )
 
     surprises = {"amount": _amount_surprise(), **{habit: _habit_surprise(habit) for habit in _HABITS}}
@@ -70,21 +71,23 @@ def _encoded(operations: DataFrame) -> DataFrame:
     )
 
 
-def _profile() -> Column:
+def _tallies() -> list[Column]:
     amount = F.col("log_amount")
-    habits = [
-        F.struct(
-            F.count(f"{habit}_slot").alias("total"),
-            F.array(*[F.count_if(F.col(f"{habit}_slot") == s) for s in range(_SLOTS)]).alias("slots"),
-        ).alias(habit)
-        for habit in _HABITS
-    ]
-    return F.struct(
+    return [
         F.count(amount).alias("amounts"),
         F.sum(amount).alias("total"),
         F.sum(amount * amount).alias("squares"),
-        *habits,
-    )
+        *[F.count_if(F.col(f"{h}_slot") == slot).alias(f"{h}_{slot}") for h in _HABITS for slot in range(_SLOTS)],
+    ]
+
+
+def _profile(tally: Callable[[str], Column]) -> Column:
+    """The tallies of one account, or with `sum` those of the portfolio, as a struct."""
+    habits = []
+    for habit in _HABITS:
+        slots = [tally(f"{habit}_{slot}") for slot in range(_SLOTS)]
+        habits.append(F.struct(sum(slots).alias("total"), F.array(*slots).alias("slots")).alias(habit))
+    return F.struct(*[tally(name).alias(name) for name in ("amounts", "total", "squares")], *habits)
 
 
 def _habit_surprise(habit: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscope.domain import SITES
-from cardscope.functions.dates import each_day, month_of
+from cardscope.functions.dates import each_day, month_of, months_from
 from cardscope.operators.filters import approved_purchases, on_sites
 from cardscope.operators.grids import text_array, zero_filled
 from cardscope.periods import ReportWindow
@@ -26,6 +26,18 @@ def daily_transactions(
     return zero_filled(days, site=text_array(sites), op_date=each_day(window))
 
 
+def month_bits(time: str, months: Sequence[date]) -> Column:
+    """An aggregate: an integer whose bit n is set if a group has a row in the nth of the months.
+
+    The months must follow one another. Rows outside them set no bit.
+    """
+    if len(months) > 63:
+        raise ValueError(f"one integer cannot hold {len(months)} months; use a shorter window")
+    position = months_from(F.lit(months[0]), time)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position)
+    return F.bit_or(F.when(position.between(0, len(months) - 1), bit).otherwise(0))
+
+
 def count_per_month(time: str, months: Sequence[date]) -> Column:
     """An aggregate: the array of a group's row counts in each of the months.
 

@@ -9,7 +9,7 @@ Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 202
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.operators.skew import key_spread, salted_join
+from cardscope.operators.skew import HotKeys, salted_join
 from cardscope.storage.scratch import materialize
 
 # Up to this many pairs of ids are broadcast; larger tables go through a salted shuffle.
@@ -69,6 +69,6 @@ def _follow(rows: DataFrame, columns: list[str], merges: DataFrame, is_small: bo
         if is_small:
             result = result.join(F.broadcast(targets), column, "left")
         else:
-            result = salted_join(result, targets, [column], "left", key_spread(rows, [column]))
+            result = salted_join(result, targets, [column], "left", HotKeys(rows, [column]))
         result = result.withColumn(column, F.coalesce("_target", column)).select(*rows.columns)
     return result

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscope.functions.columns import ColumnOrName, not_null
+from cardscope.functions.dates import day_block
 from cardscope.operators.skew import salted_join
 from cardscope.storage.scratch import materialize
 
@@ -27,14 +28,10 @@ def join_within_days(
     blocks. The pairs are found by an inner join, where a hot key's events can be split, and are
     stored so that finding the unmatched anchors does not shuffle the events a second time.
     """
-
-    def block(day: Column) -> Column:
-        return F.floor(F.unix_date(day) / (days + 1))
-
     anchor_day = F.to_date(anchor_time)
-    reach = F.sequence(block(anchor_day), block(F.date_add(anchor_day, days)))
+    reach = F.sequence(day_block(anchor_day, days + 1), day_block(F.date_add(anchor_day, days), days + 1))
     candidates = salted_join(
-        events.where(not_null(key, event_time)).withColumn("_block", block(F.to_date(event_time))),
+        events.where(not_null(key, event_time)).withColumn("_block", day_block(event_time, days + 1)),
         anchors.where(not_null(key, anchor_time)).withColumn("_block", F.explode(reach)),
         [key, "_block"],
     )

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cardscope.functions.columns import ColumnOrName
-from cardscope.operators.skew import key_spread
+from cardscope.functions.columns import ColumnOrName, or_zero
+from cardscope.operators.skew import HotKeys
 
 
 def amount_band(amount: ColumnOrName) -> Column:
@@ -32,10 +32,12 @@ def with_rank_range(
     part of it does; bands that fail it are never sorted.
     """
     keep = F.lit(True) if keep is None else keep
-    banded = rows.withColumns({"_band": band, "_group": F.struct(*keys), "_weight": weight})
+    # A band that cannot be null keeps the join from adding a filter to only one of the two uses
+    # of `rows`, which would stop them from sharing their shuffle.
+    banded = rows.withColumns({"_band": or_zero(band), "_group": F.struct(*keys), "_weight": weight})
     band_keys = ["_band", "_group"]
 
-    def ranked(weighted: DataFrame, offset: Column, order) -> DataFrame:
+    def ranked(weighted: DataFrame, offset: Column, order: WindowSpec) -> DataFrame:
         so_far = F.sum("_weight").over(order.rowsBetween(Window.unboundedPreceding, 0))
         first_rank = F.col("last_rank") - F.col("_weight") + 1
         return weighted.withColumn("last_rank", offset + so_far).withColumn("first_rank", first_rank)
@@ -56,36 +58,38 @@ def with_rank_range(
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], amount: str, name: str) -> DataFrame:
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], amount: str, name: str, hot: HotKeys | None = None
+) -> DataFrame:
     """The median of each group's non-null amounts: the mean of the middle two for even counts.
 
     Spark's own `median` gathers a group's distinct values in one task's memory. Here ordinary
     groups are sorted in a window and hot groups are ranked band by band.
     """
     amounts = rows.where(F.col(amount).isNotNull()).select(*keys, amount)
-    is_hot = key_spread(amounts, keys) > 1
+    hot = HotKeys(amounts, keys) if hot is None else hot
+    midpoint = ((F.min(amount) + F.max(amount)) / 2).alias(name)
 
-    group = Window.partitionBy(*keys)
-    rank = F.row_number().over(group.orderBy(amount))
-    middle_of_ordinary = (
-        amounts.where(~is_hot)
-        .withColumns({"rank": rank, "group_size": F.count("*").over(group)})
+    in_order = Window.partitionBy(*keys).orderBy(amount)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    medians = (
+        amounts.where(~hot.is_hot)
+        .withColumns({"rank": F.row_number().over(in_order), "group_size": F.count("*").over(whole_group)})
         .where(_covers_middle(F.col("rank"), F.col("rank")))
+        .groupBy(*keys)
+        .agg(midpoint)
     )
+    if not hot:
+        return medians
     middle_of_hot = with_rank_range(
-        amounts.where(is_hot).groupBy(*keys, amount).agg(F.count("*").alias("copies")),
+        amounts.where(hot.is_hot).groupBy(*keys, amount).agg(F.count("*").alias("copies")),
         keys,
         amount,
         band=amount_band(amount),
         weight=F.col("copies"),
         keep=_covers_middle(F.col("first_rank"), F.col("last_rank")),
     )
-    midpoint = ((F.min(amount) + F.max(amount)) / 2).alias(name)
-    return (
-        middle_of_ordinary.groupBy(*keys)
-        .agg(midpoint)
-        .unionByName(middle_of_hot.groupBy(*keys).agg(midpoint))
-    )
+    return medians.unionByName(middle_of_hot.groupBy(*keys).agg(midpoint))
 
 
 def _covers_middle(first_rank: Column, last_rank: Column) -> Column:

@@ -1,27 +1,25 @@
 """Running aggregates along each key's rows, without sorting a hot key in a single task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardscope.functions.columns import ColumnOrName, or_zero
 from cardscope.functions.dates import time_slot
-from cardscope.operators.skew import key_spread
+from cardscope.operators.skew import HotKeys
 
 _CHUNK_MINUTES = 10
 
-Aggregate = Callable[[ColumnOrName], Column]
-
 
 def with_earlier(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
     ties: Sequence[ColumnOrName] = (),
-    sums: dict[str, Column] | None = None,
-    maxima: dict[str, Column] | None = None,
-    spread: Column | None = None,
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Adds sums and maxima over the key's earlier rows, ordered by `time` and then by `ties`.
 
@@ -33,38 +31,36 @@ def with_earlier(
     parallel, and each chunk is handed the totals of the chunks before it. Only those totals, at
     most one row per chunk of the calendar, meet in one task.
     """
-    measures: dict[str, tuple[Aggregate, Column]] = {
-        **{name: (F.sum, value) for name, value in (sums or {}).items()},
-        **{name: (F.max, value) for name, value in (maxima or {}).items()},
-    }
-    spread = key_spread(rows, keys) if spread is None else spread
-    chunked = rows.withColumn("_hot", spread > 1).withColumn(
-        "_chunk", F.when(F.col("_hot"), time_slot(time, _CHUNK_MINUTES)).otherwise(0)
-    )
-    chunk_keys = [*keys, "_chunk"]
+    sums, maxima = sums or {}, maxima or {}
+
+    def aggregates(values: Mapping[str, ColumnOrName]) -> dict[str, Column]:
+        return {name: F.sum(value) if name in sums else F.max(value) for name, value in values.items()}
+
+    def merged(name: str, *parts: Column) -> Column:
+        whole = sum(map(or_zero, parts)) if name in sums else F.array_max(F.array(*parts))
+        return whole.alias(name)
 
-    earlier_chunks = _preceding(keys, ["_chunk"])
+    measures = aggregates({**sums, **maxima})
+    hot = HotKeys(rows, keys) if hot is None else hot
+    if not hot:
+        earlier = _preceding(keys, [time, *ties])
+        return rows.select("*", *[merged(name, value.over(earlier)) for name, value in measures.items()])
+
+    chunk_keys = [*keys, "_chunk"]
+    chunked = rows.withColumn("_chunk", F.when(hot.is_hot, time_slot(time, _CHUNK_MINUTES)).otherwise(0))
+    earlier_rows, earlier_chunks = _preceding(chunk_keys, [time, *ties]), _preceding(keys, ["_chunk"])
+    carries = aggregates({name: name for name in measures})
     carried = (
-        chunked.where("_hot")
+        chunked.where(hot.is_hot)
         .groupBy(*chunk_keys)
-        .agg(*[combine(value).alias(name) for name, (combine, value) in measures.items()])
-        .select(
-            *chunk_keys,
-            *[
-                combine(name).over(earlier_chunks).alias(f"_carried_{name}")
-                for name, (combine, _) in measures.items()
-            ],
-        )
+        .agg(*[value.alias(name) for name, value in measures.items()])
+        .select(*chunk_keys, *[value.over(earlier_chunks).alias(f"_{name}") for name, value in carries.items()])
+    )
+    return chunked.join(carried, chunk_keys, "left").select(
+        *rows.columns,
+        *[merged(name, value.over(earlier_rows), F.col(f"_{name}")) for name, value in measures.items()],
     )
-
-    earlier_rows = _preceding(chunk_keys, [time, *ties])
-    results = []
-    for name, (combine, value) in measures.items():
-        local, carry = combine(value).over(earlier_rows), F.col(f"_carried_{name}")
-        merged = or_zero(local) + or_zero(carry) if combine is F.sum else F.greatest(local, carry)
-        results.append(merged.alias(name))
-    return chunked.join(carried, chunk_keys, "left").select(*rows.columns, *results)
 
 
-def _preceding(keys: Sequence[str], order: Sequence[ColumnOrName]):
+def _preceding(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

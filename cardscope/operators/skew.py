@@ -12,24 +12,40 @@ _SALTS_PER_PARTITION = 4
 _MIN_ROWS_PER_SALT = 200
 
 
-def key_spread(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Over how many tasks a row's key should be spread: 1 unless the key is hot in `rows`.
+class HotKeys:
+    """The keys that hold more of `rows` than one task should; false if there are none.
 
-    The expression works on any DataFrame with these key columns. It costs one pass over the keys
-    of `rows`, which yields a map with at most `_BUCKETS` entries.
+    Finding them costs one pass over the key columns and returns at most `_BUCKETS` numbers. Where
+    the rows are already counted per key, pass those counts and name their column as `weight`.
     """
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Equal values of different types hash differently, so keys are brought to the measured type.
-    typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(_BUCKETS))
-    counted = rows.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("size"))
-    share = F.greatest(F.sum("size") / salts, F.lit(_MIN_ROWS_PER_SALT))
-    sizes = F.map_from_entries(F.collect_list(F.struct("bucket", "size")))
-    hot = F.map_filter("sizes", lambda _, size: size > F.col("share"))
-    spreads = counted.agg(sizes.alias("sizes"), share.alias("share")).select(
-        F.transform_values(hot, lambda _, size: F.ceil(size / F.col("share")))
-    )
-    return F.coalesce(F.try_element_at(spreads.scalar(), bucket), F.lit(1))
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> None:
+        # Equal values of different types hash differently, so keys are brought to the measured type.
+        typed_keys = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+        self._bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(_BUCKETS))
+        size = F.count("*") if weight is None else F.sum(weight)
+        sizes = dict(rows.groupBy(self._bucket).agg(size).collect())
+
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = min(_SALTS_PER_PARTITION * partitions, _BUCKETS // 2)
+        rows_per_salt = max(sum(sizes.values()) // salts, _MIN_ROWS_PER_SALT)
+        self._spreads = {
+            bucket: size // rows_per_salt + 1 for bucket, size in sizes.items() if size > rows_per_salt
+        }
+
+    def __bool__(self) -> bool:
+        return bool(self._spreads)
+
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row's key is hot. It works on any DataFrame that has the key columns."""
+        return self._bucket.isin(list(self._spreads))
+
+    @property
+    def spread(self) -> Column:
+        """Over how many tasks a row's key should be spread: 1 unless it is hot."""
+        spreads = F.map_from_arrays(F.lit(list(self._spreads)), F.lit(list(self._spreads.values())))
+        return F.when(self.is_hot, spreads.cast("map<long, int>")[self._bucket]).otherwise(1)
 
 
 def salted_join(
@@ -37,7 +53,7 @@ def salted_join(
     dimension: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    spread: Column | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """An equi-join in which no task receives all rows of a key that is hot in `facts`.
 
@@ -45,16 +61,16 @@ def salted_join(
     keys are joined as usual. Adaptive execution alone is not enough here: it leaves a skewed
     join alone when one side comes straight out of an aggregation on the join key.
 
-    `spread` takes a `key_spread` measured on a cheaper relation with the same hot keys.
+    Pass `hot` if some or all of the keys were measured on rows that are cheaper to read.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied dimension rows")
-    spread = key_spread(facts, keys) if spread is None else spread
+    hot = HotKeys(facts, keys) if hot is None else hot
+    if not hot:
+        return facts.join(dimension, list(keys), how)
     # The partition number separates identical rows. Unlike a random number it is the same when
     # a lost task runs again.
     scatter = F.xxhash64(*facts.columns, F.spark_partition_id())
-    scattered = facts.withColumn("_salt", F.pmod(scatter, spread))
-    copied = dimension.withColumn("_salt", spread).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))
-    )
+    scattered = facts.withColumn("_salt", F.pmod(scatter, hot.spread).cast("int"))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.spread - 1)))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")

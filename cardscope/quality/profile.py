@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardscope.domain import CARD_TYPES, HISTORY_START, PRODUCT_NAMES, SITES
 from cardscope.functions.columns import as_rows, total
 from cardscope.functions.dates import dated_from
-from cardscope.operators.grids import stacked
+from cardscope.operators.grids import add_up, stacked, text_array, zero_filled
 from cardscope.sources.readers import Portfolio, Source
 
 _KNOWN_VALUES = {"site": SITES, "product_id": tuple(PRODUCT_NAMES), "card_type": CARD_TYPES}
@@ -26,33 +26,36 @@ def is_unexpected(column: str) -> Column:
 def profile_table(rows: DataFrame, table_name: str) -> DataFrame:
     """Per column: the table's rows and repeats, and exact null, distinct and unexpected counts.
 
-    One scan serves all columns, and copies of a row collapse before anything is shuffled.
+    One scan serves all columns. Copies of a row collapse first; each distinct row is then taken
+    apart into narrow rows with one slot per data type, which collapse again by value.
     """
-
-    def rows_where(condition: Column) -> Column:
-        return total(F.when(condition, F.col("_copies")))
-
-    counts = [
-        F.struct(
-            rows_where(F.col(column).isNull()).alias("null_count"),
-            F.count_distinct(column).alias("distinct_count"),
-            rows_where(is_unexpected(column)).alias("unexpected_count"),
-        ).alias(column)
-        for column in rows.columns
-    ]
-    summary = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .agg(
-            total("_copies").alias("row_count"),
-            total(F.col("_copies") - 1).alias("repeated_rows"),
-            *counts,
-        )
+    types = dict(rows.dtypes)
+    slots = {f"slot_{n}": data_type for n, data_type in enumerate(dict.fromkeys(types.values()))}
+    values = as_rows(
+        {
+            "position": F.lit(position),
+            "is_null": F.col(column).isNull(),
+            "is_unexpected": is_unexpected(column),
+            **{slot: F.col(column) if kind == types[column] else F.lit(None) for slot, kind in slots.items()},
+        }
+        for position, column in enumerate(rows.columns)
+    )
+    copies = F.col("copies")
+    distinct_rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    distinct_values = add_up(
+        distinct_rows.select(copies, (copies - 1).alias("repeats"), values),
+        ["position", "is_null", "is_unexpected", *slots],
+        ["copies", "repeats"],
     )
-    per_column = as_rows({"column_name": F.lit(c), "counts": F.col(c)} for c in rows.columns)
-    return summary.select("row_count", "repeated_rows", per_column).select(
-        F.lit(table_name).alias("table_name"), "column_name", "row_count", "repeated_rows", "counts.*"
+    column_name = F.get(text_array(rows.columns), F.col("position")).alias("column_name")
+    columns = distinct_values.groupBy(F.lit(table_name).alias("table_name"), column_name).agg(
+        total(copies).alias("row_count"),
+        total("repeats").alias("repeated_rows"),
+        total(F.when(F.col("is_null"), copies)).alias("null_count"),
+        F.count_if(~F.col("is_null")).alias("distinct_count"),
+        total(F.when(F.col("is_unexpected"), copies)).alias("unexpected_count"),
     )
+    return zero_filled(columns, table_name=text_array([table_name]), column_name=text_array(rows.columns))
 
 
 def compare_proposal_sources(spark: SparkSession, sources: Mapping[str, Source]) -> DataFrame:

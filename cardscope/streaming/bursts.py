@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardscope.functions.columns import not_null, total
+from cardscope.functions.columns import ColumnOrName, not_null, total
 from cardscope.functions.dates import month_key, month_of, time_slot
 from cardscope.incremental.job import IncrementalJob
-from cardscope.incremental.merging import touched_months
+from cardscope.incremental.merging import BatchKeys, touched_months
 from cardscope.operators.filters import is_approved, is_purchase
 from cardscope.operators.grids import stacked
 from cardscope.storage.store import Store, Update
@@ -17,14 +17,15 @@ _BETWEEN_MONTHS = "between-months"
 class PurchaseBursts(IncrementalJob):
     """Runs of at least `min_attempts` purchase attempts, each within `gap_minutes` of the last.
 
-    Short runs are stored too, because a late row can extend one or fuse two. A run is stored under
-    its month unless a row of another month could join it, so a batch only has to reopen its own
-    months and the few runs between months.
+    Attempts in one slot of time as long as the gap always share a run, so they are reduced to
+    slots first, which bounds the rows of even the busiest account by the calendar. Slots are
+    logged, because a late row can turn short runs into a burst. A batch is fused with the logged
+    slots close to it and with the bursts of its own months; no other month is rewritten.
 
     Spark's session windows would either drop late rows or emit all sessions after every batch.
     """
 
-    RUNS = "runs"
+    SLOTS = "slots"
     BURSTS = "bursts"
 
     def __init__(self, store: Store, gap_minutes: int = 10, min_attempts: int = 3) -> None:
@@ -44,37 +45,55 @@ class PurchaseBursts(IncrementalJob):
         )
 
     def merge(self, update: Update, rows: DataFrame) -> None:
-        # Attempts in one slot as long as the gap always share a run. Reducing them first bounds
-        # the rows of even the busiest account by the calendar.
         slots = _combined(rows, time_slot("started_at", self.gap_minutes))
-        runs, bursts = (self.store.table(name, like=slots) for name in (self.RUNS, self.BURSTS))
-        months = touched_months(rows, month_key("started_at")) if runs.pieces else []
-        reopened = [*months, _BETWEEN_MONTHS]
-
-        fused = self._fuse(stacked(runs.only(reopened).read(), slots))
-        written = update.replace(runs.only(reopened), fused, self._partition()).read()
-        long_runs = written.where(F.col("attempts") >= self.min_attempts)
-        update.replace(bursts.only(reopened), long_runs, self._partition())
+        runs = update.append(self.SLOTS, slots, partition_by=month_key("started_at")).read()
+        logged, reopened = (self.store.table(name, like=slots) for name in (self.SLOTS, self.BURSTS))
+        if logged.pieces:
+            # A short run that touches a new slot lies wholly within this reach of it.
+            first, last = self._widened(gaps=max(self.min_attempts - 1, 1))
+            days = F.sequence(F.to_date(first), F.to_date(last))
+            close = runs.select("account_id", F.explode(days).alias("day"))
+            months = touched_months(close, month_key("day"))
+            reopened = reopened.only([*months, _BETWEEN_MONTHS])
+            dated = logged.only(months).read().withColumn("day", F.to_date("started_at"))
+            neighbours = BatchKeys(close, close.columns).candidates(dated)
+            runs = _without_double_counts(runs, neighbours, reopened.read())
+        bursts = self._fused(runs).where(F.col("attempts") >= self.min_attempts)
+        update.replace(reopened, bursts, self._partition())
 
     def current(self) -> DataFrame:
         return self.store.read(self.BURSTS)
 
-    def _gap(self) -> Column:
-        return F.make_dt_interval(mins=F.lit(self.gap_minutes))
+    def _widened(self, gaps: int) -> tuple[Column, Column]:
+        margin = F.make_dt_interval(mins=F.lit(gaps * self.gap_minutes))
+        return F.col("started_at") - margin, F.col("ended_at") + margin
 
     def _partition(self) -> Column:
-        earliest, latest = F.col("started_at") - self._gap(), F.col("ended_at") + self._gap()
-        in_one_month = month_of(earliest) == month_of(latest)
-        return F.when(in_one_month, month_key("started_at")).otherwise(_BETWEEN_MONTHS)
+        """A burst is stored under its month, unless a row of another month could join it."""
+        first, last = self._widened(gaps=1)
+        return F.when(month_of(first) == month_of(last), month_key(first)).otherwise(_BETWEEN_MONTHS)
 
-    def _fuse(self, runs: DataFrame) -> DataFrame:
+    def _fused(self, runs: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("account_id").orderBy("started_at")
-        reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        numbered = runs.withColumn("after_gap", F.col("started_at") > reached + self._gap())
-        return _combined(numbered.withColumn("run", F.count_if("after_gap").over(in_order)), "run")
+        _, open_until = self._widened(gaps=1)
+        reached = F.max(open_until).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        marked = runs.withColumn("after_gap", F.col("started_at") > reached)
+        return _combined(marked.withColumn("run", F.count_if("after_gap").over(in_order)), "run")
+
+
+def _without_double_counts(new_slots: DataFrame, old_slots: DataFrame, bursts: DataFrame) -> DataFrame:
+    """All of the runs, but for the old slots that one of the bursts has counted already."""
+    runs = stacked(
+        new_slots,
+        old_slots.withColumn("old_slot_at", F.col("started_at")),
+        bursts.withColumn("burst_until", F.col("ended_at")),
+    )
+    covered_until = F.max("burst_until").over(Window.partitionBy("account_id").orderBy("started_at"))
+    is_counted = F.coalesce(F.col("old_slot_at") <= covered_until, F.lit(False))
+    return runs.withColumn("is_counted", is_counted).where(~F.col("is_counted"))
 
 
-def _combined(runs: DataFrame, group: Column | str) -> DataFrame:
+def _combined(runs: DataFrame, group: ColumnOrName) -> DataFrame:
     sums = ("attempts", "approved", "approved_usd")
     return (
         runs.groupBy("account_id", group)

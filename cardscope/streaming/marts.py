@@ -5,19 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardscope.concurrency import side_by_side
 from cardscope.domain import HISTORY_START
 from cardscope.functions.columns import as_rows, not_null, total
 from cardscope.functions.dates import dated_from, dated_in, month_key, month_of
 from cardscope.incremental.job import IncrementalJob
 from cardscope.incremental.marts import MART, EarlySpendJob, add_volume, months_near, stored_volume
-from cardscope.incremental.merging import (
-    add_to_mart,
-    cached,
-    candidates,
-    log_replacements,
-    not_yet_stored,
-    touched_months,
-)
+from cardscope.incremental.merging import BatchKeys, add_to_mart, cached, log_replacements, touched_months
 from cardscope.operators.filters import is_approved, is_purchase, on_sites
 from cardscope.operators.grids import stacked
 from cardscope.operators.history import CUSTOMER_KEY
@@ -98,7 +92,7 @@ class LiveFirstVsRepeat(_FirstMonthJob):
         rows = arrived.withColumn("is_new", F.lit(True))
         log = self.store.table(self.FIRSTS, like=arrived)
         if log.pieces:
-            known = candidates(log.read(), arrived, CUSTOMER_KEY)
+            known = BatchKeys(arrived, CUSTOMER_KEY).candidates(log.read())
             rows = stacked(rows, known.withColumn("is_new", F.lit(False)))
         customer = Window.partitionBy(*CUSTOMER_KEY)
         return rows.withColumns(
@@ -176,18 +170,19 @@ class LiveAccountSpend(EarlySpendJob):
     _KEY = ("account_id", "issue_date")
 
     def merge(self, update: Update, rows: DataFrame) -> None:
-        new_spend = self.append_spend(update, rows)
         issued = rows.where(not_null("account_id", "created_at"))
         issues = issued.select("account_id", F.to_date("created_at").alias("issue_date")).distinct()
-        no_spend = new_spend.only([]).read()
-        table = self.store.table(self.TABLE, like=self._add_up(issues, no_spend))
-
         with cached(issues) as arrived:
-            months = touched_months(arrived, month_key("issue_date"))
-            new_issues = not_yet_stored(arrived, table.only(months), self._KEY)
-            matches = self.new_matches(table, new_issues, months, new_spend)
+            months, new_spend = side_by_side(
+                self.store.spark,
+                lambda: touched_months(arrived, month_key("issue_date")),
+                lambda: self.append_spend(update, rows),
+            )
+            table = self.store.table(self.TABLE, like=self._add_up(arrived, new_spend.only([]).read()))
             stale = table.only({*months, *months_near(new_spend.partitions, before=self.days)})
-            restated = self._add_up(stale.read(), new_issues, matches)
+            accounts = stacked(stale.read(), arrived)
+            flagged = accounts.groupBy(*self._KEY).agg((F.count("transactions") == 0).alias("is_new_issue"))
+            restated = self._add_up(accounts, self.new_matches(flagged, arrived, months, new_spend))
             update.replace(stale, restated, partition_by=month_key("issue_date"))
 
     def current(self) -> DataFrame:

@@ -1,8 +1,10 @@
 """Feeds incremental jobs from streams, and replays stored tables as streams."""
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardscope.incremental.job import IncrementalJob
@@ -64,7 +66,7 @@ def catch_up(job: IncrementalJob, *streams: DataFrame) -> DataFrame:
 
 
 def replay(portfolio: Portfolio, table: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about that many batches, to backfill a streaming job.
+    """A table stored in files as a stream of about that many batches, to backfill a streaming job.
 
     A file is the smallest batch. So a table with fewer files is first copied into `folder`, cut by
     arrival time; a resumed replay finds that copy again.
@@ -74,9 +76,22 @@ def replay(portfolio: Portfolio, table: str, folder: str, batches: int = REPLAY_
     files = len(rows.inputFiles())
     copy = Store(spark, f"{folder}/{table}")
     if files < batches and not copy.version:
-        arrival = LOAD_TIME if LOAD_TIME in rows.columns else "sent_at"
-        copy.publish("rows", rows.repartitionByRange(batches, arrival))
+        with copy.update() as update:
+            update.properties.update(_cut_by_arrival(rows, batches, f"{copy.path}/{uuid.uuid4().hex}"))
     if copy.version:
-        paths = copy.table("rows").paths
-        source, files = Source(paths[0].rpartition("/")[0]), len(paths)
+        source = Source(copy.properties["path"], options={"recursiveFileLookup": "true"})
+        files = copy.properties["files"]
     return read_stream(spark, source, SCHEMAS[table], math.ceil(files / batches))
+
+
+def _cut_by_arrival(rows: DataFrame, parts: int, path: str) -> dict:
+    """Every task writes its rows as one file per part, so the copy needs no shuffle."""
+    day = F.unix_date(F.to_date(LOAD_TIME if LOAD_TIME in rows.columns else "sent_at"))
+    [cuts] = rows.agg(F.percentile_approx(day, [n / parts for n in range(1, parts)], 100)).first()
+    if cuts:
+        part = sum(F.when(day > cut, 1).otherwise(0) for cut in cuts)
+        rows.withColumn("part", part).write.partitionBy("part").parquet(path)
+    else:
+        rows.write.parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return {"path": path, "files": len(written.inputFiles())}

@@ -14,7 +14,7 @@ from cardscope.operators.components import connected_components
 from cardscope.operators.joins import align_counts, join_within_days
 from cardscope.operators.ranking import amount_band, exact_median, with_rank_range
 from cardscope.operators.sequences import with_earlier
-from cardscope.operators.skew import key_spread, salted_join
+from cardscope.operators.skew import HotKeys, salted_join
 from tests.support import assert_same_rows, at, literal_frame, rows_of, settings
 
 HOT = 0
@@ -47,8 +47,9 @@ def largest_task_share(rows) -> float:
 
 
 def test_only_hot_keys_are_spread(events):
-    spreads = dict(rows_of(events.select("key", key_spread(events, ["key"])).distinct()))
+    spreads = dict(rows_of(events.select("key", HotKeys(events, ["key"]).spread).distinct()))
     assert {key for key, spread in spreads.items() if spread > 1} == {HOT, None}
+    assert not HotKeys(events, ["id"])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
