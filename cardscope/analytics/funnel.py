@@ -46,7 +46,8 @@ def with_outcomes(
     day, is_next = F.col("issue_date"), F.col("is_next")
     edges = [
         F.struct(
-            F.max(F.when(test & ~is_next, day)).alias("last"), F.min(F.when(test & is_next, day)).alias("next")
+            F.max(F.when(test & ~is_next, day)).alias("last"),
+            F.min(F.when(test & is_next, day)).alias("next"),
         ).alias(outcome)
         for outcome, test in outcomes.items()
     ]

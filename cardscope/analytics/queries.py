@@ -10,6 +10,7 @@ from cardscope.analytics import (
     funnel,
     linked_customers,
     proposals,
+    related_charges,
     scorecards,
     volume,
 )
@@ -137,6 +138,30 @@ def approval_and_refund_rates(
     return with_doubles(volume.approval_and_refund_rates(tables.purchases, window))
 
 
+def volume_bridge(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Explains each month's change in volume by accounts, purchase frequency and ticket size."""
+    tables, window = _inputs(spark, data_dir, run_date)
+    return with_doubles(volume.volume_bridge(tables.purchases, window))
+
+
+def refund_matches(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Pairs each approved refund with the purchase it most likely returns, if there is one."""
+    tables, window = _inputs(spark, data_dir, run_date)
+    return with_doubles(related_charges.refund_matches(tables.purchases, window))
+
+
+def double_charge_impact(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """How much of each month's volume is reloaded copies, or the same charge minutes later."""
+    tables, window = _inputs(spark, data_dir, run_date)
+    return with_doubles(related_charges.double_charge_impact(tables.purchases, window))
+
+
 def top_spenders(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

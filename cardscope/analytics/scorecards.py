@@ -23,13 +23,17 @@ def site_months(
     """Proposals, accounts issued, approved transactions and volume for every month and site."""
 
     def cells(rows: DataFrame, time: str, count: str, *measures: Column) -> DataFrame:
-        counted = rows.where(on_sites() & dated_in(time, span))
-        return counted.groupBy(month_of(time).alias("month"), "site").agg(F.count("*").alias(count), *measures)
+        return (
+            rows.where(on_sites() & dated_in(time, span))
+            .groupBy(month_of(time).alias("month"), "site")
+            .agg(F.count("*").alias(count), *measures)
+        )
 
+    volume = F.sum("amount_usd").alias("volume_usd")
     totals = stacked(
         cells(proposals, "created_at", "proposals"),
         cells(accounts, "created_at", "issued"),
-        cells(approved_purchases(purchases), "op_at", "transactions", F.sum("amount_usd").alias("volume_usd")),
+        cells(approved_purchases(purchases), "op_at", "transactions", volume),
     )
     return zero_filled(totals, month=each_month(span), site=text_array(SITES))
 

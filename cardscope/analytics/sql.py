@@ -221,6 +221,51 @@ FROM (
 )
 """
 
+VOLUME_BRIDGE = f"""
+WITH cells AS (
+    SELECT site, month, count(DISTINCT account_id) AS accounts, count(*) AS n,
+           coalesce(sum(amount_usd), 0) AS volume, n / accounts AS frequency, volume / n AS ticket
+    FROM {BUYS} WHERE account_id IS NOT NULL GROUP BY site, month
+)
+SELECT g.month, g.site, coalesce(b.accounts, 0) AS active_accounts, coalesce(b.n, 0) AS transactions,
+       coalesce(b.volume, 0)::DOUBLE AS volume_usd,
+       (coalesce(b.volume, 0) - coalesce(a.volume, 0))::DOUBLE AS change_usd,
+       coalesce((b.accounts - a.accounts) * a.frequency * a.ticket, change_usd) AS accounts_effect_usd,
+       coalesce(b.accounts * (b.frequency - a.frequency) * a.ticket, 0) AS frequency_effect_usd,
+       coalesce(b.n * (b.ticket - a.ticket), 0) AS ticket_effect_usd
+FROM {_SITE_MONTHS} g
+LEFT JOIN cells a ON a.site = g.site AND a.month = strftime(g.first_day - 1, '%Y-%m')
+LEFT JOIN cells b ON b.site = g.site AND b.month = g.month
+"""
+
+REFUND_MATCHES = f"""
+SELECT account_id, amount::DOUBLE AS amount_usd, op_at AS refunded_at, refunds, purchased_at,
+       (op_at::DATE - purchased_at::DATE)::INT AS days_to_refund
+FROM (
+    SELECT account_id, abs(amount_usd) AS amount, op_at, count(*) AS refunds FROM purchases
+    WHERE op_type = 'refund' AND status = 'approved' AND op_at::DATE {WINDOW}
+      AND account_id IS NOT NULL AND amount_usd IS NOT NULL
+    GROUP BY ALL
+) r, LATERAL (
+    SELECT max(b.op_at) AS purchased_at FROM {BUYS} b
+    WHERE b.account_id = r.account_id AND b.amount_usd = r.amount
+      AND b.op_at <= r.op_at AND r.op_at::DATE - b.day <= 180
+)
+"""
+
+DOUBLE_CHARGE_IMPACT = f"""
+SELECT month, count(*) AS transactions, sum(amount_usd)::DOUBLE AS volume_usd,
+       count(*) FILTER (pause = 0) AS copies,
+       coalesce(sum(amount_usd) FILTER (pause = 0), 0)::DOUBLE AS copies_usd,
+       count(*) FILTER (pause > 0 AND pause <= 600) AS doubles,
+       coalesce(sum(amount_usd) FILTER (pause > 0 AND pause <= 600), 0)::DOUBLE AS doubles_usd
+FROM (
+    SELECT *, epoch(op_at - lag(op_at) OVER (PARTITION BY account_id, amount_usd ORDER BY op_at)) AS pause
+    FROM {BUYS} WHERE account_id IS NOT NULL AND amount_usd IS NOT NULL
+)
+WHERE day {WINDOW} GROUP BY month
+"""
+
 TOP_SPENDERS = f"""
 WITH spends AS (
     SELECT *, sum(volume) OVER (PARTITION BY month, site) AS whole

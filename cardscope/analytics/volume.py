@@ -5,9 +5,10 @@ from itertools import chain, combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardscope.domain import SITES
 from cardscope.functions.columns import not_null, total
-from cardscope.functions.dates import dated_in, month_key, month_of
-from cardscope.functions.numbers import percent, round_cents, whole_quotient
+from cardscope.functions.dates import dated_in, each_month, month_key, month_of
+from cardscope.functions.numbers import percent, ratio, round_cents, whole_quotient
 from cardscope.operators.accounts import original_accounts
 from cardscope.operators.activity import month_bits
 from cardscope.operators.filters import (
@@ -17,9 +18,9 @@ from cardscope.operators.filters import (
     is_refund,
     on_sites,
 )
-from cardscope.operators.grids import stacked, text_array
+from cardscope.operators.grids import stacked, text_array, zero_filled
 from cardscope.operators.ranking import amount_band, with_rank_range
-from cardscope.periods import ReportWindow
+from cardscope.periods import ReportWindow, month_start
 from cardscope.plans.marts import SITE_KEY, VOLUME_KEY, by_month
 
 _CARD_KEY = ["site", "card_type"]
@@ -69,7 +70,8 @@ def volume_subtotals(purchases: DataFrame, window: ReportWindow) -> DataFrame:
         .agg(F.count("*").alias("active_accounts"))
     )
     active_months = F.filter(text_array(window.month_keys), lambda _, bit: F.getbit("months", bit) == 1)
-    counts = patterns.withColumn("month", F.explode(F.array_append(active_months, F.lit(None).cast("string"))))
+    all_months = F.lit(None).cast("string")
+    counts = patterns.withColumn("month", F.explode(F.array_append(active_months, all_months)))
     counts = counts.withColumn("total_level", F.col("total_level") + 4 * F.col("month").isNull().cast("int"))
     return (
         stacked(sums, counts)
@@ -87,6 +89,48 @@ def _with_account(dimensions: list[str]) -> list[list[str]]:
     return [["account_id", *subset] for subset in chain.from_iterable(subsets)]
 
 
+def volume_bridge(purchases: DataFrame, window: ReportWindow) -> DataFrame:
+    """Splits each site's change in volume from the month before into three effects that add up.
+
+    Volume is active accounts x purchases per account x mean ticket. The factors are moved to their
+    new values in that order. When either month is empty, the whole change counts as accounts.
+    Purchases without an account are left out.
+    """
+    span = ReportWindow(month_start(window.start, -1), window.end)
+    cells = (
+        approved_purchases(purchases, span)
+        .where(on_sites() & not_null("account_id"))
+        .groupBy(month_of("op_at").alias("month"), "site")
+        .agg(
+            F.count_distinct("account_id").alias("active_accounts"),
+            F.count("*").alias("transactions"),
+            F.sum("amount_usd").alias("volume_usd"),
+        )
+    )
+
+    def before(column: str) -> Column:
+        return F.lag(column).over(Window.partitionBy("site").orderBy("month"))
+
+    def old_volume_scaled_by(count: str) -> Column:
+        return F.coalesce(before("volume_usd") * ratio(count, before(count)), "volume_usd")
+
+    old, new = before("volume_usd"), F.col("volume_usd")
+    with_accounts, with_frequency = map(old_volume_scaled_by, ("active_accounts", "transactions"))
+    return (
+        zero_filled(cells, month=each_month(span), site=text_array(SITES))
+        .withColumns(
+            {
+                "change_usd": new - old,
+                "accounts_effect_usd": with_accounts - old,
+                "frequency_effect_usd": with_frequency - with_accounts,
+                "ticket_effect_usd": new - with_frequency,
+            }
+        )
+        .where(F.col("month") >= F.lit(window.months[0]))
+        .withColumn("month", month_key("month"))
+    )
+
+
 def approval_and_refund_rates(operations: DataFrame, window: ReportWindow) -> DataFrame:
     """What gross volume leaves out: failed attempts, refunds and the net volume of each cell."""
     bought, refunded = is_purchase() & is_approved(), is_refund() & is_approved()

@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from datetime import date, datetime, timezone
 from pathlib import Path
 
-from pyspark.sql import SparkSession
-
 from cardscope.catalog import ready_made_queries
 from cardscope.domain import EARLY_SPEND_DAYS, HISTORY_START, SITES
 from cardscope.jobs.refresh import refresh
@@ -17,6 +15,7 @@ from cardscope.jobs.report import publish_report
 from cardscope.operators.filters import Slice
 from cardscope.periods import ReportWindow
 from cardscope.plans.marts import MartSettings
+from cardscope.session import spark_session
 from cardscope.sources.readers import Portfolio, Source
 from cardscope.storage.store import Store
 
@@ -67,10 +66,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("cardscope").getOrCreate()
-
-
 def _run_date(arguments: argparse.Namespace) -> date:
     return arguments.run_date or datetime.now(timezone.utc).date()
 
@@ -78,10 +73,10 @@ def _run_date(arguments: argparse.Namespace) -> date:
 def _refresh(arguments: argparse.Namespace) -> int:
     """Ends with 1 if any mart failed, so that a scheduler notices."""
     if arguments.sources is None:
-        portfolio = Portfolio.in_folder(_session(), arguments.data)
+        portfolio = Portfolio.in_folder(spark_session(), arguments.data)
     else:
         described = json.loads(arguments.sources.read_text(encoding="utf-8"))
-        portfolio = Portfolio(_session(), {table: Source(**s) for table, s in described.items()})
+        portfolio = Portfolio(spark_session(), {table: Source(**s) for table, s in described.items()})
     run_date = _run_date(arguments)
     window = ReportWindow.trailing(run_date, arguments.months)
     settings = MartSettings(window, arguments.history_start, arguments.days)
@@ -94,7 +89,7 @@ def _report(arguments: argparse.Namespace) -> int:
     chosen = Slice(
         arguments.sites, arguments.month_from, arguments.month_to, arguments.product, arguments.card_type
     )
-    publish_report(_session(), arguments.marts, chosen, arguments.out).show(arguments.show, False)
+    publish_report(spark_session(), arguments.marts, chosen, arguments.out).show(arguments.show, False)
     return 0
 
 
@@ -102,9 +97,9 @@ def _query(arguments: argparse.Namespace) -> int:
     query = ready_made_queries()[arguments.name]
     offered = {"run_date": _run_date(arguments), "out_dir": arguments.out}
     taken = inspect.signature(query).parameters
-    result = query(_session(), arguments.data, **{k: v for k, v in offered.items() if k in taken})
+    result = query(spark_session(), arguments.data, **{k: v for k, v in offered.items() if k in taken})
     if arguments.out is not None:
-        result = Store(_session(), f"{arguments.out}/result").publish(arguments.name, result)
+        result = Store(spark_session(), f"{arguments.out}/result").publish(arguments.name, result)
     result.show(arguments.show, truncate=40)
     return 0
 

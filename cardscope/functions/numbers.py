@@ -22,7 +22,7 @@ def round_whole(value: ColumnOrName) -> Column:
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int = 2) -> Column:
     """The exact quotient by an integer, rounded with halves away from zero; null when it is 0.
 
-    Spark's decimal division rounds to a few places of its own, which over a large denominator
+    Spark's decimal division keeps only a few places itself, which over a large denominator
     turns 0.00499999 into a tie. Cutting the quotient off one place further than needed, by way
     of the remainder, leaves a single rounding.
     """

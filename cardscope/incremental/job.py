@@ -1,20 +1,24 @@
 """The frame that all incremental jobs share, whether loads or a stream feed them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
 from copy import copy
-from datetime import date
-from itertools import pairwise
+from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardscope.operators.grids import stacked
 from cardscope.sources.readers import loaded_before
+from cardscope.sources.schemas import LOAD_TIME
 from cardscope.storage.compaction import compact
 from cardscope.storage.store import Batch, Store, Update
 
 COMPACT_EVERY = 50
 
+# Batches of loads are numbered by the microsecond before which their rows were loaded.
+_LOADS = "loads"
+_MICROSECOND = timedelta(microseconds=1)
+
 
 class IncrementalJob(ABC):
     """Merges batches of new rows into a store.
@@ -28,9 +32,9 @@ class IncrementalJob(ABC):
 
     @abstractmethod
     def relevant(self, *tables: DataFrame) -> DataFrame:
-        """Cuts the input down to the rows and columns that `merge` needs.
+        """Turns the input tables into the one frame that `merge` needs.
 
-        It works row by row, so that on a stream it runs before the sink and reaches the scan.
+        On a stream this runs before the sink, which is where filters can still reach the scan.
         """
 
     @abstractmethod
@@ -41,13 +45,14 @@ class IncrementalJob(ABC):
     def current(self) -> DataFrame:
         """The job's result as published now. Later batches do not change the returned frame."""
 
-    def result_after(self, batch: Batch) -> DataFrame:
-        """The job's result as it was published right after a load."""
+    def at_version(self, version: int) -> DataFrame:
+        """The job's result as of an earlier commit; version 1 is that of the first batch."""
         earlier = copy(self)
-        earlier.store = self.store.after(batch.source)
+        earlier.store = Store(self.store.spark, self.store.path, version)
         return earlier.current()
 
     def apply(self, batch: Batch, *tables: DataFrame) -> None:
+        """Merges one batch, unless it was applied before."""
         self.apply_relevant(batch, self.relevant(*tables))
 
     def apply_relevant(self, batch: Batch, rows: DataFrame) -> None:
@@ -58,15 +63,22 @@ class IncrementalJob(ABC):
         if self.store.version % COMPACT_EVERY == 0:
             compact(self.store)
 
+    def apply_new_loads(self, *tables: DataFrame, before: date | None = None) -> None:
+        """Merges the tables' rows that were loaded since the last call, going by `loaded_at`.
 
-def loads(cuts: Sequence[date], *tables: DataFrame) -> Iterator[tuple]:
-    """Splits tables by load time at the given dates, as arguments for `IncrementalJob.apply`.
+        `before` stops at the start of that day; without it, the latest load must be complete. The
+        first call also takes the rows that have no load time.
+        """
+        until = _after_latest_load(tables) if before is None else datetime.combine(before, time())
+        batch = Batch(_LOADS, (until - datetime.min) // _MICROSECOND)
+        is_new = loaded_before(until) & ~self._is_merged()
+        self.apply(batch, *[table.where(is_new) for table in tables])
 
-    The first load is the base, which also takes the rows without a load time.
-    """
-    for since, until in pairwise([None, *sorted(cuts), None]):
-        arrived = F.lit(True) if until is None else loaded_before(until)
-        if since is not None:
-            arrived &= ~loaded_before(since)
-        name = f"loaded {since or 'start'} to {until or 'end'}"
-        yield Batch(name), *[table.where(arrived) for table in tables]
+    def _is_merged(self) -> Column:
+        last = self.store.last_batch(_LOADS)
+        return F.lit(False) if last is None else loaded_before(datetime.min + last * _MICROSECOND)
+
+
+def _after_latest_load(tables: tuple[DataFrame, ...]) -> datetime:
+    [latest] = stacked(*[table.select(LOAD_TIME) for table in tables]).agg(F.max(LOAD_TIME)).first()
+    return (latest or datetime.min) + _MICROSECOND

@@ -112,15 +112,16 @@ def log_replacements(
     """
     entries = incoming.withColumn("replaced", F.when(F.lit(False), F.col("state")))
     log = update.store.table(name, like=entries)
-    if log.pieces:
-        known = BatchKeys(incoming, keys).candidates(log.read()).withColumn("replaced", F.col("state"))
-        entries = (
-            stacked(entries, known)
-            .groupBy(*keys)
-            .agg(best("state").alias("state"), best("replaced").alias("replaced"))
-            .where(~F.col("state").eqNullSafe(F.col("replaced")))
-        )
-    return update.append(name, entries).read()
+    if not log.pieces:
+        return update.append(name, entries.hint("rebalance")).read()
+    known = BatchKeys(incoming, keys).candidates(log.read()).withColumn("replaced", F.col("state"))
+    changed = (
+        stacked(entries, known)
+        .groupBy(*keys)
+        .agg(best("state").alias("state"), best("replaced").alias("replaced"))
+        .where(~F.col("state").eqNullSafe(F.col("replaced")))
+    )
+    return update.append(name, changed).read()
 
 
 def add_to_mart(

@@ -1,7 +1,8 @@
 """The incremental jobs, ready to run on a folder of Parquet tables.
 
 Each takes the tables in the order in which they were loaded: a base, and one more batch from each
-date in `cuts` on. State goes to `out_dir`, or to a new scratch folder.
+date in `cuts` on. State goes to `out_dir`, or to a new scratch folder. Given the same `out_dir`
+again, a job merges only what has been loaded since.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardscope.functions.numbers import with_doubles
 from cardscope.incremental.account_history import product_periods
 from cardscope.incremental.current_rows import CurrentAccounts, CurrentOperations, FirstSeenHistory
-from cardscope.incremental.job import IncrementalJob, loads
+from cardscope.incremental.job import IncrementalJob
 from cardscope.incremental.marts import EarlySpendMart, VolumeMart, beside_base
 from cardscope.operators.spend import COHORT_KEY
 from cardscope.periods import DEFAULT_RUN_DATE, ReportWindow
@@ -21,15 +22,14 @@ from cardscope.sources.readers import Portfolio
 from cardscope.storage.scratch import output_store
 
 LOAD_CUTS = (date(2024, 1, 1), date(2024, 3, 1))
+_BASE_VERSION = 1
 
 
-def _apply_loads(job: IncrementalJob, data_dir: str, cuts: Sequence[date], *tables: str) -> DataFrame:
-    """Applies every load, and returns the job's result as it stood after the base."""
+def _apply_loads(job: IncrementalJob, data_dir: str, cuts: Sequence[date], *names: str) -> None:
     portfolio = Portfolio.in_folder(job.store.spark, data_dir)
-    base, *later = loads(cuts, *map(portfolio.read_with_load_time, tables))
-    for load in (base, *later):
-        job.apply(*load)
-    return job.result_after(base[0])
+    tables = [portfolio.read_with_load_time(name) for name in names]
+    for cut in (*sorted(cuts), None):
+        job.apply_new_loads(*tables, before=cut)
 
 
 def purchase_changes_merge(
@@ -64,7 +64,8 @@ def first_seen_incremental(
 ) -> DataFrame:
     """Keeps the first-proposal history current, and shows what the loads after the base changed."""
     job = FirstSeenHistory(output_store(spark, out_dir, "first-seen"))
-    return job.changes_since(_apply_loads(job, data_dir, cuts, "proposals"))
+    _apply_loads(job, data_dir, cuts, "proposals")
+    return job.changes_since(job.at_version(_BASE_VERSION))
 
 
 def volume_incremental(
@@ -76,7 +77,8 @@ def volume_incremental(
 ) -> DataFrame:
     """Keeps the volume mart current load by load, and returns it beside that of the base."""
     job = VolumeMart(output_store(spark, out_dir, "volume"), ReportWindow.trailing(run_date))
-    base = _apply_loads(job, data_dir, cuts, "purchases")
+    _apply_loads(job, data_dir, cuts, "purchases")
+    base = job.at_version(_BASE_VERSION)
     return with_doubles(beside_base(job.current(), base, VOLUME_KEY, "transactions"))
 
 
@@ -89,5 +91,6 @@ def early_spend_incremental(
 ) -> DataFrame:
     """Keeps the early-spend mart current load by load, and returns it beside that of the base."""
     job = EarlySpendMart(output_store(spark, out_dir, "early-spend"), ReportWindow.trailing(run_date))
-    base = _apply_loads(job, data_dir, cuts, "accounts", "purchases")
+    _apply_loads(job, data_dir, cuts, "accounts", "purchases")
+    base = job.at_version(_BASE_VERSION)
     return with_doubles(beside_base(job.current(), base, COHORT_KEY, "accounts"))

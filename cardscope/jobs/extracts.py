@@ -1,14 +1,15 @@
 """Hands data on to other tools: approved purchases by month, and marts as JSON records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardscope.functions.dates import month_key
 from cardscope.operators.filters import approved_purchases
 from cardscope.periods import ReportWindow, month_end, month_start
-from cardscope.storage.store import Store, Table
+from cardscope.storage.store import Store, Table, Update
 
 EXTRACT = "approved_purchases"
+RECORDS = "records"
 
 
 def extract_approved_purchases(purchases: DataFrame, window: ReportWindow, store: Store) -> None:
@@ -25,6 +26,16 @@ def extract_approved_purchases(purchases: DataFrame, window: ReportWindow, store
         update.replace(stale, rows, partition_by="month")
 
 
+def write_records(update: Update, rows: DataFrame) -> int:
+    """Replaces the export with one UTF-8 JSON object per line, and returns how many there are.
+
+    Nulls are written out, numbers are unquoted and accented letters are not escaped.
+    """
+    counted = Observation()
+    update.overwrite(RECORDS, rows.observe(counted, F.count(F.lit(1)).alias("rows")), format="json")
+    return counted.get["rows"]
+
+
 def read_records(export: Table) -> DataFrame:
     """A JSON export under its schema, with each written line beside its values as `record`."""
     lines = export.spark.read.text(export.paths).toDF("record")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardscope.functions.numbers import with_doubles
 from cardscope.jobs import extracts
-from cardscope.jobs.refresh import RECORDS, RefreshRun, compare_runs, published_marts, refresh
+from cardscope.jobs.refresh import RefreshRun, compare_runs, published_marts, refresh
 from cardscope.jobs.report import publish_report
 from cardscope.operators.filters import Slice
 from cardscope.periods import DEFAULT_RUN_DATE, ReportWindow, months_later
@@ -77,7 +77,7 @@ def mart_json_export(
     """Exports a mart as JSON records and returns them as read back, each with its written line."""
     run = _new_run(spark, data_dir, run_date, out_dir)
     run.publish(mart)
-    return with_doubles(extracts.read_records(run.stores[mart].table(RECORDS)))
+    return with_doubles(extracts.read_records(run.stores[mart].table(extracts.RECORDS)))
 
 
 def refresh_next_month(

@@ -13,11 +13,12 @@ from dataclasses import asdict
 from datetime import date, datetime, timezone
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardscope.concurrency import side_by_side
 from cardscope.functions.columns import as_rows
+from cardscope.jobs.extracts import write_records
 from cardscope.operators.grids import stacked, text_array, zero_filled
 from cardscope.periods import ReportWindow
 from cardscope.plans.marts import MARTS, MartSettings
@@ -27,7 +28,6 @@ from cardscope.storage.store import Store
 log = logging.getLogger(__name__)
 
 ROWS = "rows"
-RECORDS = "records"
 STATUS = "status"
 
 # The count by which each mart's months are compared between runs.
@@ -46,7 +46,11 @@ def mart_store(spark: SparkSession, out_dir: str, mart: str) -> Store:
 
 def published_marts(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The five marts as they are published now. A later refresh does not change these frames."""
-    return {mart: mart_store(spark, out_dir, mart).read(ROWS) for mart in MARTS}
+    stores = {mart: mart_store(spark, out_dir, mart) for mart in MARTS}
+    for mart, store in stores.items():
+        if error := store.properties.get("error"):
+            log.warning("mart %s is empty because its refresh failed: %s", mart, error)
+    return {mart: store.read(ROWS) for mart, store in stores.items()}
 
 
 def refresh(
@@ -112,19 +116,17 @@ class RefreshRun:
             self._commit(mart, MARTS[mart].empty(self.spark, self.settings), error)
 
     def _commit(self, mart: str, rows: DataFrame, error: str | None) -> DataFrame:
-        counted = Observation()
         with self.stores[mart].update() as update:
             written = update.overwrite(ROWS, rows.orderBy(*MARTS[mart].key)).read()
-            exported = written.observe(counted, F.count(F.lit(1)).alias("rows"))
-            update.overwrite(RECORDS, exported, format="json")
+            row_count = write_records(update, written)
             update.properties.update(
                 run=self.number,
                 arguments=self._arguments,
                 refreshed_at=datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f"),
-                row_count=counted.get["rows"],
+                row_count=row_count,
                 error=error,
             )
-        log.info("published %s with %d rows", mart, counted.get["rows"])
+        log.info("published %s with %d rows", mart, row_count)
         return written
 
 

@@ -36,7 +36,9 @@ def train(accounts: DataFrame, store: Store, segments: int = 4, seed: int = 0) -
     """Publishes the scaling to unit variance and the segment centres for rows of `usage`."""
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
     # The default block solver fails when there are fewer distinct rows than segments.
-    means = KMeans(featuresCol="scaled", predictionCol="segment", k=segments, seed=seed, tol=0.01, solver="row")
+    means = KMeans(
+        featuresCol="scaled", predictionCol="segment", k=segments, seed=seed, tol=0.01, solver="row"
+    )
     vectors = accounts.select(feature_vector(_features()).alias("features"))
     publish_model(store, MODEL, Pipeline(stages=[scaler, means]).fit(vectors), _features())
 

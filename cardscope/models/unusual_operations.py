@@ -1,7 +1,7 @@
 """Scores card operations by how unusual they are for their account.
 
 Amount, hour, site and card type each get a surprise in nats: roughly, minus the log of the chance
-that the account does such a thing. An operation is judged against the account's other operations,
+that the account does such a thing. An operation is set against the account's other operations,
 so an outlier cannot excuse itself. A short history is filled up with the portfolio's habits and the
 site on which the account was issued.
 """
@@ -31,7 +31,7 @@ _HABITS = ("hour", "site", "card_type")
 def unusual_operations(accounts: DataFrame, operations: DataFrame) -> DataFrame:
     """Every operation with four surprises, their sum as `score`, and the largest as `main_reason`.
 
-    A missing value is no surprise. Operations without an account are judged by the portfolio alone.
+    A missing value is no surprise. Operations without an account are set against the portfolio alone.
     """
     operations = operations.select(*OPERATION_COLUMNS)
     homes = original_accounts(accounts).select("account_id", _slot("site", SITES).alias("home_slot"))
@@ -77,7 +77,11 @@ def _tallies() -> list[Column]:
         F.count(amount).alias("amounts"),
         F.sum(amount).alias("total"),
         F.sum(amount * amount).alias("squares"),
-        *[F.count_if(F.col(f"{h}_slot") == slot).alias(f"{h}_{slot}") for h in _HABITS for slot in range(_SLOTS)],
+        *[
+            F.count_if(F.col(f"{habit}_slot") == slot).alias(f"{habit}_{slot}")
+            for habit in _HABITS
+            for slot in range(_SLOTS)
+        ],
     ]
 
 

@@ -49,12 +49,12 @@ def with_earlier(
     chunk_keys = [*keys, "_chunk"]
     chunked = rows.withColumn("_chunk", F.when(hot.is_hot, time_slot(time, _CHUNK_MINUTES)).otherwise(0))
     earlier_rows, earlier_chunks = _preceding(chunk_keys, [time, *ties]), _preceding(keys, ["_chunk"])
-    carries = aggregates({name: name for name in measures})
+    carries = aggregates({name: name for name in measures}).items()
     carried = (
         chunked.where(hot.is_hot)
         .groupBy(*chunk_keys)
         .agg(*[value.alias(name) for name, value in measures.items()])
-        .select(*chunk_keys, *[value.over(earlier_chunks).alias(f"_{name}") for name, value in carries.items()])
+        .select(*chunk_keys, *[value.over(earlier_chunks).alias(f"_{name}") for name, value in carries])
     )
     return chunked.join(carried, chunk_keys, "left").select(
         *rows.columns,

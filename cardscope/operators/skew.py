@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Keys are counted by hash bucket, so neither the count's shuffle nor its result grows with the data.
@@ -26,8 +26,7 @@ class HotKeys:
         size = F.count("*") if weight is None else F.sum(weight)
         sizes = dict(rows.groupBy(self._bucket).agg(size).collect())
 
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = min(_SALTS_PER_PARTITION * partitions, _BUCKETS // 2)
+        salts = min(_SALTS_PER_PARTITION * _shuffle_partitions(rows.sparkSession), _BUCKETS // 2)
         rows_per_salt = max(sum(sizes.values()) // salts, _MIN_ROWS_PER_SALT)
         self._spreads = {
             bucket: size // rows_per_salt + 1 for bucket, size in sizes.items() if size > rows_per_salt
@@ -48,6 +47,11 @@ class HotKeys:
         return F.when(self.is_hot, spreads.cast("map<long, int>")[self._bucket]).otherwise(1)
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salted_join(
     facts: DataFrame,
     dimension: DataFrame,

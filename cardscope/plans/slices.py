@@ -45,7 +45,8 @@ def kpis_per_slice(cells: DataFrame, slices: DataFrame) -> DataFrame:
     """The headline figures for each row of a table of filter settings, by `slice_id`.
 
     Months compare as text and a null bound is open. A null or "all" product or card type is no
-    filter. A slice that matches nothing has zeros.
+    filter. A slice that matches nothing has zeros. Neither side of the join grows with the
+    source tables: the calendar and the dimensions bound the cells.
     """
     chosen_sites = slices.select(
         "slice_id",

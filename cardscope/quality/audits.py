@@ -1,14 +1,17 @@
 """Measures how repeated, orphaned and late rows bend the reported figures."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardscope.domain import EARLY_SPEND_DAYS
 from cardscope.functions.columns import not_null, total
-from cardscope.functions.dates import dated_in, month_key, month_of
+from cardscope.functions.dates import dated_from, dated_in, month_key, month_of
+from cardscope.functions.numbers import rounded_ratio
 from cardscope.operators.filters import approved_purchases
 from cardscope.operators.joins import days_after
-from cardscope.operators.spend import daily_issues, daily_spend, match_early_days
+from cardscope.operators.spend import COHORT_KEY, daily_issues, daily_spend, early_days, match_early_days
 from cardscope.periods import ReportWindow
 from cardscope.plans.marts import by_month
 from cardscope.sources.schemas import EVENT_TIME, LOAD_TIME
@@ -44,6 +47,32 @@ def duplicate_account_impact(
     )
 
 
+def early_spend_maturity(
+    accounts: DataFrame, purchases: DataFrame, run_date: date, days: int = EARLY_SPEND_DAYS
+) -> DataFrame:
+    """Per issue month and site, how far the early spend known on the run date is from final.
+
+    An account is mature once its last day of early spend is over. The mart averages over immature
+    ones too, so its newest cohort reads low; `mature_avg_usd` is the mean without them.
+    """
+    is_mature = F.date_add(F.max("issue_date"), days) < F.lit(run_date)
+    happened = purchases.where(~dated_from("op_at", run_date))
+    spends = (
+        early_days(accounts, happened, ReportWindow.trailing(run_date), days)
+        .groupBy("account_id", *COHORT_KEY)
+        .agg(total("spend_usd").alias("spend"), F.when(is_mature, total("spend_usd")).alias("final"))
+    )
+    return by_month(
+        spends,
+        "month",
+        ["site"],
+        F.count("*").alias("accounts"),
+        F.count("final").alias("mature_accounts"),
+        rounded_ratio(F.sum("spend"), F.count("*")).alias("avg_so_far_usd"),
+        rounded_ratio(F.sum("final"), F.count("final")).alias("mature_avg_usd"),
+    )
+
+
 def purchase_account_audit(
     accounts: DataFrame, purchases: DataFrame, window: ReportWindow
 ) -> DataFrame:

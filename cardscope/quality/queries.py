@@ -58,6 +58,14 @@ def duplicate_account_impact(
     return with_doubles(impact)
 
 
+def early_spend_maturity(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Which cohorts' first 30 days are not over yet, and their mean spend without those accounts."""
+    portfolio = Portfolio.in_folder(spark, data_dir)
+    return with_doubles(audits.early_spend_maturity(portfolio.accounts, portfolio.purchases, run_date))
+
+
 def purchase_account_audit(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from cardscope.operators.sql import (
     PRODUCT_NAME,
     ROW_SPEND,
     WINDOW,
+    two_places,
 )
 
 _PROFILED = {
@@ -78,6 +79,21 @@ FROM (
 GROUP BY ALL
 """
 
+EARLY_SPEND_MATURITY = f"""
+SELECT month, site, count(*) AS accounts, count(*) FILTER (is_mature) AS mature_accounts,
+       {two_places("sum(spend)", "count(*)")} AS avg_so_far_usd,
+       {two_places("sum(spend) FILTER (is_mature)", "count(*) FILTER (is_mature)")} AS mature_avg_usd
+FROM (
+    SELECT a.month, a.site, a.product_id, a.account_id, coalesce(sum(amount_usd), 0) AS spend,
+           bool_and(a.day + 30 < '2024-03-15') AS is_mature
+    FROM {ISSUES} a
+    LEFT JOIN {BUYS} b
+      ON b.account_id = a.account_id AND b.day - a.day BETWEEN 0 AND 30 AND b.day < '2024-03-15'
+    WHERE a.day {WINDOW} GROUP BY ALL
+)
+GROUP BY month, site
+"""
+
 PURCHASE_ACCOUNT_AUDIT = f"""
 SELECT month, finding, count(*) AS transactions, count(DISTINCT account_id) AS accounts,
        coalesce(sum(amount_usd), 0)::DOUBLE AS volume_usd

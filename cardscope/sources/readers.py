@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampType
 
-from cardscope.functions.dates import dated_from, parse_utc_wall_time, utc_wall_time
+from cardscope.functions.dates import parse_utc_wall_time, utc_wall_time
 from cardscope.sources.schemas import LOAD_TIME, SCHEMAS, UTC_TIME
 
 # A bad line fails the read instead of becoming a row of nulls. Spark reads both an empty CSV
@@ -134,9 +134,10 @@ def _json_members(spark: SparkSession, source: Source, wanted: Iterable[str]) ->
     return [name for name in wanted if name not in unseen]
 
 
-def loaded_before(day: date) -> Column:
-    """Whether a row had arrived when `day` began. Rows without a load time were always there."""
-    return F.col(LOAD_TIME).isNull() | ~dated_from(LOAD_TIME, day)
+def loaded_before(moment: date | datetime) -> Column:
+    """Whether a row arrived before a time or day. Rows without a load time were always there."""
+    loaded = F.col(LOAD_TIME)
+    return loaded.isNull() | (loaded < F.lit(moment.isoformat()).cast(UTC_TIME))
 
 
 class Portfolio:

@@ -2,7 +2,7 @@
 
 PURCHASE_EXPORT_LOAD = r"""
 WITH split AS (SELECT line_id, string_split(raw_line, '|') AS f FROM purchase_export),
-judged AS (
+checked AS (
     SELECT line_id, f, CASE
         WHEN f IS NULL OR len(f) <> 7 THEN 'shape'
         WHEN NOT regexp_full_match(f[1], '\d{0,18}') THEN 'account_id'
@@ -17,5 +17,5 @@ judged AS (
 )
 SELECT line_id, reject_reason, v[1]::BIGINT AS account_id, v[2] AS site, v[3] AS card_type,
        v[4] AS op_type, v[5] AS status, v[6]::DOUBLE AS amount_usd, v[7]::TIMESTAMP AS op_at
-FROM (SELECT *, CASE WHEN reject_reason IS NULL THEN [nullif(x, '') FOR x IN f] END AS v FROM judged)
+FROM (SELECT *, CASE WHEN reject_reason IS NULL THEN [nullif(x, '') FOR x IN f] END AS v FROM checked)
 """

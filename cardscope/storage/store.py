@@ -173,13 +173,12 @@ class Store:
     def table_names(self) -> list[str]:
         return sorted(self._commit["tables"])
 
-    def has_applied(self, batch: Batch) -> bool:
-        last = self._commit["batches"].get(batch.source)
-        return last is not None and last["number"] >= batch.number
+    def last_batch(self, source: str) -> int | None:
+        return self._commit["batches"].get(source)
 
-    def after(self, source: str) -> Store:
-        """The store as it stood right after the last batch from `source` was applied."""
-        return Store(self.spark, self.path, self._commit["batches"][source]["version"])
+    def has_applied(self, batch: Batch) -> bool:
+        last = self.last_batch(batch.source)
+        return last is not None and last >= batch.number
 
     def table(self, name: str, like: DataFrame | None = None) -> Table:
         """A published table. Before its first write it is empty, with the schema of `like`."""
@@ -200,7 +199,7 @@ class Store:
         update = Update(self)
         yield update
         version = self.version + 1
-        applied = {batch.source: {"number": batch.number, "version": version}} if batch else {}
+        applied = {} if batch is None else {batch.source: batch.number}
         commit = {
             "version": version,
             "tables": {

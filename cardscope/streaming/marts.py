@@ -83,7 +83,8 @@ class LiveFirstVsRepeat(_FirstMonthJob):
                 F.when(gained, count).when(lost, -count).alias("first_proposals"),
             )
             add_to_mart(update, MART, self._reported(changes), COHORT_KEY, with_repeats)
-            update.append(self.FIRSTS, compared.where(gained & is_news).select(*arrived.columns))
+            firsts = compared.where(gained & is_news).select(*arrived.columns)
+            update.append(self.FIRSTS, firsts.hint("rebalance"))
 
     def current(self) -> DataFrame:
         return self.store.read(MART)

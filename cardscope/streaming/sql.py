@@ -17,7 +17,7 @@ WITH objects AS (
     SELECT *, try_cast(created[:19] AS TIMESTAMP) AS local_time,
            coalesce(try_cast(created[21:22] AS INT) * 60 + try_cast(created[24:25] AS INT), 0) AS minutes
     FROM members
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN body IS NULL THEN 'malformed'
         WHEN NOT regexp_full_match(customer, '-?\d{1,18}') THEN 'customer_id'
@@ -31,9 +31,9 @@ WITH objects AS (
 SELECT message_id, reject_reason, try_cast(customer AS BIGINT) AS customer_id, site,
        try_cast(product AS BIGINT) AS product_id,
        local_time + to_minutes(CASE WHEN created[20] = '-' THEN minutes ELSE -minutes END) AS created_at
-FROM judged WHERE reject_reason IS NULL
+FROM checked WHERE reject_reason IS NULL
 UNION ALL BY NAME
-SELECT message_id, reject_reason FROM judged WHERE reject_reason IS NOT NULL
+SELECT message_id, reject_reason FROM checked WHERE reject_reason IS NOT NULL
 """
 
 STREAM_PURCHASE_DEDUP = """

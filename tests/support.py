@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardscope.periods import DEFAULT_RUN_DATE, ReportWindow
+from cardscope.session import spark_session
 from cardscope.sources.schemas import ID, MONEY, SCHEMAS, TEXT, UTC_TIME
 
 WINDOW = ReportWindow.trailing(DEFAULT_RUN_DATE)
@@ -27,16 +28,14 @@ _PARSERS = {ID: int, TEXT: str, MONEY: Decimal, UTC_TIME: datetime.fromisoformat
 
 def local_session() -> SparkSession:
     """A small session. Its zone is not UTC and has clock changes, which no result may depend on."""
-    spark = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/Santiago")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
+    spark = spark_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/Santiago",
+        }
     )
     spark.sparkContext.setLogLevel("OFF")
     return spark

@@ -9,12 +9,13 @@ from cardscope.incremental import job as job_module
 from cardscope.incremental import merging, sql
 from cardscope.incremental.current_rows import CurrentAccounts, CurrentOperations, FirstSeenHistory
 from cardscope.incremental.marts import MART, EarlySpendMart, VolumeMart
-from cardscope.incremental.queries import volume_incremental
+from cardscope.incremental.queries import LOAD_CUTS, volume_incremental
 from cardscope.operators.sql import FIRST_SEEN
 from cardscope.plans.sql import EARLY_SPEND, MONTHLY_VOLUME
 from cardscope.sources.validation import QUARANTINE
 from cardscope.storage.folders import Folder
-from tests.support import WINDOW, assert_matches_sql, assert_same_rows, frame, on, rows_of
+from tests.odd_tables import odd_tables
+from tests.support import WINDOW, assert_matches_sql, assert_same_rows, frame, on, rows_of, write_tables
 
 JOBS = {
     "operations": (CurrentOperations, ["purchase_changes"], sql.PURCHASE_CHANGES_MERGE),
@@ -53,9 +54,13 @@ def test_any_split_survives_a_stop_and_a_redelivery(spark, odd_dir, tmp_path, mo
     assert_matches_sql(with_doubles(apply(1).current()), odd_dir, expected)
 
 
-def test_rerun_into_the_same_folder_returns_the_same_base_and_result(spark, odd_dir, tmp_path):
-    volume_incremental(spark, odd_dir, out_dir=tmp_path)
-    assert_matches_sql(volume_incremental(spark, odd_dir, out_dir=tmp_path), odd_dir, sql.VOLUME_INCREMENTAL)
+def test_rerun_merges_only_what_was_loaded_since(spark, odd_dir, tmp_path):
+    so_far = [row for row in odd_tables()["purchases"] if str(row["loaded_at"] or "") < "2024-04-01 01"]
+    volume_incremental(spark, write_tables(tmp_path, {"purchases": so_far}), out_dir=tmp_path / "out")
+    for cuts in (LOAD_CUTS, [on("2024-02-01")]):
+        result = volume_incremental(spark, odd_dir, out_dir=tmp_path / "out", cuts=cuts)
+        assert_matches_sql(result, odd_dir, sql.VOLUME_INCREMENTAL)
+    assert Store(spark, tmp_path / "out").version == 4
 
 
 def test_only_a_newer_change_revives_a_deleted_operation(spark, store):

@@ -8,8 +8,8 @@ import pytest
 from cardscope import Portfolio, ReportWindow, Slice, Source, Store
 from cardscope.cli import main
 from cardscope.jobs import queries
-from cardscope.jobs.extracts import EXTRACT, extract_approved_purchases
-from cardscope.jobs.refresh import RECORDS, ROWS, RefreshRun, mart_store, published_marts, refresh
+from cardscope.jobs.extracts import EXTRACT, RECORDS, extract_approved_purchases
+from cardscope.jobs.refresh import ROWS, RefreshRun, mart_store, published_marts, refresh
 from cardscope.jobs.report import publish_report
 from cardscope.periods import DEFAULT_RUN_DATE
 from cardscope.plans.marts import MARTS

@@ -46,7 +46,8 @@ def test_early_spend_reads_purchases_only_until_thirty_days_after_the_window(mar
 
 
 def test_top_spenders_are_cut_before_the_shuffle(spark, example_dir):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(QUERIES["top_spenders"](spark, example_dir)))
+    # Ten accounts and the row of their month's total.
+    assert re.search(r"row_number\(\), 11, Partial", plan_of(QUERIES["top_spenders"](spark, example_dir)))
 
 
 def test_chosen_sites_reach_the_scan(spark, example_dir):

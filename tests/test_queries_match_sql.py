@@ -1,21 +1,14 @@
 """Every query with a fixed result against its SQL: on sample data, odd data and no data."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from cardscope.catalog import PACKAGES, ready_made_queries
-from cardscope.concurrency import side_by_side
 from tests.support import assert_matches_sql, sample_folder
 
 QUERIES = ready_made_queries()
-STATEMENTS = {
-    name: text
-    for package in PACKAGES
-    for name, text in vars(import_module(f"cardscope.{package}.sql")).items()
-}
-SQL_NAMES = {"dashboard_report": "FULL_REPORT", "approx_heavy_accounts": "HEAVY_ACCOUNTS"}
 
 # Estimates, samples and written text have tests of their own.
 NOT_FIXED = {
@@ -32,20 +25,36 @@ NOT_FIXED = {
     "purchase_anomaly_scores",
     "repeat_proposal_uplift",
 }
+_SQL_NAMES = {"dashboard_report": "FULL_REPORT", "approx_heavy_accounts": "HEAVY_ACCOUNTS"}
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NOT_FIXED])
-def test_query_returns_what_its_sql_states(spark, odd_dir, empty_dir, name):
-    sql = STATEMENTS[SQL_NAMES.get(name, name.upper())]
+def sql_of(name: str) -> str:
+    constant = _SQL_NAMES.get(name, name.upper())
+    modules = (import_module(f"cardscope.{package}.sql") for package in PACKAGES)
+    return next(getattr(module, constant) for module in modules if hasattr(module, constant))
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir, empty_dir):
+    """The selected comparisons, run several at a time: one small query leaves most cores idle."""
+    folders = {"sample": sample_folder("sf0.001"), "odd": odd_dir, "empty": empty_dir}
 
-    def check(data_dir: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql)
+    def compare(name: str, data: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folders[data]), folders[data], sql_of(name))
 
-    folders = (sample_folder("sf0.001"), odd_dir, empty_dir)
-    side_by_side(spark, *[partial(check, folder) for folder in folders])
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", sorted(NOT_FIXED))
 def test_query_without_fixed_result_copes_with_no_data(spark, empty_dir, name):
     calendar_rows = {"approx_customer_reach": 312, "transaction_forecast": 84}
     assert len(QUERIES[name](spark, empty_dir).collect()) == calendar_rows.get(name, 0)
+
+
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in NOT_FIXED])
+def test_query_returns_what_its_sql_states(comparisons, name, data):
+    comparisons[name, data].result()

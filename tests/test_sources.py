@@ -13,7 +13,12 @@ from tests.support import assert_same_rows, at, frame, on, rows_of, write_tables
 
 NAMES = {"customer_id": "CUST", "site": "the.country", "product_id": "PROD", "created_at": "CREATED"}
 STORED = {
-    "csv": 'CREATED,CUST,the.country,PROD\n2023-09-03 00:30:00.000001,1,"",2\n,2,,\n2023-01-01T00:00:00-03:00,, MLA ,3\n',
+    "csv": (
+        "CREATED,CUST,the.country,PROD\n"
+        '2023-09-03 00:30:00.000001,1,"",2\n'
+        ",2,,\n"
+        "2023-01-01T00:00:00-03:00,, MLA ,3\n"
+    ),
     "json": (
         '{"CUST": 2}\n'
         '{"CUST": "1", "the.country": "", "PROD": 2, "CREATED": "2023-09-03 00:30:00.000001"}\n'
