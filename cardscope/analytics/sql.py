@@ -223,19 +223,21 @@ FROM (
 
 VOLUME_BRIDGE = f"""
 WITH cells AS (
-    SELECT site, month, count(DISTINCT account_id) AS accounts, count(*) AS n,
-           coalesce(sum(amount_usd), 0) AS volume, n / accounts AS frequency, volume / n AS ticket
+    SELECT site, month, count(DISTINCT account_id) AS accounts, count(*) AS n, sum(amount_usd) AS volume
     FROM {BUYS} WHERE account_id IS NOT NULL GROUP BY site, month
+), steps AS (
+    SELECT g.month, g.site, coalesce(b.accounts, 0) AS active_accounts, coalesce(b.n, 0) AS transactions,
+           coalesce(a.volume, 0) AS step_0, coalesce(b.volume, 0) AS step_3,
+           coalesce(({two_places("step_0 * b.accounts", "a.accounts")})::DECIMAL(30, 2), step_3) AS step_1,
+           coalesce(({two_places("step_0 * b.n", "a.n")})::DECIMAL(30, 2), step_3) AS step_2
+    FROM {_SITE_MONTHS} g
+    LEFT JOIN cells a ON a.site = g.site AND a.month = strftime(g.first_day - 1, '%Y-%m')
+    LEFT JOIN cells b ON b.site = g.site AND b.month = g.month
 )
-SELECT g.month, g.site, coalesce(b.accounts, 0) AS active_accounts, coalesce(b.n, 0) AS transactions,
-       coalesce(b.volume, 0)::DOUBLE AS volume_usd,
-       (coalesce(b.volume, 0) - coalesce(a.volume, 0))::DOUBLE AS change_usd,
-       coalesce((b.accounts - a.accounts) * a.frequency * a.ticket, change_usd) AS accounts_effect_usd,
-       coalesce(b.accounts * (b.frequency - a.frequency) * a.ticket, 0) AS frequency_effect_usd,
-       coalesce(b.n * (b.ticket - a.ticket), 0) AS ticket_effect_usd
-FROM {_SITE_MONTHS} g
-LEFT JOIN cells a ON a.site = g.site AND a.month = strftime(g.first_day - 1, '%Y-%m')
-LEFT JOIN cells b ON b.site = g.site AND b.month = g.month
+SELECT month, site, active_accounts, transactions, step_3::DOUBLE AS volume_usd,
+       (step_3 - step_0)::DOUBLE AS change_usd, (step_1 - step_0)::DOUBLE AS accounts_effect_usd,
+       (step_2 - step_1)::DOUBLE AS frequency_effect_usd, (step_3 - step_2)::DOUBLE AS ticket_effect_usd
+FROM steps
 """
 
 REFUND_MATCHES = f"""

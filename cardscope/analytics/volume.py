@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardscope.domain import SITES
 from cardscope.functions.columns import not_null, total
 from cardscope.functions.dates import dated_in, each_month, month_key, month_of
-from cardscope.functions.numbers import percent, ratio, round_cents, whole_quotient
+from cardscope.functions.numbers import percent, round_cents, rounded_ratio, whole_quotient
 from cardscope.operators.accounts import original_accounts
 from cardscope.operators.activity import month_bits
 from cardscope.operators.filters import (
@@ -90,11 +90,11 @@ def _with_account(dimensions: list[str]) -> list[list[str]]:
 
 
 def volume_bridge(purchases: DataFrame, window: ReportWindow) -> DataFrame:
-    """Splits each site's change in volume from the month before into three effects that add up.
+    """Splits each site's change in volume from the month before into three effects that add up exactly.
 
     Volume is active accounts x purchases per account x mean ticket. The factors are moved to their
-    new values in that order. When either month is empty, the whole change counts as accounts.
-    Purchases without an account are left out.
+    new values in that order, each step to the cent. When either month is empty, the whole change
+    counts as accounts. Purchases without an account are left out.
     """
     span = ReportWindow(month_start(window.start, -1), window.end)
     cells = (
@@ -112,7 +112,7 @@ def volume_bridge(purchases: DataFrame, window: ReportWindow) -> DataFrame:
         return F.lag(column).over(Window.partitionBy("site").orderBy("month"))
 
     def old_volume_scaled_by(count: str) -> Column:
-        return F.coalesce(before("volume_usd") * ratio(count, before(count)), "volume_usd")
+        return F.coalesce(rounded_ratio(before("volume_usd") * F.col(count), before(count)), "volume_usd")
 
     old, new = before("volume_usd"), F.col("volume_usd")
     with_accounts, with_frequency = map(old_volume_scaled_by, ("active_accounts", "transactions"))

@@ -15,6 +15,8 @@ from cardscope.storage.store import Table, Update
 
 # Up to this many 8-byte fingerprints of a batch's keys are broadcast; more are shuffled.
 BROADCAST_KEYS = 2_000_000
+# A mart has few cells, however large the batch that changes them.
+_CELL_PARTITIONS = 4
 
 
 @contextmanager
@@ -138,8 +140,9 @@ def add_to_mart(
     """
     totals = [column for column in changes.columns if column not in keys]
     is_no_change = all_of(F.col(column) == 0 for column in totals)
-    with cached(add_up(changes, keys, totals).where(~is_no_change)) as cells:
-        stale = update.store.table(name, like=finish(cells)).only(months := touched_months(cells))
+    with cached(add_up(changes, keys, totals).where(~is_no_change).coalesce(_CELL_PARTITIONS)) as cells:
+        months = touched_months(cells)
+        stale = update.store.table(name, like=finish(cells)).only(months)
         if months or name not in update.tables:
             restated = finish(add_up(stacked(stale.read(), cells), keys, totals))
             update.replace(stale, restated, partition_by="month")

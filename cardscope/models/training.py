@@ -8,8 +8,8 @@ import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,12 +71,15 @@ def apply_model(
 def train_classifier(
     store: Store, name: str, examples: DataFrame, features: Features, outcome: str
 ) -> None:
-    """Publishes a logistic regression, whose scores can be read as chances."""
-    estimator = LogisticRegression(regParam=0.003, maxIter=50, tol=1e-4)
+    """Publishes a logistic regression, whose scores can be read as chances.
+
+    With this few features, reweighted least squares converges in a handful of passes over the data.
+    """
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=0.003, tol=1e-3)
     publish_model(store, name, fit_supervised(estimator, examples, features, F.col(outcome)), features)
 
 
 def with_score(store: Store, name: str, rows: DataFrame, features: Features) -> DataFrame:
     """Adds `score`, the chance of the outcome according to the stored classifier."""
-    scored = apply_model(store, name, LogisticRegressionModel, rows, features)
-    return scored.select(*rows.columns, F.get(vector_to_array("probability"), 1).alias("score"))
+    scored = apply_model(store, name, GeneralizedLinearRegressionModel, rows, features)
+    return scored.select(*rows.columns, F.col("prediction").alias("score"))

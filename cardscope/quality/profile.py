@@ -1,15 +1,12 @@
 """Profiles a source before a refresh."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscope.domain import CARD_TYPES, HISTORY_START, PRODUCT_NAMES, SITES
 from cardscope.functions.columns import as_rows, total
 from cardscope.functions.dates import dated_from
-from cardscope.operators.grids import add_up, stacked, text_array, zero_filled
-from cardscope.sources.readers import Portfolio, Source
+from cardscope.operators.grids import add_up, text_array, zero_filled
 
 _KNOWN_VALUES = {"site": SITES, "product_id": tuple(PRODUCT_NAMES), "card_type": CARD_TYPES}
 
@@ -56,25 +53,3 @@ def profile_table(rows: DataFrame, table_name: str) -> DataFrame:
         total(F.when(F.col("is_unexpected"), copies)).alias("unexpected_count"),
     )
     return zero_filled(columns, table_name=text_array([table_name]), column_name=text_array(rows.columns))
-
-
-def compare_proposal_sources(spark: SparkSession, sources: Mapping[str, Source]) -> DataFrame:
-    """Control figures per site for several copies of the proposals, labelled `source_format`.
-
-    Copies that were stored and read without loss agree on every figure.
-    """
-    copies = [
-        Portfolio(spark, {"proposals": source}).proposals.withColumn("source_format", F.lit(label))
-        for label, source in sources.items()
-    ]
-    return (
-        stacked(*copies)
-        .groupBy("source_format", "site")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.count_distinct("product_id").alias("products"),
-            F.min("created_at").alias("first_at"),
-            F.max("created_at").alias("last_at"),
-        )
-    )

@@ -8,16 +8,18 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Incremental and iterative jobs run the same plans over and over; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a small cached batch shrink to a few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Noting the Python line behind every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def spark_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session or a new one. On one machine, shuffles default to a partition per core."""
     builder = SparkSession.builder.appName("cardscope").config(map={**_SETTINGS, **(settings or {})})
     spark = builder.getOrCreate()
-    if spark.sparkContext.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
-        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark

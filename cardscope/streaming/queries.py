@@ -24,7 +24,8 @@ from cardscope.streaming.marts import (
     LiveFirstVsRepeat,
     VolumeFromChanges,
 )
-from cardscope.streaming.runner import catch_up, replay
+from cardscope.streaming.replay import replay
+from cardscope.streaming.runner import catch_up
 
 
 def _backfill(job: IncrementalJob, data_dir: str, *tables: str) -> DataFrame:

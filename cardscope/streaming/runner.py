@@ -1,18 +1,18 @@
-"""Feeds incremental jobs from streams, and replays stored tables as streams."""
+"""Feeds incremental jobs from streams."""
 
-import math
-import uuid
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardscope.incremental.job import IncrementalJob
-from cardscope.sources.readers import Portfolio, Source, read_stream
-from cardscope.sources.schemas import LOAD_TIME, SCHEMAS
-from cardscope.storage.store import Batch, Store, Update
+from cardscope.session import SHUFFLE_PARTITIONS
+from cardscope.storage.store import Batch, Update
 
-REPLAY_BATCHES = 3
+_STATE_PARTITIONS = 4
+_starting = threading.Lock()
 
 
 class LiveAggregate(IncrementalJob):
@@ -49,49 +49,31 @@ def start(job: IncrementalJob, *streams: DataFrame, every: str | None = None) ->
         job.apply_relevant(batch, rows)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return (
-        job.relevant(*streams)
-        .writeStream.outputMode("complete" if isinstance(job, LiveAggregate) else "append")
-        .foreachBatch(apply)
-        .option("checkpointLocation", f"{job.store.path}/stream")
-        .trigger(**trigger)
-        .start()
-    )
+    rows = job.relevant(*streams)
+    writer = rows.writeStream.foreachBatch(apply).trigger(**trigger)
+    writer = writer.option("checkpointLocation", f"{job.store.path}/stream")
+    if not isinstance(job, LiveAggregate):
+        return writer.start()
+    with _few_partitions(rows.sparkSession):
+        return writer.outputMode("complete").start()
+
+
+@contextmanager
+def _few_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keeps a small state from being cut into as many pieces as a large shuffle needs.
+
+    A stream copies the session's settings when it starts, and offers no option of its own.
+    """
+    with _starting:
+        usual = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, min(int(usual), _STATE_PARTITIONS))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def catch_up(job: IncrementalJob, *streams: DataFrame) -> DataFrame:
     """Processes everything that has arrived, and returns the job's result."""
     start(job, *streams).awaitTermination()
     return job.current()
-
-
-def replay(portfolio: Portfolio, table: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A table stored in files as a stream of about that many batches, to backfill a streaming job.
-
-    A file is the smallest batch. So a table with fewer files is first copied into `folder`, cut by
-    arrival time; a resumed replay finds that copy again.
-    """
-    spark, source = portfolio.spark, portfolio.sources[table]
-    rows = portfolio.read_with_load_time(table)
-    files = len(rows.inputFiles())
-    copy = Store(spark, f"{folder}/{table}")
-    if files < batches and not copy.version:
-        with copy.update() as update:
-            update.properties.update(_cut_by_arrival(rows, batches, f"{copy.path}/{uuid.uuid4().hex}"))
-    if copy.version:
-        source = Source(copy.properties["path"], options={"recursiveFileLookup": "true"})
-        files = copy.properties["files"]
-    return read_stream(spark, source, SCHEMAS[table], math.ceil(files / batches))
-
-
-def _cut_by_arrival(rows: DataFrame, parts: int, path: str) -> dict:
-    """Every task writes its rows as one file per part, so the copy needs no shuffle."""
-    day = F.unix_date(F.to_date(LOAD_TIME if LOAD_TIME in rows.columns else "sent_at"))
-    [cuts] = rows.agg(F.percentile_approx(day, [n / parts for n in range(1, parts)], 100)).first()
-    if cuts:
-        part = sum(F.when(day > cut, 1).otherwise(0) for cut in cuts)
-        rows.withColumn("part", part).write.partitionBy("part").parquet(path)
-    else:
-        rows.write.parquet(path)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return {"path": path, "files": len(written.inputFiles())}

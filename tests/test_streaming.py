@@ -12,9 +12,10 @@ from cardscope.streaming.aggregates import ApprovalMonitor, LiveVolume
 from cardscope.streaming.bursts import PurchaseBursts
 from cardscope.streaming.ingest import DistinctOperations, ProposalIngest
 from cardscope.streaming.marts import LiveAccountSpend, LiveAdoption, LiveFirstVsRepeat, VolumeFromChanges
-from cardscope.streaming.runner import REPLAY_BATCHES, catch_up
+from cardscope.streaming.replay import REPLAY_BATCHES
+from cardscope.streaming.runner import catch_up
 from tests.odd_tables import odd_tables
-from tests.support import WINDOW, arrow_table, assert_matches_sql, assert_same_rows, at, frame, rows_of
+from tests.support import WINDOW, arrow_table, assert_matches_sql, assert_same_rows, at, frame, rows_of, settings
 
 JOBS = [
     (ProposalIngest, [], ["proposal_feed"], sql.STREAM_PROPOSAL_INGEST),
@@ -64,6 +65,13 @@ def test_replay_takes_several_batches_and_a_rerun_adds_none(spark, odd_dir, tmp_
         assert Store(spark, tmp_path).version == REPLAY_BATCHES
 
 
+def test_small_state_takes_few_partitions_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        result = queries.stream_approval_windows(spark, odd_dir, out_dir=tmp_path)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert len(result.inputFiles()) <= 4
+
+
 def test_table_of_many_files_is_replayed_without_a_copy(spark, odd_dir, tmp_path):
     purchases = Portfolio.in_folder(spark, odd_dir).read_with_load_time("purchases")
     purchases.repartition(6).write.parquet(f"{tmp_path}/purchases.parquet")
