@@ -25,6 +25,8 @@ class IncrementalJob(ABC):
 
     All tables that a batch changes are published in one commit, which also records the batch. So
     after a stop, a batch either is fully applied and gets skipped, or has left no trace.
+
+    A job's attributes other than `store` are its settings, and are fixed for the store's life.
     """
 
     def __init__(self, store: Store) -> None:
@@ -56,10 +58,12 @@ class IncrementalJob(ABC):
         self.apply_relevant(batch, self.relevant(*tables))
 
     def apply_relevant(self, batch: Batch, rows: DataFrame) -> None:
+        self.check_settings()
         if self.store.has_applied(batch):
             return
         with self.store.update(batch) as update:
             self.merge(update, rows)
+            update.properties["settings"] = self._settings()
         if self.store.version % COMPACT_EVERY == 0:
             compact(self.store)
 
@@ -74,6 +78,15 @@ class IncrementalJob(ABC):
         is_new = loaded_before(until) & ~self._is_merged()
         self.apply(batch, *[table.where(is_new) for table in tables])
 
+    def check_settings(self) -> None:
+        """Refuses a store that was filled under other settings: it lacks the rows they left out."""
+        recorded = self.store.properties.get("settings", self._settings())
+        if recorded != self._settings():
+            raise ValueError(f"{self.store.path} was built with {recorded}; use a new folder")
+
+    def _settings(self) -> dict[str, str]:
+        return {name: str(value) for name, value in vars(self).items() if name != "store"}
+
     def _is_merged(self) -> Column:
         last = self.store.last_batch(_LOADS)
         return F.lit(False) if last is None else loaded_before(datetime.min + last * _MICROSECOND)

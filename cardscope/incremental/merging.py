@@ -112,7 +112,7 @@ def log_replacements(
     `best` is `min` or `max`. A returned row holds the key's new `state` and the one it `replaced`,
     null for a new key, which is what a running total needs in order to take the old one back.
     """
-    entries = incoming.withColumn("replaced", F.when(F.lit(False), F.col("state")))
+    entries = incoming.withColumn("replaced", F.lit(None).cast(incoming.schema["state"].dataType))
     log = update.store.table(name, like=entries)
     if not log.pieces:
         return update.append(name, entries.hint("rebalance")).read()

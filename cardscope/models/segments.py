@@ -17,7 +17,10 @@ MODEL = "segments"
 
 
 def usage(purchases: DataFrame, window: ReportWindow) -> DataFrame:
-    """The three features of every account with approved purchases in the window."""
+    """The three features of every account with approved purchases in the window.
+
+    Their order is fixed, so that a rerun draws the same first centres.
+    """
     count = F.count("*")
     spend = F.greatest(F.sum("amount_usd"), F.lit(0))
     return (
@@ -29,6 +32,7 @@ def usage(purchases: DataFrame, window: ReportWindow) -> DataFrame:
             F.log1p(ratio(spend, count)).alias("log_ticket"),
             ratio(F.count_if(F.col("card_type") == "virtual"), count).alias("virtual_share"),
         )
+        .sortWithinPartitions("account_id")
     )
 
 

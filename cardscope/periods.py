@@ -38,6 +38,9 @@ class ReportWindow:
         if self.end < self.start:
             raise ValueError(f"the window ends on {self.end}, before its start on {self.start}")
 
+    def __str__(self) -> str:
+        return f"{self.start} to {self.end}"
+
     @classmethod
     def trailing(cls, run_date: date, months: int = 12) -> ReportWindow:
         """The last `months` calendar months that are complete on `run_date`."""

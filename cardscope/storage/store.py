@@ -157,7 +157,8 @@ class Store:
         self.path = str(path).rstrip("/")
         self._commits = Folder(spark, f"{self.path}/commits")
         self._commit = {"version": 0, "tables": {}, "batches": {}, "properties": {}}
-        if names := self._commits.names() if version is None else [_commit_name(version)]:
+        names = self._commits.names() if version is None else [_commit_name(version)]
+        if names:
             self._commit = json.loads(self._commits.read_text(names[-1]))
 
     @property
@@ -212,10 +213,10 @@ class Store:
         self._commits.create_text(_commit_name(version), json.dumps(commit))
         self._commit = commit
 
-    def publish(self, name: str, rows: DataFrame, format: str = "parquet") -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replaces one table and returns it as read back."""
         with self.update() as update:
-            written = update.overwrite(name, rows, format=format)
+            written = update.overwrite(name, rows)
         return written.read()
 
     def unused_paths(self, keep_versions: int = 2) -> list[str]:

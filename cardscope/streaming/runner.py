@@ -9,8 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardscope.incremental.job import IncrementalJob
 from cardscope.session import SHUFFLE_PARTITIONS
+from cardscope.storage.folders import Folder
 from cardscope.storage.store import Batch, Update
 
+_STREAM = "stream"
 _STATE_PARTITIONS = 4
 _starting = threading.Lock()
 
@@ -32,6 +34,12 @@ class LiveAggregate(IncrementalJob):
     def apply(self, batch: Batch, *tables: DataFrame) -> None:
         raise TypeError(f"{type(self).__name__} keeps its state in a stream; use start()")
 
+    def apply_relevant(self, batch: Batch, rows: DataFrame) -> None:
+        if self.store.has_applied(batch):
+            # The state store only catches up with a repeated batch if its rows are consumed.
+            rows.write.format("noop").mode("append").save()
+        super().apply_relevant(batch, rows)
+
 
 def start(job: IncrementalJob, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
     """Starts or resumes a job on its input streams.
@@ -40,21 +48,21 @@ def start(job: IncrementalJob, *streams: DataFrame, every: str | None = None) ->
     The stream's checkpoint lies inside the job's store. A batch that Spark repeats after a stop
     is recognised by its number and skipped.
     """
-
-    def apply(rows: DataFrame, number: int) -> None:
-        batch = Batch("stream", number)
-        if isinstance(job, LiveAggregate) and job.store.has_applied(batch):
-            # The state store only catches up with a repeated batch if its rows are consumed.
-            rows.write.format("noop").mode("append").save()
-        job.apply_relevant(batch, rows)
+    store = job.store
+    job.check_settings()
+    if store.last_batch(_STREAM) is not None and not Folder(store.spark, store.path).has(_STREAM):
+        raise FileNotFoundError(f"{store.path} has lost its stream checkpoint; use a new folder")
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    rows = job.relevant(*streams)
-    writer = rows.writeStream.foreachBatch(apply).trigger(**trigger)
-    writer = writer.option("checkpointLocation", f"{job.store.path}/stream")
+    relevant = job.relevant(*streams)
+    writer = (
+        relevant.writeStream.trigger(**trigger)
+        .option("checkpointLocation", f"{store.path}/{_STREAM}")
+        .foreachBatch(lambda rows, number: job.apply_relevant(Batch(_STREAM, number), rows))
+    )
     if not isinstance(job, LiveAggregate):
         return writer.start()
-    with _few_partitions(rows.sparkSession):
+    with _few_partitions(relevant.sparkSession):
         return writer.outputMode("complete").start()
 
 

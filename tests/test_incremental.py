@@ -63,6 +63,13 @@ def test_rerun_merges_only_what_was_loaded_since(spark, odd_dir, tmp_path):
     assert Store(spark, tmp_path / "out").version == 4
 
 
+def test_store_cannot_be_continued_with_another_window(spark, store):
+    nothing = frame(spark, "purchases", [])
+    VolumeMart(store, WINDOW).apply(Batch("first"), nothing)
+    with pytest.raises(ValueError, match="2023-03-01 to 2024-02-29"):
+        VolumeMart(store, WINDOW.widened(after=31)).apply(Batch("second"), nothing)
+
+
 def test_only_a_newer_change_revives_a_deleted_operation(spark, store):
     job = CurrentOperations(store)
     job.apply(Batch("deletes"), frame(spark, "purchase_changes", "5,1,delete\n6,2,delete"))

@@ -58,6 +58,13 @@ def test_stream_resumes_without_losing_or_repeating_a_row(
     assert_matches_sql(with_doubles(run(kind)), odd_dir, expected)
 
 
+def test_stream_without_its_checkpoint_is_refused(spark, store, tmp_path):
+    job = DistinctOperations(store)
+    job.apply(Batch("stream", 0), frame(spark, "purchases", []))
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        catch_up(job, read_stream(spark, Source(str(tmp_path)), SCHEMAS["purchases"]))
+
+
 def test_replay_takes_several_batches_and_a_rerun_adds_none(spark, odd_dir, tmp_path):
     for _ in range(2):
         result = queries.stream_monthly_volume(spark, odd_dir, out_dir=tmp_path)
