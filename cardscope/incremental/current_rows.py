@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardscope.concurrency import side_by_side
 from cardscope.domain import HISTORY_START
 from cardscope.functions.columns import not_null
 from cardscope.functions.dates import dated_from
@@ -53,10 +54,14 @@ class CurrentAccounts(IncrementalJob):
         return accounts.select("account_id", *self._VALUES)
 
     def merge(self, update: Update, rows: DataFrame) -> None:
-        update.append(QUARANTINE, rows.where(~not_null("account_id")).hint("rebalance"))
+        unidentified = rows.where(~not_null("account_id")).hint("rebalance")
         identified = rows.where(not_null("account_id")).withColumn("source_rows", F.lit(1))
         with cached(self._latest(identified)) as incoming:
-            upsert(update, self.TABLE, incoming, ["account_id"], self._latest)
+            side_by_side(
+                self.store.spark,
+                lambda: upsert(update, self.TABLE, incoming, ["account_id"], self._latest),
+                lambda: update.append(QUARANTINE, unidentified),
+            )
 
     def current(self) -> DataFrame:
         return self.store.read(self.TABLE)

@@ -15,7 +15,8 @@ RECORDS = "records"
 def extract_approved_purchases(purchases: DataFrame, window: ReportWindow, store: Store) -> None:
     """Rewrites the extract's folder of each month that the window touches, and no other.
 
-    Months are always extracted whole. One that has no purchases any more is emptied.
+    Months are always extracted whole. One that has no purchases any more is emptied. Each task
+    writes what it scanned, so there is no shuffle and a busy month holds up no task.
     """
     whole_months = ReportWindow(month_start(window.start), month_end(window.end))
     rows = approved_purchases(purchases, whole_months).select(
@@ -23,7 +24,7 @@ def extract_approved_purchases(purchases: DataFrame, window: ReportWindow, store
     )
     with store.update() as update:
         stale = store.table(EXTRACT, like=rows).only(window.month_keys)
-        update.replace(stale, rows, partition_by="month")
+        update.replace(stale, rows, partition_by="month", gather=False)
 
 
 def write_records(update: Update, rows: DataFrame) -> int:

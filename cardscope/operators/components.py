@@ -28,7 +28,9 @@ def connected_components(links: DataFrame, broadcast_rows: int = BROADCAST_ROWS)
     while edge_count := edges.count():
         # There are at most two nodes for each edge.
         is_small = 2 * edge_count <= broadcast_rows
-        merges = materialize(_merge_targets(edges, seed=len(passes)), "merges")
+        merges = _merge_targets(edges, seed=len(passes))
+        if not is_small:
+            merges = materialize(merges, "merges")
         passes.append((merges, is_small))
         edges = materialize(_distinct_edges(_follow(edges, _ENDS, merges, is_small)), "edges")
 

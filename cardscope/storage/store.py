@@ -79,10 +79,11 @@ class Table:
         folder = F.regexp_extract("_metadata.file_path", f"/{_PARTITION}=([^/]*)/[^/]*$", 1)
         return self.read().withColumn(column, folder)
 
-    def stage(self, rows: DataFrame, partition_by: ColumnOrName | None = None) -> Table:
+    def stage(self, rows: DataFrame, partition_by: ColumnOrName | None = None, gather: bool = True) -> Table:
         """Writes rows under the table's schema into a new folder, without publishing them.
 
-        Partition values must be plain, non-null words, such as months.
+        Partition values must be plain, non-null words, such as months. With `gather`, a shuffle
+        brings a small partition together in one file and splits a large one over several tasks.
         """
         write_id = uuid.uuid4().hex
         folder = Folder(self.spark, f"{self.root}/{self.name}/{write_id}")
@@ -90,9 +91,8 @@ class Table:
         if partition_by is None:
             writer = rows.select(*columns).write
         else:
-            # Rebalancing gathers a small partition into one file and splits a large one up.
-            labelled = rows.select(*columns, as_column(partition_by).alias(_PARTITION))
-            writer = labelled.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION)
+            rows = rows.select(*columns, as_column(partition_by).alias(_PARTITION))
+            writer = (rows.hint("rebalance", _PARTITION) if gather else rows).write.partitionBy(_PARTITION)
         writer.format(self.format).options(**_WRITER_OPTIONS.get(self.format, {})).save(folder.path)
         return self.with_pieces(f"{write_id}/{child}" for child in folder.names())
 
@@ -139,10 +139,10 @@ class Update:
         return self.replace(self.store.table(name, like=rows).only([]), rows, partition_by)
 
     def replace(
-        self, stale: Table, rows: DataFrame, partition_by: ColumnOrName | None = None
+        self, stale: Table, rows: DataFrame, partition_by: ColumnOrName | None = None, gather: bool = True
     ) -> Table:
         """Puts `rows` in the place of the `stale` pieces and leaves the table's others alone."""
-        written = stale.stage(rows, partition_by)
+        written = stale.stage(rows, partition_by, gather)
         dropped = set(stale.pieces)
         kept = [p for p in self.tables.get(stale.name, stale).pieces if p not in dropped]
         self.tables[stale.name] = written.with_pieces((*kept, *written.pieces))

@@ -6,7 +6,7 @@ import pytest
 from cardscope import Batch, Store
 from cardscope.storage.compaction import compact
 from cardscope.storage.scratch import materialize, scratch_folder
-from tests.support import assert_same_rows, literal_frame, rows_of
+from tests.support import assert_same_rows, literal_frame, rows_of, settings
 
 
 @pytest.fixture
@@ -55,6 +55,14 @@ def test_replacing_a_partition_leaves_the_others_in_place(store, cells):
     assert store.table("a").only(["2024-01"]).paths == january
 
 
+def test_busy_month_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, store):
+    rows = spark.range(0, 100_000, 1, 8).selectExpr("if(id % 1000 = 0, '2024-01', '2024-02') AS month", "id")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}), store.update() as update:
+        table = update.overwrite("a", rows, "month")
+    quiet, busy = (len(table.only([month]).read().inputFiles()) for month in table.partitions)
+    assert quiet == 1 and busy > 3
+
+
 def test_stream_batches_are_remembered_by_their_highest_number(store):
     with store.update(Batch("stream", 4)):
         pass
