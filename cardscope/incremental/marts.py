@@ -12,7 +12,7 @@ from cardscope.functions.columns import not_null, or_zero, total
 from cardscope.functions.dates import dated_in, month_key
 from cardscope.functions.numbers import round_cents, rounded_ratio
 from cardscope.incremental.job import IncrementalJob
-from cardscope.incremental.merging import BatchKeys, add_to_mart
+from cardscope.incremental.merging import BatchKeys, RunningTotals
 from cardscope.operators.filters import approved_purchases
 from cardscope.operators.grids import stacked
 from cardscope.operators.spend import COHORT_KEY, daily_issues, daily_totals, match_early_days
@@ -24,10 +24,23 @@ MART = "mart"
 DAILY_SPEND = "daily_spend"
 
 
-def add_volume(update: Update, operations: DataFrame, sign: Column) -> None:
-    """Adds operations to the stored volume mart, or takes them back where `sign` is -1."""
+def _with_volume(cells: DataFrame) -> DataFrame:
+    volume = F.when(F.col("amounts") > 0, round_cents("exact_usd"))
+    return cells.where(F.col("transactions") > 0).withColumn("volume_usd", volume)
+
+
+def _with_mean_spend(cohorts: DataFrame) -> DataFrame:
+    return cohorts.withColumn("avg_spend_usd", rounded_ratio("exact_usd", "accounts"))
+
+
+VOLUME_TOTALS = RunningTotals(MART, VOLUME_KEY, ("transactions", "amounts", "exact_usd"), _with_volume)
+EARLY_SPEND_TOTALS = RunningTotals(MART, COHORT_KEY, ("accounts", "exact_usd"), _with_mean_spend)
+
+
+def volume_changes(operations: DataFrame, sign: Column) -> DataFrame:
+    """What operations add to the volume mart's cells, or take back where `sign` is -1."""
     amount = F.col("amount_usd")
-    changes = by_month(
+    return by_month(
         operations,
         "op_at",
         ["site", "card_type"],
@@ -36,12 +49,6 @@ def add_volume(update: Update, operations: DataFrame, sign: Column) -> None:
         total(F.when(sign > 0, amount).otherwise(-amount)).alias("exact_usd"),
     )
 
-    def finish(cells: DataFrame) -> DataFrame:
-        volume = F.when(F.col("amounts") > 0, round_cents("exact_usd"))
-        return cells.where(F.col("transactions") > 0).withColumn("volume_usd", volume)
-
-    add_to_mart(update, MART, changes, VOLUME_KEY, finish)
-
 
 def stored_volume(store: Store) -> DataFrame:
     return store.read(MART).select(*VOLUME_KEY, "volume_usd", "transactions")
@@ -59,7 +66,7 @@ class VolumeMart(IncrementalJob):
         return counted.select("site", "card_type", "amount_usd", "op_at")
 
     def merge(self, update: Update, rows: DataFrame) -> None:
-        add_volume(update, rows, F.lit(1))
+        VOLUME_TOTALS.add_by_month(update, volume_changes(rows, F.lit(1)))
 
     def current(self) -> DataFrame:
         return stored_volume(self.store)
@@ -139,15 +146,11 @@ class EarlySpendMart(EarlySpendJob):
         collected = self.new_matches(issues, arrived, months, new_spend).select(
             *COHORT_KEY, (F.col("spend_usd") * F.col("copies")).alias("exact_usd")
         )
-        add_to_mart(update, MART, stacked(new_accounts, collected), COHORT_KEY, self._with_mean)
+        EARLY_SPEND_TOTALS.add_by_month(update, stacked(new_accounts, collected))
 
     def current(self) -> DataFrame:
         return self.store.read(MART).select(*COHORT_KEY, "accounts", "avg_spend_usd")
 
-    @staticmethod
-    def _with_mean(cohorts: DataFrame) -> DataFrame:
-        return cohorts.withColumn("avg_spend_usd", rounded_ratio("exact_usd", "accounts"))
-
 
 def beside_base(mart: DataFrame, base: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """A mart with its earlier figures as `base_*`; new cells have a `count` of 0 and nulls."""

@@ -5,6 +5,7 @@ Batches are reduced per key before they get here, so a hot key is a single row.
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,23 +127,30 @@ def log_replacements(
     return update.append(name, changed).read()
 
 
-def add_to_mart(
-    update: Update,
-    name: str,
-    changes: DataFrame,
-    keys: Sequence[str],
-    finish: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Adds signed changes to a mart of running totals that is stored by month.
+@dataclass(frozen=True)
+class RunningTotals:
+    """A stored mart whose cells hold sums, to which batches add signed changes.
 
-    Every column of `changes` but the keys is a total. `finish` derives the mart's other columns
-    from them and drops emptied cells. Months without a change are not rewritten.
+    `finish` derives the mart's other columns from the sums and drops emptied cells.
     """
-    totals = [column for column in changes.columns if column not in keys]
-    is_no_change = all_of(F.col(column) == 0 for column in totals)
-    with cached(add_up(changes, keys, totals).where(~is_no_change).coalesce(_CELL_PARTITIONS)) as cells:
-        months = touched_months(cells)
-        stale = update.store.table(name, like=finish(cells)).only(months)
-        if months or name not in update.tables:
-            restated = finish(add_up(stacked(stale.read(), cells), keys, totals))
-            update.replace(stale, restated, partition_by="month")
+
+    name: str
+    keys: Sequence[str]
+    sums: Sequence[str]
+    finish: Callable[[DataFrame], DataFrame]
+
+    def add(self, update: Update, changes: DataFrame) -> None:
+        """Rewrites the whole mart in one job, which is the quickest way for frequent batches."""
+        stored = update.store.table(self.name, like=self._restated(changes))
+        update.replace(stored, self._restated(stored.read(), changes))
+
+    def add_by_month(self, update: Update, changes: DataFrame) -> None:
+        """Keeps the mart in one folder per month, and rewrites only the months that change."""
+        is_no_change = all_of(F.col(column) == 0 for column in self.sums)
+        changed = add_up(changes, self.keys, self.sums).where(~is_no_change)
+        with cached(changed.coalesce(_CELL_PARTITIONS)) as cells:
+            stale = update.store.table(self.name, like=self.finish(cells)).only(touched_months(cells))
+            update.replace(stale, self._restated(stale.read(), cells), partition_by="month")
+
+    def _restated(self, *parts: DataFrame) -> DataFrame:
+        return self.finish(add_up(stacked(*parts), self.keys, self.sums))

@@ -10,8 +10,15 @@ from cardscope.domain import HISTORY_START
 from cardscope.functions.columns import as_rows, not_null, total
 from cardscope.functions.dates import dated_from, dated_in, month_key, month_of
 from cardscope.incremental.job import IncrementalJob
-from cardscope.incremental.marts import MART, EarlySpendJob, add_volume, months_near, stored_volume
-from cardscope.incremental.merging import BatchKeys, add_to_mart, cached, log_replacements, touched_months
+from cardscope.incremental.marts import (
+    MART,
+    VOLUME_TOTALS,
+    EarlySpendJob,
+    months_near,
+    stored_volume,
+    volume_changes,
+)
+from cardscope.incremental.merging import BatchKeys, RunningTotals, cached, log_replacements, touched_months
 from cardscope.operators.filters import is_approved, is_purchase, on_sites
 from cardscope.operators.grids import stacked
 from cardscope.operators.history import CUSTOMER_KEY
@@ -21,6 +28,14 @@ from cardscope.plans.marts import SITE_KEY, with_adoption, with_repeats
 from cardscope.storage.store import Store, Update
 
 
+def _occupied_with_adoption(cells: DataFrame) -> DataFrame:
+    return with_adoption(cells.where((F.col("issued") > 0) | (F.col("new_customers") > 0)))
+
+
+_PROPOSAL_TOTALS = RunningTotals(MART, COHORT_KEY, ("proposals", "first_proposals"), with_repeats)
+_ADOPTION_TOTALS = RunningTotals(MART, SITE_KEY, ("issued", "new_customers"), _occupied_with_adoption)
+
+
 def _signed(replacements: DataFrame, *keys: str) -> DataFrame:
     """Each replacement as two rows: the new `state` with `sign` 1, and the old one with -1."""
     sides = as_rows(
@@ -82,9 +97,12 @@ class LiveFirstVsRepeat(_FirstMonthJob):
                 F.when(is_new, count).alias("proposals"),
                 F.when(gained, count).when(lost, -count).alias("first_proposals"),
             )
-            add_to_mart(update, MART, self._reported(changes), COHORT_KEY, with_repeats)
             firsts = compared.where(gained & is_news).select(*arrived.columns)
-            update.append(self.FIRSTS, firsts.hint("rebalance"))
+            side_by_side(
+                self.store.spark,
+                lambda: _PROPOSAL_TOTALS.add(update, self._reported(changes)),
+                lambda: update.append(self.FIRSTS, firsts.hint("rebalance")),
+            )
 
     def current(self) -> DataFrame:
         return self.store.read(MART)
@@ -124,15 +142,11 @@ class LiveAdoption(_FirstMonthJob):
             rows.where(is_account).select(*SITE_KEY, "issued"),
             _signed(moves, "site").withColumnsRenamed({"state": "month", "sign": "new_customers"}),
         )
-        add_to_mart(update, MART, self._reported(changes), SITE_KEY, self._finish)
+        _ADOPTION_TOTALS.add(update, self._reported(changes))
 
     def current(self) -> DataFrame:
         return self.store.read(MART)
 
-    @staticmethod
-    def _finish(cells: DataFrame) -> DataFrame:
-        return with_adoption(cells.where((F.col("issued") > 0) | (F.col("new_customers") > 0)))
-
 
 class VolumeFromChanges(IncrementalJob):
     """The volume mart from a change log: a newer change takes back what the last one added."""
@@ -157,8 +171,8 @@ class VolumeFromChanges(IncrementalJob):
     def merge(self, update: Update, rows: DataFrame) -> None:
         with cached(rows.groupBy("op_id").agg(F.max("state").alias("state"))) as incoming:
             replacements = log_replacements(update, self.NEWEST, incoming, ["op_id"], F.max)
-        signed = _signed(replacements).where(not_null("state.counted"))
-        add_volume(update, signed.select("sign", "state.counted.*"), F.col("sign"))
+        signed = _signed(replacements).where(not_null("state.counted")).select("sign", "state.counted.*")
+        VOLUME_TOTALS.add(update, volume_changes(signed, F.col("sign")))
 
     def current(self) -> DataFrame:
         return stored_volume(self.store)

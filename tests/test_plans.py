@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from cardscope import Portfolio
+from cardscope import Portfolio, Source
 from cardscope.catalog import ready_made_queries
 from cardscope.plans.marts import MARTS, MartSettings
 from tests.support import WINDOW, plan_of, settings
@@ -45,6 +45,17 @@ def test_early_spend_reads_purchases_only_until_thirty_days_after_the_window(mar
     assert "LessThan(op_at,2024-03-31T00:00)" in mart_plan("early_spend")
 
 
+def test_sources_bucketed_by_their_key_leave_only_the_last_small_shuffle(spark, odd_dir, tmp_path):
+    plain, bucketed = Portfolio.in_folder(spark, odd_dir), {}
+    for table, key in (("proposals", "customer_id"), ("accounts", "account_id"), ("purchases", "account_id")):
+        plain.read(table).write.bucketBy(4, key).saveAsTable(f"bucketed_{table}", path=f"{tmp_path}/{table}")
+        bucketed[table] = Source(f"bucketed_{table}", "table")
+    with settings(spark, NO_BROADCASTS):
+        for name in ("first_vs_repeat", "early_spend"):
+            plan = plan_of(MARTS[name].build(Portfolio(spark, bucketed), MartSettings(WINDOW)))
+            assert re.findall(r"hashpartitioning\((\w+)", plan) == ["month"]
+
+
 def test_top_spenders_are_cut_before_the_shuffle(spark, example_dir):
     # Ten accounts and the row of their month's total.
     assert re.search(r"row_number\(\), 11, Partial", plan_of(QUERIES["top_spenders"](spark, example_dir)))
