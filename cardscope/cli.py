@@ -18,6 +18,7 @@ from cardscope.plans.marts import MartSettings
 from cardscope.session import spark_session
 from cardscope.sources.readers import Portfolio, Source
 from cardscope.storage.store import Store
+from cardscope.streaming.live_jobs import LIVE_JOBS, follow
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -33,9 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     command = commands.add_parser("refresh", help="recompute and publish the five marts")
-    tables = command.add_mutually_exclusive_group(required=True)
-    tables.add_argument("--data", help="folder with one <table>.parquet per table")
-    tables.add_argument("--sources", type=Path, help="JSON file that describes each table's source")
+    _add_table_options(command)
     command.add_argument("--out", required=True, help="folder in which the marts are published")
     command.add_argument("--run-date", type=date.fromisoformat, help="default: today in UTC")
     command.add_argument("--months", type=int, default=12, help="complete months in the window")
@@ -62,25 +61,41 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--show", type=int, default=20, help="rows to print")
     command.set_defaults(run=_query)
 
+    command = commands.add_parser("stream", help="keep a table live from folders in which files arrive")
+    command.add_argument("job", choices=LIVE_JOBS)
+    _add_table_options(command)
+    command.add_argument("--out", required=True, help="folder for the job's tables and checkpoint")
+    command.add_argument("--run-date", type=date.fromisoformat, help="must be the same on every restart")
+    command.add_argument("--every", help='such as "10 minutes"; default: stop once caught up')
+    command.set_defaults(run=_stream)
+
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)
     return parser
 
 
+def _add_table_options(command: argparse.ArgumentParser) -> None:
+    tables = command.add_mutually_exclusive_group(required=True)
+    tables.add_argument("--data", help="folder with one <table>.parquet per table")
+    tables.add_argument("--sources", type=Path, help="JSON file that describes each table's source")
+
+
+def _portfolio(arguments: argparse.Namespace) -> Portfolio:
+    if arguments.sources is None:
+        return Portfolio.in_folder(spark_session(), arguments.data)
+    described = json.loads(arguments.sources.read_text(encoding="utf-8"))
+    return Portfolio(spark_session(), {table: Source(**source) for table, source in described.items()})
+
+
 def _run_date(arguments: argparse.Namespace) -> date:
     return arguments.run_date or datetime.now(timezone.utc).date()
 
 
 def _refresh(arguments: argparse.Namespace) -> int:
     """Ends with 1 if any mart failed, so that a scheduler notices."""
-    if arguments.sources is None:
-        portfolio = Portfolio.in_folder(spark_session(), arguments.data)
-    else:
-        described = json.loads(arguments.sources.read_text(encoding="utf-8"))
-        portfolio = Portfolio(spark_session(), {table: Source(**s) for table, s in described.items()})
     run_date = _run_date(arguments)
     window = ReportWindow.trailing(run_date, arguments.months)
     settings = MartSettings(window, arguments.history_start, arguments.days)
-    status = refresh(portfolio, run_date, arguments.out, settings)
+    status = refresh(_portfolio(arguments), run_date, arguments.out, settings)
     status.show(truncate=80)
     return 0 if status.where("failed").isEmpty() else 1
 
@@ -104,6 +119,13 @@ def _query(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _stream(arguments: argparse.Namespace) -> int:
+    portfolio, window = _portfolio(arguments), ReportWindow.trailing(_run_date(arguments))
+    job = LIVE_JOBS[arguments.job](Store(portfolio.spark, arguments.out), window)
+    follow(job, portfolio, arguments.every).awaitTermination()
+    return 0
+
+
 def _list(_: argparse.Namespace) -> int:
     for name, query in ready_made_queries().items():
         print(f"{name:29} {inspect.getdoc(query).splitlines()[0]}")

@@ -23,6 +23,7 @@ class CurrentOperations(IncrementalJob):
     A deleted operation stays stored as a tombstone, so that an older change cannot revive it.
     """
 
+    INPUTS = ("purchase_changes",)
     TABLE = "operations"
 
     def relevant(self, changes: DataFrame) -> DataFrame:
@@ -47,6 +48,7 @@ class CurrentAccounts(IncrementalJob):
     Rows without an account id go to a quarantine.
     """
 
+    INPUTS = ("accounts",)
     TABLE = "accounts"
     _VALUES = ("site", "product_id", "created_at", "loaded_at")
 
@@ -79,6 +81,7 @@ class CurrentAccounts(IncrementalJob):
 class FirstSeenHistory(IncrementalJob):
     """The `first_month` of every (customer, site) pair, which a late proposal can move earlier."""
 
+    INPUTS = ("proposals",)
     TABLE = "first_seen"
 
     def __init__(self, store: Store, history_start: date = HISTORY_START) -> None:

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from copy import copy
 from datetime import date, datetime, time, timedelta
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ class IncrementalJob(ABC):
     A job's attributes other than `store` are its settings, and are fixed for the store's life.
     """
 
+    # The tables that a batch consists of, in the order in which they are passed.
+    INPUTS: ClassVar[tuple[str, ...]]
+
     def __init__(self, store: Store) -> None:
         self.store = store
 

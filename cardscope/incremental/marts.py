@@ -57,6 +57,8 @@ def stored_volume(store: Store) -> DataFrame:
 class VolumeMart(IncrementalJob):
     """The volume mart. A batch rewrites only the months in which its purchases lie."""
 
+    INPUTS = ("purchases",)
+
     def __init__(self, store: Store, window: ReportWindow) -> None:
         super().__init__(store)
         self.window = window
@@ -79,6 +81,8 @@ class EarlySpendJob(IncrementalJob):
     what was bought before it arrived.
     """
 
+    INPUTS = ("accounts", "purchases")
+
     def __init__(self, store: Store, window: ReportWindow, days: int = EARLY_SPEND_DAYS) -> None:
         super().__init__(store)
         self.window = window

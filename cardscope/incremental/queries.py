@@ -25,9 +25,9 @@ LOAD_CUTS = (date(2024, 1, 1), date(2024, 3, 1))
 _BASE_VERSION = 1
 
 
-def _apply_loads(job: IncrementalJob, data_dir: str, cuts: Sequence[date], *names: str) -> None:
+def _apply_loads(job: IncrementalJob, data_dir: str, cuts: Sequence[date]) -> None:
     portfolio = Portfolio.in_folder(job.store.spark, data_dir)
-    tables = [portfolio.read_with_load_time(name) for name in names]
+    tables = [portfolio.read_with_load_time(name) for name in job.INPUTS]
     for cut in (*sorted(cuts), None):
         job.apply_new_loads(*tables, before=cut)
 
@@ -37,7 +37,7 @@ def purchase_changes_merge(
 ) -> DataFrame:
     """Merges an out-of-order change log of card operations into a current table."""
     job = CurrentOperations(output_store(spark, out_dir, "operations"))
-    _apply_loads(job, data_dir, cuts, "purchase_changes")
+    _apply_loads(job, data_dir, cuts)
     return with_doubles(job.current())
 
 
@@ -46,7 +46,7 @@ def accounts_upsert(
 ) -> DataFrame:
     """Keeps one current row per account from loads of repeated and restated account rows."""
     job = CurrentAccounts(output_store(spark, out_dir, "accounts"))
-    _apply_loads(job, data_dir, cuts, "accounts")
+    _apply_loads(job, data_dir, cuts)
     return job.current()
 
 
@@ -64,7 +64,7 @@ def first_seen_incremental(
 ) -> DataFrame:
     """Keeps the first-proposal history current, and shows what the loads after the base changed."""
     job = FirstSeenHistory(output_store(spark, out_dir, "first-seen"))
-    _apply_loads(job, data_dir, cuts, "proposals")
+    _apply_loads(job, data_dir, cuts)
     return job.changes_since(job.at_version(_BASE_VERSION))
 
 
@@ -77,7 +77,7 @@ def volume_incremental(
 ) -> DataFrame:
     """Keeps the volume mart current load by load, and returns it beside that of the base."""
     job = VolumeMart(output_store(spark, out_dir, "volume"), ReportWindow.trailing(run_date))
-    _apply_loads(job, data_dir, cuts, "purchases")
+    _apply_loads(job, data_dir, cuts)
     base = job.at_version(_BASE_VERSION)
     return with_doubles(beside_base(job.current(), base, VOLUME_KEY, "transactions"))
 
@@ -91,6 +91,6 @@ def early_spend_incremental(
 ) -> DataFrame:
     """Keeps the early-spend mart current load by load, and returns it beside that of the base."""
     job = EarlySpendMart(output_store(spark, out_dir, "early-spend"), ReportWindow.trailing(run_date))
-    _apply_loads(job, data_dir, cuts, "accounts", "purchases")
+    _apply_loads(job, data_dir, cuts)
     base = job.at_version(_BASE_VERSION)
     return with_doubles(beside_base(job.current(), base, COHORT_KEY, "accounts"))

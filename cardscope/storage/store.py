@@ -1,11 +1,12 @@
 """Publishes the tables of a job in one step, so that readers never see half of an update.
 
-Spark writes every table into a new folder. A small commit file then names the pieces (files, or
-month folders) that are current:
+Spark writes every table into a new folder. A small commit file then names the current pieces, which
+are the smallest parts that a later update can replace:
 
     <store>/commits/0000000007.json
-    <store>/<table>/<write id>/part-00000.parquet
-    <store>/<table>/<write id>/part=2024-02/part-00000.parquet
+    <store>/<table>/<write id>/                      a table that is overwritten whole
+    <store>/<table>/<write id>/part=2024-02/         one that is kept by month
+    <store>/<table>/<write id>/part-00000.parquet    one that is appended to or merged into
 
 Whatever a stopped job leaves behind is in no commit and so is never read. Nothing is changed or
 deleted in place, which keeps running readers safe. A store takes one writer at a time.
@@ -85,16 +86,23 @@ class Table:
         Partition values must be plain, non-null words, such as months. With `gather`, a shuffle
         brings a small partition together in one file and splits a large one over several tasks.
         """
-        write_id = uuid.uuid4().hex
-        folder = Folder(self.spark, f"{self.root}/{self.name}/{write_id}")
+        written = self.write_folder(rows, partition_by, gather)
+        [folder], [path] = written.pieces, written.paths
+        return self.with_pieces(f"{folder}/{child}" for child in Folder(self.spark, path).names())
+
+    def write_folder(
+        self, rows: DataFrame, partition_by: ColumnOrName | None = None, gather: bool = True
+    ) -> Table:
+        """Like `stage`, but the whole new folder is one piece, so its files are never listed here."""
+        written = self.with_pieces([uuid.uuid4().hex])
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         if partition_by is None:
             writer = rows.select(*columns).write
         else:
             rows = rows.select(*columns, as_column(partition_by).alias(_PARTITION))
             writer = (rows.hint("rebalance", _PARTITION) if gather else rows).write.partitionBy(_PARTITION)
-        writer.format(self.format).options(**_WRITER_OPTIONS.get(self.format, {})).save(folder.path)
-        return self.with_pieces(f"{write_id}/{child}" for child in folder.names())
+        writer.format(self.format).options(**_WRITER_OPTIONS.get(self.format, {})).save(written.paths[0])
+        return written
 
 
 def partition_of(piece: str) -> str | None:
@@ -132,7 +140,8 @@ class Update:
         format: str = "parquet",
     ) -> Table:
         blank = Table(self.store.spark, self.store.path, name, rows.schema.toNullable(), format)
-        self.tables[name] = blank.stage(rows, partition_by)
+        is_whole = partition_by is None
+        self.tables[name] = blank.write_folder(rows) if is_whole else blank.stage(rows, partition_by)
         return self.tables[name]
 
     def append(self, name: str, rows: DataFrame, partition_by: ColumnOrName | None = None) -> Table:
@@ -228,10 +237,11 @@ class Store:
         for name in self._commits.names()[-max(keep_versions, 1) :]:
             for table, entry in json.loads(self._commits.read_text(name))["tables"].items():
                 used.update(f"{self.path}/{table}/{piece}" for piece in entry["pieces"])
-        written = [
-            f"{self.path}/{table}/{write_id}/{child}"
-            for table in self.table_names
-            for write_id in Folder(self.spark, f"{self.path}/{table}").names()
-            for child in Folder(self.spark, f"{self.path}/{table}/{write_id}").names()
-        ]
-        return [path for path in written if path not in used]
+        unused = []
+        for table in self.table_names:
+            for write_id in Folder(self.spark, f"{self.path}/{table}").names():
+                folder = f"{self.path}/{table}/{write_id}"
+                if folder not in used:
+                    pieces = {f"{folder}/{child}" for child in Folder(self.spark, folder).names()}
+                    unused += sorted(pieces - used) if pieces & used else [folder]
+        return unused

@@ -17,6 +17,8 @@ from cardscope.streaming.runner import LiveAggregate
 class LiveVolume(LiveAggregate):
     """The volume mart from `first_day` on, the open month included, with each cell's latest time."""
 
+    INPUTS = ("purchases",)
+
     def __init__(self, store: Store, first_day: date) -> None:
         super().__init__(store)
         self.first_day = first_day
@@ -38,6 +40,7 @@ class ApprovalMonitor(LiveAggregate):
     A span raises an `alert` when it has at least `min_attempts` and under half are approved.
     """
 
+    INPUTS = ("purchases",)
     TABLE = "spans"
 
     def __init__(

@@ -25,6 +25,7 @@ class PurchaseBursts(IncrementalJob):
     Spark's session windows would either drop late rows or emit all sessions after every batch.
     """
 
+    INPUTS = ("purchases",)
     SLOTS = "slots"
     BURSTS = "bursts"
 

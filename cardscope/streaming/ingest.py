@@ -33,6 +33,7 @@ def _append_unseen(
 class DistinctOperations(IncrementalJob):
     """Card operations without redeliveries: rows equal in all but the load time are one."""
 
+    INPUTS = ("purchases",)
     TABLE = "operations"
 
     def relevant(self, purchases: DataFrame) -> DataFrame:
@@ -50,6 +51,7 @@ class DistinctOperations(IncrementalJob):
 class ProposalIngest(IncrementalJob):
     """JSON proposal messages, each stored once: as a typed proposal or in the quarantine."""
 
+    INPUTS = ("proposal_feed",)
     TABLE = "proposals"
 
     def relevant(self, messages: DataFrame) -> DataFrame:

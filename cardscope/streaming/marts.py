@@ -75,6 +75,8 @@ class LiveFirstVsRepeat(_FirstMonthJob):
     log tells which cells lose how many of them.
     """
 
+    INPUTS = ("proposals",)
+
     def relevant(self, proposals: DataFrame) -> DataFrame:
         product = F.when(dated_from("created_at", self.window.start), F.col("product_id"))
         counted = proposals.where(dated_in("created_at", self.history))
@@ -125,6 +127,8 @@ class LiveFirstVsRepeat(_FirstMonthJob):
 class LiveAdoption(_FirstMonthJob):
     """The adoption mart for the report's sites, from the proposal and account streams."""
 
+    INPUTS = ("proposals", "accounts")
+
     def relevant(self, proposals: DataFrame, accounts: DataFrame) -> DataFrame:
         proposed = proposals.where(on_sites() & dated_in("created_at", self.history))
         issued = accounts.where(on_sites() & dated_in("created_at", self.window))
@@ -151,6 +155,7 @@ class LiveAdoption(_FirstMonthJob):
 class VolumeFromChanges(IncrementalJob):
     """The volume mart from a change log: a newer change takes back what the last one added."""
 
+    INPUTS = ("purchase_changes",)
     NEWEST = "newest_changes"
 
     def __init__(self, store: Store, window: ReportWindow) -> None:

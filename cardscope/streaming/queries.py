@@ -1,7 +1,7 @@
 """The streaming jobs, ready to run on a folder of Parquet tables.
 
 Each replays its tables as streams, catches up and returns the stored result. Given the same
-`out_dir` again, it resumes where it stopped. For live input, see `cardscope.streaming.runner`.
+`out_dir` again, it resumes where it stopped. For live input, see `cardscope.streaming.live_jobs`.
 """
 
 from datetime import date
@@ -28,10 +28,10 @@ from cardscope.streaming.replay import replay
 from cardscope.streaming.runner import catch_up
 
 
-def _backfill(job: IncrementalJob, data_dir: str, *tables: str) -> DataFrame:
+def _backfill(job: IncrementalJob, data_dir: str) -> DataFrame:
     spark, folder = job.store.spark, f"{job.store.path}/replay"
     portfolio = Portfolio.in_folder(spark, data_dir)
-    streams = side_by_side(spark, *[partial(replay, portfolio, table, folder) for table in tables])
+    streams = side_by_side(spark, *[partial(replay, portfolio, table, folder) for table in job.INPUTS])
     return with_doubles(catch_up(job, *streams))
 
 
@@ -40,7 +40,7 @@ def stream_proposal_ingest(
 ) -> DataFrame:
     """Ingests JSON proposal messages once each, validated and in UTC, quarantining bad ones."""
     job = ProposalIngest(output_store(spark, out_dir, "proposal-ingest"))
-    return _backfill(job, data_dir, "proposal_feed")
+    return _backfill(job, data_dir)
 
 
 def stream_purchase_dedup(
@@ -48,14 +48,14 @@ def stream_purchase_dedup(
 ) -> DataFrame:
     """Passes each card operation on once, although loads deliver some of them again."""
     job = DistinctOperations(output_store(spark, out_dir, "distinct-operations"))
-    return _backfill(job, data_dir, "purchases")
+    return _backfill(job, data_dir)
 
 
 def stream_purchase_bursts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Finds bursts of three or more attempts on one account, at most ten minutes apart."""
-    return _backfill(PurchaseBursts(output_store(spark, out_dir, "bursts")), data_dir, "purchases")
+    return _backfill(PurchaseBursts(output_store(spark, out_dir, "bursts")), data_dir)
 
 
 def stream_monthly_volume(
@@ -63,7 +63,7 @@ def stream_monthly_volume(
 ) -> DataFrame:
     """Keeps the volume mart live from card operations, the open month included."""
     store = output_store(spark, out_dir, "live-volume")
-    return _backfill(LiveVolume(store, ReportWindow.trailing(run_date).start), data_dir, "purchases")
+    return _backfill(LiveVolume(store, ReportWindow.trailing(run_date).start), data_dir)
 
 
 def stream_approval_windows(
@@ -71,7 +71,7 @@ def stream_approval_windows(
 ) -> DataFrame:
     """Watches each site's approval rate over sliding 24-hour spans and flags a collapse."""
     store = output_store(spark, out_dir, "approval-spans")
-    return _backfill(ApprovalMonitor(store, ReportWindow.trailing(run_date)), data_dir, "purchases")
+    return _backfill(ApprovalMonitor(store, ReportWindow.trailing(run_date)), data_dir)
 
 
 def stream_first_vs_repeat(
@@ -79,7 +79,7 @@ def stream_first_vs_repeat(
 ) -> DataFrame:
     """Keeps first and repeat proposals live, correcting them when a first month moves."""
     store = output_store(spark, out_dir, "live-proposals")
-    return _backfill(LiveFirstVsRepeat(store, ReportWindow.trailing(run_date)), data_dir, "proposals")
+    return _backfill(LiveFirstVsRepeat(store, ReportWindow.trailing(run_date)), data_dir)
 
 
 def stream_adoption_rate(
@@ -87,7 +87,7 @@ def stream_adoption_rate(
 ) -> DataFrame:
     """Keeps issuance, new customers and the adoption rate live from two streams."""
     job = LiveAdoption(output_store(spark, out_dir, "live-adoption"), ReportWindow.trailing(run_date))
-    return _backfill(job, data_dir, "proposals", "accounts")
+    return _backfill(job, data_dir)
 
 
 def stream_early_spend(
@@ -96,7 +96,7 @@ def stream_early_spend(
     """Keeps each new account's spend from day 0 to day 30 live, whichever side arrives first."""
     store = output_store(spark, out_dir, "live-early-spend")
     job = LiveAccountSpend(store, ReportWindow.trailing(run_date))
-    return _backfill(job, data_dir, "accounts", "purchases")
+    return _backfill(job, data_dir)
 
 
 def stream_volume_from_changes(
@@ -105,4 +105,4 @@ def stream_volume_from_changes(
     """Keeps the volume mart live from a change log, taking back what updates and deletes replace."""
     store = output_store(spark, out_dir, "volume-from-changes")
     job = VolumeFromChanges(store, ReportWindow.trailing(run_date))
-    return _backfill(job, data_dir, "purchase_changes")
+    return _backfill(job, data_dir)

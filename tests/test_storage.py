@@ -35,7 +35,7 @@ def test_failed_update_leaves_no_trace_for_readers(store, cells):
         raise RuntimeError("stopped")
     assert rows_of(reopened(store).read("a")) == [("2024-01", 1)]
     assert not reopened(store).has_applied(Batch("load"))
-    assert store.unused_paths() == leftover.paths
+    assert store.unused_paths() == [str(Path(leftover.paths[0]).parent)]
 
 
 def test_open_reader_keeps_its_version(store, cells):
@@ -53,6 +53,8 @@ def test_replacing_a_partition_leaves_the_others_in_place(store, cells):
         update.replace(store.table("a").only(["2024-02", "2024-03"]), cells(("2024-02", 5)), "month")
     assert_same_rows(store.read("a"), [("2024-01", 1), ("2024-02", 5)])
     assert store.table("a").only(["2024-01"]).paths == january
+    assert store.unused_paths(keep_versions=2) == []
+    assert [Path(path).name for path in store.unused_paths(keep_versions=1)] == ["part=2024-02", "part=2024-03"]
 
 
 def test_busy_month_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, store):

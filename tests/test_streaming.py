@@ -1,8 +1,11 @@
+import json
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardscope import Batch, Portfolio, Source, Store
+from cardscope.cli import main
 from cardscope.functions.numbers import with_doubles
 from cardscope.sources.readers import read_stream
 from cardscope.sources.schemas import SCHEMAS
@@ -18,32 +21,30 @@ from tests.odd_tables import odd_tables
 from tests.support import WINDOW, arrow_table, assert_matches_sql, assert_same_rows, at, frame, rows_of, settings
 
 JOBS = [
-    (ProposalIngest, [], ["proposal_feed"], sql.STREAM_PROPOSAL_INGEST),
-    (DistinctOperations, [], ["purchases"], sql.STREAM_PURCHASE_DEDUP),
-    (PurchaseBursts, [], ["purchases"], sql.STREAM_PURCHASE_BURSTS),
-    (LiveVolume, [WINDOW.start], ["purchases"], sql.STREAM_MONTHLY_VOLUME),
-    (ApprovalMonitor, [WINDOW], ["purchases"], sql.STREAM_APPROVAL_WINDOWS),
-    (LiveFirstVsRepeat, [WINDOW], ["proposals"], sql.STREAM_FIRST_VS_REPEAT),
-    (LiveAdoption, [WINDOW], ["proposals", "accounts"], sql.STREAM_ADOPTION_RATE),
-    (LiveAccountSpend, [WINDOW], ["accounts", "purchases"], sql.STREAM_EARLY_SPEND),
-    (VolumeFromChanges, [WINDOW], ["purchase_changes"], sql.STREAM_VOLUME_FROM_CHANGES),
+    (ProposalIngest, [], sql.STREAM_PROPOSAL_INGEST),
+    (DistinctOperations, [], sql.STREAM_PURCHASE_DEDUP),
+    (PurchaseBursts, [], sql.STREAM_PURCHASE_BURSTS),
+    (LiveVolume, [WINDOW.start], sql.STREAM_MONTHLY_VOLUME),
+    (ApprovalMonitor, [WINDOW], sql.STREAM_APPROVAL_WINDOWS),
+    (LiveFirstVsRepeat, [WINDOW], sql.STREAM_FIRST_VS_REPEAT),
+    (LiveAdoption, [WINDOW], sql.STREAM_ADOPTION_RATE),
+    (LiveAccountSpend, [WINDOW], sql.STREAM_EARLY_SPEND),
+    (VolumeFromChanges, [WINDOW], sql.STREAM_VOLUME_FROM_CHANGES),
 ]
 
 
-@pytest.mark.parametrize(("kind", "options", "tables", "expected"), JOBS, ids=[job[0].__name__ for job in JOBS])
-def test_stream_resumes_without_losing_or_repeating_a_row(
-    spark, odd_dir, tmp_path, kind, options, tables, expected
-):
+@pytest.mark.parametrize(("kind", "options", "expected"), JOBS, ids=[job[0].__name__ for job in JOBS])
+def test_stream_resumes_without_losing_or_repeating_a_row(spark, odd_dir, tmp_path, kind, options, expected):
     """The stop comes at the worst moment: after publishing a batch, before Spark notes it as done."""
 
     def deliver(half: int) -> None:
-        for table in tables:
+        for table in kind.INPUTS:
             (tmp_path / table).mkdir(exist_ok=True)
             rows = arrow_table(table, odd_tables()[table][half::2])
             pq.write_table(rows, tmp_path / table / f"{half}.parquet")
 
     def run(job_type):
-        streams = [read_stream(spark, Source(str(tmp_path / t)), SCHEMAS[t]) for t in tables]
+        streams = [read_stream(spark, Source(str(tmp_path / t)), SCHEMAS[t]) for t in kind.INPUTS]
         return catch_up(job_type(Store(spark, tmp_path / "out"), *options), *streams)
 
     class Stopping(kind):
@@ -58,6 +59,19 @@ def test_stream_resumes_without_losing_or_repeating_a_row(
     assert_matches_sql(with_doubles(run(kind)), odd_dir, expected)
 
 
+def test_command_line_follows_a_folder_of_json_files(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    source = {"location": f"{tmp_path}/landing", "format": "json", "columns": {"amount_usd": "usd"}}
+    (tmp_path / "sources.json").write_text(json.dumps({"purchases": source}))
+    command = ["stream", "monthly_volume", "--sources", f"{tmp_path}/sources.json", "--run-date", "2024-03-15"]
+    for amount in (1.5, 2):
+        purchase = {"op_type": "purchase", "status": "approved", "usd": amount, "op_at": "2024-03-31T22:00:00-03:00"}
+        (tmp_path / f"landing/{amount}.json").write_text(json.dumps(purchase))
+        assert main([*command, "--out", f"{tmp_path}/out"]) == 0
+    mart = Store(spark, tmp_path / "out").read(LiveVolume.TABLE)
+    assert rows_of(mart) == [("2024-04", None, None, 3.5, 2, at("2024-04-01 01:00"))]
+
+
 def test_stream_without_its_checkpoint_is_refused(spark, store, tmp_path):
     job = DistinctOperations(store)
     job.apply(Batch("stream", 0), frame(spark, "purchases", []))
