@@ -92,6 +92,7 @@ def upsert(
         return
     batch = BatchKeys(incoming, keys)
     located = table.read().select(*keys, F.col("_metadata.file_name").alias("file"))
+    # Only file names come back, at most as many as the commit lists already.
     files = {row.file for row in batch.candidates(located).select("file").distinct().collect()}
     stale = table.with_pieces(piece for piece in table.pieces if piece.rpartition("/")[2] in files)
     old = stale.read()

@@ -71,6 +71,7 @@ def densify(
 
 
 def _along(cells: DataFrame, line: str, axis: str, ticks: Column, value: str) -> DataFrame:
+    """Unrolls each line of the grid along `ticks`; its map has at most one entry per tick."""
     by_tick = F.map_from_entries(F.collect_list(F.struct(axis, value)))
     return (
         cells.groupBy(line)

@@ -161,7 +161,8 @@ class Mart:
     settings: tuple[str, ...] = ()
 
     def build(self, portfolio: Portfolio, settings: MartSettings) -> DataFrame:
-        tables = {table: portfolio.read(table, *columns) for table, columns in self.reads.items()}
+        dates = self._dates_read(settings)
+        tables = {name: portfolio.read(name, *columns, needed=dates) for name, columns in self.reads.items()}
         return self._apply(tables, settings)
 
     def empty(self, spark: SparkSession, settings: MartSettings) -> DataFrame:
@@ -169,6 +170,11 @@ class Mart:
         tables = {table: no_rows(spark, SCHEMAS[table]) for table in self.reads}
         return self._apply(tables, settings)
 
+    def _dates_read(self, settings: MartSettings) -> ReportWindow:
+        window = settings.window.widened(after=settings.days if "days" in self.settings else 0)
+        first_day = settings.history_start if "history_start" in self.settings else window.start
+        return ReportWindow(min(first_day, window.start), window.end)
+
     def _apply(self, tables: dict[str, DataFrame], settings: MartSettings) -> DataFrame:
         options = {name: getattr(settings, name) for name in self.settings}
         return self.plan(**tables, window=settings.window, **options)

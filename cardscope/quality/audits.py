@@ -76,7 +76,11 @@ def early_spend_maturity(
 def purchase_account_audit(
     accounts: DataFrame, purchases: DataFrame, window: ReportWindow
 ) -> DataFrame:
-    """Approved purchases per month and `finding`: what, if anything, is amiss with their account."""
+    """Approved purchases per month and `finding`: what, if anything, is amiss with their account.
+
+    An account is one row with the set of its few sites, and its purchases are reduced to days
+    before the join, so neither repeated accounts nor a busy one multiply anything.
+    """
     known = (
         accounts.where(not_null("account_id"))
         .groupBy("account_id")

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampType
 
-from cardscope.functions.dates import parse_utc_wall_time, utc_wall_time
+from cardscope.functions.dates import dated_in, parse_utc_wall_time, utc_wall_time
+from cardscope.periods import ReportWindow
 from cardscope.sources.schemas import LOAD_TIME, SCHEMAS, UTC_TIME
 
 # A bad line fails the read instead of becoming a row of nulls. Spark reads both an empty CSV
@@ -31,12 +32,15 @@ class Source:
 
     `format` is a Spark file format, or "table" when `location` names a catalog table.
     `columns` maps declared column names to the source's own, where they differ.
+    `date_partition` names a partition column that holds the UTC date of each row's event, if there
+    is one, so that the marts can skip the folders of other dates.
     """
 
     location: str
     format: str = "parquet"
     columns: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
+    date_partition: str | None = None
 
     def stored_name(self, column: str) -> str:
         return self.columns.get(column, column)
@@ -166,13 +170,16 @@ class Portfolio:
     def with_sources(self, **sources: Source) -> Portfolio:
         return Portfolio(self.spark, {**self.sources, **sources}, self.known_on)
 
-    def read(self, table: str, *columns: str) -> DataFrame:
-        """The named columns of a table; without names, all of them but the load time."""
+    def read(self, table: str, *columns: str, needed: ReportWindow | None = None) -> DataFrame:
+        """The named columns of a table; without names, all of them but the load time.
+
+        Partitions outside the `needed` dates may be left out; callers still filter the rows.
+        """
         schema = SCHEMAS[table]
         columns = columns or tuple(name for name in schema.names if name != LOAD_TIME)
         if self.known_on is None or LOAD_TIME not in schema.names:
-            return self._read(table, columns)
-        rows = self._read(table, tuple(dict.fromkeys((*columns, LOAD_TIME))))
+            return self._read(table, columns, needed)
+        rows = self._read(table, tuple(dict.fromkeys((*columns, LOAD_TIME))), needed)
         return rows.where(loaded_before(self.known_on)).select(*columns)
 
     def read_with_load_time(self, table: str) -> DataFrame:
@@ -194,9 +201,12 @@ class Portfolio:
     def holders(self) -> DataFrame:
         return self.read("account_holders")
 
-    def _read(self, table: str, columns: Sequence[str]) -> DataFrame:
+    def _read(self, table: str, columns: Sequence[str], needed: ReportWindow | None) -> DataFrame:
         source, with_load_time = self.sources[table], LOAD_TIME in columns
         schema = StructType([c for c in SCHEMAS[table] if with_load_time or c.name != LOAD_TIME])
         if (table, with_load_time) not in self._scans:
             self._scans[table, with_load_time] = scan(self.spark, source, schema)
-        return conform(self._scans[table, with_load_time], source, schema, columns)
+        stored = self._scans[table, with_load_time]
+        if needed is not None and source.date_partition is not None:
+            stored = stored.where(dated_in(source.date_partition, needed))
+        return conform(stored, source, schema, columns)

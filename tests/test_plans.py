@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardscope import Portfolio, Source
 from cardscope.catalog import ready_made_queries
 from cardscope.plans.marts import MARTS, MartSettings
-from tests.support import WINDOW, plan_of, settings
+from cardscope.sources.schemas import EVENT_TIME
+from tests.support import WINDOW, assert_same_rows, plan_of, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
 QUERIES = {
@@ -45,6 +47,17 @@ def test_early_spend_reads_purchases_only_until_thirty_days_after_the_window(mar
     assert "LessThan(op_at,2024-03-31T00:00)" in mart_plan("early_spend")
 
 
+def test_sources_partitioned_by_date_are_pruned_without_changing_a_mart(spark, example_dir, tmp_path):
+    plain, by_date = Portfolio.in_folder(spark, example_dir), {}
+    for table, time in EVENT_TIME.items():
+        plain.read(table).withColumn("dt", F.to_date(time)).write.partitionBy("dt").parquet(f"{tmp_path}/{table}")
+        by_date[table] = Source(f"{tmp_path}/{table}", date_partition="dt")
+    for mart in MARTS.values():
+        pruned = mart.build(Portfolio(spark, by_date), MartSettings(WINDOW))
+        assert len(re.findall(r"PartitionFilters: .*dt#\d+ >= .*dt#\d+ <= ", plan_of(pruned))) == len(mart.reads)
+        assert_same_rows(pruned, mart.build(plain, MartSettings(WINDOW)))
+
+
 def test_sources_bucketed_by_their_key_leave_only_the_last_small_shuffle(spark, odd_dir, tmp_path):
     plain, bucketed = Portfolio.in_folder(spark, odd_dir), {}
     for table, key in (("proposals", "customer_id"), ("accounts", "account_id"), ("purchases", "account_id")):
