@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from cardscope.functions.columns import ColumnOrName, all_of
 from cardscope.operators.grids import add_up, stacked
+from cardscope.storage.scratch import materialize
 from cardscope.storage.store import Table, Update
 
 # Up to this many 8-byte fingerprints of a batch's keys are broadcast; more are shuffled.
 BROADCAST_KEYS = 2_000_000
+_FINGERPRINT = "_fingerprint"
 # A mart has few cells, however large the batch that changes them.
 _CELL_PARTITIONS = 4
 
@@ -42,20 +44,34 @@ class BatchKeys:
     """
 
     def __init__(self, incoming: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = keys
         lead = F.col(keys[0])
         size, lowest, highest = incoming.agg(F.count("*"), F.min(lead), F.max(lead)).first()
         self.is_small = size <= BROADCAST_KEYS
         self._in_range = lead.isNull() | lead.between(F.lit(lowest or 0), F.lit(highest or 0))
-        self._matches = self._in_range & (F.xxhash64(*keys) == F.col("_fingerprint"))
-        fingerprints = incoming.select(F.xxhash64(*keys).alias("_fingerprint"))
+        fingerprints = self._fingerprinted(incoming).select(F.col(_FINGERPRINT).alias("_wanted"))
         self._fingerprints = F.broadcast(fingerprints) if self.is_small else fingerprints
 
-    def candidates(self, stored: DataFrame) -> DataFrame:
+    def candidates(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the batch, and the rare others with the same fingerprint."""
-        return stored.join(self._fingerprints, self._matches, "left_semi")
+        return self._joined(rows, "left_semi").drop(_FINGERPRINT)
 
-    def others(self, stored: DataFrame) -> DataFrame:
-        return stored.join(self._fingerprints, self._matches, "left_anti")
+    def others(self, rows: DataFrame) -> DataFrame:
+        return self._joined(rows, "left_anti").drop(_FINGERPRINT)
+
+    def shared_with(self, stored: DataFrame) -> "BatchKeys":
+        """Those of the keys that are stored too, found by shuffling fingerprints instead of rows."""
+        shared = self._joined(stored, "left_semi").select(self._keys[0], _FINGERPRINT)
+        return BatchKeys(materialize(shared, "shared-keys"), self._keys)
+
+    def _fingerprinted(self, rows: DataFrame) -> DataFrame:
+        if _FINGERPRINT in rows.columns:
+            return rows
+        return rows.withColumn(_FINGERPRINT, F.xxhash64(*self._keys))
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        matches = self._in_range & (F.col(_FINGERPRINT) == F.col("_wanted"))
+        return self._fingerprinted(rows).join(self._fingerprints, matches, how)
 
 
 def not_yet_stored(
@@ -64,13 +80,25 @@ def not_yet_stored(
     """The batch's rows whose key the table lacks.
 
     With `covered`, a stored row only counts if it passes that test, in which its columns are the
-    fields of `stored`.
+    fields of `stored`. Of a large batch, only the rows that share a fingerprint with a stored one
+    are compared in full.
     """
     if not table.pieces:
         return incoming
-    known = BatchKeys(incoming, keys).candidates(table.read()).select(F.struct("*").alias("stored"))
+    stored = table.read()
     same_key = all_of(F.col(key).eqNullSafe(F.col(f"stored.{key}")) for key in keys)
-    return incoming.join(known, same_key if covered is None else same_key & covered, "left_anti")
+
+    def unmatched(rows: DataFrame, their_keys: BatchKeys) -> DataFrame:
+        known = their_keys.candidates(stored).select(F.struct("*").alias("stored"))
+        return rows.join(known, same_key if covered is None else same_key & covered, "left_anti")
+
+    batch = BatchKeys(incoming, keys)
+    if batch.is_small:
+        return unmatched(incoming, batch)
+    shared = batch.shared_with(stored)
+    if not shared.is_small:
+        return unmatched(incoming, shared)
+    return stacked(shared.others(incoming), unmatched(shared.candidates(incoming), shared))
 
 
 def upsert(

@@ -15,7 +15,7 @@ from cardscope.plans.sql import EARLY_SPEND, MONTHLY_VOLUME
 from cardscope.sources.validation import QUARANTINE
 from cardscope.storage.folders import Folder
 from tests.odd_tables import odd_tables
-from tests.support import WINDOW, assert_matches_sql, assert_same_rows, frame, on, rows_of, write_tables
+from tests.support import WINDOW, assert_matches_sql, assert_same_rows, frame, literal_frame, on, rows_of, write_tables
 
 JOBS = {
     "operations": (CurrentOperations, ["purchase_changes"], sql.PURCHASE_CHANGES_MERGE),
@@ -54,6 +54,19 @@ def test_any_split_survives_a_stop_and_a_redelivery(spark, odd_dir, tmp_path, mo
     assert_matches_sql(with_doubles(apply(1).current()), odd_dir, expected)
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 4, 100])
+def test_unseen_rows_are_the_same_however_large_the_batch_counts_as(spark, store, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(merging, "BROADCAST_KEYS", broadcast_keys)
+    schema = "id long, a string, b string"
+    stored = [(1, "x", None), (None, "x", "y"), (2, "x", "y"), (99, "x", "y")]
+    with store.update() as update:
+        table = update.append("rows", literal_frame(spark, schema, stored))
+    # Hashing skips nulls, so the first of these has the fingerprint of a stored row.
+    unseen = [(1, None, "x"), (None, None, None), (3, "x", "y")]
+    incoming = literal_frame(spark, schema, stored[:3] + unseen)
+    assert_same_rows(merging.not_yet_stored(incoming, table, incoming.columns), unseen)
+
+
 def test_rerun_merges_only_what_was_loaded_since(spark, odd_dir, tmp_path):
     so_far = [row for row in odd_tables()["purchases"] if str(row["loaded_at"] or "") < "2024-04-01 01"]
     volume_incremental(spark, write_tables(tmp_path, {"purchases": so_far}), out_dir=tmp_path / "out")
