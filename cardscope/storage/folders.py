@@ -41,14 +41,18 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Creates a small file that appears whole or not at all. It never replaces one."""
-        draft = self._child(f"_{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft, False)
+        draft = f"_{uuid.uuid4().hex}"
+        stream = self._file_system.create(self._child(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.has(name) or not self._file_system.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} already exists")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Gives a file another name in the same folder. It never replaces one."""
+        if self.has(new_name) or not self._file_system.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name} already exists")
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
