@@ -1,4 +1,4 @@
-"""Arrow batches of text as numpy arrays: bounded slices, tokens, n-grams and sparse rows."""
+"""Arrow batches as numpy arrays: bounded slices, tokens, n-grams and sparse rows."""
 
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2048
+ROWS_PER_STEP = 1024
 # The odd integer nearest to 2**64 divided by the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -33,6 +34,23 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             start += length
 
 
+def in_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cuts batches of rows that are all about the same size."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_PER_STEP):
+            yield batch.slice(start, ROWS_PER_STEP)
+
+
+def pack_rows(matrix: np.ndarray) -> pa.Array:
+    """Each row's bytes."""
+    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
+
+
+def unpack_rows(packed: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype).reshape(len(packed), -1)
+
+
 def byte_classes(classify: Callable[[bytes], int]) -> bytes:
     """A table for `tokenize`. Class 0 separates tokens, and the space must be in it."""
     return bytes(classify(bytes([value])) for value in range(256))

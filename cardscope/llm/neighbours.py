@@ -15,18 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardscope.llm.adaptive_scan import Leaders, survivors
+from cardscope.llm.batches import ROWS_PER_STEP, in_steps, pack_rows, unpack_rows
 from cardscope.llm.tables import Lookup, small_table
-from cardscope.llm.vector_index import (
-    ROWS_PER_STEP,
-    Layout,
-    VectorIndex,
-    first_by_hash,
-    in_steps,
-    pack_rows,
-    stored_vectors,
-    unpack_rows,
-    usable_vectors,
-)
+from cardscope.llm.vector_index import Layout, VectorIndex, first_by_hash, stored_vectors, usable_vectors
 from cardscope.storage.scratch import materialize
 
 _FOUND = "query_id long, vec_id long, score double"
@@ -184,7 +175,7 @@ def _scan_shard(
     starts = np.union1d(np.flatnonzero(np.diff(lists, prepend=-1)), np.arange(0, len(lists), ROWS_PER_STEP))
     for batch in in_steps(visits.to_batches()):
         queries = layout.prepare(batch)
-        probed = np.unpackbits(unpack_rows(pa.chunked_array([batch["probed"]]), np.uint8), axis=1)
+        probed = np.unpackbits(unpack_rows(batch["probed"], np.uint8), axis=1)
         leaders = Leaders(queries, batch["floor"].to_numpy(), k, skip_own)
         for start, end in zip(starts, [*starts[1:], len(lists)], strict=True):
             visitors, cell = np.flatnonzero(probed[:, lists[start]]), candidates.take(slice(start, end))

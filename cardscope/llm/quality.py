@@ -124,11 +124,8 @@ def score_quality(
     shared, bias = docs.sparkSession.sparkContext.broadcast((model.ratios, model.weights)), model.bias
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ratios, weights = shared.value
         for batch in slices(batches):
-            found = ngram_indicators(batch["text"].to_pylist())
-            margins = found.row_sums(_scaled(found.rows, found.columns, ratios) * weights[found.columns])
-            yield pa.record_batch({"id": batch["id"], "score": sigmoid(margins + bias)})
+            yield pa.record_batch({"id": batch["id"], "score": _scores(batch["text"], *shared.value, bias)})
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), utf8(text_column).alias("text"))
     return texts.mapInArrow(score, "id long, score double").select(
@@ -136,6 +133,23 @@ def score_quality(
     )
 
 
+def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.3, text_column: str = "text") -> DataFrame:
+    """The rows, with all their columns, for which `score_quality` predicts 1. Nothing is shuffled."""
+    shared, bias = docs.sparkSession.sparkContext.broadcast((model.ratios, model.weights)), model.bias
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([_scores(part["text"], *shared.value, bias) for part in parts]))
+
+    return docs.where(score(utf8(text_column)) >= threshold)
+
+
+def _scores(texts: pa.Array, ratios: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
+    found = ngram_indicators(texts.to_pylist())
+    return sigmoid(found.row_sums(_scaled(found.rows, found.columns, ratios) * weights[found.columns]) + bias)
+
+
 def _scaled(rows: np.ndarray | int, columns: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     values = ratios[columns]
     families = 2 * rows + (columns >= _FIRST_SHAPE)

@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardscope.llm import recipe, warc
+from cardscope.llm.decontamination import benchmark_matches
 from cardscope.llm.language import fit_language_model, identify_languages
 from cardscope.llm.license_templates import BASE_PHRASES
 from cardscope.llm.licenses import scan_licenses
+from cardscope.llm.near_duplicates import near_duplicates
 from cardscope.llm.neighbours import nearest_neighbours
 from cardscope.llm.quality import score_quality
+from cardscope.llm.surrogates import pseudonymize
 from cardscope.llm.tables import Lookup, read_table
 from cardscope.llm.vector_index import build_index
 from cardscope.storage.scratch import materialize, output_folder
@@ -105,3 +108,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipe.mix(read_table(spark, data_dir, "documents")).select(
         "document.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document's text with its personal data replaced, and how many mentions of which kinds it had."""
+    rewritten = pseudonymize(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    return rewritten.withColumn("kinds", F.array_join("kinds", ","))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates by word pairs, and whether it is the one to keep."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many benchmark items it holds, and where it holds the most similar one."""
+    docs = read_table(spark, data_dir, "documents")
+    matches = benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
+    closest = F.min(F.struct(-F.col("similarity"), "first_word", "item_id", "last_word", "similarity"))
+    per_document = matches.groupBy("doc_id").agg(F.count("*").alias("n_items"), closest.alias("closest"))
+    return docs.select("doc_id").join(per_document, "doc_id", "left").select(
+        "doc_id",
+        F.col("n_items").isNotNull().alias("contaminated"),
+        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        F.coalesce("closest.similarity", F.lit(0.0)).alias("similarity"),
+        "closest.item_id",
+        "closest.first_word",
+        "closest.last_word",
+    )

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardscope.llm.adaptive_scan import Vectors, rotate
+from cardscope.llm.batches import ROWS_PER_STEP, in_steps, pack_rows, unpack_rows
 from cardscope.llm.tables import small_table
 from cardscope.storage.scratch import materialize
 
-ROWS_PER_STEP = 1024
 _MIN_SAMPLE_PER_LIST = 8
 _CLUSTERING_PASSES = 8
 
@@ -122,22 +122,6 @@ def first_by_hash(vectors: DataFrame, count: int, limit: int) -> pa.Table:
     return vectors.where(draw * count < 2 * limit + 32).orderBy(draw, "id").limit(limit).toArrow()
 
 
-def in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), ROWS_PER_STEP):
-            yield batch.slice(start, ROWS_PER_STEP)
-
-
-def pack_rows(matrix: np.ndarray) -> pa.Array:
-    """Each row's bytes."""
-    row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
-    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
-
-
-def unpack_rows(packed: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_numpy()), dtype).reshape(len(packed), -1)
-
-
 def _padded(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     matrix = np.zeros((len(vectors), width))
