@@ -100,6 +100,7 @@ def _fields(lines: bytes) -> Fields:
 
 
 def _block(pieces: Iterator[bytes], length: int) -> tuple[bytes, str | None]:
+    """A block's own trailing line breaks can be taken for up to the whole blank line that follows it."""
     parts, size = [], 0
     while size < length:
         piece = next(pieces, None)
