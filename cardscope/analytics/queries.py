@@ -1,4 +1,4 @@
-"""The portfolio analyses, ready to run on a folder of Parquet tables."""
+"""The portfolio analyses, ready to run on a portfolio or a folder of Parquet tables."""
 
 from datetime import date
 
@@ -14,193 +14,177 @@ from cardscope.analytics import (
     scorecards,
     volume,
 )
+from cardscope.domain import EARLY_SPEND_DAYS, HISTORY_START
 from cardscope.functions.numbers import with_doubles
-from cardscope.periods import DEFAULT_RUN_DATE, ReportWindow, months_later
-from cardscope.sources.readers import Portfolio
+from cardscope.periods import DEFAULT_RUN_DATE, ReportWindow, month_start, months_later
+from cardscope.sources.readers import Data, Portfolio
 
 
-def _inputs(spark: SparkSession, data_dir: str, run_date: date) -> tuple[Portfolio, ReportWindow]:
-    return Portfolio.in_folder(spark, data_dir), ReportWindow.trailing(run_date)
+def _inputs(spark: SparkSession, data: Data, run_date: date) -> tuple[Portfolio, ReportWindow]:
+    return Portfolio.of(spark, data), ReportWindow.trailing(run_date)
 
 
-def early_spend_horizons(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def early_spend_horizons(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Mean spend and buyers of each issue cohort after 7, 30, 60 and 90 days."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    tables = tables.within(accounts=window, purchases=window.widened(after=max(cohorts.HORIZONS)))
     return with_doubles(cohorts.early_spend_horizons(tables.accounts, tables.purchases, window))
 
 
-def pooled_vs_unweighted_spend(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def pooled_vs_unweighted_spend(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The report's unweighted early-spend mean beside the account-weighted mean and the median."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    tables = tables.within(accounts=window, purchases=window.widened(after=EARLY_SPEND_DAYS))
     means = cohorts.pooled_vs_unweighted_spend(tables.accounts, tables.purchases, window)
     return with_doubles(means)
 
 
-def activation_curve(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def activation_curve(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How quickly new cards get their first use, per product, over 90 days."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    tables = tables.within(accounts=window.since(), purchases=window)
     return cohorts.activation_curve(tables.accounts, tables.purchases, window)
 
 
-def cohort_vintage(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def cohort_vintage(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Activity and cumulative spend of every issue cohort by months since issue."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    tables = tables.within(accounts=window.since(), purchases=window.since())
     return with_doubles(cohorts.cohort_vintage(tables.accounts, tables.purchases, window.end))
 
 
-def conversion_funnel(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def conversion_funnel(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Newly proposed customers who take a card and then use it, per month and site."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    issued = window.widened(after=funnel.CONVERSION_DAYS)
+    bought = issued.widened(after=EARLY_SPEND_DAYS)
+    tables = tables.within(proposals=window.since(HISTORY_START), accounts=issued, purchases=bought)
     return funnel.conversion_funnel(
         tables.proposals, tables.holders, tables.accounts, tables.purchases, window
     )
 
 
-def issuance_attribution(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def issuance_attribution(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Credits each new account to its owner's last proposal, and counts the proposals it took."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    tables = tables.within(proposals=window.since(HISTORY_START), accounts=window.since())
     return funnel.issuance_attribution(tables.proposals, tables.holders, tables.accounts, window)
 
 
-def repeat_proposal_transitions(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def repeat_proposal_transitions(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Which product is offered after which, and after how many days."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    tables = tables.within(proposals=window.since(HISTORY_START))
     return proposals.repeat_proposal_transitions(tables.proposals, window)
 
 
-def proposal_cooldown(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def proposal_cooldown(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The proposals that a 90-day pause after each kept proposal would have suppressed."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    tables = tables.within(proposals=window.since(HISTORY_START))
     return proposals.proposal_cooldown(tables.proposals, window)
 
 
-def account_activity_flows(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def account_activity_flows(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each month's active accounts as new, retained or reactivated, and those that lapsed."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    tables = tables.within(purchases=window.since())
     return activity.account_activity_flows(tables.purchases, window)
 
 
-def rolling_30_day_activity(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def rolling_30_day_activity(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """For every day and site, the volume and exact active accounts of the trailing 30 days."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    tables = tables.within(purchases=window.widened(before=29))
     return with_doubles(activity.rolling_activity(tables.purchases, window, days=30))
 
 
-def account_usage_profile(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def account_usage_profile(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """One row per account: recency, frequency, spend, typical ticket and longest active streak."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    tables = tables.within(accounts=window.since(), purchases=window)
     return with_doubles(activity.account_usage_profile(tables.accounts, tables.purchases, window))
 
 
-def volume_by_product(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def volume_by_product(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Approved volume by the account's product, a filter that the volume mart lacks."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    tables = tables.within(purchases=window)
     return with_doubles(volume.volume_by_product(tables.accounts, tables.purchases, window))
 
 
-def volume_subtotals(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def volume_subtotals(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Volume and exact active accounts for every subtotal of month, site and card type."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    tables = tables.within(purchases=window)
     return with_doubles(volume.volume_subtotals(tables.purchases, window))
 
 
-def approval_and_refund_rates(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def approval_and_refund_rates(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Failed attempts, refunds and net volume per month, site and card type."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    tables = tables.within(purchases=window)
     return with_doubles(volume.approval_and_refund_rates(tables.purchases, window))
 
 
-def volume_bridge(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def volume_bridge(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Explains each month's change in volume by accounts, purchase frequency and ticket size."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    tables = tables.within(purchases=window.since(month_start(window.start, -1)))
     return with_doubles(volume.volume_bridge(tables.purchases, window))
 
 
-def refund_matches(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def refund_matches(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Pairs each approved refund with the purchase it most likely returns, if there is one."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    tables = tables.within(purchases=window.since())
     return with_doubles(related_charges.refund_matches(tables.purchases, window))
 
 
-def double_charge_impact(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def double_charge_impact(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How much of each month's volume is reloaded copies, or the same charge minutes later."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    tables = tables.within(purchases=window.widened(before=1))
     return with_doubles(related_charges.double_charge_impact(tables.purchases, window))
 
 
-def top_spenders(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def top_spenders(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The ten accounts with most approved volume in each month and site, and their share."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    tables = tables.within(purchases=window)
     return with_doubles(volume.top_spenders(tables.purchases, window))
 
 
-def spend_concentration(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def spend_concentration(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How much of each site's yearly volume comes from each tenth of its accounts."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    tables = tables.within(purchases=window)
     return with_doubles(volume.spend_concentration(tables.purchases, window))
 
 
-def site_scorecard(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def site_scorecard(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """A monthly scorecard per site across all three sources, with card base and volume growth."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    with_last_year = window.since(month_start(window.start, -12))
+    tables = tables.within(proposals=window, accounts=window.since(HISTORY_START), purchases=with_last_year)
     card = scorecards.site_scorecard(tables.proposals, tables.accounts, tables.purchases, window)
     return with_doubles(card)
 
 
 def trailing_months_backfill(
-    spark: SparkSession, data_dir: str, first_run: date = date(2023, 1, 15), runs: int = 18
+    spark: SparkSession, data: Data, first_run: date = date(2023, 1, 15), runs: int = 18
 ) -> DataFrame:
     """The trailing twelve-month totals of each site for a series of monthly run dates."""
-    tables = Portfolio.in_folder(spark, data_dir)
     days = [months_later(first_run, months) for months in range(runs)]
+    span = ReportWindow.trailing(days[-1]).since(ReportWindow.trailing(first_run).start)
+    tables = Portfolio.of(spark, data).within(proposals=span, accounts=span, purchases=span)
     totals = scorecards.trailing_totals(tables.proposals, tables.accounts, tables.purchases, days)
     return with_doubles(totals)
 
 
-def linked_customer_groups(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def linked_customer_groups(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Customers linked through shared accounts, with each group's accounts and volume."""
-    tables, window = _inputs(spark, data_dir, run_date)
+    tables, window = _inputs(spark, data, run_date)
+    tables = tables.within(purchases=window)
     groups = linked_customers.linked_customer_groups(tables.holders, tables.purchases, window)
     return with_doubles(groups)

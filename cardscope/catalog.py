@@ -6,6 +6,8 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
+from cardscope.sources.readers import Portfolio
+
 PACKAGES = (
     "jobs",
     "plans",
@@ -21,7 +23,7 @@ PACKAGES = (
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every query by name. Each takes a session and a folder of Parquet tables."""
+    """Every query by name. Each takes a session and a portfolio or a folder of Parquet tables."""
     modules = [import_module(f"cardscope.{package}.queries") for package in PACKAGES]
     return {
         name: member
@@ -29,3 +31,10 @@ def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def run_query(name: str, portfolio: Portfolio, **options) -> DataFrame:
+    """Runs any ready-made query on a portfolio, wherever its tables live, with those options that it takes."""
+    query = ready_made_queries()[name]
+    taken = inspect.signature(query).parameters
+    return query(portfolio.spark, portfolio, **{key: value for key, value in options.items() if key in taken})

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, timezone
 from pathlib import Path
 
-from cardscope.catalog import ready_made_queries
+from cardscope.catalog import ready_made_queries, run_query
 from cardscope.domain import EARLY_SPEND_DAYS, HISTORY_START, SITES
 from cardscope.jobs.refresh import refresh
 from cardscope.jobs.report import publish_report
@@ -55,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = commands.add_parser("query", help="run a ready-made query")
     command.add_argument("name", choices=ready_made_queries(), metavar="name")
-    command.add_argument("--data", required=True, help="folder with one <table>.parquet per table")
+    _add_table_options(command)
     command.add_argument("--out", help="folder for the query's state and for its result")
     command.add_argument("--run-date", type=date.fromisoformat, help="default: today in UTC")
     command.add_argument("--show", type=int, default=20, help="rows to print")
@@ -109,10 +109,7 @@ def _report(arguments: argparse.Namespace) -> int:
 
 
 def _query(arguments: argparse.Namespace) -> int:
-    query = ready_made_queries()[arguments.name]
-    offered = {"run_date": _run_date(arguments), "out_dir": arguments.out}
-    taken = inspect.signature(query).parameters
-    result = query(spark_session(), arguments.data, **{k: v for k, v in offered.items() if k in taken})
+    result = run_query(arguments.name, _portfolio(arguments), run_date=_run_date(arguments), out_dir=arguments.out)
     if arguments.out is not None:
         result = Store(spark_session(), f"{arguments.out}/result").publish(arguments.name, result)
     result.show(arguments.show, truncate=40)

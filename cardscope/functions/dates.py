@@ -40,7 +40,8 @@ def day_block(time: ColumnOrName, days: int) -> Column:
 
 
 def dated_from(time: ColumnOrName, first_day: date) -> Column:
-    return F.to_date(time) >= F.lit(first_day)
+    """Whether the calendar date is that day or later. `date.min` admits every date."""
+    return as_column(time).isNotNull() if first_day == date.min else F.to_date(time) >= F.lit(first_day)
 
 
 def dated_through(time: ColumnOrName, last_day: date) -> Column:

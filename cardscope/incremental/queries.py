@@ -1,4 +1,4 @@
-"""The incremental jobs, ready to run on a folder of Parquet tables.
+"""The incremental jobs, ready to run on a portfolio or a folder of Parquet tables.
 
 Each takes the tables in the order in which they were loaded: a base, and one more batch from each
 date in `cuts` on. State goes to `out_dir`, or to a new scratch folder. Given the same `out_dir`
@@ -18,79 +18,77 @@ from cardscope.incremental.marts import EarlySpendMart, VolumeMart, beside_base
 from cardscope.operators.spend import COHORT_KEY
 from cardscope.periods import DEFAULT_RUN_DATE, ReportWindow
 from cardscope.plans.marts import VOLUME_KEY
-from cardscope.sources.readers import Portfolio
+from cardscope.sources.readers import Data, Portfolio
 from cardscope.storage.scratch import output_store
 
 LOAD_CUTS = (date(2024, 1, 1), date(2024, 3, 1))
 _BASE_VERSION = 1
 
 
-def _apply_loads(job: IncrementalJob, data_dir: str, cuts: Sequence[date]) -> None:
-    portfolio = Portfolio.in_folder(job.store.spark, data_dir)
+def _apply_loads(job: IncrementalJob, data: Data, cuts: Sequence[date]) -> None:
+    portfolio = Portfolio.of(job.store.spark, data)
     tables = [portfolio.read_with_load_time(name) for name in job.INPUTS]
     for cut in (*sorted(cuts), None):
         job.apply_new_loads(*tables, before=cut)
 
 
 def purchase_changes_merge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cuts: Sequence[date] = LOAD_CUTS
+    spark: SparkSession, data: Data, out_dir: str | None = None, cuts: Sequence[date] = LOAD_CUTS
 ) -> DataFrame:
     """Merges an out-of-order change log of card operations into a current table."""
     job = CurrentOperations(output_store(spark, out_dir, "operations"))
-    _apply_loads(job, data_dir, cuts)
+    _apply_loads(job, data, cuts)
     return with_doubles(job.current())
 
 
 def accounts_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cuts: Sequence[date] = LOAD_CUTS
+    spark: SparkSession, data: Data, out_dir: str | None = None, cuts: Sequence[date] = LOAD_CUTS
 ) -> DataFrame:
     """Keeps one current row per account from loads of repeated and restated account rows."""
     job = CurrentAccounts(output_store(spark, out_dir, "accounts"))
-    _apply_loads(job, data_dir, cuts)
+    _apply_loads(job, data, cuts)
     return job.current()
 
 
-def account_product_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def account_product_history(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Publishes the periods in which each account kept its site and product."""
-    accounts = Portfolio.in_folder(spark, data_dir).read_with_load_time("accounts")
+    accounts = Portfolio.of(spark, data).read_with_load_time("accounts")
     store = output_store(spark, out_dir, "account-history")
     return store.publish("product_periods", product_periods(accounts))
 
 
 def first_seen_incremental(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cuts: Sequence[date] = LOAD_CUTS
+    spark: SparkSession, data: Data, out_dir: str | None = None, cuts: Sequence[date] = LOAD_CUTS
 ) -> DataFrame:
     """Keeps the first-proposal history current, and shows what the loads after the base changed."""
     job = FirstSeenHistory(output_store(spark, out_dir, "first-seen"))
-    _apply_loads(job, data_dir, cuts)
+    _apply_loads(job, data, cuts)
     return job.changes_since(job.at_version(_BASE_VERSION))
 
 
 def volume_incremental(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     run_date: date = DEFAULT_RUN_DATE,
     out_dir: str | None = None,
     cuts: Sequence[date] = LOAD_CUTS,
 ) -> DataFrame:
     """Keeps the volume mart current load by load, and returns it beside that of the base."""
     job = VolumeMart(output_store(spark, out_dir, "volume"), ReportWindow.trailing(run_date))
-    _apply_loads(job, data_dir, cuts)
+    _apply_loads(job, data, cuts)
     base = job.at_version(_BASE_VERSION)
     return with_doubles(beside_base(job.current(), base, VOLUME_KEY, "transactions"))
 
 
 def early_spend_incremental(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     run_date: date = DEFAULT_RUN_DATE,
     out_dir: str | None = None,
     cuts: Sequence[date] = LOAD_CUTS,
 ) -> DataFrame:
     """Keeps the early-spend mart current load by load, and returns it beside that of the base."""
     job = EarlySpendMart(output_store(spark, out_dir, "early-spend"), ReportWindow.trailing(run_date))
-    _apply_loads(job, data_dir, cuts)
+    _apply_loads(job, data, cuts)
     base = job.at_version(_BASE_VERSION)
     return with_doubles(beside_base(job.current(), base, COHORT_KEY, "accounts"))

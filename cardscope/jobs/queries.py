@@ -1,4 +1,4 @@
-"""The publishing jobs, ready to run on a folder of Parquet tables.
+"""The publishing jobs, ready to run on a portfolio or a folder of Parquet tables.
 
 Each writes into `out_dir`, or into a new scratch folder, and returns what it published.
 """
@@ -13,81 +13,81 @@ from cardscope.jobs.refresh import RefreshRun, compare_runs, published_marts, re
 from cardscope.jobs.report import publish_report
 from cardscope.operators.filters import Slice
 from cardscope.periods import DEFAULT_RUN_DATE, ReportWindow, months_later
-from cardscope.sources.readers import Portfolio
+from cardscope.sources.readers import Data, Portfolio
 from cardscope.storage.scratch import output_folder, output_store
 
 EXAMPLE_SLICE = Slice(("MLA", "MLB"), "2023-04", "2023-11", "Full Brasil", "virtual")
 
 
-def _new_run(spark: SparkSession, data_dir: str, run_date: date, out_dir: str | None) -> RefreshRun:
-    portfolio = Portfolio.in_folder(spark, data_dir)
+def _new_run(spark: SparkSession, data: Data, run_date: date, out_dir: str | None) -> RefreshRun:
+    portfolio = Portfolio.of(spark, data)
     return RefreshRun(portfolio, run_date, output_folder(spark, out_dir, "marts"))
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Recomputes and publishes all five marts, and reports how each went."""
-    status = _new_run(spark, data_dir, run_date, out_dir).finish()
+    status = _new_run(spark, data, run_date, out_dir).finish()
     return status.select("mart", "window_start", "window_end", "row_count", "error")
 
 
 def first_vs_repeat(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Publishes the mart of first and repeat proposals per month, site and product."""
-    return _new_run(spark, data_dir, run_date, out_dir).publish("first_vs_repeat")
+    return _new_run(spark, data, run_date, out_dir).publish("first_vs_repeat")
 
 
 def monthly_issuance(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Publishes the mart of accounts issued per month, site and product."""
-    return _new_run(spark, data_dir, run_date, out_dir).publish("monthly_issuance")
+    return _new_run(spark, data, run_date, out_dir).publish("monthly_issuance")
 
 
 def monthly_volume(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Publishes the mart of approved volume per month, site and card type."""
-    return with_doubles(_new_run(spark, data_dir, run_date, out_dir).publish("monthly_volume"))
+    return with_doubles(_new_run(spark, data, run_date, out_dir).publish("monthly_volume"))
 
 
 def early_spend(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Publishes the mart of mean spend from issue to day 30 per issue month, site and product."""
-    return with_doubles(_new_run(spark, data_dir, run_date, out_dir).publish("early_spend"))
+    return with_doubles(_new_run(spark, data, run_date, out_dir).publish("early_spend"))
 
 
 def adoption_rate(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Publishes the mart of accounts issued against new customers per month and site."""
-    return with_doubles(_new_run(spark, data_dir, run_date, out_dir).publish("adoption_rate"))
+    return with_doubles(_new_run(spark, data, run_date, out_dir).publish("adoption_rate"))
 
 
 def mart_json_export(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     run_date: date = DEFAULT_RUN_DATE,
     out_dir: str | None = None,
     mart: str = "first_vs_repeat",
 ) -> DataFrame:
     """Exports a mart as JSON records and returns them as read back, each with its written line."""
-    run = _new_run(spark, data_dir, run_date, out_dir)
+    run = _new_run(spark, data, run_date, out_dir)
     run.publish(mart)
     return with_doubles(extracts.read_records(run.stores[mart].table(extracts.RECORDS)))
 
 
 def refresh_next_month(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Refreshes on the run date and a month later, and shows what the second run restated.
 
     Each run only sees the rows that had been loaded before its date.
     """
-    portfolio, folder = Portfolio.in_folder(spark, data_dir), output_folder(spark, out_dir, "marts")
+    portfolio, folder = Portfolio.of(spark, data), output_folder(spark, out_dir, "marts")
     first, second = run_date, months_later(run_date, 1)
     published = []
     for day in (first, second):
@@ -99,22 +99,22 @@ def refresh_next_month(
 
 def dashboard_report(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     run_date: date = DEFAULT_RUN_DATE,
     out_dir: str | None = None,
     chosen: Slice = EXAMPLE_SLICE,
 ) -> DataFrame:
     """Publishes the marts, and from them the six figures and five series of one slice."""
     folder = output_folder(spark, out_dir, "marts")
-    refresh(Portfolio.in_folder(spark, data_dir), run_date, folder)
+    refresh(Portfolio.of(spark, data), run_date, folder)
     return publish_report(spark, folder, chosen, f"{folder}/report")
 
 
 def approved_purchases(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Extracts the approved purchases of the report window into a table stored by month."""
     store = output_store(spark, out_dir, "extract")
-    purchases = Portfolio.in_folder(spark, data_dir).purchases
-    extracts.extract_approved_purchases(purchases, ReportWindow.trailing(run_date), store)
+    window = ReportWindow.trailing(run_date)
+    extracts.extract_approved_purchases(Portfolio.of(spark, data).within(purchases=window).purchases, window, store)
     return with_doubles(store.read(extracts.EXTRACT))

@@ -1,4 +1,4 @@
-"""The models, ready to run on a folder of Parquet tables.
+"""The models, ready to run on a portfolio or a folder of Parquet tables.
 
 Fitted models are published in `out_dir`, or in a new scratch folder, and scoring loads them from
 there. Each model is scored on the last quarter of the report window or on the time after it, and
@@ -17,7 +17,7 @@ from cardscope.models import conversion, daily_forecast, dormancy, early_spend,
 from cardscope.models.activity_projection import project_activity
 from cardscope.models.unusual_operations import unusual_operations
 from cardscope.periods import DEFAULT_RUN_DATE, ReportWindow, month_end
-from cardscope.sources.readers import Portfolio
+from cardscope.sources.readers import Data, Portfolio
 from cardscope.storage.scratch import materialize, output_store
 
 
@@ -27,19 +27,17 @@ def _training_and_scoring(run_date: date) -> tuple[ReportWindow, ReportWindow]:
     return ReportWindow(HISTORY_START, month_end(scoring.start, -2)), scoring
 
 
-def activity_projection(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def activity_projection(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each site's shares of idle, light and heavy accounts, projected twelve months ahead."""
-    portfolio = Portfolio.in_folder(spark, data_dir)
+    portfolio = Portfolio.of(spark, data)
     return project_activity(portfolio.accounts, portfolio.purchases, ReportWindow.trailing(run_date))
 
 
 def spend_segments(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Four usage segments of active accounts by frequency, ticket size and virtual-card use."""
-    purchases = Portfolio.in_folder(spark, data_dir).purchases
+    purchases = Portfolio.of(spark, data).purchases
     usage = materialize(segments.usage(purchases, ReportWindow.trailing(run_date)), "usage")
     if usage.isEmpty():
         return usage.withColumn("segment", F.lit(None).cast("int"))
@@ -49,10 +47,10 @@ def spend_segments(
 
 
 def early_spend_forecast(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Predicts the newest accounts' spend through day 30 from their first week."""
-    portfolio, store = Portfolio.in_folder(spark, data_dir), output_store(spark, out_dir, "models")
+    portfolio, store = Portfolio.of(spark, data), output_store(spark, out_dir, "models")
     examples, newest = (
         early_spend.first_weeks(portfolio.accounts, portfolio.purchases, issued)
         for issued in _training_and_scoring(run_date)
@@ -62,20 +60,20 @@ def early_spend_forecast(
 
 
 def dormancy_scores(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Scores recently active accounts by the risk that they stop buying for three months."""
-    purchases = Portfolio.in_folder(spark, data_dir).purchases
+    purchases = Portfolio.of(spark, data).purchases
     cutoff, store = ReportWindow.trailing(run_date).end, output_store(spark, out_dir, "models")
     dormancy.train(purchases, cutoff, store)
     return dormancy.score(purchases, cutoff, store)
 
 
 def conversion_scores(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Scores newly proposed customers by the chance that they take a card within 30 days."""
-    tables, store = Portfolio.in_folder(spark, data_dir), output_store(spark, out_dir, "models")
+    tables, store = Portfolio.of(spark, data), output_store(spark, out_dir, "models")
     training, scoring = _training_and_scoring(run_date)
     offers = conversion.first_offers(tables.proposals, tables.holders, tables.accounts, scoring.end)
     offers = materialize(offers, "offer-outcomes")
@@ -83,23 +81,19 @@ def conversion_scores(
     return conversion.score(offers.where(dated_in("first_at", scoring)), store)
 
 
-def transaction_forecast(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def transaction_forecast(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Forecasts each site's daily approved transactions for the four weeks after the window."""
-    purchases = Portfolio.in_folder(spark, data_dir).purchases
+    purchases = Portfolio.of(spark, data).purchases
     return daily_forecast.transaction_forecast(purchases, ReportWindow.trailing(run_date).end)
 
 
-def purchase_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_anomaly_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Scores every card operation by how unusual its amount, hour, site and card type are."""
-    portfolio = Portfolio.in_folder(spark, data_dir)
+    portfolio = Portfolio.of(spark, data)
     return with_doubles(unusual_operations(portfolio.accounts, portfolio.purchases))
 
 
-def repeat_proposal_uplift(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def repeat_proposal_uplift(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Estimates the additional accounts that repeat proposals bring, per site and product."""
-    tables, window = Portfolio.in_folder(spark, data_dir), ReportWindow.trailing(run_date)
+    tables, window = Portfolio.of(spark, data), ReportWindow.trailing(run_date)
     return uplift.repeat_proposal_uplift(tables.proposals, tables.holders, tables.accounts, window)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardscope.domain import ALL, SITES
 from cardscope.functions.columns import all_of
 from cardscope.functions.dates import dated_in
-from cardscope.periods import ReportWindow
+from cardscope.periods import ReportWindow, month_end
 
 
 def trailing_months(rows: DataFrame, time: str, run_date: date, months: int = 12) -> DataFrame:
@@ -65,6 +65,17 @@ class Slice:
         distinct = dict.fromkeys(site for site in self.sites or () if site is not None)
         object.__setattr__(self, "sites", tuple(distinct))
 
+    def narrow(self, window: ReportWindow) -> ReportWindow:
+        """The part of the window with the slice's months, or its first day if it has none of them."""
+        chosen = [
+            month
+            for month, key in zip(window.months, window.month_keys, strict=True)
+            if (self.month_from is None or key >= self.month_from) and (self.month_to is None or key <= self.month_to)
+        ]
+        if not chosen:
+            return ReportWindow(window.start, window.start)
+        return ReportWindow(max(chosen[0], window.start), min(month_end(chosen[-1]), window.end))
+
 
 # What the report shows when it opens: the known sites, every month, product and card type.
 DEFAULT_SLICE = Slice()

@@ -1,52 +1,50 @@
-"""The row-level tables behind the marts, ready to run on a folder of Parquet tables."""
+"""The row-level tables behind the marts, ready to run on a portfolio or a folder of Parquet tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardscope.domain import EARLY_SPEND_DAYS
+from cardscope.domain import EARLY_SPEND_DAYS, HISTORY_START
 from cardscope.functions.dates import dated_in, dated_through
 from cardscope.functions.numbers import with_doubles
 from cardscope.operators import filters, history, spend
 from cardscope.operators.joins import join_within_days
 from cardscope.periods import DEFAULT_RUN_DATE, ReportWindow
-from cardscope.sources.readers import Portfolio
+from cardscope.sources.readers import Data, Portfolio
 
 
-def trailing_months(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def trailing_months(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The proposals dated in the last twelve complete months."""
-    proposals = Portfolio.in_folder(spark, data_dir).proposals
+    proposals = Portfolio.of(spark, data).within(proposals=ReportWindow.trailing(run_date)).proposals
     return filters.trailing_months(proposals, "created_at", run_date)
 
 
-def first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_seen(spark: SparkSession, data: Data) -> DataFrame:
     """When each customer first got a proposal on each site."""
-    return history.first_seen(Portfolio.in_folder(spark, data_dir).proposals)
+    return history.first_seen(Portfolio.of(spark, data).within(proposals=ReportWindow(HISTORY_START, date.max)).proposals)
 
 
-def first_month_tags(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def first_month_tags(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Every proposal of the report window, tagged as first-month or repeat."""
-    proposals = Portfolio.in_folder(spark, data_dir).proposals
     window = ReportWindow.trailing(run_date)
+    proposals = Portfolio.of(spark, data).within(proposals=window.since(HISTORY_START)).proposals
     firsts = history.first_seen(proposals.where(dated_through("created_at", window.end)))
     return history.tag_first_month(proposals.where(dated_in("created_at", window)), firsts)
 
 
-def cohort_sizes(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def cohort_sizes(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Newly proposed customers per month and site, with the base reached so far."""
-    proposals = Portfolio.in_folder(spark, data_dir).proposals
-    return history.cohort_sizes(proposals, ReportWindow.trailing(run_date))
+    window = ReportWindow.trailing(run_date)
+    proposals = Portfolio.of(spark, data).within(proposals=window.since(HISTORY_START)).proposals
+    return history.cohort_sizes(proposals, window)
 
 
 def early_purchase_matches(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, days: int = EARLY_SPEND_DAYS
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, days: int = EARLY_SPEND_DAYS
 ) -> DataFrame:
     """Each new account paired with its approved purchases from day 0 to day 30, if it has any."""
-    portfolio, window = Portfolio.in_folder(spark, data_dir), ReportWindow.trailing(run_date)
+    portfolio, window = Portfolio.of(spark, data), ReportWindow.trailing(run_date)
+    portfolio = portfolio.within(accounts=window, purchases=window.widened(after=days))
     issued = portfolio.accounts.where(dated_in("created_at", window))
     bought = filters.approved_purchases(portfolio.purchases, window.widened(after=days))
     events = bought.select("account_id", "op_at", "amount_usd")
@@ -54,8 +52,9 @@ def early_purchase_matches(
 
 
 def account_spend(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, days: int = EARLY_SPEND_DAYS
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, days: int = EARLY_SPEND_DAYS
 ) -> DataFrame:
     """Approved spend of each newly issued account from day 0 to day 30."""
-    portfolio, window = Portfolio.in_folder(spark, data_dir), ReportWindow.trailing(run_date)
+    portfolio, window = Portfolio.of(spark, data), ReportWindow.trailing(run_date)
+    portfolio = portfolio.within(accounts=window, purchases=window.widened(after=days))
     return with_doubles(spend.account_spend(portfolio.accounts, portfolio.purchases, window, days))

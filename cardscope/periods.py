@@ -57,6 +57,10 @@ class ReportWindow:
         """The window's months as `YYYY-MM`."""
         return [month.isoformat()[:7] for month in self.months]
 
+    def since(self, first_day: date = date.min) -> ReportWindow:
+        """The window reaching back at least to that day, or over all history."""
+        return ReportWindow(min(first_day, self.start), self.end)
+
     def widened(self, before: int = 0, after: int = 0) -> ReportWindow:
         """The window with that many more days at either end."""
         return ReportWindow(self.start - timedelta(days=before), self.end + timedelta(days=after))

@@ -48,9 +48,8 @@ def first_vs_repeat(
     """
     in_window = dated_from("created_at", window.start)
     in_history = dated_from("created_at", history_start)
-    scanned = ReportWindow(min(history_start, window.start), window.end)
     customer_cells = (
-        proposals.where(dated_in("created_at", scanned))
+        proposals.where(dated_in("created_at", window.since(history_start)))
         .groupBy(
             *CUSTOMER_KEY,
             F.when(in_window, month_of("created_at")).alias("month"),
@@ -161,9 +160,8 @@ class Mart:
     settings: tuple[str, ...] = ()
 
     def build(self, portfolio: Portfolio, settings: MartSettings) -> DataFrame:
-        dates = self._dates_read(settings)
-        tables = {name: portfolio.read(name, *columns, needed=dates) for name, columns in self.reads.items()}
-        return self._apply(tables, settings)
+        portfolio = portfolio.within(**dict.fromkeys(self.reads, self._dates_read(settings)))
+        return self._apply({name: portfolio.read(name, *columns) for name, columns in self.reads.items()}, settings)
 
     def empty(self, spark: SparkSession, settings: MartSettings) -> DataFrame:
         """No rows under the mart's schema, without touching a source."""
@@ -172,8 +170,7 @@ class Mart:
 
     def _dates_read(self, settings: MartSettings) -> ReportWindow:
         window = settings.window.widened(after=settings.days if "days" in self.settings else 0)
-        first_day = settings.history_start if "history_start" in self.settings else window.start
-        return ReportWindow(min(first_day, window.start), window.end)
+        return window.since(settings.history_start) if "history_start" in self.settings else window
 
     def _apply(self, tables: dict[str, DataFrame], settings: MartSettings) -> DataFrame:
         options = {name: getattr(settings, name) for name in self.settings}

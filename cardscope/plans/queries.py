@@ -1,4 +1,4 @@
-"""The report's figures and series, ready to run on a folder of Parquet tables.
+"""The report's figures and series, ready to run on a portfolio or a folder of Parquet tables.
 
 These compute the marts they need on the fly. To slice published marts, see `cardscope.jobs.report`.
 """
@@ -13,7 +13,7 @@ from cardscope.operators.filters import DEFAULT_SLICE, Slice, slice_rows
 from cardscope.periods import DEFAULT_RUN_DATE, ReportWindow
 from cardscope.plans import reports, slices
 from cardscope.plans.marts import MARTS, MartSettings
-from cardscope.sources.readers import Portfolio
+from cardscope.sources.readers import Data, Portfolio
 from cardscope.storage.scratch import materialize, output_store
 
 EXAMPLE_SLICE = Slice(("MLA", "MLB"), "2023-05", "2023-11", "Full Brasil", "virtual")
@@ -22,126 +22,125 @@ _TOTAL_MARTS = ("first_vs_repeat", "monthly_issuance", "monthly_volume")
 _KPI_MARTS = (*_TOTAL_MARTS, "adoption_rate")
 
 
-def _marts(spark: SparkSession, data_dir: str, run_date: date, *names: str) -> list[DataFrame]:
-    portfolio, settings = Portfolio.in_folder(spark, data_dir), MartSettings.for_run(run_date)
+def _marts(spark: SparkSession, data: Data, run_date: date, chosen: Slice, *names: str) -> list[DataFrame]:
+    """The marts for the slice's months only. A month's cells are the same in any window."""
+    portfolio, settings = Portfolio.of(spark, data), MartSettings(chosen.narrow(ReportWindow.trailing(run_date)))
     return [MARTS[name].build(portfolio, settings) for name in names]
 
 
 def kpi_totals(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
 ) -> DataFrame:
     """The five headline totals: proposals, first and repeat ones, accounts issued and volume."""
-    marts = _marts(spark, data_dir, run_date, *_TOTAL_MARTS)
+    marts = _marts(spark, data, run_date, chosen, *_TOTAL_MARTS)
     return with_doubles(reports.kpi_totals(*marts, chosen))
 
 
 def mean_adoption(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
 ) -> DataFrame:
     """The headline adoption figure: the plain mean of the sites' positive monthly rates."""
-    [mart] = _marts(spark, data_dir, run_date, "adoption_rate")
+    [mart] = _marts(spark, data, run_date, chosen, "adoption_rate")
     return with_doubles(reports.mean_adoption(mart, chosen))
 
 
 def kpi_display(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
 ) -> DataFrame:
     """The six headline figures as rows with compact labels."""
-    *marts, adoption = _marts(spark, data_dir, run_date, *_KPI_MARTS)
+    *marts, adoption = _marts(spark, data, run_date, chosen, *_KPI_MARTS)
     totals = reports.kpi_totals(*marts, chosen)
     return reports.kpi_display(totals, reports.mean_adoption(adoption, chosen))
 
 
 def series_first_vs_repeat(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
 ) -> DataFrame:
     """Chart series of first and repeat proposals per month."""
-    [mart] = _marts(spark, data_dir, run_date, "first_vs_repeat")
+    [mart] = _marts(spark, data, run_date, chosen, "first_vs_repeat")
     return reports.series_first_vs_repeat(mart, chosen)
 
 
 def series_issuance(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
 ) -> DataFrame:
     """Chart series of accounts issued per month and site, with zeros in the gaps."""
-    [mart] = _marts(spark, data_dir, run_date, "monthly_issuance")
+    [mart] = _marts(spark, data, run_date, chosen, "monthly_issuance")
     return reports.series_issuance(mart, chosen)
 
 
 def series_volume(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
 ) -> DataFrame:
     """Chart series of approved volume per month and site in whole dollars."""
-    [mart] = _marts(spark, data_dir, run_date, "monthly_volume")
+    [mart] = _marts(spark, data, run_date, chosen, "monthly_volume")
     return reports.series_volume(mart, chosen)
 
 
 def series_early_spend(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
 ) -> DataFrame:
     """Chart series of mean early spend per issue month and product, unweighted over sites."""
-    [mart] = _marts(spark, data_dir, run_date, "early_spend")
+    [mart] = _marts(spark, data, run_date, chosen, "early_spend")
     # The series reads the mart twice, for its month axis and for its points.
     stored = materialize(slice_rows(mart, chosen), "early-spend")
     return with_doubles(reports.series_early_spend(stored, chosen))
 
 
 def series_adoption(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
 ) -> DataFrame:
     """Chart series of the adoption rate per month and site, keeping zero apart from missing."""
-    [mart] = _marts(spark, data_dir, run_date, "adoption_rate")
+    [mart] = _marts(spark, data, run_date, chosen, "adoption_rate")
     return with_doubles(reports.series_adoption(mart, chosen))
 
 
 def series_wide(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
 ) -> DataFrame:
     """The issuance series with one column per site, as charts and spreadsheets take it."""
-    series = series_issuance(spark, data_dir, run_date, chosen)
+    series = series_issuance(spark, data, run_date, chosen)
     wide = grids.to_wide(series, "site", "issued", chosen.sites)
     return wide.toDF(*[column.lower() for column in wide.columns])
 
 
 def axis_values(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
 ) -> DataFrame:
     """The ordered month and product axes of the early-spend chart."""
     # The issuance mart has the same cells as the early-spend mart and needs no purchases.
-    [mart] = _marts(spark, data_dir, run_date, "monthly_issuance")
+    [mart] = _marts(spark, data, run_date, chosen, "monthly_issuance")
     return grids.axis_values(slice_rows(mart, chosen), "month", "product_name")
 
 
 def slice_by_product(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = EXAMPLE_SLICE
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = EXAMPLE_SLICE
 ) -> DataFrame:
     """The proposals mart filtered by sites, months and product name."""
-    [mart] = _marts(spark, data_dir, run_date, "first_vs_repeat")
+    [mart] = _marts(spark, data, run_date, chosen, "first_vs_repeat")
     return slice_rows(mart, chosen)
 
 
 def slice_by_card(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = EXAMPLE_SLICE
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = EXAMPLE_SLICE
 ) -> DataFrame:
     """The volume mart filtered by sites, months and card type."""
-    [mart] = _marts(spark, data_dir, run_date, "monthly_volume")
+    [mart] = _marts(spark, data, run_date, chosen, "monthly_volume")
     return with_doubles(slice_rows(mart, chosen))
 
 
-def kpis_per_saved_slice(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def kpis_per_saved_slice(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The six headline figures for every stored filter setting."""
-    cells = slices.kpi_cells(*_marts(spark, data_dir, run_date, *_KPI_MARTS))
-    saved = Portfolio.in_folder(spark, data_dir).read("report_slices")
+    cells = slices.kpi_cells(*_marts(spark, data, run_date, DEFAULT_SLICE, *_KPI_MARTS))
+    saved = Portfolio.of(spark, data).read("report_slices")
     return with_doubles(slices.kpis_per_slice(cells, saved))
 
 
 def kpis_all_filter_choices(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Publishes a lookup table of the headline figures for every filter combination on offer."""
-    cells = slices.kpi_cells(*_marts(spark, data_dir, run_date, *_KPI_MARTS))
+    cells = slices.kpi_cells(*_marts(spark, data, run_date, DEFAULT_SLICE, *_KPI_MARTS))
     lookup = slices.kpis_for_all_choices(cells, ReportWindow.trailing(run_date))
     store = output_store(spark, out_dir, "kpi-lookup")
     return with_doubles(store.publish("kpi_lookup", lookup))

@@ -7,9 +7,11 @@ from cardscope.functions.numbers import array_median
 from cardscope.operators.activity import daily_transactions
 from cardscope.periods import ReportWindow
 
+WEEKS = 8
+
 
 def daily_transaction_anomalies(
-    purchases: DataFrame, window: ReportWindow, weeks: int = 8
+    purchases: DataFrame, window: ReportWindow, weeks: int = WEEKS
 ) -> DataFrame:
     """Every day of the window per site, with a `verdict` of "high", "low" or "normal".
 

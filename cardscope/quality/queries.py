@@ -1,9 +1,10 @@
-"""The data-quality checks, ready to run on a folder of Parquet tables."""
+"""The data-quality checks, ready to run on a portfolio or a folder of Parquet tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardscope.domain import EARLY_SPEND_DAYS
 from cardscope.functions.numbers import with_doubles
 from cardscope.jobs.refresh import published_marts
 from cardscope.operators.filters import approved_purchases
@@ -14,31 +15,31 @@ from cardscope.quality import audits, daily_anomalies
 from cardscope.quality.products import product_usage
 from cardscope.quality.profile import profile_table
 from cardscope.quality.reconciliation import COUNTED_IN, check_marts, row_outcomes
-from cardscope.sources.readers import Portfolio
+from cardscope.sources.readers import Data, Portfolio
 from cardscope.sources.schemas import EVENT_TIME
 from cardscope.storage.scratch import materialize
 
 
-def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Nulls, distinct values and values that the report does not know, per source column."""
-    portfolio = Portfolio.in_folder(spark, data_dir)
+    portfolio = Portfolio.of(spark, data)
     return stacked(*[profile_table(portfolio.read(table), table) for table in EVENT_TIME])
 
 
-def product_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_labels(spark: SparkSession, data: Data) -> DataFrame:
     """Labels every product id in use and shows which ones the dictionary lacks."""
-    portfolio = Portfolio.in_folder(spark, data_dir)
+    portfolio = Portfolio.of(spark, data)
     return product_usage(portfolio.proposals, portfolio.accounts)
 
 
 def mart_reconciliation(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, mart_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, mart_dir: str | None = None
 ) -> DataFrame:
     """Says what became of every source row, and fails if the marts count otherwise.
 
     The marts are those published in `mart_dir`, or else computed afresh.
     """
-    portfolio, settings = Portfolio.in_folder(spark, data_dir), MartSettings.for_run(run_date)
+    portfolio, settings = Portfolio.of(spark, data), MartSettings.for_run(run_date)
     tables = {table: portfolio.read(table) for table in COUNTED_IN}
     outcomes = materialize(row_outcomes(tables, settings.window), "row-outcomes")
     if mart_dir is None:
@@ -49,45 +50,40 @@ def mart_reconciliation(
     return with_doubles(outcomes)
 
 
-def duplicate_account_impact(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def duplicate_account_impact(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How far repeated account rows inflate reported issuance and early spend."""
-    portfolio, window = Portfolio.in_folder(spark, data_dir), ReportWindow.trailing(run_date)
+    portfolio, window = Portfolio.of(spark, data), ReportWindow.trailing(run_date)
+    portfolio = portfolio.within(accounts=window, purchases=window.widened(after=EARLY_SPEND_DAYS))
     impact = audits.duplicate_account_impact(portfolio.accounts, portfolio.purchases, window)
     return with_doubles(impact)
 
 
-def early_spend_maturity(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def early_spend_maturity(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Which cohorts' first 30 days are not over yet, and their mean spend without those accounts."""
-    portfolio = Portfolio.in_folder(spark, data_dir)
+    portfolio, window = Portfolio.of(spark, data).as_known_on(run_date), ReportWindow.trailing(run_date)
+    portfolio = portfolio.within(accounts=window, purchases=window.widened(after=EARLY_SPEND_DAYS))
     return with_doubles(audits.early_spend_maturity(portfolio.accounts, portfolio.purchases, run_date))
 
 
-def purchase_account_audit(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def purchase_account_audit(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Approved volume without an account, from before its issue, or from another site."""
-    portfolio, window = Portfolio.in_folder(spark, data_dir), ReportWindow.trailing(run_date)
+    portfolio, window = Portfolio.of(spark, data), ReportWindow.trailing(run_date)
+    portfolio = portfolio.within(purchases=window)
     findings = audits.purchase_account_audit(portfolio.accounts, portfolio.purchases, window)
     return with_doubles(findings)
 
 
-def late_row_restatement(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def late_row_restatement(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How complete each month is when it closes, and how long late rows keep restating it."""
-    portfolio, window = Portfolio.in_folder(spark, data_dir), ReportWindow.trailing(run_date)
+    portfolio, window = Portfolio.of(spark, data), ReportWindow.trailing(run_date)
+    portfolio = portfolio.within(**dict.fromkeys(EVENT_TIME, window))
     tables = {table: portfolio.read_with_load_time(table) for table in EVENT_TIME}
     tables["purchases"] = approved_purchases(tables["purchases"])
     return stacked(*[audits.late_rows(rows, table, window) for table, rows in tables.items()])
 
 
-def daily_transaction_anomalies(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def daily_transaction_anomalies(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Flags outages, missing loads and peaks in each site's daily approved transactions."""
-    purchases = Portfolio.in_folder(spark, data_dir).purchases
-    return daily_anomalies.daily_transaction_anomalies(purchases, ReportWindow.trailing(run_date))
+    window = ReportWindow.trailing(run_date)
+    purchases = Portfolio.of(spark, data).within(purchases=window.widened(before=7 * daily_anomalies.WEEKS)).purchases
+    return daily_anomalies.daily_transaction_anomalies(purchases, window)

@@ -1,4 +1,4 @@
-"""The summaries and the sample, ready to run on a folder of Parquet tables."""
+"""The summaries and the sample, ready to run on a portfolio or a folder of Parquet tables."""
 
 from datetime import date
 
@@ -7,50 +7,50 @@ from pyspark.sql import DataFrame, SparkSession
 from cardscope.periods import DEFAULT_RUN_DATE, ReportWindow
 from cardscope.sketches import distinct_counts, tickets
 from cardscope.sketches.panel import account_panel
-from cardscope.sources.readers import Portfolio
+from cardscope.sources.readers import Data, Portfolio
 from cardscope.storage.scratch import output_store
 
 
+def _purchases(spark: SparkSession, data: Data, run_date: date) -> tuple[DataFrame, ReportWindow]:
+    window = ReportWindow.trailing(run_date)
+    return Portfolio.of(spark, data).within(purchases=window).purchases, window
+
+
 def approx_active_accounts(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Estimated active accounts per month, site and card type and subtotal, from stored sketches."""
-    purchases = Portfolio.in_folder(spark, data_dir).purchases
-    sketches = distinct_counts.account_sketches(purchases, ReportWindow.trailing(run_date))
+    purchases, window = _purchases(spark, data, run_date)
+    sketches = distinct_counts.account_sketches(purchases, window)
     stored = output_store(spark, out_dir, "sketches").publish("account_sketches", sketches)
     return distinct_counts.active_accounts(stored)
 
 
 def approx_customer_reach(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Estimated distinct customers reached in every range of months, from stored sketches."""
-    portfolio, window = Portfolio.in_folder(spark, data_dir), ReportWindow.trailing(run_date)
-    sketches = distinct_counts.customer_sketches(portfolio.proposals, window)
+    portfolio, window = Portfolio.of(spark, data), ReportWindow.trailing(run_date)
+    sketches = distinct_counts.customer_sketches(portfolio.within(proposals=window).proposals, window)
     stored = output_store(spark, out_dir, "sketches").publish("customer_sketches", sketches)
     return distinct_counts.customer_reach(stored, window)
 
 
-def approx_ticket_quantiles(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def approx_ticket_quantiles(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Approximate median and upper percentiles of the amount in every cell of the volume mart."""
-    purchases = Portfolio.in_folder(spark, data_dir).purchases
-    return tickets.ticket_quantiles(purchases, ReportWindow.trailing(run_date))
+    purchases, window = _purchases(spark, data, run_date)
+    return tickets.ticket_quantiles(purchases, window)
 
 
-def approx_heavy_accounts(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
-) -> DataFrame:
+def approx_heavy_accounts(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The accounts with at least half a percent of a site's transactions."""
-    purchases = Portfolio.in_folder(spark, data_dir).purchases
-    return tickets.heavy_accounts(purchases, ReportWindow.trailing(run_date))
+    purchases, window = _purchases(spark, data, run_date)
+    return tickets.heavy_accounts(purchases, window)
 
 
 def account_panel_sample(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Publishes a repeatable, weighted panel of one account in ten per site and product."""
-    portfolio = Portfolio.in_folder(spark, data_dir)
-    panel = account_panel(portfolio.accounts, portfolio.purchases, ReportWindow.trailing(run_date))
+    panel = account_panel(Portfolio.of(spark, data).accounts, *_purchases(spark, data, run_date))
     return output_store(spark, out_dir, "panel").publish("panel", panel)

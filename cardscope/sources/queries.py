@@ -1,16 +1,16 @@
-"""Loading raw exports, ready to run on a folder of Parquet tables."""
+"""Loading raw exports, ready to run on a portfolio or a folder of Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardscope.functions.numbers import with_doubles
 from cardscope.sources.export_lines import OPERATIONS, load_lines
-from cardscope.sources.readers import Portfolio
+from cardscope.sources.readers import Data, Portfolio
 from cardscope.sources.validation import QUARANTINE, verdicts
 from cardscope.storage.scratch import output_store
 
 
-def purchase_export_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def purchase_export_load(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Loads text lines of card operations into a typed table and a quarantine; one row per line."""
     store = output_store(spark, out_dir, "purchase-export")
-    load_lines(Portfolio.in_folder(spark, data_dir).read("purchase_export"), store)
+    load_lines(Portfolio.of(spark, data).read("purchase_export"), store)
     return with_doubles(verdicts(store.read(OPERATIONS), store.read(QUARANTINE), "line_id"))

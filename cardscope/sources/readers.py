@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampType
 
-from cardscope.functions.dates import dated_in, parse_utc_wall_time, utc_wall_time
-from cardscope.periods import ReportWindow
+from cardscope.functions.dates import dated_from, dated_in, parse_utc_wall_time, utc_wall_time
+from cardscope.periods import ReportWindow, month_start
 from cardscope.sources.schemas import LOAD_TIME, SCHEMAS, UTC_TIME
 
 # A bad line fails the read instead of becoming a row of nulls. Spark reads both an empty CSV
 # field and a quoted empty one as null unless the null marker is a text that never occurs.
+_NULL_MARKER = "null-5f0c1e7ab3d94c62a8e4d17b90f6c3a5"
 _FORMAT_OPTIONS = {
-    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "nullValue": "\0"},
+    "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "nullValue": _NULL_MARKER},
     "json": {"mode": "FAILFAST"},
 }
 
+# The most input that one batch of a stream takes, and so the most work that a failure can cost.
+BYTES_PER_BATCH = 32 * 1024**3
+
 
 class MissingColumnError(ValueError):
     """A source lacks a column that a job reads."""
@@ -32,8 +38,9 @@ class Source:
 
     `format` is a Spark file format, or "table" when `location` names a catalog table.
     `columns` maps declared column names to the source's own, where they differ.
-    `date_partition` names a partition column that holds the UTC date of each row's event, if there
-    is one, so that the marts can skip the folders of other dates.
+    `date_partition` names a partition column that holds the UTC date of each row's event, and
+    `load_partition` one that holds the date of its load, so that jobs can skip the folders of other
+    dates. With a `partition_grain` of "month" they hold the first day of the month instead.
     """
 
     location: str
@@ -41,6 +48,15 @@ class Source:
     columns: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
     date_partition: str | None = None
+    load_partition: str | None = None
+    partition_grain: str = "day"
+
+    def __post_init__(self) -> None:
+        if self.partition_grain not in ("day", "month"):
+            raise ValueError(f'the partition grain is "day" or "month", not "{self.partition_grain}"')
+
+    def partition_of(self, day: date) -> date:
+        return month_start(day) if self.partition_grain == "month" else day
 
     def stored_name(self, column: str) -> str:
         return self.columns.get(column, column)
@@ -58,24 +74,34 @@ def read_table(
 
 
 def read_stream(
-    spark: SparkSession, source: Source, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, source: Source, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """A stream of the files that arrive in a folder, renamed and cast to `schema`.
+    """A stream of the files that arrive in a folder or table, renamed and cast to `schema`.
 
-    The folder may still be empty, so binary formats must hold the declared types, and CSV files
-    the declared columns in their order.
+    A batch takes files of up to `bytes_per_batch` in all, and at least one. Binary formats are read
+    under the types of the files already there, or under the declared ones if there are none yet.
+    CSV files must hold the declared columns in their order.
     """
+    reader = spark.readStream.options(**source.reader_options).option("maxBytesPerTrigger", bytes_per_batch)
+    if source.format == "table":
+        stored = reader.table(source.location)
+    else:
+        stored = reader.load(source.location, source.format, _stored_schema(spark, source, schema))
+    # No stream needs a load time.
+    columns = [name for name in schema.names if name != LOAD_TIME or source.stored_name(name) in stored.columns]
+    return conform(stored, source, schema, columns)
+
+
+def _stored_schema(spark: SparkSession, source: Source, schema: StructType) -> StructType:
     is_text = source.format in _FORMAT_OPTIONS
-    stored = StructType(
-        [
-            StructField(source.stored_name(column.name), StringType() if is_text else column.dataType)
-            for column in schema
-        ]
-    )
-    reader = spark.readStream.format(source.format).schema(stored).options(**source.reader_options)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.load(source.location), source, schema, schema.names)
+    if not is_text:
+        try:
+            return scan(spark, source, schema).schema
+        except AnalysisException as error:
+            if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+                raise
+    types = {source.stored_name(column.name): StringType() if is_text else column.dataType for column in schema}
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
 def scan(spark: SparkSession, source: Source, schema: StructType) -> DataFrame:
@@ -157,6 +183,8 @@ class Portfolio:
         self.spark = spark
         self.sources = dict(sources)
         self.known_on = known_on
+        self._needed: dict[str, ReportWindow] = {}
+        self._loaded_from: date | None = None
         self._scans: dict[tuple[str, bool], DataFrame] = {}
 
     @classmethod
@@ -164,22 +192,31 @@ class Portfolio:
         """A portfolio stored as one `<table>.parquet` file or folder per table."""
         return cls(spark, {table: Source(f"{folder}/{table}.parquet") for table in SCHEMAS})
 
+    @classmethod
+    def of(cls, spark: SparkSession, data: Data) -> Portfolio:
+        return data if isinstance(data, Portfolio) else cls.in_folder(spark, data)
+
     def as_known_on(self, day: date) -> Portfolio:
-        return Portfolio(self.spark, self.sources, day)
+        return self._changed(known_on=day)
 
     def with_sources(self, **sources: Source) -> Portfolio:
-        return Portfolio(self.spark, {**self.sources, **sources}, self.known_on)
+        return self._changed(sources={**self.sources, **sources}, _scans={})
+
+    def within(self, **needed: ReportWindow) -> Portfolio:
+        """Skips the date partitions of each named table outside its dates. Callers still filter the rows."""
+        return self._changed(_needed={**self._needed, **needed})
 
-    def read(self, table: str, *columns: str, needed: ReportWindow | None = None) -> DataFrame:
-        """The named columns of a table; without names, all of them but the load time.
+    def loaded_from(self, day: date | None) -> Portfolio:
+        """Skips the load partitions before that day, but not the undated one. Callers still filter the rows."""
+        return self._changed(_loaded_from=day)
 
-        Partitions outside the `needed` dates may be left out; callers still filter the rows.
-        """
+    def read(self, table: str, *columns: str) -> DataFrame:
+        """The named columns of a table; without names, all of them but the load time."""
         schema = SCHEMAS[table]
         columns = columns or tuple(name for name in schema.names if name != LOAD_TIME)
         if self.known_on is None or LOAD_TIME not in schema.names:
-            return self._read(table, columns, needed)
-        rows = self._read(table, tuple(dict.fromkeys((*columns, LOAD_TIME))), needed)
+            return self._read(table, columns)
+        rows = self._read(table, tuple(dict.fromkeys((*columns, LOAD_TIME))))
         return rows.where(loaded_before(self.known_on)).select(*columns)
 
     def read_with_load_time(self, table: str) -> DataFrame:
@@ -201,12 +238,24 @@ class Portfolio:
     def holders(self) -> DataFrame:
         return self.read("account_holders")
 
-    def _read(self, table: str, columns: Sequence[str], needed: ReportWindow | None) -> DataFrame:
+    def _changed(self, **attributes) -> Portfolio:
+        changed = copy(self)
+        vars(changed).update(attributes)
+        return changed
+
+    def _read(self, table: str, columns: Sequence[str]) -> DataFrame:
         source, with_load_time = self.sources[table], LOAD_TIME in columns
         schema = StructType([c for c in SCHEMAS[table] if with_load_time or c.name != LOAD_TIME])
         if (table, with_load_time) not in self._scans:
             self._scans[table, with_load_time] = scan(self.spark, source, schema)
         stored = self._scans[table, with_load_time]
-        if needed is not None and source.date_partition is not None:
-            stored = stored.where(dated_in(source.date_partition, needed))
+        if source.date_partition is not None and (needed := self._needed.get(table)):
+            stored = stored.where(dated_in(source.date_partition, needed.since(source.partition_of(needed.start))))
+        if source.load_partition is not None and self._loaded_from is not None:
+            load = F.col(source.load_partition)
+            stored = stored.where(load.isNull() | dated_from(load, source.partition_of(self._loaded_from)))
         return conform(stored, source, schema, columns)
+
+
+# What a ready-made query runs on: a portfolio, or a folder with one `<table>.parquet` per table.
+Data = Portfolio | str

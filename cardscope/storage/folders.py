@@ -4,7 +4,17 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the rows' size. For a plain scan of files, it is the size of those."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def file_count(rows: DataFrame) -> int:
+    """How many files the rows come from, without fetching their names."""
+    return len(rows._jdf.inputFiles())
 
 
 class Folder:

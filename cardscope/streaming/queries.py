@@ -1,4 +1,4 @@
-"""The streaming jobs, ready to run on a folder of Parquet tables.
+"""The streaming jobs, ready to run on a portfolio or a folder of Parquet tables.
 
 Each replays its tables as streams, catches up and returns the stored result. Given the same
 `out_dir` again, it resumes where it stopped. For live input, see `cardscope.streaming.live_jobs`.
@@ -13,7 +13,7 @@ from cardscope.concurrency import side_by_side
 from cardscope.functions.numbers import with_doubles
 from cardscope.incremental.job import IncrementalJob
 from cardscope.periods import DEFAULT_RUN_DATE, ReportWindow
-from cardscope.sources.readers import Portfolio
+from cardscope.sources.readers import Data, Portfolio
 from cardscope.storage.scratch import output_store
 from cardscope.streaming.aggregates import ApprovalMonitor, LiveVolume
 from cardscope.streaming.bursts import PurchaseBursts
@@ -28,81 +28,75 @@ from cardscope.streaming.replay import replay
 from cardscope.streaming.runner import catch_up
 
 
-def _backfill(job: IncrementalJob, data_dir: str) -> DataFrame:
+def _backfill(job: IncrementalJob, data: Data) -> DataFrame:
     spark, folder = job.store.spark, f"{job.store.path}/replay"
-    portfolio = Portfolio.in_folder(spark, data_dir)
+    portfolio = Portfolio.of(spark, data)
     streams = side_by_side(spark, *[partial(replay, portfolio, table, folder) for table in job.INPUTS])
     return with_doubles(catch_up(job, *streams))
 
 
-def stream_proposal_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def stream_proposal_ingest(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Ingests JSON proposal messages once each, validated and in UTC, quarantining bad ones."""
     job = ProposalIngest(output_store(spark, out_dir, "proposal-ingest"))
-    return _backfill(job, data_dir)
+    return _backfill(job, data)
 
 
-def stream_purchase_dedup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def stream_purchase_dedup(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Passes each card operation on once, although loads deliver some of them again."""
     job = DistinctOperations(output_store(spark, out_dir, "distinct-operations"))
-    return _backfill(job, data_dir)
+    return _backfill(job, data)
 
 
-def stream_purchase_bursts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
+def stream_purchase_bursts(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Finds bursts of three or more attempts on one account, at most ten minutes apart."""
-    return _backfill(PurchaseBursts(output_store(spark, out_dir, "bursts")), data_dir)
+    return _backfill(PurchaseBursts(output_store(spark, out_dir, "bursts")), data)
 
 
 def stream_monthly_volume(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Keeps the volume mart live from card operations, the open month included."""
     store = output_store(spark, out_dir, "live-volume")
-    return _backfill(LiveVolume(store, ReportWindow.trailing(run_date).start), data_dir)
+    return _backfill(LiveVolume(store, ReportWindow.trailing(run_date).start), data)
 
 
 def stream_approval_windows(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Watches each site's approval rate over sliding 24-hour spans and flags a collapse."""
     store = output_store(spark, out_dir, "approval-spans")
-    return _backfill(ApprovalMonitor(store, ReportWindow.trailing(run_date)), data_dir)
+    return _backfill(ApprovalMonitor(store, ReportWindow.trailing(run_date)), data)
 
 
 def stream_first_vs_repeat(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Keeps first and repeat proposals live, correcting them when a first month moves."""
     store = output_store(spark, out_dir, "live-proposals")
-    return _backfill(LiveFirstVsRepeat(store, ReportWindow.trailing(run_date)), data_dir)
+    return _backfill(LiveFirstVsRepeat(store, ReportWindow.trailing(run_date)), data)
 
 
 def stream_adoption_rate(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Keeps issuance, new customers and the adoption rate live from two streams."""
     job = LiveAdoption(output_store(spark, out_dir, "live-adoption"), ReportWindow.trailing(run_date))
-    return _backfill(job, data_dir)
+    return _backfill(job, data)
 
 
 def stream_early_spend(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Keeps each new account's spend from day 0 to day 30 live, whichever side arrives first."""
     store = output_store(spark, out_dir, "live-early-spend")
     job = LiveAccountSpend(store, ReportWindow.trailing(run_date))
-    return _backfill(job, data_dir)
+    return _backfill(job, data)
 
 
 def stream_volume_from_changes(
-    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Keeps the volume mart live from a change log, taking back what updates and deletes replace."""
     store = output_store(spark, out_dir, "volume-from-changes")
     job = VolumeFromChanges(store, ReportWindow.trailing(run_date))
-    return _backfill(job, data_dir)
+    return _backfill(job, data)
