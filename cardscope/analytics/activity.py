@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cardscope.domain import SITES
 from cardscope.functions.columns import as_rows, not_null, or_zero
 from cardscope.functions.dates import dated_through, day_block, each_day, months_from
-from cardscope.operators.activity import daily_transactions, month_bits
+from cardscope.operators.activity import daily_transactions, is_active, month_pattern
 from cardscope.operators.filters import approved_purchases, on_sites
 from cardscope.operators.grids import add_up, stacked, text_array, zero_filled
 from cardscope.operators.joins import days_after
@@ -29,13 +29,13 @@ def account_activity_flows(purchases: DataFrame, window: ReportWindow) -> DataFr
         .groupBy("site", "account_id")
         .agg(
             F.greatest(months_from(F.lit(months[0]), F.min("op_at")), F.lit(0)).alias("first_bit"),
-            month_bits("op_at", months).alias("pattern"),
+            month_pattern("op_at", months).alias("pattern"),
         )
         .groupBy("site", "first_bit", "pattern")
         .agg(F.count("*").alias("accounts"))
     )
     bit = F.col("position") + 1
-    now, last_month = F.getbit("pattern", bit) == 1, F.getbit("pattern", bit - 1) == 1
+    now, last_month = is_active("pattern", bit), is_active("pattern", bit - 1)
     seen = F.col("first_bit") < bit
     flows = {
         "active": now,
@@ -98,13 +98,13 @@ def account_usage_profile(accounts: DataFrame, purchases: DataFrame, window: Rep
         F.count("*").alias("transactions"),
         F.count_if(F.col("card_type") == "virtual").alias("virtual_transactions"),
         F.sum("amount_usd").alias("volume_usd"),
-        month_bits("op_at", window.months).alias("months"),
+        month_pattern("op_at", window.months).alias("months"),
         days_after(F.max("op_at"), F.lit(window.end)).alias("days_since_last"),
     )
     usage = materialize(usage, "usage")
     busiest = HotKeys(usage, ["account_id"], weight="transactions")
     tickets = exact_median(bought, ["account_id"], "amount_usd", "median_ticket_usd", busiest)
-    streaks = F.transform(F.split(F.bin("months"), "0"), lambda ones: F.length(ones))
+    streaks = F.transform(F.split("months", "0"), lambda ones: F.length(ones))
     issued = accounts.where(not_null("account_id") & dated_through("created_at", window.end))
     return (
         issued.select("account_id")
@@ -114,7 +114,7 @@ def account_usage_profile(accounts: DataFrame, purchases: DataFrame, window: Rep
         .select(
             "account_id",
             *[or_zero(c).alias(c) for c in ("transactions", "virtual_transactions", "volume_usd")],
-            or_zero(F.bit_count("months")).alias("active_months"),
+            or_zero(F.length(F.replace("months", F.lit("0")))).alias("active_months"),
             or_zero(F.array_max(streaks)).alias("longest_streak"),
             "median_ticket_usd",
             "days_since_last",

@@ -3,12 +3,13 @@
 Operations carry no id that a refund or a retry could point to, so account and amount stand in.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscope.functions.columns import not_null, total
 from cardscope.functions.dates import dated_in
 from cardscope.operators.filters import approved_purchases, is_approved, is_purchase, is_refund
+from cardscope.operators.grids import stacked
 from cardscope.operators.joins import days_after
 from cardscope.operators.sequences import with_earlier
 from cardscope.operators.skew import HotKeys
@@ -18,52 +19,46 @@ from cardscope.plans.marts import by_month
 _CHARGE_KEY = ("account_id", "amount_usd")
 
 
-def refund_matches(operations: DataFrame, window: ReportWindow, days: int = 180) -> DataFrame:
+def refund_matches(operations: DataFrame, window: ReportWindow, days: int | None = None) -> DataFrame:
     """Each approved refund of the window with the purchase that it most likely returns.
 
-    That is the account's latest approved purchase of the same amount, at or before the refund and
-    at most `days` days earlier; `purchased_at` is null without one. The sign of a refund is
-    ignored. Refunds equal in account, amount and time are one row that counts them in `refunds`.
+    That is the account's latest approved purchase of the same amount at or before the refund,
+    however old, or at most `days` days earlier if those are given. Without one, `purchased_at` is
+    null and `unmatched_reason` is "no_account", "no_amount" or "no_purchase". The sign of a refund
+    is ignored. Refunds equal in account, amount and time are one row that counts them in `refunds`.
     """
     refunded = is_refund() & dated_in("op_at", window)
-    bought = is_purchase() & dated_in("op_at", window.widened(before=days))
+    bought = is_purchase() & dated_in("op_at", window.since() if days is None else window.widened(before=days))
     amount = F.when(is_refund(), F.abs("amount_usd")).otherwise(F.col("amount_usd"))
-    events = operations.where(is_approved() & not_null(*_CHARGE_KEY) & (refunded | bought)).select(
+    events = operations.where(is_approved() & (refunded | bought & not_null(*_CHARGE_KEY))).select(
         "account_id", amount.alias("amount_usd"), "op_at", is_refund().alias("is_refund")
     )
-    timeline = with_earlier(
-        events.groupBy(*events.columns).agg(F.count("*").alias("refunds")),
-        _CHARGE_KEY,
-        "op_at",
-        ties=["is_refund"],
-        maxima={"last_purchase": F.when(~F.col("is_refund"), F.col("op_at"))},
-        hot=HotKeys(events, _CHARGE_KEY),
+    timeline = _timeline(events, ties=["is_refund"], last_purchase=F.when(~F.col("is_refund"), F.col("op_at")))
+    is_in_reach = F.lit(True) if days is None else days_after("last_purchase", "op_at") <= days
+    purchased_at = F.when(is_in_reach, F.col("last_purchase"))
+    reason = (
+        F.when(F.col("account_id").isNull(), "no_account")
+        .when(F.col("amount_usd").isNull(), "no_amount")
+        .when(purchased_at.isNull(), "no_purchase")
     )
-    purchased_at = F.when(days_after("last_purchase", "op_at") <= days, F.col("last_purchase"))
     return timeline.where("is_refund").select(
         *_CHARGE_KEY,
         F.col("op_at").alias("refunded_at"),
-        "refunds",
+        F.col("rows").alias("refunds"),
         purchased_at.alias("purchased_at"),
         days_after(purchased_at, "op_at").alias("days_to_refund"),
+        reason.alias("unmatched_reason"),
     )
 
 
 def double_charge_impact(purchases: DataFrame, window: ReportWindow, minutes: int = 10) -> DataFrame:
-    """Per month, how much approved volume is likely counted more than once.
+    """Per month, all approved volume and how much of it is likely counted more than once.
 
-    A `copy` repeats an account's amount at the very same time, as a reloaded row does. A `double`
-    repeats it within `minutes`. Purchases without an account or amount are left out.
+    A `copy` equals another purchase in account, amount and time, nulls included, as a reloaded row
+    does. A `double` repeats a known account's known amount within `minutes`.
     """
     charges = approved_purchases(purchases, window.widened(before=minutes // 1440 + 1))
-    charges = charges.where(not_null(*_CHARGE_KEY))
-    timeline = with_earlier(
-        charges.groupBy(*_CHARGE_KEY, "op_at").agg(F.count("*").alias("rows")),
-        _CHARGE_KEY,
-        "op_at",
-        maxima={"previous_at": F.col("op_at")},
-        hot=HotKeys(charges, _CHARGE_KEY),
-    )
+    timeline = _timeline(charges.select(*_CHARGE_KEY, "op_at"), ties=[], previous_at=F.col("op_at"))
     rows, amount = F.col("rows"), F.col("amount_usd")
     is_double = F.col("op_at") <= F.col("previous_at") + F.make_dt_interval(mins=F.lit(minutes))
     return by_month(
@@ -77,3 +72,17 @@ def double_charge_impact(purchases: DataFrame, window: ReportWindow, minutes: in
         F.count_if(is_double).alias("doubles"),
         total(F.when(is_double, amount)).alias("doubles_usd"),
     )
+
+
+def _timeline(events: DataFrame, ties: list[str], **latest: Column) -> DataFrame:
+    """Distinct events with their `rows` and the greatest values among earlier events of their account and amount.
+
+    Events without an account or amount have nothing earlier, and are kept out of the window.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*events.columns).agg(F.count("*").alias("rows"))
+
+    keyed = events.where(not_null(*_CHARGE_KEY))
+    related = with_earlier(counted(keyed), _CHARGE_KEY, "op_at", ties, maxima=latest, hot=HotKeys(keyed, _CHARGE_KEY))
+    return stacked(related, counted(events.where(~not_null(*_CHARGE_KEY))))

@@ -223,10 +223,13 @@ FROM (
 
 VOLUME_BRIDGE = f"""
 WITH cells AS (
-    SELECT site, month, count(DISTINCT account_id) AS accounts, count(*) AS n, sum(amount_usd) AS volume
-    FROM {BUYS} WHERE account_id IS NOT NULL GROUP BY site, month
+    SELECT site, month, count(DISTINCT account_id) AS accounts, count(account_id) AS n, count(*) AS all_n,
+           sum(amount_usd) FILTER (account_id IS NOT NULL) AS volume,
+           sum(amount_usd) FILTER (account_id IS NULL) AS loose
+    FROM {BUYS} GROUP BY site, month
 ), steps AS (
-    SELECT g.month, g.site, coalesce(b.accounts, 0) AS active_accounts, coalesce(b.n, 0) AS transactions,
+    SELECT g.month, g.site, coalesce(b.accounts, 0) AS active_accounts, coalesce(b.all_n, 0) AS transactions,
+           coalesce(a.loose, 0) AS old_loose, coalesce(b.loose, 0) AS new_loose,
            coalesce(a.volume, 0) AS step_0, coalesce(b.volume, 0) AS step_3,
            coalesce(({two_places("step_0 * b.accounts", "a.accounts")})::DECIMAL(30, 2), step_3) AS step_1,
            coalesce(({two_places("step_0 * b.n", "a.n")})::DECIMAL(30, 2), step_3) AS step_2
@@ -234,36 +237,38 @@ WITH cells AS (
     LEFT JOIN cells a ON a.site = g.site AND a.month = strftime(g.first_day - 1, '%Y-%m')
     LEFT JOIN cells b ON b.site = g.site AND b.month = g.month
 )
-SELECT month, site, active_accounts, transactions, step_3::DOUBLE AS volume_usd,
-       (step_3 - step_0)::DOUBLE AS change_usd, (step_1 - step_0)::DOUBLE AS accounts_effect_usd,
-       (step_2 - step_1)::DOUBLE AS frequency_effect_usd, (step_3 - step_2)::DOUBLE AS ticket_effect_usd
+SELECT month, site, active_accounts, transactions, (step_3 + new_loose)::DOUBLE AS volume_usd,
+       (step_3 + new_loose - step_0 - old_loose)::DOUBLE AS change_usd,
+       (step_1 - step_0)::DOUBLE AS accounts_effect_usd,
+       (step_2 - step_1)::DOUBLE AS frequency_effect_usd, (step_3 - step_2)::DOUBLE AS ticket_effect_usd,
+       (new_loose - old_loose)::DOUBLE AS unattributed_effect_usd
 FROM steps
 """
 
 REFUND_MATCHES = f"""
 SELECT account_id, amount::DOUBLE AS amount_usd, op_at AS refunded_at, refunds, purchased_at,
-       (op_at::DATE - purchased_at::DATE)::INT AS days_to_refund
+       (op_at::DATE - purchased_at::DATE)::INT AS days_to_refund,
+       CASE WHEN account_id IS NULL THEN 'no_account' WHEN amount IS NULL THEN 'no_amount'
+            WHEN purchased_at IS NULL THEN 'no_purchase' END AS unmatched_reason
 FROM (
     SELECT account_id, abs(amount_usd) AS amount, op_at, count(*) AS refunds FROM purchases
-    WHERE op_type = 'refund' AND status = 'approved' AND op_at::DATE {WINDOW}
-      AND account_id IS NOT NULL AND amount_usd IS NOT NULL
-    GROUP BY ALL
+    WHERE op_type = 'refund' AND status = 'approved' AND op_at::DATE {WINDOW} GROUP BY ALL
 ) r, LATERAL (
     SELECT max(b.op_at) AS purchased_at FROM {BUYS} b
-    WHERE b.account_id = r.account_id AND b.amount_usd = r.amount
-      AND b.op_at <= r.op_at AND r.op_at::DATE - b.day <= 180
+    WHERE b.account_id = r.account_id AND b.amount_usd = r.amount AND b.op_at <= r.op_at
 )
 """
 
 DOUBLE_CHARGE_IMPACT = f"""
-SELECT month, count(*) AS transactions, sum(amount_usd)::DOUBLE AS volume_usd,
+SELECT month, count(*) AS transactions, coalesce(sum(amount_usd), 0)::DOUBLE AS volume_usd,
        count(*) FILTER (pause = 0) AS copies,
        coalesce(sum(amount_usd) FILTER (pause = 0), 0)::DOUBLE AS copies_usd,
-       count(*) FILTER (pause > 0 AND pause <= 600) AS doubles,
-       coalesce(sum(amount_usd) FILTER (pause > 0 AND pause <= 600), 0)::DOUBLE AS doubles_usd
+       count(*) FILTER (is_known AND pause > 0 AND pause <= 600) AS doubles,
+       coalesce(sum(amount_usd) FILTER (is_known AND pause > 0 AND pause <= 600), 0)::DOUBLE AS doubles_usd
 FROM (
-    SELECT *, epoch(op_at - lag(op_at) OVER (PARTITION BY account_id, amount_usd ORDER BY op_at)) AS pause
-    FROM {BUYS} WHERE account_id IS NOT NULL AND amount_usd IS NOT NULL
+    SELECT *, epoch(op_at - lag(op_at) OVER (PARTITION BY account_id, amount_usd ORDER BY op_at)) AS pause,
+           account_id IS NOT NULL AND amount_usd IS NOT NULL AS is_known
+    FROM {BUYS}
 )
 WHERE day {WINDOW} GROUP BY month
 """

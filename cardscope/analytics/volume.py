@@ -10,7 +10,7 @@ from cardscope.functions.columns import not_null, total
 from cardscope.functions.dates import dated_in, each_month, month_key, month_of
 from cardscope.functions.numbers import percent, round_cents, rounded_ratio, whole_quotient
 from cardscope.operators.accounts import original_accounts
-from cardscope.operators.activity import month_bits
+from cardscope.operators.activity import is_active, month_pattern
 from cardscope.operators.filters import (
     approved_purchases,
     is_approved,
@@ -50,7 +50,7 @@ def volume_subtotals(purchases: DataFrame, window: ReportWindow) -> DataFrame:
     `total_level` adds 4, 2 and 1 for a month, site and card type that is left out.
 
     A distinct count over a cube would shuffle eight rows per account and cell. Here an account's
-    active months travel as the bits of one integer and are unrolled after accounts are counted.
+    active months travel as bits and are unrolled after accounts are counted.
     """
     bought = approved_purchases(purchases, window)
     sums = (
@@ -65,11 +65,11 @@ def volume_subtotals(purchases: DataFrame, window: ReportWindow) -> DataFrame:
     patterns = (
         bought.where(not_null("account_id"))
         .groupingSets(_with_account(_CARD_KEY), "account_id", *_CARD_KEY)
-        .agg(F.grouping_id().alias("total_level"), month_bits("op_at", window.months).alias("months"))
+        .agg(F.grouping_id().alias("total_level"), month_pattern("op_at", window.months).alias("months"))
         .groupBy("total_level", *_CARD_KEY, "months")
         .agg(F.count("*").alias("active_accounts"))
     )
-    active_months = F.filter(text_array(window.month_keys), lambda _, bit: F.getbit("months", bit) == 1)
+    active_months = F.filter(text_array(window.month_keys), lambda _, position: is_active("months", position))
     all_months = F.lit(None).cast("string")
     counts = patterns.withColumn("month", F.explode(F.array_append(active_months, all_months)))
     counts = counts.withColumn("total_level", F.col("total_level") + 4 * F.col("month").isNull().cast("int"))
@@ -90,44 +90,49 @@ def _with_account(dimensions: list[str]) -> list[list[str]]:
 
 
 def volume_bridge(purchases: DataFrame, window: ReportWindow) -> DataFrame:
-    """Splits each site's change in volume from the month before into three effects that add up exactly.
+    """Splits each site's change in volume from the month before into four effects that add up exactly.
 
-    Volume is active accounts x purchases per account x mean ticket. The factors are moved to their
-    new values in that order, each step to the cent. When either month is empty, the whole change
-    counts as accounts. Purchases without an account are left out.
+    The volume of known accounts is active accounts x purchases per account x mean ticket. The
+    factors are moved to their new values in that order, each step to the cent. When either month
+    has no account, that whole change counts as accounts. The change in the volume of purchases
+    without an account is the unattributed effect.
     """
-    span = ReportWindow(month_start(window.start, -1), window.end)
+    span = window.since(month_start(window.start, -1))
     cells = (
         approved_purchases(purchases, span)
-        .where(on_sites() & not_null("account_id"))
+        .where(on_sites())
         .groupBy(month_of("op_at").alias("month"), "site")
         .agg(
             F.count_distinct("account_id").alias("active_accounts"),
             F.count("*").alias("transactions"),
             F.sum("amount_usd").alias("volume_usd"),
+            F.count("account_id").alias("attributed"),
+            F.sum(F.when(not_null("account_id"), F.col("amount_usd"))).alias("attributed_usd"),
         )
     )
 
     def before(column: str) -> Column:
         return F.lag(column).over(Window.partitionBy("site").orderBy("month"))
 
-    def old_volume_scaled_by(count: str) -> Column:
-        return F.coalesce(rounded_ratio(before("volume_usd") * F.col(count), before(count)), "volume_usd")
-
-    old, new = before("volume_usd"), F.col("volume_usd")
-    with_accounts, with_frequency = map(old_volume_scaled_by, ("active_accounts", "transactions"))
+    old, new = before("attributed_usd"), F.col("attributed_usd")
+    with_accounts, with_frequency = (
+        F.coalesce(rounded_ratio(old * F.col(count), before(count)), new) for count in ("active_accounts", "attributed")
+    )
+    change = F.col("volume_usd") - before("volume_usd")
     return (
         zero_filled(cells, month=each_month(span), site=text_array(SITES))
         .withColumns(
             {
-                "change_usd": new - old,
+                "change_usd": change,
                 "accounts_effect_usd": with_accounts - old,
                 "frequency_effect_usd": with_frequency - with_accounts,
                 "ticket_effect_usd": new - with_frequency,
+                "unattributed_effect_usd": change - (new - old),
             }
         )
         .where(F.col("month") >= F.lit(window.months[0]))
         .withColumn("month", month_key("month"))
+        .drop("attributed", "attributed_usd")
     )
 
 
@@ -190,7 +195,8 @@ def spend_concentration(purchases: DataFrame, window: ReportWindow) -> DataFrame
     """How much of each site's volume comes from each tenth of its spending accounts.
 
     Accounts with equal spend are interchangeable, so each distinct spend is ranked once and its
-    accounts are shared out among the tenths that its ranks reach into.
+    accounts are shared out among the tenths that its ranks reach into. A site with fewer than ten
+    accounts lacks some tenths.
     """
     spend = F.col("spend_usd")
     spends = (
@@ -218,6 +224,7 @@ def spend_concentration(purchases: DataFrame, window: ReportWindow) -> DataFrame
     share = percent(F.sum("volume_usd").over(site.orderBy(decile)), F.sum("volume_usd").over(site))
     return (
         ranked.withColumn("decile", F.explode(F.sequence(decile_of("first_rank"), decile_of("last_rank"))))
+        .where(accounts > 0)
         .groupBy("site", decile)
         .agg(
             total(accounts).alias("accounts"),

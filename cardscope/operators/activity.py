@@ -12,30 +12,43 @@ from cardscope.operators.filters import approved_purchases, on_sites
 from cardscope.operators.grids import text_array, zero_filled
 from cardscope.periods import ReportWindow
 
+_MONTHS_PER_WORD = 63
+
 
 def daily_transactions(
     purchases: DataFrame, window: ReportWindow, sites: Sequence[str] = SITES
 ) -> DataFrame:
     """Approved `transactions` and `volume_usd` for every site and `op_date`; empty days are 0."""
-    days = (
+    return zero_filled(active_days(purchases, window, sites), site=text_array(sites), op_date=each_day(window))
+
+
+def active_days(purchases: DataFrame, window: ReportWindow, sites: Sequence[str] = SITES) -> DataFrame:
+    """Approved `transactions` and `volume_usd` for each site and `op_date` that has any."""
+    return (
         approved_purchases(purchases, window)
         .where(on_sites(sites))
         .groupBy("site", F.to_date("op_at").alias("op_date"))
         .agg(F.count("*").alias("transactions"), F.sum("amount_usd").alias("volume_usd"))
     )
-    return zero_filled(days, site=text_array(sites), op_date=each_day(window))
 
 
-def month_bits(time: str, months: Sequence[date]) -> Column:
-    """An aggregate: an integer whose bit n is set if a group has a row in the nth of the months.
+def month_pattern(time: str, months: Sequence[date]) -> Column:
+    """An aggregate: a text with a 1 for each of the months in which a group has a row, and a 0 for the others.
 
-    The months must follow one another. Rows outside them set no bit.
+    The months must follow one another. They cross the shuffle as bits, in as many integers as needed.
     """
-    if len(months) > 63:
-        raise ValueError(f"one integer cannot hold {len(months)} months; use a shorter window")
-    position = months_from(F.lit(months[0]), time)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position)
-    return F.bit_or(F.when(position.between(0, len(months) - 1), bit).otherwise(0))
+    parts = []
+    for start in range(0, len(months), _MONTHS_PER_WORD):
+        count = min(len(months) - start, _MONTHS_PER_WORD)
+        from_last = -months_from(F.lit(months[start + count - 1]), time)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), from_last)
+        parts.append(F.lpad(F.bin(F.bit_or(F.when(from_last.between(0, count - 1), bit).otherwise(0))), count, "0"))
+    return F.concat(*parts)
+
+
+def is_active(pattern: str, position: Column) -> Column:
+    """Whether a `month_pattern` marks the month at that position, counted from 0."""
+    return F.substring(pattern, position + 1, 1) == "1"
 
 
 def count_per_month(time: str, months: Sequence[date]) -> Column:

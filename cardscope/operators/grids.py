@@ -35,7 +35,7 @@ def grid(spark: SparkSession, **axes: Column) -> DataFrame:
 def zero_filled(cells: DataFrame, **axes: Column) -> DataFrame:
     """Adds up the other columns of `cells` at every point of a grid; empty points are 0.
 
-    The cells must lie on the grid.
+    Cells off the grid stay as they are.
     """
     measures = [column for column in cells.columns if column not in axes]
     return add_up(stacked(cells, grid(cells.sparkSession, **axes)), list(axes), measures)

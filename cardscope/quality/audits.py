@@ -53,7 +53,8 @@ def early_spend_maturity(
     """Per issue month and site, how far the early spend known on the run date is from final.
 
     An account is mature once its last day of early spend is over. The mart averages over immature
-    ones too, so its newest cohort reads low; `mature_avg_usd` is the mean without them.
+    ones too, so its newest cohort reads low; `mature_avg_usd` is the mean without them. Pass the
+    tables as they were known on the run date.
     """
     is_mature = F.date_add(F.max("issue_date"), days) < F.lit(run_date)
     happened = purchases.where(~dated_from("op_at", run_date))

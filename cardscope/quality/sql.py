@@ -89,7 +89,8 @@ FROM (
     FROM {ISSUES} a
     LEFT JOIN {BUYS} b
       ON b.account_id = a.account_id AND b.day - a.day BETWEEN 0 AND 30 AND b.day < '2024-03-15'
-    WHERE a.day {WINDOW} GROUP BY ALL
+         AND (b.loaded_at IS NULL OR b.loaded_at < '2024-03-15')
+    WHERE a.day {WINDOW} AND (a.loaded_at IS NULL OR a.loaded_at < '2024-03-15') GROUP BY ALL
 )
 GROUP BY month, site
 """

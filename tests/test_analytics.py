@@ -101,8 +101,8 @@ def test_volume_change_is_split_by_accounts_frequency_and_ticket(spark):
     june = [(account, 15, "2023-06-01") for account in (1, 2)] * 3
     bridge = volume.volume_bridge(bought(spark, (1, 10, "2023-05-01"), *june), WINDOW).where("change_usd != 0")
     assert_same_rows(
-        bridge.select("month", *bridge.columns[-4:]),
-        [("2023-05", 10, 10, 0, 0), ("2023-06", 80, 10, 40, 30), ("2023-07", -90, -90, 0, 0)],
+        bridge.select("month", *bridge.columns[-5:]),
+        [("2023-05", 10, 10, 0, 0, 0), ("2023-06", 80, 10, 40, 30, 0), ("2023-07", -90, -90, 0, 0, 0)],
     )
 
 
@@ -118,6 +118,22 @@ def test_refund_finds_the_latest_purchase_of_its_amount_within_reach(spark):
     assert_same_rows(matches.select("amount_usd", "refunds", "days_to_refund"), [(5, 2, 3), (6, 1, 0), (7, 1, None)])
 
 
+def test_slow_refunds_are_matched_and_the_unmatched_tell_why(spark):
+    refunds = [(account, amount, "2023-05-10", "refund") for account, amount in ((1, 5), (1, 6), ("", 5), ("", 5), (1, ""))]
+    matches = related_charges.refund_matches(bought(spark, (1, 5, "2020-05-10"), ("", 5, "2023-05-01"), *refunds), WINDOW)
+    assert_same_rows(
+        matches.select("refunds", "days_to_refund", "unmatched_reason"),
+        [(1, 1095, None), (1, None, "no_purchase"), (2, None, "no_account"), (1, None, "no_amount")],
+    )
+
+
+def test_purchases_without_an_account_count_in_the_bridge_and_as_copies(spark):
+    purchases = bought(spark, (1, 10, "2024-02-01"), *[("", 3, "2024-02-01")] * 2, ("", 3, "2024-02-01 00:01"))
+    bridge = volume.volume_bridge(purchases, WINDOW).where("change_usd != 0")
+    assert rows_of(bridge) == [("2024-02", "MLB", 1, 4, 19, 19, 10, 0, 0, 9)]
+    assert rows_of(related_charges.double_charge_impact(purchases, WINDOW)) == [("2024-02", 4, 19, 1, 3, 0, 0)]
+
+
 def test_copies_and_double_charges_are_told_apart(spark):
     times = ["2023-02-28 23:55", "2023-03-01 00:05", "2023-03-01 00:05", "2023-03-01 00:15:01"]
     impact = related_charges.double_charge_impact(bought(spark, *[(1, 5, time) for time in times]), WINDOW)
