@@ -1,54 +1,82 @@
-"""Forecasts each site's daily approved transactions as level x weekday x part of the month."""
+"""Forecasts each site's daily approved transactions as level x weekday x part of the month x time of year."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardscope.operators.activity import daily_transactions
+from cardscope.domain import SITES
+from cardscope.functions.columns import ColumnOrName
+from cardscope.functions.dates import each_day
+from cardscope.operators.activity import active_days
+from cardscope.operators.grids import text_array, zero_filled
 from cardscope.periods import ReportWindow
 
-_HISTORY_DAYS = 26 * 7
 _LEVEL_DAYS = 28
+_HALF_YEAR_DAYS = 182
 # Each factor starts from this many transactions at the plain level, which steadies quiet sites.
 _PRIOR_TRANSACTIONS = 20
+# A site whose level changes by more than this factor in a year is opening or closing, which is no season.
+_STEADY_GROWTH = 3
 
 
 def transaction_forecast(purchases: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
     """The `forecast` for each site and day after `cutoff`, beside the `actual` count so far.
 
-    Only days through the cutoff are learned from. A first fit finds outages and peaks, which are
-    clipped before the second, so that they do not carry over into the forecast.
+    The factors are learned from all days through the cutoff, and the level from the last four weeks.
+    A first fit finds outages and peaks, which are clipped before the second, so that they do not
+    carry over into the forecast. The yearly season is shared, so that a young site has one too.
     """
     day = F.col("op_date")
     is_past = day <= F.lit(cutoff)
     weekday, is_first_week = F.dayofweek(day), F.dayofmonth(day) <= 7
     site = Window.partitionBy("site")
-    around = site.orderBy(day).rowsBetween(-_LEVEL_DAYS // 2, _LEVEL_DAYS // 2 - 1)
+    in_order = site.orderBy(day)
+    around = in_order.rowsBetween(-_LEVEL_DAYS // 2, _LEVEL_DAYS // 2 - 1)
 
-    def factor(season: Column) -> Column:
-        alike = Window.partitionBy("site", season)
-        seen, plain = F.sum("seen").over(alike), F.sum(F.when(is_past, F.col("level"))).over(alike)
-        return (seen + _PRIOR_TRANSACTIONS) / (plain + _PRIOR_TRANSACTIONS)
+    def factor(seen: str, plain: str, *season: ColumnOrName) -> Column:
+        is_known, alike = is_past & F.col(plain).isNotNull(), Window.partitionBy(*season)
+        sums = [F.sum(F.when(is_known, F.col(column)).otherwise(0)).over(alike) for column in (seen, plain)]
+        return (sums[0] + _PRIOR_TRANSACTIONS) / (sums[1] + _PRIOR_TRANSACTIONS)
 
     usual = F.col("usual")
     slack = usual / 4 + 3 * F.sqrt(usual + 1)
     clipped = F.least(F.greatest("seen", usual - slack), usual + slack)
 
+    past_level = F.when(is_past, F.col("level"))
+    before, after = (shift(past_level, _HALF_YEAR_DAYS).over(in_order) for shift in (F.lag, F.lead))
+    is_steady = (after < _STEADY_GROWTH * before) & (before < _STEADY_GROWTH * after)
+    year_level = F.when(is_steady, F.avg("seen").over(in_order.rowsBetween(-_HALF_YEAR_DAYS, _HALF_YEAR_DAYS)))
+    within_month = factor("seen", "level", "site", weekday) * factor("seen", "level", "site", is_first_week)
+
     def recent_sum(column: str) -> Column:
         is_recent = F.datediff(F.lit(cutoff), day).between(0, _LEVEL_DAYS - 1)
         return F.sum(F.when(is_recent, F.col(column))).over(site)
 
-    span = ReportWindow(cutoff, cutoff).widened(before=_HISTORY_DAYS - 1, after=days)
     return (
-        daily_transactions(purchases, span)
+        _every_day(purchases, ReportWindow(cutoff - timedelta(_LEVEL_DAYS - 1), cutoff + timedelta(days)))
         .withColumn("seen", F.when(is_past, F.col("transactions")))
         .withColumn("level", F.avg("seen").over(around))
-        .withColumn("usual", F.col("level") * factor(weekday))
+        .withColumn("usual", F.col("level") * factor("seen", "level", "site", weekday))
         .withColumn("seen", F.when(is_past, clipped))
         .withColumn("level", F.avg("seen").over(around))
-        .withColumn("season", factor(weekday) * factor(is_first_week))
+        .withColumns({"year_level": year_level, "season": within_month})
+        .withColumn("season", F.col("season") * factor("seen", "year_level", F.month(day)))
         .withColumn("forecast", F.col("season") * recent_sum("seen") / recent_sum("season"))
         .where(~is_past)
         .select("site", day, F.col("transactions").alias("actual"), "forecast")
     )
+
+
+def _every_day(purchases: DataFrame, span: ReportWindow) -> DataFrame:
+    """Each site's `transactions` on every day of the span, and before it back to the site's first one.
+
+    The middle of a gap of years, as after a placeholder date, is left out: no average reaches it.
+    """
+    known = zero_filled(active_days(purchases, span.since()), site=text_array(SITES), op_date=each_day(span))
+    until = F.coalesce(F.date_sub(F.lead("op_date").over(Window.partitionBy("site").orderBy("op_date")), 1), "op_date")
+    filled = known.withColumn("until", until).withColumn("day", F.explode(F.sequence("op_date", "until")))
+    from_edge = F.least(F.datediff("day", "op_date"), F.datediff("until", "day"))
+    filled = filled.where(from_edge <= _HALF_YEAR_DAYS + _LEVEL_DAYS)
+    transactions = F.when(F.col("day") == F.col("op_date"), F.col("transactions")).otherwise(0)
+    return filled.select("site", F.col("day").alias("op_date"), transactions.alias("transactions"))

@@ -2,13 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.functions.columns import not_null
-from cardscope.functions.dates import dated_from, dated_through
+from cardscope.functions.columns import not_null, total
+from cardscope.functions.dates import month_of, months_from
 from cardscope.models.training import Features, train_classifier, with_score
-from cardscope.operators.activity import count_per_month
 from cardscope.operators.filters import approved_purchases
 from cardscope.operators.joins import days_after
 from cardscope.periods import ReportWindow, month_end, month_start
@@ -16,35 +15,48 @@ from cardscope.storage.store import Store
 
 MODEL = "dormancy"
 HORIZON_MONTHS = 3
-_LOOKBACK_MONTHS = 12
+TRAINING_QUARTERS = 4
+# Purchases are counted month by month this far back. Older ones count in the lifetime features.
+_MONTHS_IN_DETAIL = 12
 
 
-def recently_active(purchases: DataFrame, cutoff: date) -> DataFrame:
-    """The accounts that bought in the three months through `cutoff`, a month's last day.
+def recently_active(purchases: DataFrame, *cutoffs: date) -> DataFrame:
+    """For each cutoff, a month's last day, the accounts that bought in the three months through it.
 
-    Only the outcome, `went_dormant`, looks past the cutoff.
+    Features cover an account's whole history. Only the outcome, `went_dormant`, looks past the cutoff.
     """
-    past = ReportWindow(month_start(cutoff, 1 - _LOOKBACK_MONTHS), cutoff)
-    known_time = F.when(dated_through("op_at", cutoff), F.col("op_at"))
+    long_ago = F.lit(month_start(min(cutoffs), -_MONTHS_IN_DETAIL))
+    age = months_from("month", "cutoff")
+
+    def known(column: str) -> Column:
+        return F.when(age >= 0, F.col(column))
+
+    by_age = [total(F.when(age == months, F.col("purchases"))) for months in range(_MONTHS_IN_DETAIL)]
     return (
-        approved_purchases(purchases, ReportWindow(past.start, month_end(cutoff, HORIZON_MONTHS)))
+        approved_purchases(purchases, ReportWindow(date.min, month_end(max(cutoffs), HORIZON_MONTHS)))
         .where(not_null("account_id"))
-        .groupBy("account_id")
+        .groupBy("account_id", F.greatest(month_of("op_at"), long_ago).alias("month"))
+        .agg(F.min("op_at").alias("first_at"), F.max("op_at").alias("last_at"), F.count("*").alias("purchases"))
+        .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        .groupBy("account_id", "cutoff")
         .agg(
-            F.min(known_time).alias("first_at"),
-            F.max(known_time).alias("last_at"),
-            F.count(known_time).alias("purchases"),
-            count_per_month("op_at", past.months[::-1]).alias("latest_months"),
-            dated_through(F.max("op_at"), cutoff).alias("went_dormant"),
+            F.min(known("first_at")).alias("first_at"),
+            F.max(known("last_at")).alias("last_at"),
+            total(known("purchases")).alias("purchases"),
+            F.array(*by_age).alias("latest_months"),
+            (F.count_if(age.between(-HORIZON_MONTHS, -1)) == 0).alias("went_dormant"),
         )
-        .where(dated_from("last_at", month_start(cutoff, 1 - HORIZON_MONTHS)))
-        .withColumn("days_idle", days_after("last_at", F.lit(cutoff)))
+        .where(months_from("last_at", "cutoff") < HORIZON_MONTHS)
+        .withColumn("days_idle", days_after("last_at", "cutoff"))
     )
 
 
-def train(purchases: DataFrame, cutoff: date, store: Store) -> None:
-    """Learns from the latest quarter whose outcome is known by `cutoff`, and publishes the model."""
-    examples = recently_active(purchases, month_end(cutoff, -HORIZON_MONTHS))
+def train(purchases: DataFrame, cutoff: date, store: Store, quarters: int = TRAINING_QUARTERS) -> None:
+    """Learns from all accounts of the latest `quarters` whose outcome is known by `cutoff`, and publishes the model.
+
+    The default covers each season once.
+    """
+    examples = recently_active(purchases, *(month_end(cutoff, -HORIZON_MONTHS * (n + 1)) for n in range(quarters)))
     train_classifier(store, MODEL, examples, _features(), "went_dormant")
 
 

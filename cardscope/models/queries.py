@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardscope.domain import HISTORY_START
+from cardscope.domain import EARLY_SPEND_DAYS, HISTORY_START
 from cardscope.functions.dates import dated_in
 from cardscope.functions.numbers import with_doubles
 from cardscope.models import conversion, daily_forecast, dormancy, early_spend, segments, uplift
@@ -22,23 +22,24 @@ from cardscope.storage.scratch import materialize, output_store
 
 
 def _training_and_scoring(run_date: date) -> tuple[ReportWindow, ReportWindow]:
-    """The last complete quarter, and the history before it but for a month in which to mature."""
+    """The last complete quarter, and all history before it but for a month in which to mature."""
     scoring = ReportWindow.trailing(run_date, months=3)
-    return ReportWindow(HISTORY_START, month_end(scoring.start, -2)), scoring
+    return ReportWindow(date.min, month_end(scoring.start, -2)), scoring
 
 
 def activity_projection(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each site's shares of idle, light and heavy accounts, projected twelve months ahead."""
-    portfolio = Portfolio.of(spark, data)
-    return project_activity(portfolio.accounts, portfolio.purchases, ReportWindow.trailing(run_date))
+    window = ReportWindow.trailing(run_date)
+    portfolio = Portfolio.of(spark, data).within(accounts=window.since(), purchases=window)
+    return project_activity(portfolio.accounts, portfolio.purchases, window)
 
 
 def spend_segments(
     spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Four usage segments of active accounts by frequency, ticket size and virtual-card use."""
-    purchases = Portfolio.of(spark, data).purchases
-    usage = materialize(segments.usage(purchases, ReportWindow.trailing(run_date)), "usage")
+    window = ReportWindow.trailing(run_date)
+    usage = materialize(segments.usage(Portfolio.of(spark, data).within(purchases=window).purchases, window), "usage")
     if usage.isEmpty():
         return usage.withColumn("segment", F.lit(None).cast("int"))
     store = output_store(spark, out_dir, "models")
@@ -51,6 +52,8 @@ def early_spend_forecast(
 ) -> DataFrame:
     """Predicts the newest accounts' spend through day 30 from their first week."""
     portfolio, store = Portfolio.of(spark, data), output_store(spark, out_dir, "models")
+    past = ReportWindow.trailing(run_date).since()
+    portfolio = portfolio.within(accounts=past, purchases=past.widened(after=EARLY_SPEND_DAYS))
     examples, newest = (
         early_spend.first_weeks(portfolio.accounts, portfolio.purchases, issued)
         for issued in _training_and_scoring(run_date)
@@ -75,6 +78,7 @@ def conversion_scores(
     """Scores newly proposed customers by the chance that they take a card within 30 days."""
     tables, store = Portfolio.of(spark, data), output_store(spark, out_dir, "models")
     training, scoring = _training_and_scoring(run_date)
+    tables = tables.within(proposals=scoring.since())
     offers = conversion.first_offers(tables.proposals, tables.holders, tables.accounts, scoring.end)
     offers = materialize(offers, "offer-outcomes")
     conversion.train(offers.where(dated_in("first_at", training)), store)
@@ -96,4 +100,5 @@ def purchase_anomaly_scores(spark: SparkSession, data: Data) -> DataFrame:
 def repeat_proposal_uplift(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Estimates the additional accounts that repeat proposals bring, per site and product."""
     tables, window = Portfolio.of(spark, data), ReportWindow.trailing(run_date)
+    tables = tables.within(proposals=window.since(HISTORY_START))
     return uplift.repeat_proposal_uplift(tables.proposals, tables.holders, tables.accounts, window)

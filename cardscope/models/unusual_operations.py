@@ -1,20 +1,18 @@
 """Scores card operations by how unusual they are for their account.
 
 Amount, hour, site and card type each get a surprise in nats: roughly, minus the log of the chance
-that the account does such a thing. An operation is set against the account's other operations,
-so an outlier cannot excuse itself. A short history is filled up with the portfolio's habits and the
-site on which the account was issued.
+that the account does such a thing. An operation is set against the account's other distinct
+operations, so neither an outlier nor a reloaded copy of it can excuse it. A short history is filled
+up with the portfolio's habits and the site on which the account was issued.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardscope.domain import CARD_TYPES, SITES
 from cardscope.functions.columns import not_null, or_zero
 from cardscope.operators.accounts import original_accounts
-from cardscope.operators.grids import text_array
 from cardscope.operators.skew import HotKeys, salted_join
 from cardscope.sources.schemas import OPERATION_COLUMNS
 from cardscope.storage.scratch import materialize
@@ -23,9 +21,9 @@ from cardscope.storage.scratch import materialize
 _PRIOR_OPERATIONS = 5
 _HOME_SITE_SHARE = 0.9
 _MIN_VARIANCE = 0.01
-# Habits are counted in this many slots each, so an account's profile has a fixed size.
-_SLOTS = 8
-_HABITS = ("hour", "site", "card_type")
+_PARTS_OF_DAY = 8
+_CATEGORIES = ("site", "card_type")
+_SUMS = ("amounts", "total", "squares", "hours", *(f"{category}s" for category in _CATEGORIES))
 
 
 def unusual_operations(accounts: DataFrame, operations: DataFrame) -> DataFrame:
@@ -34,18 +32,13 @@ def unusual_operations(accounts: DataFrame, operations: DataFrame) -> DataFrame:
     A missing value is no surprise. Operations without an account are set against the portfolio alone.
     """
     operations = operations.select(*OPERATION_COLUMNS)
-    homes = original_accounts(accounts).select("account_id", _slot("site", SITES).alias("home_slot"))
-    profiles = _encoded(operations).groupBy("account_id").agg(F.count("*").alias("operations"), *_tallies())
-    profiles = materialize(profiles.join(homes, "account_id", "left"), "account-habits")
-    identified = profiles.where(not_null("account_id")).select(
-        "account_id", "home_slot", _profile(F.col).alias("own")
-    )
-    busiest = HotKeys(profiles, ["account_id"], weight="operations")
-    compared = _encoded(salted_join(operations, identified, ["account_id"], "left", busiest)).withColumn(
-        "portfolio", profiles.agg(_profile(F.sum)).scalar()
-    )
+    cells = materialize(operations.distinct().groupBy("account_id", *_CATEGORIES).agg(*_tallies()), "habits")
+    # Nulls inside a struct are equal, so every operation finds its cell.
+    keyed = operations.withColumn("cell", F.struct("account_id", *_CATEGORIES))
+    compared = salted_join(keyed, _profiles(cells, accounts), ["cell"], hot=HotKeys(keyed, ["cell"]))
+    compared = compared.withColumn("portfolio", cells.agg(_summed(F.sum)).scalar())
 
-    surprises = {"amount": _amount_surprise(), **{habit: _habit_surprise(habit) for habit in _HABITS}}
+    surprises = {"amount": _amount_surprise(), "hour": _hour_surprise(), **{c: _value_surprise(c) for c in _CATEGORIES}}
     scores = {reason: F.col(f"{reason}_score") for reason in surprises}
     ranked = [F.struct(s.alias("score"), F.lit(reason).alias("reason")) for reason, s in scores.items()]
     return compared.select(
@@ -53,60 +46,72 @@ def unusual_operations(accounts: DataFrame, operations: DataFrame) -> DataFrame:
     ).withColumns({"score": sum(scores.values()), "main_reason": F.greatest(*ranked).reason})
 
 
-def _slot(column: str, known: Sequence[str]) -> Column:
-    """Known values have a slot each; the others share the remaining ones by hash."""
-    position = F.array_position(text_array(known), F.col(column))
-    shared = len(known) + F.pmod(F.hash(column), F.lit(_SLOTS - len(known)))
-    return F.when(position > 0, position - 1).when(position == 0, shared).cast("int")
+def _log_amount() -> Column:
+    return F.signum("amount_usd") * F.log1p(F.abs("amount_usd"))
 
 
-def _encoded(operations: DataFrame) -> DataFrame:
-    return operations.withColumns(
-        {
-            "log_amount": F.signum("amount_usd") * F.log1p(F.abs("amount_usd")),
-            "hour_slot": F.floor(F.hour("op_at") * _SLOTS / 24).cast("int"),
-            "site_slot": _slot("site", SITES),
-            "card_type_slot": _slot("card_type", CARD_TYPES),
-        }
-    )
+def _part_of_day() -> Column:
+    return F.floor(F.hour("op_at") * _PARTS_OF_DAY / 24).cast("int")
 
 
 def _tallies() -> list[Column]:
-    amount = F.col("log_amount")
+    amount = _log_amount()
     return [
+        F.count("*").alias("operations"),
         F.count(amount).alias("amounts"),
         F.sum(amount).alias("total"),
         F.sum(amount * amount).alias("squares"),
-        *[
-            F.count_if(F.col(f"{habit}_slot") == slot).alias(f"{habit}_{slot}")
-            for habit in _HABITS
-            for slot in range(_SLOTS)
-        ],
+        F.count("op_at").alias("hours"),
+        *[F.count(category).alias(f"{category}s") for category in _CATEGORIES],
+        *[F.count_if(_part_of_day() == part).alias(f"part_{part}") for part in range(_PARTS_OF_DAY)],
     ]
 
 
-def _profile(tally: Callable[[str], Column]) -> Column:
-    """The tallies of one account, or with `sum` those of the portfolio, as a struct."""
-    habits = []
-    for habit in _HABITS:
-        slots = [tally(f"{habit}_{slot}") for slot in range(_SLOTS)]
-        habits.append(F.struct(sum(slots).alias("total"), F.array(*slots).alias("slots")).alias(habit))
-    return F.struct(*[tally(name).alias(name) for name in ("amounts", "total", "squares")], *habits)
+def _summed(add_up: Callable[[str], Column]) -> Column:
+    parts = F.array(*[add_up(f"part_{part}") for part in range(_PARTS_OF_DAY)])
+    return F.struct(*[add_up(name).alias(name) for name in _SUMS], parts.alias("parts_of_day"))
+
+
+def _profiles(cells: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account, exact site and exact card type: the account's sums, and how common the two values are."""
+
+    def in_account(column: str, *values: str) -> Column:
+        return F.when(not_null("account_id"), F.sum(column).over(Window.partitionBy("account_id", *values)))
+
+    profiles = cells
+    for category in _CATEGORIES:
+        overall = cells.groupBy(category).agg(F.sum("operations").alias(f"portfolio_{category}"))
+        profiles = profiles.join(materialize(overall, "values"), category, "left")
+    homes = original_accounts(accounts).select("account_id", F.col("site").alias("home"))
+    return profiles.join(homes, "account_id", "left").select(
+        F.struct("account_id", *_CATEGORIES).alias("cell"),
+        "home",
+        _summed(in_account).alias("own"),
+        *[in_account("operations", category).alias(f"own_{category}") for category in _CATEGORIES],
+        *[f"portfolio_{category}" for category in _CATEGORIES],
+    )
+
+
+def _surprise(alike: Column, of_all: Column, prior: Column) -> Column:
+    return F.ln((or_zero(of_all - 1) + _PRIOR_OPERATIONS) / (or_zero(alike - 1) + _PRIOR_OPERATIONS * prior))
+
+
+def _hour_surprise() -> Column:
+    prior = F.try_divide(F.get("portfolio.parts_of_day", _part_of_day()), "portfolio.hours")
+    return _surprise(F.get("own.parts_of_day", _part_of_day()), F.col("own.hours"), prior)
 
 
-def _habit_surprise(habit: str) -> Column:
-    slot, own, portfolio = F.col(f"{habit}_slot"), F.col(f"own.{habit}"), F.col(f"portfolio.{habit}")
-    prior = F.try_divide(F.get(portfolio.slots, slot), portfolio.total)
-    if habit == "site":
-        at_home = (slot == F.col("home_slot")).cast("int")
+def _value_surprise(category: str) -> Column:
+    prior = F.try_divide(f"portfolio_{category}", f"portfolio.{category}s")
+    if category == "site":
+        at_home = (F.col("site") == F.col("home")).cast("int")
         prior = F.coalesce(_HOME_SITE_SHARE * at_home + (1 - _HOME_SITE_SHARE) * prior, prior)
-    alike, others = or_zero(F.get(own.slots, slot) - 1), or_zero(own.total - 1)
-    return F.ln((others + _PRIOR_OPERATIONS) / (alike + _PRIOR_OPERATIONS * prior))
+    return _surprise(F.col(f"own_{category}"), F.col(f"own.{category}s"), prior)
 
 
 def _amount_surprise() -> Column:
     """The drop in log density from the centre of a Student distribution of log amounts."""
-    amount, own, portfolio = F.col("log_amount"), F.col("own"), F.col("portfolio")
+    amount, own, portfolio = _log_amount(), F.col("own"), F.col("portfolio")
     weight = or_zero(own.amounts - 1) + _PRIOR_OPERATIONS
 
     def moment(field: str, value: Column) -> Column:

@@ -149,6 +149,35 @@ def test_planted_oddities_get_the_top_scores_and_their_reason(spark):
     assert [row.score for row in ranked if row.op_at is None] == [0, 0]
 
 
+def test_reloaded_outlier_keeps_its_score_and_rare_values_never_pass_for_each_other(spark):
+    usual = [{"account_id": 1, "card_type": "token", "amount_usd": Decimal(20 + n)} for n in range(40)]
+    rare = [{"account_id": 1, "card_type": f"type {n}", "amount_usd": Decimal(30)} for n in range(20)]
+    outlier = {"account_id": 1, "card_type": "token", "amount_usd": Decimal(90_000)}
+    once, twice = (
+        unusual_operations(frame(spark, "accounts", []), frame(spark, "purchases", usual + rare + [outlier] * copies))
+        for copies in (1, 2)
+    )
+    assert_same_rows(once, twice.distinct())
+    assert {round(row.card_type_score, 6) for row in once.collect() if row.card_type != "token"} == {6.675823}
+
+
+def test_daily_forecast_learns_the_yearly_season_from_earlier_years(spark):
+    days = [at("2020-01-01") + timedelta(days=n) for n in range((at("2024-03-01") - at("2020-01-01")).days)]
+    bought = {"site": "MLB", "op_type": "purchase", "status": "approved"}
+    purchases = frame(spark, "purchases", [bought | {"op_at": day} for day in days for _ in range(15 if day.month == 3 else 10)])
+    forecasts = transaction_forecast(purchases, WINDOW.end).where("site = 'MLB'").collect()
+    assert [row.forecast for row in forecasts] == pytest.approx([15] * 28, abs=0.6)
+
+
+def test_models_see_the_history_before_2020_and_beyond_a_year(spark, tmp_path):
+    purchases = "\n".join(f"1,,,purchase,approved,100,{day}" for day in ("2019-01-20", "2021-06-01", "2024-02-01"))
+    [account] = dormancy.recently_active(frame(spark, "purchases", purchases), WINDOW.end).collect()
+    assert (account.first_at, account.purchases, account.went_dormant) == (at("2019-01-20"), 3, True)
+
+    data_dir = write_tables(tmp_path, {"accounts": "1,MLB,1,2019-01-01\n2,MLB,1,2024-01-01", "purchases": purchases})
+    assert queries.early_spend_forecast(spark, data_dir).first().predicted_usd > 50
+
+
 def test_every_operation_is_scored_exactly_once(spark, odd_dir):
     scored = queries.purchase_anomaly_scores(spark, odd_dir)
     operations = with_doubles(Portfolio.in_folder(spark, odd_dir).purchases)
