@@ -29,6 +29,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     Absent and null members are valid nulls, other members are ignored, and times are converted to
     UTC. The reason is "malformed" unless the payload is exactly one JSON object, else the first
     invalid member. Only accepted messages' values count.
+
+    Spark's JSON parser gives up on values nested about 1,000 deep and on numbers of more than 1,000
+    digits, even in ignored members. Such a message counts as malformed and is quarantined whole.
     """
     members = F.col("_members")
     texts = {column: members[column] for column in PROPOSAL_COLUMNS}

@@ -149,6 +149,19 @@ def test_bad_messages_get_the_first_reason_that_applies(spark):
     assert dict(rows_of(parsed(spark, expected).select("payload", "reject_reason"))) == expected
 
 
+def test_message_beyond_the_parsers_limits_is_quarantined_and_not_lost(spark):
+    # Made-up messages whose ignored member is absurdly deep or long.
+    members = {"[" * 900 + "]" * 900: None, "1" * 900: None, "[" * 1200 + "]" * 1200: "malformed", "1" * 1500: "malformed"}
+    expected = {f'{{"site": "MLB", "ignored": {member}}}': reason for member, reason in members.items()}
+    assert dict(rows_of(parsed(spark, expected).select("payload", "reject_reason"))) == expected
+
+
+def test_csv_keeps_a_text_that_is_only_a_zero_byte(spark, tmp_path):
+    (tmp_path / "offers.csv").write_text('customer_id,site\n1,"\0"\n2,\n3,""\n')
+    rows = read_table(spark, Source(f"{tmp_path}/offers.csv", "csv"), SCHEMAS["proposals"], ["customer_id", "site"])
+    assert rows_of(rows) == [(1, "\0"), (2, None), (3, "")]
+
+
 def test_good_messages_are_typed_and_moved_to_utc(spark):
     expected = {
         " {} ": (None, None, None, None),
