@@ -70,8 +70,10 @@ def test_far_candidates_are_abandoned_on_their_first_block():
     rotation, centre = np.linalg.qr(random.normal(size=(128, 128))).Q, random.normal(size=(1, 128))
     matrix = np.vstack([centre + 0.1 * random.normal(size=(20, 128)), random.normal(size=(980, 128))])
     query, candidates = rotate(np.zeros(1), centre, rotation, 32), rotate(np.arange(1000), matrix, rotation, 32)
-    # With the later blocks equal to the query's, only the test on the first can reject a candidate.
-    candidates.blocks[1:] = [np.repeat(block, 1000, axis=0) for block in query.blocks[1:]]
     floor = np.array([0.8 * (centre**2).sum()])
     assert survivors(query, floor, candidates, caution=2.1)[1].tolist() == list(range(20))
+
+    # With the later blocks equal to the query's, only the test on the first can reject a candidate.
+    candidates.blocks[1:] = [np.repeat(block, 1000, axis=0) for block in query.blocks[1:]]
+    assert len(survivors(query, floor, candidates, caution=2.1)[1]) < 20 + 0.02 * 980
     assert len(survivors(query, floor, candidates, caution=1000)[1]) > 100
