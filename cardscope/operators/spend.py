@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from cardscope.domain import EARLY_SPEND_DAYS
 from cardscope.functions.columns import not_null, total
-from cardscope.functions.dates import dated_in, month_key, month_of
+from cardscope.functions.dates import dated_in, day_block, month_key, month_of
 from cardscope.operators.filters import approved_purchases
+from cardscope.operators.membership import may_contain
 from cardscope.periods import ReportWindow
+from cardscope.storage.folders import estimated_bytes
 
 COHORT_KEY = ("month", "site", "product_id")
+PREFILTER_BYTES = 64 * 1024**2
 
 
 def daily_issues(
@@ -61,8 +64,11 @@ def early_days(
     """The window's issues with their daily spend, which counts once for every copy of the row.
 
     Purchases after the window still count. Spark cannot infer a date range across the join, so
-    the purchase scan is bounded here.
+    the purchase scan is bounded here. Most purchases belong to older accounts; where the table is
+    large enough to repay a second look at the accounts, those are dropped before the shuffle.
     """
+    if estimated_bytes(purchases) >= PREFILTER_BYTES:
+        purchases = purchases.where(_may_follow_an_issue(accounts, window, days))
     spend = daily_spend(purchases, window.widened(after=days))
     return match_early_days(daily_issues(accounts, window), spend, days).withColumns(
         {
@@ -73,6 +79,13 @@ def early_days(
     )
 
 
+def _may_follow_an_issue(accounts: DataFrame, window: ReportWindow, days: int) -> Column:
+    """Whether a purchase may lie in one of the two blocks of days that follow an issue of its account."""
+    blocks = F.sequence(day_block("created_at", days + 1), day_block(F.date_add("created_at", days), days + 1))
+    reached = accounts.where(dated_in("created_at", window)).select(F.col("account_id").cast("long"), F.explode(blocks))
+    return may_contain(reached, F.col("account_id").cast("long"), day_block("op_at", days + 1))
+
+
 def account_spend(
     accounts: DataFrame, purchases: DataFrame, window: ReportWindow, days: int = EARLY_SPEND_DAYS
 ) -> DataFrame:

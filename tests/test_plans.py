@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cardscope import Portfolio, Source
 from cardscope.catalog import ready_made_queries
+from cardscope.operators import spend
+from cardscope.operators.membership import may_contain
 from cardscope.plans.marts import MARTS, MartSettings
 from cardscope.sources.schemas import EVENT_TIME
 from tests.support import WINDOW, assert_same_rows, plan_of, settings
@@ -47,6 +49,21 @@ def test_early_spend_reads_purchases_only_until_thirty_days_after_the_window(mar
     assert "LessThan(op_at,2024-03-31T00:00)" in mart_plan("early_spend")
 
 
+def test_membership_filter_passes_all_members_and_few_others(spark):
+    passed = spark.range(200_000).where(may_contain(spark.range(0, 200_000, 4), F.col("id")))
+    members, others = passed.agg(F.count_if(F.col("id") % 4 == 0), F.count_if(F.col("id") % 4 > 0)).first()
+    assert members == 50_000 and others < 500
+
+
+def test_dropping_purchases_of_old_accounts_early_changes_no_spend(spark, odd_dir, monkeypatch):
+    tables = Portfolio.in_folder(spark, odd_dir)
+    plain = spend.account_spend(tables.accounts, tables.purchases, WINDOW)
+    monkeypatch.setattr(spend, "PREFILTER_BYTES", 0)
+    filtered = spend.account_spend(tables.accounts, tables.purchases, WINDOW)
+    assert "Subquery" in plan_of(filtered) and "Subquery" not in plan_of(plain)
+    assert_same_rows(filtered, plain)
+
+
 def test_sources_partitioned_by_date_are_pruned_without_changing_a_mart(spark, example_dir, tmp_path):
     plain, by_date = Portfolio.in_folder(spark, example_dir), {}
     for table, time in EVENT_TIME.items():
