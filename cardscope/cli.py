@@ -10,13 +10,14 @@ from pathlib import Path
 
 from cardscope.catalog import ready_made_queries, run_query
 from cardscope.domain import EARLY_SPEND_DAYS, HISTORY_START, SITES
-from cardscope.jobs.refresh import refresh
+from cardscope.jobs.refresh import FailedMartError, refresh
 from cardscope.jobs.report import publish_report
+from cardscope.jobs.rolling import RollingMarts
 from cardscope.operators.filters import Slice
 from cardscope.periods import ReportWindow
 from cardscope.plans.marts import MartSettings
 from cardscope.session import spark_session
-from cardscope.sources.readers import Portfolio, Source
+from cardscope.sources.readers import BYTES_PER_BATCH, Portfolio, Source
 from cardscope.storage.store import Store
 from cardscope.streaming.live_jobs import LIVE_JOBS, follow
 
@@ -42,6 +43,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--days", type=int, default=EARLY_SPEND_DAYS, help="last day of early spend")
     command.set_defaults(run=_refresh)
 
+    command = commands.add_parser("update", help="bring the five marts up to date from new loads alone")
+    _add_table_options(command)
+    command.add_argument("--out", required=True, help="folder for the marts and the state behind them")
+    command.add_argument("--run-date", type=date.fromisoformat, help="loads before it must be complete; default: today")
+    command.set_defaults(run=_update)
+
     command = commands.add_parser("report", help="build the report for one slice from published marts")
     command.add_argument("--marts", required=True, help="output folder of a refresh")
     command.add_argument("--out", required=True, help="folder in which the report is published")
@@ -65,8 +72,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=LIVE_JOBS)
     _add_table_options(command)
     command.add_argument("--out", required=True, help="folder for the job's tables and checkpoint")
-    command.add_argument("--run-date", type=date.fromisoformat, help="must be the same on every restart")
+    command.add_argument("--run-date", type=date.fromisoformat, help="default: follow the date in UTC")
     command.add_argument("--every", help='such as "10 minutes"; default: stop once caught up')
+    command.add_argument("--batch-bytes", type=int, default=BYTES_PER_BATCH, help="most input per table and batch")
     command.set_defaults(run=_stream)
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)
@@ -100,11 +108,21 @@ def _refresh(arguments: argparse.Namespace) -> int:
     return 0 if status.where("failed").isEmpty() else 1
 
 
+def _update(arguments: argparse.Namespace) -> int:
+    portfolio, run_date = _portfolio(arguments), _run_date(arguments)
+    RollingMarts(Store(portfolio.spark, arguments.out), lambda: run_date).follow_loads(portfolio, before=run_date)
+    return 0
+
+
 def _report(arguments: argparse.Namespace) -> int:
     chosen = Slice(
         arguments.sites, arguments.month_from, arguments.month_to, arguments.product, arguments.card_type
     )
-    publish_report(spark_session(), arguments.marts, chosen, arguments.out).show(arguments.show, False)
+    try:
+        publish_report(spark_session(), arguments.marts, chosen, arguments.out).show(arguments.show, False)
+    except FailedMartError as error:
+        logging.getLogger(__name__).error("no report was published: %s", error)
+        return 1
     return 0
 
 
@@ -117,9 +135,11 @@ def _query(arguments: argparse.Namespace) -> int:
 
 
 def _stream(arguments: argparse.Namespace) -> int:
-    portfolio, window = _portfolio(arguments), ReportWindow.trailing(_run_date(arguments))
-    job = LIVE_JOBS[arguments.job](Store(portfolio.spark, arguments.out), window)
-    follow(job, portfolio, arguments.every).awaitTermination()
+    portfolio = _portfolio(arguments)
+    job = LIVE_JOBS[arguments.job](Store(portfolio.spark, arguments.out), lambda: _run_date(arguments))
+    if isinstance(job, RollingMarts):
+        job.roll()
+    follow(job, portfolio, arguments.every, arguments.batch_bytes).awaitTermination()
     return 0
 
 

@@ -1,4 +1,7 @@
-"""Tables with one current row per key. Any split or order of the batches gives the same rows."""
+"""Tables with one current row per key. Any split or order of the batches gives the same rows.
+
+They are stored as keyed logs, so read them through the job's `current`.
+"""
 
 from datetime import date
 
@@ -10,7 +13,7 @@ from cardscope.domain import HISTORY_START
 from cardscope.functions.columns import not_null
 from cardscope.functions.dates import dated_from
 from cardscope.incremental.job import IncrementalJob
-from cardscope.incremental.merging import cached, not_yet_stored, upsert
+from cardscope.incremental.merging import KeyedLog, cached, not_yet_stored
 from cardscope.operators.history import CUSTOMER_KEY, first_seen
 from cardscope.sources.schemas import OPERATION_COLUMNS
 from cardscope.sources.validation import QUARANTINE
@@ -31,10 +34,13 @@ class CurrentOperations(IncrementalJob):
 
     def merge(self, update: Update, rows: DataFrame) -> None:
         with cached(self._newest(rows)) as incoming:
-            upsert(update, self.TABLE, incoming, ["op_id"], self._newest)
+            self._log().append(update, incoming)
 
     def current(self) -> DataFrame:
-        return self.store.read(self.TABLE).where(F.col("change_kind") != "delete").drop("change_kind")
+        return self._log().live(self.store).where(F.col("change_kind") != "delete").drop("change_kind")
+
+    def _log(self) -> KeyedLog:
+        return KeyedLog(self.TABLE, ["op_id"], self._newest)
 
     @staticmethod
     def _newest(changes: DataFrame) -> DataFrame:
@@ -61,12 +67,15 @@ class CurrentAccounts(IncrementalJob):
         with cached(self._latest(identified)) as incoming:
             side_by_side(
                 self.store.spark,
-                lambda: upsert(update, self.TABLE, incoming, ["account_id"], self._latest),
+                lambda: self._log().append(update, incoming),
                 lambda: update.append(QUARANTINE, unidentified),
             )
 
     def current(self) -> DataFrame:
-        return self.store.read(self.TABLE)
+        return self._log().live(self.store)
+
+    def _log(self) -> KeyedLog:
+        return KeyedLog(self.TABLE, ["account_id"], self._latest)
 
     @classmethod
     def _latest(cls, accounts: DataFrame) -> DataFrame:
@@ -93,16 +102,15 @@ class FirstSeenHistory(IncrementalJob):
         return counted.select(*CUSTOMER_KEY, "created_at")
 
     def merge(self, update: Update, rows: DataFrame) -> None:
-        # Most proposals go to known customers and change nothing. Leaving them out keeps the
-        # files of those customers from being rewritten.
+        # Most proposals go to known customers and change nothing. Leaving them out keeps the log short.
         known = F.col("stored.first_month") <= F.col("first_month")
         with cached(first_seen(rows, history_start=self.history_start).drop("first_at")) as seen:
             history = self.store.table(self.TABLE, like=seen)
             with cached(not_yet_stored(seen, history, CUSTOMER_KEY, known)) as news:
-                upsert(update, self.TABLE, news, CUSTOMER_KEY, self._earliest)
+                self._log().append(update, news)
 
     def current(self) -> DataFrame:
-        return self.store.read(self.TABLE)
+        return self._log().live(self.store)
 
     def changes_since(self, base: DataFrame) -> DataFrame:
         """The history beside an earlier version of it, with what happened to each pair since."""
@@ -116,6 +124,9 @@ class FirstSeenHistory(IncrementalJob):
         )
         return self._earliest(versions).withColumn("change", change)
 
+    def _log(self) -> KeyedLog:
+        return KeyedLog(self.TABLE, CUSTOMER_KEY, self._earliest)
+
     @staticmethod
     def _earliest(history: DataFrame) -> DataFrame:
         months = [column for column in history.columns if column not in CUSTOMER_KEY]

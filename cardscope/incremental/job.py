@@ -1,24 +1,27 @@
 """The frame that all incremental jobs share, whether loads or a stream feed them."""
 
 from abc import ABC, abstractmethod
+from calendar import monthrange
+from collections.abc import Iterator
+from contextlib import contextmanager
 from copy import copy
-from datetime import date, datetime, time, timedelta
+from datetime import date
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.operators.grids import stacked
-from cardscope.sources.readers import loaded_before
+from cardscope.periods import ReportWindow
+from cardscope.sources.readers import Portfolio, loaded_before
 from cardscope.sources.schemas import LOAD_TIME
 from cardscope.storage.compaction import compact
 from cardscope.storage.store import Batch, Store, Update
 
 COMPACT_EVERY = 50
-
-# Batches of loads are numbered by the microsecond before which their rows were loaded.
-_LOADS = "loads"
-_MICROSECOND = timedelta(microseconds=1)
+# The merged rows that belong to no closed load, and so will be seen again.
+OPEN_ROWS = "open_rows"
+# Leaves room for date arithmetic below the last date that Python can express.
+_LAST_REPORTABLE_DAY = date(9998, 12, 31)
 
 
 class IncrementalJob(ABC):
@@ -27,7 +30,7 @@ class IncrementalJob(ABC):
     All tables that a batch changes are published in one commit, which also records the batch. So
     after a stop, a batch either is fully applied and gets skipped, or has left no trace.
 
-    A job's attributes other than `store` are its settings, and are fixed for the store's life.
+    A job's public attributes other than `store` and `window` are its settings, and are fixed for the store's life.
     """
 
     # The tables that a batch consists of, in the order in which they are passed.
@@ -63,24 +66,56 @@ class IncrementalJob(ABC):
 
     def apply_relevant(self, batch: Batch, rows: DataFrame) -> None:
         self.check_settings()
-        if self.store.has_applied(batch):
+        if not self.store.has_applied(batch):
+            with self._updating(batch) as update:
+                self.merge(update, rows)
+
+    @property
+    def closed_on(self) -> date | None:
+        """The day before which all loads have been merged, and are never read again."""
+        day = self.store.properties.get("closed_on")
+        return day and date.fromisoformat(day)
+
+    def follow_loads(self, portfolio: Portfolio, before: date | None = None, and_later: bool = False) -> None:
+        """Calls `apply_new_loads` on the portfolio's tables, skipping the partitions of closed loads."""
+        recent = portfolio.loaded_from(self.closed_on)
+        self.apply_new_loads(*map(recent.read_with_load_time, self.INPUTS), before=before, and_later=and_later)
+
+    def apply_new_loads(self, *tables: DataFrame, before: date | None = None, and_later: bool = False) -> None:
+        """Merges the rows that the growing tables have gained since the last call, going by `loaded_at`.
+
+        `before` is the caller's word that all loads before that day are complete, and only it
+        closes them. Rows with a later load time are taken if there is no `before`, with
+        `and_later`, or once an earlier call has taken any. Rows without one are always taken.
+
+        Later and undated rows stay open: they are remembered, and the next call merges only what
+        it finds beyond them. So neither a missing nor a far-future load time can hide a row.
+        """
+        self.check_settings()
+        if self.store.version and OPEN_ROWS not in self.store.table_names:
+            raise ValueError(f"{self.store.path} does not record which loads it holds; use a new folder")
+        closed, was_ahead = self.closed_on, self.store.properties.get("reads_ahead", False)
+        closing = max(filter(None, (closed, before)), default=None)
+        if closing == closed and before is not None and not and_later:
             return
-        with self.store.update(batch) as update:
-            self.merge(update, rows)
-            update.properties["settings"] = self._settings()
-        if self.store.version % COMPACT_EVERY == 0:
-            compact(self.store)
+        is_ahead = was_ahead or and_later or before is None
 
-    def apply_new_loads(self, *tables: DataFrame, before: date | None = None) -> None:
-        """Merges the tables' rows that were loaded since the last call, going by `loaded_at`.
+        def loaded(condition: Column) -> DataFrame:
+            return self.relevant(*[table.where(condition) for table in tables])
 
-        `before` stops at the start of that day; without it, the latest load must be complete. The
-        first call also takes the rows that have no load time.
-        """
-        until = _after_latest_load(tables) if before is None else datetime.combine(before, time())
-        batch = Batch(_LOADS, (until - datetime.min) // _MICROSECOND)
-        is_new = loaded_before(until) & ~self._is_merged()
-        self.apply(batch, *[table.where(is_new) for table in tables])
+        open_rows = loaded(_is_open(closing) if is_ahead else F.col(LOAD_TIME).isNull())
+        known = self.store.table(OPEN_ROWS, like=open_rows).read()
+        if closing == closed and was_ahead and open_rows.exceptAll(known).isEmpty():
+            return
+        newly_closed = loaded(_is_open(closed) & ~_is_open(closing) & F.lit(closing != closed))
+        with self._updating() as update:
+            still_open = update.overwrite(OPEN_ROWS, open_rows).read()
+            # Loads that no earlier call has looked at need no comparison, and so no shuffle.
+            if was_ahead:
+                self.merge(update, newly_closed.union(still_open).exceptAll(known))
+            else:
+                self.merge(update, newly_closed.union(still_open.exceptAll(known) if self.store.version else still_open))
+            update.properties.update(closed_on=closing and closing.isoformat(), reads_ahead=is_ahead)
 
     def check_settings(self) -> None:
         """Refuses a store that was filled under other settings: it lacks the rows they left out."""
@@ -89,13 +124,46 @@ class IncrementalJob(ABC):
             raise ValueError(f"{self.store.path} was built with {recorded}; use a new folder")
 
     def _settings(self) -> dict[str, str]:
-        return {name: str(value) for name, value in vars(self).items() if name != "store"}
+        return {k: str(v) for k, v in vars(self).items() if k not in ("store", "window") and not k.startswith("_")}
 
-    def _is_merged(self) -> Column:
-        last = self.store.last_batch(_LOADS)
-        return F.lit(False) if last is None else loaded_before(datetime.min + last * _MICROSECOND)
+    @contextmanager
+    def _updating(self, batch: Batch | None = None) -> Iterator[Update]:
+        with self.store.update(batch) as update:
+            yield update
+            update.properties["settings"] = self._settings()
+        if self.store.version % COMPACT_EVERY == 0:
+            compact(self.store)
+
+
+class RollingJob(IncrementalJob):
+    """A job whose window of whole months can move on without a backfill.
+
+    Its state holds every month from the start of the store's first window on, months to come
+    included. The window only selects from that when the result is read.
+    """
+
+    TABLE = "mart"
+
+    def __init__(self, store: Store, window: ReportWindow) -> None:
+        if window.start.day != 1 or window.end.day != monthrange(window.end.year, window.end.month)[1]:
+            raise ValueError(f"the window {window} does not consist of whole months")
+        super().__init__(store)
+        recorded = store.properties.get("settings", {}).get("first_day", window.start.isoformat())
+        self.first_day = min(date.fromisoformat(recorded), window.start)
+        self.window = window
+
+    @property
+    def kept(self) -> ReportWindow:
+        """The dates that the state covers."""
+        return ReportWindow(self.first_day, _LAST_REPORTABLE_DAY)
+
+    def view(self, tables: Store | Update) -> DataFrame:
+        """The job's result for its window, from the published tables or from those of an update."""
+        return tables.read(self.TABLE).where(F.col("month").isin(self.window.month_keys))
+
+    def current(self) -> DataFrame:
+        return self.view(self.store)
 
 
-def _after_latest_load(tables: tuple[DataFrame, ...]) -> datetime:
-    [latest] = stacked(*[table.select(LOAD_TIME) for table in tables]).agg(F.max(LOAD_TIME)).first()
-    return (latest or datetime.min) + _MICROSECOND
+def _is_open(closed_on: date | None) -> Column:
+    return F.lit(True) if closed_on is None else F.col(LOAD_TIME).isNull() | ~loaded_before(closed_on)

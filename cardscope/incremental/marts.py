@@ -11,16 +11,16 @@ from cardscope.domain import EARLY_SPEND_DAYS
 from cardscope.functions.columns import not_null, or_zero, total
 from cardscope.functions.dates import dated_in, month_key
 from cardscope.functions.numbers import round_cents, rounded_ratio
-from cardscope.incremental.job import IncrementalJob
+from cardscope.incremental.job import RollingJob
 from cardscope.incremental.merging import BatchKeys, RunningTotals
 from cardscope.operators.filters import approved_purchases
 from cardscope.operators.grids import stacked
 from cardscope.operators.spend import COHORT_KEY, daily_issues, daily_totals, match_early_days
 from cardscope.periods import ReportWindow, month_end
-from cardscope.plans.marts import VOLUME_KEY, by_month
+from cardscope.plans.marts import VOLUME_KEY, by_month, issued_by
 from cardscope.storage.store import Store, Table, Update
 
-MART = "mart"
+MART = RollingJob.TABLE
 DAILY_SPEND = "daily_spend"
 
 
@@ -33,8 +33,10 @@ def _with_mean_spend(cohorts: DataFrame) -> DataFrame:
     return cohorts.withColumn("avg_spend_usd", rounded_ratio("exact_usd", "accounts"))
 
 
-VOLUME_TOTALS = RunningTotals(MART, VOLUME_KEY, ("transactions", "amounts", "exact_usd"), _with_volume)
-EARLY_SPEND_TOTALS = RunningTotals(MART, COHORT_KEY, ("accounts", "exact_usd"), _with_mean_spend)
+VOLUME_TOTALS = RunningTotals(VOLUME_KEY, ("transactions", "amounts", "exact_usd"), _with_volume)
+EARLY_SPEND_TOTALS = RunningTotals(COHORT_KEY, ("accounts", "exact_usd"), _with_mean_spend)
+ISSUANCE_TOTALS = RunningTotals(COHORT_KEY, ("issued",), lambda cells: cells)
+VOLUME_COLUMNS = (*VOLUME_KEY, "volume_usd", "transactions")
 
 
 def volume_changes(operations: DataFrame, sign: Column) -> DataFrame:
@@ -50,31 +52,35 @@ def volume_changes(operations: DataFrame, sign: Column) -> DataFrame:
     )
 
 
-def stored_volume(store: Store) -> DataFrame:
-    return store.read(MART).select(*VOLUME_KEY, "volume_usd", "transactions")
-
-
-class VolumeMart(IncrementalJob):
+class VolumeMart(RollingJob):
     """The volume mart. A batch rewrites only the months in which its purchases lie."""
 
     INPUTS = ("purchases",)
 
-    def __init__(self, store: Store, window: ReportWindow) -> None:
-        super().__init__(store)
-        self.window = window
-
     def relevant(self, purchases: DataFrame) -> DataFrame:
-        counted = approved_purchases(purchases, self.window)
+        counted = approved_purchases(purchases, self.kept)
         return counted.select("site", "card_type", "amount_usd", "op_at")
 
     def merge(self, update: Update, rows: DataFrame) -> None:
-        VOLUME_TOTALS.add_by_month(update, volume_changes(rows, F.lit(1)))
+        VOLUME_TOTALS.add_by_month(update, self.TABLE, volume_changes(rows, F.lit(1)))
+
+    def view(self, tables: Store | Update) -> DataFrame:
+        return super().view(tables).select(*VOLUME_COLUMNS)
+
 
-    def current(self) -> DataFrame:
-        return stored_volume(self.store)
+class IssuanceMart(RollingJob):
+    """The issuance mart, without product names."""
+
+    INPUTS = ("accounts",)
+
+    def relevant(self, accounts: DataFrame) -> DataFrame:
+        return accounts.where(dated_in("created_at", self.kept)).select("site", "product_id", "created_at")
+
+    def merge(self, update: Update, rows: DataFrame) -> None:
+        ISSUANCE_TOTALS.add(update, self.TABLE, issued_by(rows, self.kept, "site", "product_id"))
 
 
-class EarlySpendJob(IncrementalJob):
+class EarlySpendJob(RollingJob):
     """Matches accounts with their first days of purchases when either side can come first.
 
     Purchases are kept as daily totals per account, stored by month, so that a late account finds
@@ -84,14 +90,13 @@ class EarlySpendJob(IncrementalJob):
     INPUTS = ("accounts", "purchases")
 
     def __init__(self, store: Store, window: ReportWindow, days: int = EARLY_SPEND_DAYS) -> None:
-        super().__init__(store)
-        self.window = window
+        super().__init__(store, window)
         self.days = days
 
     def relevant(self, accounts: DataFrame, purchases: DataFrame) -> DataFrame:
         """Both inputs as one: account rows have a `created_at`, purchases an `op_at`."""
-        issued = accounts.where(dated_in("created_at", self.window))
-        bought = approved_purchases(purchases, self.window.widened(after=self.days))
+        issued = accounts.where(dated_in("created_at", self.kept))
+        bought = approved_purchases(purchases, self.kept)
         return stacked(
             issued.select("account_id", "site", "product_id", "created_at"),
             bought.where(not_null("account_id")).select("account_id", "amount_usd", "op_at"),
@@ -131,7 +136,7 @@ class EarlySpendMart(EarlySpendJob):
     ISSUES = "issues"
 
     def merge(self, update: Update, rows: DataFrame) -> None:
-        issues = daily_issues(rows, self.window).withColumn("month", month_key("issue_date"))
+        issues = daily_issues(rows, self.kept).withColumn("month", month_key("issue_date"))
         old_issues = self.store.table(self.ISSUES, like=issues)
         appended, new_spend = side_by_side(
             self.store.spark,
@@ -150,10 +155,10 @@ class EarlySpendMart(EarlySpendJob):
         collected = self.new_matches(issues, arrived, months, new_spend).select(
             *COHORT_KEY, (F.col("spend_usd") * F.col("copies")).alias("exact_usd")
         )
-        EARLY_SPEND_TOTALS.add_by_month(update, stacked(new_accounts, collected))
+        EARLY_SPEND_TOTALS.add_by_month(update, self.TABLE, stacked(new_accounts, collected))
 
-    def current(self) -> DataFrame:
-        return self.store.read(MART).select(*COHORT_KEY, "accounts", "avg_spend_usd")
+    def view(self, tables: Store | Update) -> DataFrame:
+        return super().view(tables).select(*COHORT_KEY, "accounts", "avg_spend_usd")
 
 
 def beside_base(mart: DataFrame, base: DataFrame, keys: Sequence[str], count: str) -> DataFrame:

@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from cardscope.functions.columns import ColumnOrName, all_of
 from cardscope.operators.grids import add_up, stacked
+from cardscope.storage.folders import Folder
 from cardscope.storage.scratch import materialize
-from cardscope.storage.store import Table, Update
+from cardscope.storage.store import Store, Table, Update
 
 # Up to this many 8-byte fingerprints of a batch's keys are broadcast; more are shuffled.
 BROADCAST_KEYS = 2_000_000
 _FINGERPRINT = "_fingerprint"
 # A mart has few cells, however large the batch that changes them.
 _CELL_PARTITIONS = 4
+# A log is folded once its tail exceeds both this share of its base and this size.
+FOLD_SHARE, FOLD_BYTES = 0.25, 16 * 1024**2
 
 
 @contextmanager
@@ -101,33 +104,61 @@ def not_yet_stored(
     return stacked(shared.others(incoming), unmatched(shared.candidates(incoming), shared))
 
 
-def upsert(
-    update: Update,
-    name: str,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Merges a batch with one row per key into a table with one row per key.
+@dataclass(frozen=True)
+class KeyedLog:
+    """A table kept by key as a base of live rows, sorted by key, and a tail of the batches since.
 
-    `combine` reduces rows to one per key. Only the files that hold one of the batch's keys are
-    rewritten. With a small batch their other rows are copied without a shuffle, and the changed
-    rows, which are the likeliest to change again, end up in files of their own.
+    `fold` reduces any rows to the live ones, and must not mind in which steps it is applied. A
+    batch only appends to the tail. The base is rewritten when the tail has grown to a fixed share
+    of it, so over time the cost of writing follows the batches and not the table.
     """
-    table = update.store.table(name, like=incoming)
-    if not table.pieces:
-        update.append(name, incoming.hint("rebalance"))
-        return
-    batch = BatchKeys(incoming, keys)
-    located = table.read().select(*keys, F.col("_metadata.file_name").alias("file"))
-    # Only file names come back, at most as many as the commit lists already.
-    files = {row.file for row in batch.candidates(located).select("file").distinct().collect()}
-    stale = table.with_pieces(piece for piece in table.pieces if piece.rpartition("/")[2] in files)
-    old = stale.read()
-    if batch.is_small:
-        update.replace(stale, stacked(batch.others(old), combine(stacked(batch.candidates(old), incoming))))
-    else:
-        update.replace(stale, combine(stacked(old, incoming)))
+
+    name: str
+    keys: Sequence[str]
+    fold: Callable[[DataFrame], DataFrame]
+
+    def append(self, update: Update, rows: DataFrame) -> DataFrame:
+        """Adds a batch that is folded in itself, and returns it as read back."""
+        if not update.store.table(self.name, like=rows).pieces:
+            return self._note_base(update, update.append(self.name, self._sorted(rows))).read()
+        written = update.append(self.name, rows.hint("rebalance"))
+        sizes = update.store.properties.get(self._property, {"base": None, "base_bytes": 0, "tail_bytes": 0})
+        sizes = update.properties[self._property] = {**sizes, "tail_bytes": sizes["tail_bytes"] + _size(written)}
+        if sizes["tail_bytes"] > max(FOLD_SHARE * sizes["base_bytes"], FOLD_BYTES):
+            whole = update.tables[self.name]
+            self._note_base(update, update.replace(whole, self._sorted(self.fold(whole.read()))))
+        return written.read()
+
+    def live(self, store: Store) -> DataFrame:
+        """The live rows. While the tail is small, only the base rows of its keys are shuffled."""
+        table, base_id = store.table(self.name), store.properties.get(self._property, {}).get("base")
+        base = table.with_pieces(piece for piece in table.pieces if _write_id(piece) == base_id)
+        tail = table.with_pieces(piece for piece in table.pieces if _write_id(piece) != base_id)
+        if not tail.pieces:
+            return base.read()
+        changed = BatchKeys(tail.read(), self.keys)
+        if not changed.is_small:
+            return self.fold(table.read())
+        return stacked(changed.others(base.read()), self.fold(stacked(changed.candidates(base.read()), tail.read())))
+
+    @property
+    def _property(self) -> str:
+        return f"log {self.name}"
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
+
+    def _note_base(self, update: Update, base: Table) -> Table:
+        update.properties[self._property] = {"base": _write_id(base.pieces[0]), "base_bytes": _size(base), "tail_bytes": 0}
+        return base
+
+
+def _write_id(piece: str) -> str:
+    return piece.partition("/")[0]
+
+
+def _size(written: Table) -> int:
+    return Folder(written.spark, f"{written.root}/{written.name}").size_of(_write_id(written.pieces[0]))
 
 
 def log_replacements(
@@ -137,23 +168,28 @@ def log_replacements(
     keys: Sequence[str],
     best: Callable[[str], Column],
 ) -> DataFrame:
-    """Tracks each key's best `state` in an append-only log, and returns what the batch changed.
+    """Tracks each key's best `state` in a keyed log, and returns what the batch changed.
 
     `best` is `min` or `max`. A returned row holds the key's new `state` and the one it `replaced`,
     null for a new key, which is what a running total needs in order to take the old one back.
     """
-    entries = incoming.withColumn("replaced", F.lit(None).cast(incoming.schema["state"].dataType))
-    log = update.store.table(name, like=entries)
-    if not log.pieces:
-        return update.append(name, entries.hint("rebalance")).read()
-    known = BatchKeys(incoming, keys).candidates(log.read()).withColumn("replaced", F.col("state"))
+
+    def unreplaced(states: DataFrame) -> DataFrame:
+        return states.withColumn("replaced", F.lit(None).cast(states.schema["state"].dataType))
+
+    log = KeyedLog(name, keys, lambda rows: unreplaced(rows.groupBy(*keys).agg(best("state").alias("state"))))
+    entries = unreplaced(incoming)
+    stored = update.store.table(name, like=entries)
+    if not stored.pieces:
+        return log.append(update, entries)
+    known = BatchKeys(incoming, keys).candidates(stored.read()).withColumn("replaced", F.col("state"))
     changed = (
         stacked(entries, known)
         .groupBy(*keys)
         .agg(best("state").alias("state"), best("replaced").alias("replaced"))
         .where(~F.col("state").eqNullSafe(F.col("replaced")))
     )
-    return update.append(name, changed).read()
+    return log.append(update, changed)
 
 
 @dataclass(frozen=True)
@@ -163,22 +199,21 @@ class RunningTotals:
     `finish` derives the mart's other columns from the sums and drops emptied cells.
     """
 
-    name: str
     keys: Sequence[str]
     sums: Sequence[str]
     finish: Callable[[DataFrame], DataFrame]
 
-    def add(self, update: Update, changes: DataFrame) -> None:
+    def add(self, update: Update, name: str, changes: DataFrame) -> None:
         """Rewrites the whole mart in one job, which is the quickest way for frequent batches."""
-        stored = update.store.table(self.name, like=self._restated(changes))
+        stored = update.store.table(name, like=self._restated(changes))
         update.replace(stored, self._restated(stored.read(), changes))
 
-    def add_by_month(self, update: Update, changes: DataFrame) -> None:
+    def add_by_month(self, update: Update, name: str, changes: DataFrame) -> None:
         """Keeps the mart in one folder per month, and rewrites only the months that change."""
         is_no_change = all_of(F.col(column) == 0 for column in self.sums)
         changed = add_up(changes, self.keys, self.sums).where(~is_no_change)
         with cached(changed.coalesce(_CELL_PARTITIONS)) as cells:
-            stale = update.store.table(self.name, like=self.finish(cells)).only(touched_months(cells))
+            stale = update.store.table(name, like=self.finish(cells)).only(touched_months(cells))
             update.replace(stale, self._restated(stale.read(), cells), partition_by="month")
 
     def _restated(self, *parts: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each takes the tables in the order in which they were loaded: a base, and one more batch from each
 date in `cuts` on. State goes to `out_dir`, or to a new scratch folder. Given the same `out_dir`
-again, a job merges only what has been loaded since.
+again, a job merges only what has been loaded since; a later cut closes the loads before it.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from cardscope.incremental.account_history import product_periods
 from cardscope.incremental.current_rows import CurrentAccounts, CurrentOperations, FirstSeenHistory
 from cardscope.incremental.job import IncrementalJob
 from cardscope.incremental.marts import EarlySpendMart, VolumeMart, beside_base
+from cardscope.incremental.snapshots import close_months
 from cardscope.operators.spend import COHORT_KEY
 from cardscope.periods import DEFAULT_RUN_DATE, ReportWindow
 from cardscope.plans.marts import VOLUME_KEY
@@ -27,9 +28,8 @@ _BASE_VERSION = 1
 
 def _apply_loads(job: IncrementalJob, data: Data, cuts: Sequence[date]) -> None:
     portfolio = Portfolio.of(job.store.spark, data)
-    tables = [portfolio.read_with_load_time(name) for name in job.INPUTS]
     for cut in (*sorted(cuts), None):
-        job.apply_new_loads(*tables, before=cut)
+        job.follow_loads(portfolio, before=cut)
 
 
 def purchase_changes_merge(
@@ -92,3 +92,13 @@ def early_spend_incremental(
     _apply_loads(job, data, cuts)
     base = job.at_version(_BASE_VERSION)
     return with_doubles(beside_base(job.current(), base, COHORT_KEY, "accounts"))
+
+
+def account_month_snapshots(
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Freezes every account's product, spend and recency as known at each month's close."""
+    window = ReportWindow.trailing(run_date)
+    portfolio = Portfolio.of(spark, data).within(accounts=window.since(), purchases=window.since())
+    accounts, purchases = map(portfolio.read_with_load_time, ("accounts", "purchases"))
+    return with_doubles(close_months(accounts, purchases, window, output_store(spark, out_dir, "snapshots")))

@@ -1,6 +1,6 @@
 """What the incremental jobs end up with, stated in DuckDB SQL as full recomputations."""
 
-from cardscope.operators.sql import BUYS, ISSUES, WINDOW, two_places
+from cardscope.operators.sql import BUYS, ISSUES, MONTHS, WINDOW, two_places
 
 _IN_BASE = "(loaded_at IS NULL OR loaded_at < '2024-01-01')"
 
@@ -77,3 +77,22 @@ FROM (
     WHERE a.day {WINDOW} GROUP BY ALL
 )
 """
+
+_KNOWN_AT_CLOSE = "t.day <= last_day(m.first_day) AND coalesce(t.loaded_at::DATE <= last_day(m.first_day), true)"
+
+ACCOUNT_MONTH_SNAPSHOTS = f"""
+SELECT m.month, m.account_id, m.site, m.product_id, count(*) FILTER (t.month = m.month) AS transactions,
+       coalesce(sum(amount_usd) FILTER (t.month = m.month), 0)::DOUBLE AS volume_usd,
+       coalesce(sum(amount_usd), 0)::DOUBLE AS lifetime_usd,
+       min(last_day(m.first_day) - t.day)::INT AS days_since_last
+FROM (
+    SELECT m.*, account_id, site, product_id FROM {MONTHS} m JOIN {ISSUES} t ON {_KNOWN_AT_CLOSE}
+    WHERE account_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY m.month, account_id
+        ORDER BY loaded_at DESC NULLS LAST, created_at DESC, product_id DESC NULLS LAST, site DESC NULLS LAST
+    ) = 1
+) m
+LEFT JOIN {BUYS} t ON t.account_id = m.account_id AND {_KNOWN_AT_CLOSE}
+GROUP BY ALL
+"""

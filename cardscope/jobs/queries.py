@@ -6,15 +6,24 @@ Each writes into `out_dir`, or into a new scratch folder, and returns what it pu
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cardscope.functions.columns import not_null
 from cardscope.functions.numbers import with_doubles
 from cardscope.jobs import extracts
+from cardscope.jobs.erasure import ProposalCopy
+from cardscope.jobs.feeds import unite_feeds
 from cardscope.jobs.refresh import RefreshRun, compare_runs, published_marts, refresh
 from cardscope.jobs.report import publish_report
+from cardscope.jobs.rolling import RollingMarts
 from cardscope.operators.filters import Slice
+from cardscope.operators.grids import stacked
 from cardscope.periods import DEFAULT_RUN_DATE, ReportWindow, months_later
+from cardscope.plans.marts import as_one_table
 from cardscope.sources.readers import Data, Portfolio
+from cardscope.sources.schemas import LOAD_TIME
 from cardscope.storage.scratch import output_folder, output_store
+from cardscope.storage.store import Store
 
 EXAMPLE_SLICE = Slice(("MLA", "MLB"), "2023-04", "2023-11", "Full Brasil", "virtual")
 
@@ -92,7 +101,7 @@ def refresh_next_month(
     published = []
     for day in (first, second):
         refresh(portfolio.as_known_on(day), day, folder)
-        published.append(published_marts(spark, folder))
+        published.append(published_marts(spark, folder, strict=True))
     both_windows = ReportWindow(ReportWindow.trailing(first).start, ReportWindow.trailing(second).end)
     return compare_runs(*published, both_windows)
 
@@ -118,3 +127,45 @@ def approved_purchases(
     window = ReportWindow.trailing(run_date)
     extracts.extract_approved_purchases(Portfolio.of(spark, data).within(purchases=window).purchases, window, store)
     return with_doubles(store.read(extracts.EXTRACT))
+
+
+def marts_rolling_incremental(
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Publishes all five marts on the run date and, from new loads alone, again a month later.
+
+    The first run receives the rows loaded before its date. The second receives all others, those
+    without a load time included.
+    """
+    portfolio, store = Portfolio.of(spark, data), output_store(spark, out_dir, "rolling-marts")
+    days = run_date, months_later(run_date, 1)
+    first = RollingMarts(store, lambda: days[0])
+    dated = [portfolio.read_with_load_time(name).where(not_null(LOAD_TIME)) for name in first.INPUTS]
+    first.apply_new_loads(*dated, before=days[0])
+    second = RollingMarts(store, lambda: days[1])
+    second.follow_loads(portfolio, before=days[1], and_later=True)
+    return with_doubles(stacked(*[second.as_published_on(d).select(F.lit(d).alias("run_date"), "*") for d in days]))
+
+
+def marts_from_all_feeds(
+    spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Unites the message feed, text export and change log with the sources, and publishes the marts of all."""
+    folder = output_folder(spark, out_dir, "all-feeds")
+    refresh(unite_feeds(Portfolio.of(spark, data), Store(spark, f"{folder}/united")), run_date, folder)
+    return with_doubles(as_one_table(published_marts(spark, folder, strict=True)))
+
+
+def expired_prospect_erasure(
+    spark: SparkSession,
+    data: Data,
+    run_date: date = DEFAULT_RUN_DATE,
+    out_dir: str | None = None,
+    retention_months: int = 24,
+) -> DataFrame:
+    """Erases from a copy of the proposals those of people with no card and no offer within the retention period."""
+    portfolio, cutoff = Portfolio.of(spark, data), months_later(run_date, -retention_months)
+    copy = ProposalCopy(output_store(spark, out_dir, "proposal-copy"))
+    copy.fill(portfolio.read_with_load_time("proposals"))
+    copy.erase(portfolio.holders, cutoff)
+    return copy.summary(cutoff)

@@ -44,11 +44,20 @@ def mart_store(spark: SparkSession, out_dir: str, mart: str) -> Store:
     return Store(spark, f"{out_dir}/{mart}")
 
 
-def published_marts(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """The five marts as they are published now. A later refresh does not change these frames."""
+class FailedMartError(RuntimeError):
+    """A mart is empty because its refresh failed, so its figures are unknown and not zero."""
+
+
+def published_marts(spark: SparkSession, out_dir: str, strict: bool = False) -> dict[str, DataFrame]:
+    """The five marts as they are published now. A later refresh does not change these frames.
+
+    A mart whose refresh failed is empty, or raises `FailedMartError` if `strict`.
+    """
     stores = {mart: mart_store(spark, out_dir, mart) for mart in MARTS}
     for mart, store in stores.items():
         if error := store.properties.get("error"):
+            if strict:
+                raise FailedMartError(f"the last refresh of {mart} failed: {error}")
             log.warning("mart %s is empty because its refresh failed: %s", mart, error)
     return {mart: store.read(ROWS) for mart, store in stores.items()}
 

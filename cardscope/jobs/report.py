@@ -9,6 +9,9 @@ from cardscope.storage.store import Store
 
 
 def publish_report(spark: SparkSession, mart_dir: str, chosen: Slice, out_dir: str) -> DataFrame:
-    """Publishes the table "report" in `out_dir` and returns it as read back."""
-    report = full_report(published_marts(spark, mart_dir), chosen)
+    """Publishes the table "report" in `out_dir` and returns it as read back.
+
+    If a mart's refresh failed, this raises `FailedMartError` and the last good report stays.
+    """
+    report = full_report(published_marts(spark, mart_dir, strict=True), chosen)
     return Store(spark, out_dir).publish("report", report)

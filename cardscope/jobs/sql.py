@@ -3,7 +3,8 @@
 The SQL of the marts and of the report is in `cardscope.plans.sql`, beside their plans.
 """
 
-from cardscope.operators.sql import BUYS, ISSUES, OFFERS, WINDOW
+from cardscope.incremental.sql import CURRENT_OPERATIONS
+from cardscope.operators.sql import BUYS, ISSUES, OFFERS, WINDOW, for_window
 from cardscope.plans.sql import (
     ADOPTION_RATE,
     EARLY_SPEND,
@@ -11,6 +12,8 @@ from cardscope.plans.sql import (
     MONTHLY_ISSUANCE,
     MONTHLY_VOLUME,
 )
+from cardscope.sources.sql import EXACT_EXPORT_LINES
+from cardscope.streaming.sql import STREAM_PROPOSAL_INGEST
 
 DASHBOARD_REFRESH = f"""
 SELECT mart, DATE '2023-03-01' AS window_start, DATE '2024-02-29' AS window_end, row_count,
@@ -57,3 +60,46 @@ APPROVED_PURCHASES = f"""
 SELECT month, account_id, site, card_type, amount_usd::DOUBLE AS amount_usd, op_at
 FROM {BUYS} WHERE day {WINDOW}
 """
+
+_ALL_MARTS = f"""
+SELECT mart, month, site, product_id, product_name, card_type, proposals, first_proposals, repeat_proposals,
+       issued, transactions, volume_usd, accounts, avg_spend_usd, new_customers, adoption_pct
+FROM (
+    SELECT 'first_vs_repeat' AS mart, * FROM ({FIRST_VS_REPEAT})
+    UNION ALL BY NAME SELECT 'monthly_issuance' AS mart, * FROM ({MONTHLY_ISSUANCE})
+    UNION ALL BY NAME SELECT 'monthly_volume' AS mart, * FROM ({MONTHLY_VOLUME})
+    UNION ALL BY NAME SELECT 'early_spend' AS mart, * FROM ({EARLY_SPEND})
+    UNION ALL BY NAME SELECT 'adoption_rate' AS mart, * FROM ({ADOPTION_RATE})
+)
+"""
+
+MARTS_ROLLING_INCREMENTAL = f"""
+SELECT DATE '2024-03-15' AS run_date, * FROM (
+    WITH proposals AS (FROM main.proposals WHERE loaded_at < '2024-03-15'),
+         accounts AS (FROM main.accounts WHERE loaded_at < '2024-03-15'),
+         purchases AS (FROM main.purchases WHERE loaded_at < '2024-03-15')
+    {_ALL_MARTS}
+)
+UNION ALL
+SELECT DATE '2024-04-15', * FROM ({for_window(_ALL_MARTS, "2023-04-01", "2024-03-31")})
+"""
+
+MARTS_FROM_ALL_FEEDS = f"""
+WITH proposals AS MATERIALIZED (
+    FROM main.proposals UNION ALL BY NAME FROM ({STREAM_PROPOSAL_INGEST}) WHERE reject_reason IS NULL
+), purchases AS MATERIALIZED (
+    FROM main.purchases UNION ALL BY NAME FROM ({EXACT_EXPORT_LINES}) WHERE reject_reason IS NULL
+    UNION ALL BY NAME FROM {CURRENT_OPERATIONS}
+)
+{_ALL_MARTS}
+"""
+
+EXPIRED_PROSPECT_ERASURE = f"""
+SELECT month, site, count(e.customer_id) AS erased_rows, count(*) - count(e.customer_id) AS kept_rows,
+       count(DISTINCT e.customer_id) AS erased_customers
+FROM {OFFERS} o LEFT JOIN (
+    SELECT customer_id FROM proposals GROUP BY customer_id HAVING max(created_at) < '2022-03-15'
+    EXCEPT SELECT customer_id FROM account_holders
+) e ON e.customer_id = o.customer_id
+GROUP BY month, site
+"""

@@ -41,6 +41,11 @@ def two_places(numerator: str, denominator: str) -> str:
     return f"sign({units}) * ((2 * abs({units}) + {divisor}) // (2 * {divisor})) / 100"
 
 
+def for_window(sql: str, first_day: str, last_day: str) -> str:
+    """The same statement for another report window."""
+    return sql.replace(WINDOW, f"BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
+
+
 TRAILING_MONTHS = f"SELECT customer_id, site, product_id, created_at FROM {OFFERS} WHERE day {WINDOW}"
 
 FIRST_SEEN = """

@@ -17,6 +17,7 @@ from cardscope.functions.dates import dated_from, dated_in, month_key, month_of
 from cardscope.functions.labels import label_products
 from cardscope.functions.numbers import round_cents, rounded_ratio
 from cardscope.operators.filters import approved_purchases
+from cardscope.operators.grids import stacked
 from cardscope.operators.history import CUSTOMER_KEY, new_customers
 from cardscope.operators.joins import align_counts
 from cardscope.operators.spend import COHORT_KEY, account_spend
@@ -213,3 +214,12 @@ MARTS = {
         settings=("history_start",),
     ),
 }
+
+_FIGURES = """proposals first_proposals repeat_proposals issued transactions volume_usd accounts avg_spend_usd
+    new_customers adoption_pct""".split()
+
+
+def as_one_table(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all five marts under the `mart`'s name, null in the columns that it lacks."""
+    named = [rows.withColumn("mart", F.lit(name)) for name, rows in marts.items()]
+    return stacked(*named).select("mart", *COHORT_KEY, "product_name", "card_type", *_FIGURES)

@@ -192,29 +192,34 @@ SELECT array_to_string(s.sites, ',') AS sites, month_from, month_to, product_nam
 FROM choices s
 """
 
-_REPORTED = "site IN ('MLA', 'MLB') AND month BETWEEN '2023-04' AND '2023-11'"
-_TWO_SITES = "unnest(['MLA', 'MLB'])"
 
-FULL_REPORT = f"""
+def full_report(where: str = ON_SITES, sites: str = EACH_SITE, product: str = "true", card: str = "true") -> str:
+    """Every number on the report, for conditions on all marts, on products and on cards."""
+    return f"""
 SELECT 'kpis' AS panel, NULL::VARCHAR AS month, category, value
 FROM (
     UNPIVOT (
-        SELECT COLUMNS(*)::DOUBLE FROM ({_WITH_MARTS} SELECT {_headline(_REPORTED, _PRODUCT, _CARD)})
+        SELECT COLUMNS(*)::DOUBLE FROM ({_WITH_MARTS} SELECT {_headline(where, product, card)})
     ) ON COLUMNS(*) INTO NAME category VALUE value
 )
 UNION ALL
 SELECT 'series_first_vs_repeat', month, unnest(['first_proposals', 'repeat_proposals']),
        unnest([first_proposals, repeat_proposals])
-FROM ({_first_and_repeat(f"{_REPORTED} AND {_PRODUCT}")})
+FROM ({_first_and_repeat(f"{where} AND {product}")})
 UNION ALL
 SELECT 'series_issuance', *
-FROM {_by_site(MONTHLY_ISSUANCE, _ISSUED, "0", f"{_REPORTED} AND {_PRODUCT}", _TWO_SITES)}
+FROM {_by_site(MONTHLY_ISSUANCE, _ISSUED, "0", f"{where} AND {product}", sites)}
 UNION ALL
 SELECT 'series_volume', *
-FROM {_by_site(MONTHLY_VOLUME, _WHOLE_DOLLARS, "0", f"{_REPORTED} AND {_CARD}", _TWO_SITES)}
+FROM {_by_site(MONTHLY_VOLUME, _WHOLE_DOLLARS, "0", f"{where} AND {card}", sites)}
 UNION ALL
-SELECT 'series_early_spend', * FROM ({_by_product(f"{_REPORTED} AND {_PRODUCT}")})
+SELECT 'series_early_spend', * FROM ({_by_product(f"{where} AND {product}")})
 UNION ALL
 SELECT 'series_adoption', *
-FROM {_by_site(ADOPTION_RATE, "max(adoption_pct)", "NULL", _REPORTED, _TWO_SITES)}
+FROM {_by_site(ADOPTION_RATE, "max(adoption_pct)", "NULL", where, sites)}
 """
+
+
+FULL_REPORT = full_report(
+    "site IN ('MLA', 'MLB') AND month BETWEEN '2023-04' AND '2023-11'", "unnest(['MLA', 'MLB'])", _PRODUCT, _CARD
+)

@@ -1,6 +1,6 @@
 """What the export loader returns, stated in DuckDB SQL."""
 
-PURCHASE_EXPORT_LOAD = r"""
+EXACT_EXPORT_LINES = r"""
 WITH split AS (SELECT line_id, string_split(raw_line, '|') AS f FROM purchase_export),
 checked AS (
     SELECT line_id, f, CASE
@@ -16,6 +16,8 @@ checked AS (
     FROM split
 )
 SELECT line_id, reject_reason, v[1]::BIGINT AS account_id, v[2] AS site, v[3] AS card_type,
-       v[4] AS op_type, v[5] AS status, v[6]::DOUBLE AS amount_usd, v[7]::TIMESTAMP AS op_at
+       v[4] AS op_type, v[5] AS status, v[6]::DECIMAL(18, 4) AS amount_usd, v[7]::TIMESTAMP AS op_at
 FROM (SELECT *, CASE WHEN reject_reason IS NULL THEN [nullif(x, '') FOR x IN f] END AS v FROM checked)
 """
+
+PURCHASE_EXPORT_LOAD = f"SELECT * REPLACE (amount_usd::DOUBLE AS amount_usd) FROM ({EXACT_EXPORT_LINES})"

@@ -64,5 +64,10 @@ class Folder:
         if self.has(new_name) or not self._file_system.rename(self._child(name), self._child(new_name)):
             raise FileExistsError(f"{self.path}/{new_name} already exists")
 
+    def remove(self, name: str) -> None:
+        """Removes a child with all that it holds. Only for what the caller itself wrote in this run."""
+        if not self._file_system.delete(self._child(name), True) and self.has(name):
+            raise OSError(f"{self.path}/{name} could not be removed")
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -132,6 +132,10 @@ class Update:
         self.tables = {name: store.table(name) for name in store.table_names}
         self.properties: dict[str, Any] = {}
 
+    def read(self, name: str) -> DataFrame:
+        """A table with the update's writes so far."""
+        return self.tables[name].read()
+
     def overwrite(
         self,
         name: str,

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.functions.dates import dated_from, dated_in
+from cardscope.functions.dates import dated_from, dated_in, month_key, month_of
 from cardscope.functions.numbers import round_cents
 from cardscope.operators.filters import approved_purchases, is_approved, is_purchase, on_sites
+from cardscope.operators.grids import add_up
 from cardscope.periods import ReportWindow
 from cardscope.plans.marts import by_month
-from cardscope.storage.store import Store
+from cardscope.storage.store import Store, Update
 from cardscope.streaming.runner import LiveAggregate
 
 
@@ -20,8 +21,7 @@ class LiveVolume(LiveAggregate):
     INPUTS = ("purchases",)
 
     def __init__(self, store: Store, first_day: date) -> None:
-        super().__init__(store)
-        self.first_day = first_day
+        super().__init__(store, ReportWindow(first_day, date.max))
 
     def relevant(self, purchases: DataFrame) -> DataFrame:
         return by_month(
@@ -33,15 +33,20 @@ class LiveVolume(LiveAggregate):
             F.max("op_at").alias("last_op_at"),
         )
 
+    def view(self, tables: Store | Update) -> DataFrame:
+        return tables.read(self.TABLE).where(dated_from("last_op_at", self.window.start))
+
 
 class ApprovalMonitor(LiveAggregate):
     """Purchase attempts and approvals per site over sliding spans.
 
-    A span raises an `alert` when it has at least `min_attempts` and under half are approved.
+    A span raises an `alert` when it has at least `min_attempts` and under half are approved. Spans are
+    counted month by month, so that one on the window's edge holds only the attempts inside it.
     """
 
     INPUTS = ("purchases",)
-    TABLE = "spans"
+    TABLE = "span_months"
+    SPANS = "spans"
 
     def __init__(
         self,
@@ -51,19 +56,25 @@ class ApprovalMonitor(LiveAggregate):
         slide: str = "6 hours",
         min_attempts: int = 10,
     ) -> None:
-        super().__init__(store)
-        self.window = window
+        super().__init__(store, window)
         self.span = span
         self.slide = slide
         self.min_attempts = min_attempts
 
     def relevant(self, purchases: DataFrame) -> DataFrame:
-        attempts, approved = F.col("attempts"), F.col("approved")
-        alert = (attempts >= self.min_attempts) & (approved * 2 < attempts)
         return (
-            purchases.where(is_purchase() & on_sites() & dated_in("op_at", self.window))
-            .groupBy("site", F.window("op_at", self.span, self.slide))
+            purchases.where(is_purchase() & on_sites() & dated_in("op_at", self.kept))
+            .groupBy("site", F.window("op_at", self.span, self.slide), month_of("op_at").alias("month"))
             .agg(F.count("*").alias("attempts"), F.count_if(is_approved()).alias("approved"))
-            .select("site", F.col("window.start").alias("window_start"), attempts, approved)
-            .withColumn("alert", alert)
+            .withColumns({"month": month_key("month"), "window_start": F.col("window.start")})
+            .drop("window")
         )
+
+    def merge(self, update: Update, rows: DataFrame) -> None:
+        super().merge(update, rows)
+        update.overwrite(self.SPANS, self.view(update))
+
+    def view(self, tables: Store | Update) -> DataFrame:
+        attempts, approved = F.col("attempts"), F.col("approved")
+        spans = add_up(super().view(tables), ["site", "window_start"], ["attempts", "approved"])
+        return spans.withColumn("alert", (attempts >= self.min_attempts) & (approved * 2 < attempts))

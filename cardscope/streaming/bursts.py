@@ -12,6 +12,7 @@ from cardscope.operators.grids import stacked
 from cardscope.storage.store import Store, Update
 
 _BETWEEN_MONTHS = "between-months"
+_SUMS = ("attempts", "approved", "approved_usd")
 
 
 class PurchaseBursts(IncrementalJob):
@@ -22,6 +23,8 @@ class PurchaseBursts(IncrementalJob):
     logged, because a late row can turn short runs into a burst. A batch is fused with the logged
     slots close to it and with the bursts of its own months; no other month is rewritten.
 
+    Runs are fused day by day. Of an account's runs, only those near midnight ever share a task.
+
     Spark's session windows would either drop late rows or emit all sessions after every batch.
     """
 
@@ -75,33 +78,48 @@ class PurchaseBursts(IncrementalJob):
         return F.when(month_of(first) == month_of(last), month_key(first)).otherwise(_BETWEEN_MONTHS)
 
     def _fused(self, runs: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("account_id").orderBy("started_at")
+        """Fuses the runs that start on one day, then those that could reach another day's."""
+        day = F.to_date("started_at")
+        # One gap is for the run itself, and one for a slot that hangs over midnight.
+        first, last = self._widened(gaps=2)
+        is_inside_day = F.to_date(first) == F.to_date(last)
+        daily = self._fused_within(runs, day).where(~is_inside_day | (F.col("attempts") >= self.min_attempts))
+        return self._fused_within(daily, F.when(is_inside_day, day))
+
+    def _fused_within(self, runs: DataFrame, day: Column) -> DataFrame:
+        in_order = Window.partitionBy("account_id", "day").orderBy("started_at")
         _, open_until = self._widened(gaps=1)
         reached = F.max(open_until).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        marked = runs.withColumn("after_gap", F.col("started_at") > reached)
-        return _combined(marked.withColumn("run", F.count_if("after_gap").over(in_order)), "run")
+        dated = runs if "day" in runs.columns else runs.withColumn("day", day)
+        marked = dated.withColumn("after_gap", F.col("started_at") > reached)
+        return _combined(marked.withColumn("run", F.count_if("after_gap").over(in_order)), "day", "run")
 
 
 def _without_double_counts(new_slots: DataFrame, old_slots: DataFrame, bursts: DataFrame) -> DataFrame:
-    """All of the runs, but for the old slots that one of the bursts has counted already."""
+    """All of the runs with their `day`, but for the old slots that one of the bursts has counted already.
+
+    A burst that lasts into further days appears again at the start of each, without its sums.
+    """
+    days = bursts.withColumn("day", F.explode(F.sequence(F.to_date("started_at"), F.to_date("ended_at"))))
+    sums = {name: F.when(F.col("day") == F.to_date("started_at"), F.col(name)) for name in _SUMS}
+    resumed_at = F.greatest("started_at", F.col("day").cast("timestamp_ntz"))
     runs = stacked(
         new_slots,
         old_slots.withColumn("old_slot_at", F.col("started_at")),
-        bursts.withColumn("burst_until", F.col("ended_at")),
-    )
-    covered_until = F.max("burst_until").over(Window.partitionBy("account_id").orderBy("started_at"))
+        days.withColumns({**sums, "started_at": resumed_at, "burst_until": F.col("ended_at")}),
+    ).withColumn("day", F.to_date("started_at"))
+    covered_until = F.max("burst_until").over(Window.partitionBy("account_id", "day").orderBy("started_at"))
     is_counted = F.coalesce(F.col("old_slot_at") <= covered_until, F.lit(False))
     return runs.withColumn("is_counted", is_counted).where(~F.col("is_counted"))
 
 
-def _combined(runs: DataFrame, group: ColumnOrName) -> DataFrame:
-    sums = ("attempts", "approved", "approved_usd")
+def _combined(runs: DataFrame, *group: ColumnOrName) -> DataFrame:
     return (
-        runs.groupBy("account_id", group)
+        runs.groupBy("account_id", *group)
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
-            *[total(column).alias(column) for column in sums],
+            *[total(column).alias(column) for column in _SUMS],
         )
-        .select("account_id", "started_at", "ended_at", *sums)
+        .select("account_id", "started_at", "ended_at", *_SUMS)
     )

@@ -1,12 +1,14 @@
 """The streaming jobs by name, for starting them on live input."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql.streaming import StreamingQuery
 
 from cardscope.incremental.job import IncrementalJob
+from cardscope.jobs.rolling import LiveReport
 from cardscope.periods import ReportWindow
-from cardscope.sources.readers import Portfolio, read_stream
+from cardscope.sources.readers import BYTES_PER_BATCH, Portfolio, read_stream
 from cardscope.sources.schemas import SCHEMAS
 from cardscope.storage.store import Store
 from cardscope.streaming.aggregates import ApprovalMonitor, LiveVolume
@@ -15,20 +17,32 @@ from cardscope.streaming.ingest import DistinctOperations, ProposalIngest
 from cardscope.streaming.marts import LiveAccountSpend, LiveAdoption, LiveFirstVsRepeat, VolumeFromChanges
 from cardscope.streaming.runner import start
 
-LIVE_JOBS: dict[str, Callable[[Store, ReportWindow], IncrementalJob]] = {
+JobMaker = Callable[[Store, Callable[[], date]], IncrementalJob]
+
+
+def _windowed(job: Callable[[Store, ReportWindow], IncrementalJob]) -> JobMaker:
+    return lambda store, today: job(store, ReportWindow.trailing(today()))
+
+
+# Each takes the job's store and a function that tells the run date.
+LIVE_JOBS: dict[str, JobMaker] = {
     "proposal_ingest": lambda store, _: ProposalIngest(store),
     "purchase_dedup": lambda store, _: DistinctOperations(store),
     "purchase_bursts": lambda store, _: PurchaseBursts(store),
-    "monthly_volume": lambda store, window: LiveVolume(store, window.start),
-    "approval_windows": ApprovalMonitor,
-    "first_vs_repeat": LiveFirstVsRepeat,
-    "adoption_rate": LiveAdoption,
-    "early_spend": LiveAccountSpend,
-    "volume_from_changes": VolumeFromChanges,
+    "monthly_volume": _windowed(lambda store, window: LiveVolume(store, window.start)),
+    "approval_windows": _windowed(ApprovalMonitor),
+    "first_vs_repeat": _windowed(LiveFirstVsRepeat),
+    "adoption_rate": _windowed(LiveAdoption),
+    "early_spend": _windowed(LiveAccountSpend),
+    "volume_from_changes": _windowed(VolumeFromChanges),
+    "report": LiveReport,
 }
 
 
-def follow(job: IncrementalJob, portfolio: Portfolio, every: str | None = None) -> StreamingQuery:
+def follow(
+    job: IncrementalJob, portfolio: Portfolio, every: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+) -> StreamingQuery:
     """Starts a job on the files that arrive in the folders of the portfolio's sources."""
-    streams = [read_stream(portfolio.spark, portfolio.sources[table], SCHEMAS[table]) for table in job.INPUTS]
+    spark, sources = portfolio.spark, portfolio.sources
+    streams = [read_stream(spark, sources[table], SCHEMAS[table], bytes_per_batch) for table in job.INPUTS]
     return start(job, *streams, every=every)

@@ -6,21 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardscope.concurrency import side_by_side
-from cardscope.domain import HISTORY_START
+from cardscope.domain import HISTORY_START, SITES
 from cardscope.functions.columns import as_rows, not_null, total
 from cardscope.functions.dates import dated_from, dated_in, month_key, month_of
-from cardscope.incremental.job import IncrementalJob
-from cardscope.incremental.marts import (
-    MART,
-    VOLUME_TOTALS,
-    EarlySpendJob,
-    months_near,
-    stored_volume,
-    volume_changes,
-)
-from cardscope.incremental.merging import BatchKeys, RunningTotals, cached, log_replacements, touched_months
+from cardscope.incremental.job import RollingJob
+from cardscope.incremental.marts import VOLUME_COLUMNS, VOLUME_TOTALS, EarlySpendJob, months_near, volume_changes
+from cardscope.incremental.merging import BatchKeys, KeyedLog, RunningTotals, cached, log_replacements, touched_months
 from cardscope.operators.filters import is_approved, is_purchase, on_sites
-from cardscope.operators.grids import stacked
+from cardscope.operators.grids import add_up, stacked
 from cardscope.operators.history import CUSTOMER_KEY
 from cardscope.operators.spend import COHORT_KEY
 from cardscope.periods import ReportWindow, month_start
@@ -32,8 +25,8 @@ def _occupied_with_adoption(cells: DataFrame) -> DataFrame:
     return with_adoption(cells.where((F.col("issued") > 0) | (F.col("new_customers") > 0)))
 
 
-_PROPOSAL_TOTALS = RunningTotals(MART, COHORT_KEY, ("proposals", "first_proposals"), with_repeats)
-_ADOPTION_TOTALS = RunningTotals(MART, SITE_KEY, ("issued", "new_customers"), _occupied_with_adoption)
+_PROPOSAL_TOTALS = RunningTotals(COHORT_KEY, ("proposals", "first_proposals"), with_repeats)
+_ADOPTION_TOTALS = RunningTotals(SITE_KEY, ("issued", "new_customers"), _occupied_with_adoption)
 
 
 def _signed(replacements: DataFrame, *keys: str) -> DataFrame:
@@ -45,7 +38,7 @@ def _signed(replacements: DataFrame, *keys: str) -> DataFrame:
     return replacements.select(*keys, sides)
 
 
-class _FirstMonthJob(IncrementalJob):
+class _FirstMonthJob(RollingJob):
     """Follows the month in which each customer was first proposed, which can only move earlier."""
 
     FIRSTS = "first_months"
@@ -53,19 +46,16 @@ class _FirstMonthJob(IncrementalJob):
     def __init__(self, store: Store, window: ReportWindow, history_start: date = HISTORY_START) -> None:
         if window.start < history_start:
             raise ValueError(f"the window starts before the history does, on {history_start}")
-        super().__init__(store)
-        self.window = window
-        self.history = ReportWindow(history_start, window.end)
+        super().__init__(store, window)
+        self.history = self.kept.since(history_start)
 
     def _month(self) -> Column:
-        """The month of `created_at`. All times before the window count as the month before it."""
-        past = F.lit(month_start(self.window.start, -1))
-        in_window = dated_from("created_at", self.window.start)
-        return F.when(in_window, month_of("created_at")).otherwise(past).alias("month")
+        """The month of `created_at`. All times before the first kept month count as the month before it."""
+        past = F.lit(month_start(self.first_day, -1))
+        return F.when(dated_from("created_at", self.first_day), month_of("created_at")).otherwise(past).alias("month")
 
     def _reported(self, cells: DataFrame) -> DataFrame:
-        in_window = cells.where(dated_from("month", month_start(self.window.start)))
-        return in_window.withColumn("month", month_key("month"))
+        return cells.where(dated_from("month", self.first_day)).withColumn("month", month_key("month"))
 
 
 class LiveFirstVsRepeat(_FirstMonthJob):
@@ -78,7 +68,7 @@ class LiveFirstVsRepeat(_FirstMonthJob):
     INPUTS = ("proposals",)
 
     def relevant(self, proposals: DataFrame) -> DataFrame:
-        product = F.when(dated_from("created_at", self.window.start), F.col("product_id"))
+        product = F.when(dated_from("created_at", self.first_day), F.col("product_id"))
         counted = proposals.where(dated_in("created_at", self.history))
         return counted.select(*CUSTOMER_KEY, self._month(), product.alias("product_id"))
 
@@ -87,8 +77,8 @@ class LiveFirstVsRepeat(_FirstMonthJob):
         was_first, is_first = month == F.col("first_before"), month == F.col("first_now")
         gained = is_new & is_first & not_null(*CUSTOMER_KEY)
         lost = ~is_new & was_first & ~is_first
-        # One row is enough to remember that a customer dates from before the window.
-        is_news = dated_from(month, self.window.months[0]) | ~F.coalesce(was_first, F.lit(False))
+        # One row is enough to remember that a customer dates from before the kept months.
+        is_news = dated_from(month, self.first_day) | ~F.coalesce(was_first, F.lit(False))
 
         with (
             cached(rows.groupBy(*rows.columns).agg(F.count("*").alias("proposals"))) as arrived,
@@ -102,12 +92,15 @@ class LiveFirstVsRepeat(_FirstMonthJob):
             firsts = compared.where(gained & is_news).select(*arrived.columns)
             side_by_side(
                 self.store.spark,
-                lambda: _PROPOSAL_TOTALS.add(update, self._reported(changes)),
-                lambda: update.append(self.FIRSTS, firsts.hint("rebalance")),
+                lambda: _PROPOSAL_TOTALS.add(update, self.TABLE, self._reported(changes)),
+                lambda: KeyedLog(self.FIRSTS, CUSTOMER_KEY, self._still_first).append(update, firsts),
             )
 
-    def current(self) -> DataFrame:
-        return self.store.read(MART)
+    @staticmethod
+    def _still_first(log: DataFrame) -> DataFrame:
+        is_first = F.col("month") == F.min("month").over(Window.partitionBy(*CUSTOMER_KEY))
+        firsts = log.withColumn("is_first", is_first).where("is_first")
+        return add_up(firsts, [*CUSTOMER_KEY, "month", "product_id"], ["proposals"])
 
     def _beside_log(self, arrived: DataFrame) -> DataFrame:
         rows = arrived.withColumn("is_new", F.lit(True))
@@ -128,10 +121,12 @@ class LiveAdoption(_FirstMonthJob):
     """The adoption mart for the report's sites, from the proposal and account streams."""
 
     INPUTS = ("proposals", "accounts")
+    SITES = SITES
 
     def relevant(self, proposals: DataFrame, accounts: DataFrame) -> DataFrame:
-        proposed = proposals.where(on_sites() & dated_in("created_at", self.history))
-        issued = accounts.where(on_sites() & dated_in("created_at", self.window))
+        is_reported = F.lit(True) if self.SITES is None else on_sites(self.SITES)
+        proposed = proposals.where(is_reported & dated_in("created_at", self.history))
+        issued = accounts.where(is_reported & dated_in("created_at", self.kept))
         return stacked(
             proposed.select(*CUSTOMER_KEY, self._month(), F.lit(0).alias("issued")),
             issued.select("site", self._month(), F.lit(1).alias("issued")),
@@ -146,29 +141,22 @@ class LiveAdoption(_FirstMonthJob):
             rows.where(is_account).select(*SITE_KEY, "issued"),
             _signed(moves, "site").withColumnsRenamed({"state": "month", "sign": "new_customers"}),
         )
-        _ADOPTION_TOTALS.add(update, self._reported(changes))
+        _ADOPTION_TOTALS.add(update, self.TABLE, self._reported(changes))
 
-    def current(self) -> DataFrame:
-        return self.store.read(MART)
 
-
-class VolumeFromChanges(IncrementalJob):
+class VolumeFromChanges(RollingJob):
     """The volume mart from a change log: a newer change takes back what the last one added."""
 
     INPUTS = ("purchase_changes",)
     NEWEST = "newest_changes"
 
-    def __init__(self, store: Store, window: ReportWindow) -> None:
-        super().__init__(store)
-        self.window = window
-
     def relevant(self, changes: DataFrame) -> DataFrame:
         """Every change matters, as it can end a contribution; only those that count keep values."""
         counts = (
             (F.col("change_kind") != "delete")
             & is_purchase()
             & is_approved()
-            & dated_in("op_at", self.window)
+            & dated_in("op_at", self.kept)
         )
         counted = F.when(counts, F.struct("op_at", "site", "card_type", "amount_usd"))
         return changes.select("op_id", F.struct("change_id", counted.alias("counted")).alias("state"))
@@ -177,10 +165,10 @@ class VolumeFromChanges(IncrementalJob):
         with cached(rows.groupBy("op_id").agg(F.max("state").alias("state"))) as incoming:
             replacements = log_replacements(update, self.NEWEST, incoming, ["op_id"], F.max)
         signed = _signed(replacements).where(not_null("state.counted")).select("sign", "state.counted.*")
-        VOLUME_TOTALS.add(update, volume_changes(signed, F.col("sign")))
+        VOLUME_TOTALS.add(update, self.TABLE, volume_changes(signed, F.col("sign")))
 
-    def current(self) -> DataFrame:
-        return stored_volume(self.store)
+    def view(self, tables: Store | Update) -> DataFrame:
+        return super().view(tables).select(*VOLUME_COLUMNS)
 
 
 class LiveAccountSpend(EarlySpendJob):
@@ -205,8 +193,8 @@ class LiveAccountSpend(EarlySpendJob):
             restated = self._add_up(accounts, self.new_matches(flagged, arrived, months, new_spend))
             update.replace(stale, restated, partition_by=month_key("issue_date"))
 
-    def current(self) -> DataFrame:
-        return self.store.read(self.TABLE)
+    def view(self, tables: Store | Update) -> DataFrame:
+        return tables.read(self.TABLE).where(dated_in("issue_date", self.window))
 
     def _add_up(self, *parts: DataFrame) -> DataFrame:
         return (

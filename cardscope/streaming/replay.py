@@ -1,51 +1,49 @@
 """Replays stored tables as streams, to backfill a streaming job."""
 
-import math
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.sources.readers import Portfolio, Source, read_stream
+from cardscope.sources.readers import BYTES_PER_BATCH, Portfolio, Source, read_stream, scan
 from cardscope.sources.schemas import LOAD_TIME, SCHEMAS
+from cardscope.storage.folders import estimated_bytes, file_count
 from cardscope.storage.store import Store
 
 REPLAY_BATCHES = 3
+# A small table's batch may hold a little more than a third of it, as files seldom divide evenly.
+_SHARE_PER_BATCH = 0.4
 
 
-def replay(portfolio: Portfolio, table: str, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A table stored in files as a stream of about that many batches.
+def replay(portfolio: Portfolio, table: str, folder: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """A stored table as a stream: in batches of at most `bytes_per_batch`, and in about three if it is small.
 
-    A file is the smallest batch. So a table with fewer files is first copied into `folder`, cut by
-    arrival time; a resumed replay finds that copy again.
+    A file is the smallest batch. So a table of one or two files is first copied into `folder` with
+    its stored names and types, cut by arrival time; a resumed replay finds that copy again. Either
+    way, the stream is read as it is stored and only then cast to the declared schema.
     """
-    spark, source = portfolio.spark, portfolio.sources[table]
-    rows = portfolio.read_with_load_time(table)
-    files = len(rows.inputFiles())
-    copy = Store(spark, f"{folder}/{table}")
-    if files < batches and not copy.version:
+    spark, source, schema = portfolio.spark, portfolio.sources[table], SCHEMAS[table]
+    stored, copy = scan(spark, source, schema), Store(spark, f"{folder}/{table}")
+    if file_count(stored) < REPLAY_BATCHES and not copy.version:
         with copy.update() as update:
-            update.properties.update(_cut_by_arrival(rows, batches, f"{copy.path}/{uuid.uuid4().hex}"))
+            update.properties["path"] = f"{copy.path}/{uuid.uuid4().hex}"
+            _cut_by_arrival(stored, source, update.properties["path"])
     if copy.version:
-        source = Source(copy.properties["path"], options={"recursiveFileLookup": "true"})
-        files = copy.properties["files"]
-    return read_stream(spark, source, SCHEMAS[table], _files_per_batch(files, batches))
+        options = {"recursiveFileLookup": "true"}
+        source = replace(source, location=copy.properties["path"], format="parquet", options=options)
+        stored = scan(spark, source, schema)
+    return read_stream(spark, source, schema, min(bytes_per_batch, int(estimated_bytes(stored) * _SHARE_PER_BATCH) + 1))
 
 
-def _files_per_batch(files: int, batches: int) -> int:
-    """An even share of the files, rounded up unless that would leave none for the last batch."""
-    share = math.ceil(files / batches)
-    return share if share * (batches - 1) < files else max(share - 1, 1)
-
-
-def _cut_by_arrival(rows: DataFrame, parts: int, path: str) -> dict:
+def _cut_by_arrival(stored: DataFrame, source: Source, path: str) -> None:
     """Every task writes its rows as one file per part, so the copy needs no shuffle."""
-    day = F.unix_date(F.to_date(LOAD_TIME if LOAD_TIME in rows.columns else "sent_at"))
-    [cuts] = rows.agg(F.percentile_approx(day, [n / parts for n in range(1, parts)], 100)).first()
+    times = [name for name in map(source.stored_name, (LOAD_TIME, "sent_at")) if name in stored.columns]
+    order = F.unix_date(F.col(f"`{times[0]}`").try_cast("date")) if times else F.hash("*")
+    shares = [part / REPLAY_BATCHES for part in range(1, REPLAY_BATCHES)]
+    [cuts] = stored.agg(F.percentile_approx(order, shares, 100)).first()
     if cuts:
-        part = sum(F.when(day > cut, 1).otherwise(0) for cut in cuts)
-        rows.withColumn("part", part).write.partitionBy("part").parquet(path)
+        part = sum(F.when(order > cut, 1).otherwise(0) for cut in cuts)
+        stored.withColumn("replay_part", part).write.partitionBy("replay_part").parquet(path)
     else:
-        rows.write.parquet(path)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return {"path": path, "files": len(written.inputFiles())}
+        stored.write.parquet(path)

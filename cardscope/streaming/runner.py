@@ -1,36 +1,28 @@
 """Feeds incremental jobs from streams."""
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cardscope.incremental.job import IncrementalJob
+from cardscope.incremental.job import IncrementalJob, RollingJob
 from cardscope.session import SHUFFLE_PARTITIONS
 from cardscope.storage.folders import Folder
 from cardscope.storage.store import Batch, Update
 
 _STREAM = "stream"
 _STATE_PARTITIONS = 4
-_starting = threading.Lock()
 
 
-class LiveAggregate(IncrementalJob):
+class LiveAggregate(RollingJob):
     """A job whose `relevant` step is a streaming aggregation with a small result.
 
     Spark keeps the running figures in its state store and hands over all of them after each batch.
     """
 
-    TABLE = "mart"
-
     def merge(self, update: Update, rows: DataFrame) -> None:
         update.overwrite(self.TABLE, rows)
 
-    def current(self) -> DataFrame:
-        return self.store.read(self.TABLE)
-
     def apply(self, batch: Batch, *tables: DataFrame) -> None:
         raise TypeError(f"{type(self).__name__} keeps its state in a stream; use start()")
 
@@ -54,31 +46,33 @@ def start(job: IncrementalJob, *streams: DataFrame, every: str | None = None) ->
         raise FileNotFoundError(f"{store.path} has lost its stream checkpoint; use a new folder")
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    relevant = job.relevant(*streams)
-    writer = (
-        relevant.writeStream.trigger(**trigger)
+    relevant, is_aggregate = job.relevant(*streams), isinstance(job, LiveAggregate)
+    return (
+        (_with_few_partitions(relevant) if is_aggregate else relevant)
+        .writeStream.trigger(**trigger)
+        .outputMode("complete" if is_aggregate else "append")
         .option("checkpointLocation", f"{store.path}/{_STREAM}")
         .foreachBatch(lambda rows, number: job.apply_relevant(Batch(_STREAM, number), rows))
+        .start()
     )
-    if not isinstance(job, LiveAggregate):
-        return writer.start()
-    with _few_partitions(relevant.sparkSession):
-        return writer.outputMode("complete").start()
 
 
-@contextmanager
-def _few_partitions(spark: SparkSession) -> Iterator[None]:
+def _with_few_partitions(stream: DataFrame) -> DataFrame:
     """Keeps a small state from being cut into as many pieces as a large shuffle needs.
 
-    A stream copies the session's settings when it starts, and offers no option of its own.
+    A stream takes that number from its session, so it is moved into a session of its own.
     """
-    with _starting:
-        usual = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, min(int(usual), _STATE_PARTITIONS))
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set(SHUFFLE_PARTITIONS, min(int(spark.conf.get(SHUFFLE_PARTITIONS)), _STATE_PARTITIONS))
+    stream.createGlobalTempView(view)
+    try:
+        return own.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def catch_up(job: IncrementalJob, *streams: DataFrame) -> DataFrame:

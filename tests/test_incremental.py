@@ -1,21 +1,34 @@
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from cardscope import Batch, Portfolio, Store
+from cardscope import Batch, Portfolio, ReportWindow, Source, Store
 from cardscope.functions.numbers import with_doubles
 from cardscope.incremental import job as job_module
 from cardscope.incremental import merging, sql
 from cardscope.incremental.current_rows import CurrentAccounts, CurrentOperations, FirstSeenHistory
 from cardscope.incremental.marts import MART, EarlySpendMart, VolumeMart
 from cardscope.incremental.queries import LOAD_CUTS, volume_incremental
-from cardscope.operators.sql import FIRST_SEEN
+from cardscope.operators.sql import FIRST_SEEN, for_window
 from cardscope.plans.sql import EARLY_SPEND, MONTHLY_VOLUME
 from cardscope.sources.validation import QUARANTINE
 from cardscope.storage.folders import Folder
 from tests.odd_tables import odd_tables
-from tests.support import WINDOW, assert_matches_sql, assert_same_rows, frame, literal_frame, on, rows_of, write_tables
+from tests.support import (
+    WINDOW,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    literal_frame,
+    on,
+    plan_of,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 JOBS = {
     "operations": (CurrentOperations, ["purchase_changes"], sql.PURCHASE_CHANGES_MERGE),
@@ -76,11 +89,79 @@ def test_rerun_merges_only_what_was_loaded_since(spark, odd_dir, tmp_path):
     assert Store(spark, tmp_path / "out").version == 4
 
 
-def test_store_cannot_be_continued_with_another_window(spark, store):
+@pytest.mark.parametrize("name", JOBS)
+def test_missing_and_far_future_load_times_hide_no_row(spark, tmp_path, name):
+    make_job, table_names, expected = JOBS[name]
+
+    def loads(count: int) -> str:
+        """The first loads of a growing source; each has undated and far-future rows, some of them copies."""
+        tables = {table: [] for table in table_names}
+        for table, rows in tables.items():
+            for load, day in enumerate(("2024-02-01", "2024-03-02")[:count]):
+                times = [at(day), None, at("2099-12-31")]
+                own = odd_tables()[table][:300] + odd_tables()[table][load::2]
+                rows += [row | {"loaded_at": times[n % 3]} for n, row in enumerate(own)]
+        return write_tables(tmp_path / str(count), tables)
+
+    job = make_job(Store(spark, tmp_path / "out"))
+    job.follow_loads(Portfolio.in_folder(spark, loads(1)), before=on("2024-03-01"), and_later=True)
+    job.follow_loads(Portfolio.in_folder(spark, everything := loads(2)), before=on("2024-04-01"))
+    assert_matches_sql(with_doubles(job.current()), everything, expected)
+
+
+def test_closed_loads_are_skipped_in_every_scan(spark, store, tmp_path, monkeypatch):
+    rows = frame(spark, "purchases", "\n".join(f"1,,,purchase,approved,1,2023-05-01,{t}" for t in ("", "2024-01-05", "2024-02-05")))
+    rows.withColumn("load", F.to_date("loaded_at")).write.partitionBy("load").parquet(f"{tmp_path}/in")
+    portfolio, job = Portfolio(spark, {"purchases": Source(f"{tmp_path}/in", load_partition="load")}), VolumeMart(store, WINDOW)
+    job.follow_loads(portfolio, before=on("2024-02-01"))
+
+    plans, relevant = [], VolumeMart.relevant
+    monkeypatch.setattr(VolumeMart, "relevant", lambda self, table: plans.append(plan_of(table)) or relevant(self, table))
+    for file in (tmp_path / "in/load=2024-01-05").glob("*.parquet"):
+        file.write_text("corrupted on purpose, so that reading it again would fail")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        job.follow_loads(portfolio, before=on("2024-02-03"), and_later=True)
+    assert plans and all(re.search(r"PushedFilters: .*GreaterThanOrEqual\(loaded_at,2024-02-0", plan) for plan in plans)
+    assert rows_of(job.current().select("transactions")) == [(3,)]
+
+
+@pytest.mark.parametrize(("kind", "name"), [(VolumeMart, "volume"), (EarlySpendMart, "early spend")])
+def test_window_moves_on_without_a_backfill(spark, odd_dir, store, kind, name):
+    portfolio = Portfolio.in_folder(spark, odd_dir)
+    kind(store, WINDOW).follow_loads(portfolio, before=on("2024-03-15"))
+    later = kind(store, ReportWindow.trailing(on("2024-04-15")))
+    later.follow_loads(portfolio)
+    assert_matches_sql(with_doubles(later.current()), odd_dir, for_window(JOBS[name][2], "2023-04-01", "2024-03-31"))
+
+
+def test_store_refuses_months_it_never_kept_and_loads_it_cannot_tell_apart(spark, store):
     nothing = frame(spark, "purchases", [])
     VolumeMart(store, WINDOW).apply(Batch("first"), nothing)
-    with pytest.raises(ValueError, match="2023-03-01 to 2024-02-29"):
-        VolumeMart(store, WINDOW.widened(after=31)).apply(Batch("second"), nothing)
+    with pytest.raises(ValueError, match="2023-03-01"):
+        VolumeMart(store, WINDOW.widened(before=28)).apply(Batch("second"), nothing)
+    with pytest.raises(ValueError, match="which loads"):
+        VolumeMart(store, WINDOW).apply_new_loads(nothing)
+
+
+def test_small_upsert_keeps_all_files_and_a_long_tail_is_folded(spark, store, monkeypatch):
+    def load(name: str, step: int) -> None:
+        values = ["id AS account_id", "md5(string(id)) AS site", f"{len(name)}L AS product_id"]
+        times = [f"timestamp_ntz'2024-01-0{len(name)}' AS {column}" for column in ("created_at", "loaded_at")]
+        job.apply(Batch(name), spark.range(0, 40_000, step).selectExpr(*values, *times))
+
+    monkeypatch.setattr(merging, "FOLD_BYTES", 0)
+    job = CurrentAccounts(store)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        load("a", step=1)
+    base = set(store.table(job.TABLE).pieces)
+    load("bb", step=200)
+    assert len(base) == 8 and base < set(store.table(job.TABLE).pieces)
+    assert_same_rows(job.current().groupBy("product_id", "source_rows").count(), [(1, 1, 39_800), (2, 2, 200)])
+
+    load("ccc", step=2)
+    assert store.read(job.TABLE).count() == 40_000
+    folded = [(1, 1, 20_000), (3, 2, 19_800), (3, 3, 200)]
+    assert_same_rows(job.current().groupBy("product_id", "source_rows").count(), folded)
 
 
 def test_only_a_newer_change_revives_a_deleted_operation(spark, store):
@@ -90,7 +171,7 @@ def test_only_a_newer_change_revives_a_deleted_operation(spark, store):
     assert rows_of(job.current().select("op_id", "change_id", "account_id")) == [(2, 7, 20)]
 
 
-def test_upsert_rewrites_only_the_files_of_its_keys(spark, store):
+def test_upsert_leaves_earlier_files_and_quarantines_rows_without_an_id(spark, store):
     job = CurrentAccounts(store)
     job.apply(Batch("first"), frame(spark, "accounts", "1,MLA,8,,2024-01-01\n,MLA,8"))
     untouched = set(store.table(job.TABLE).pieces)

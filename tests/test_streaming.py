@@ -1,12 +1,18 @@
 import json
+import random
+from datetime import timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from cardscope import Batch, Portfolio, Source, Store
+from cardscope import Batch, Portfolio, ReportWindow, Source, Store
 from cardscope.cli import main
 from cardscope.functions.numbers import with_doubles
+from cardscope.incremental import merging
+from cardscope.operators.sql import for_window
 from cardscope.sources.readers import read_stream
 from cardscope.sources.schemas import SCHEMAS
 from cardscope.sources.validation import QUARANTINE
@@ -15,10 +21,21 @@ from cardscope.streaming.aggregates import ApprovalMonitor, LiveVolume
 from cardscope.streaming.bursts import PurchaseBursts
 from cardscope.streaming.ingest import DistinctOperations, ProposalIngest
 from cardscope.streaming.marts import LiveAccountSpend, LiveAdoption, LiveFirstVsRepeat, VolumeFromChanges
-from cardscope.streaming.replay import REPLAY_BATCHES
+from cardscope.streaming.replay import REPLAY_BATCHES, replay
 from cardscope.streaming.runner import catch_up
 from tests.odd_tables import odd_tables
-from tests.support import WINDOW, arrow_table, assert_matches_sql, assert_same_rows, at, frame, rows_of, settings
+from tests.support import (
+    WINDOW,
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    frame,
+    on,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 JOBS = [
     (ProposalIngest, [], sql.STREAM_PROPOSAL_INGEST),
@@ -57,6 +74,10 @@ def test_stream_resumes_without_losing_or_repeating_a_row(spark, odd_dir, tmp_pa
         run(Stopping)
     deliver(1)
     assert_matches_sql(with_doubles(run(kind)), odd_dir, expected)
+    if options == [WINDOW]:
+        next_month = kind(Store(spark, tmp_path / "out"), ReportWindow.trailing(on("2024-04-15")))
+        next_month.check_settings()
+        assert_matches_sql(with_doubles(next_month.current()), odd_dir, for_window(expected, "2023-04-01", "2024-03-31"))
 
 
 def test_command_line_follows_a_folder_of_json_files(spark, tmp_path):
@@ -86,11 +107,12 @@ def test_replay_takes_several_batches_and_a_rerun_adds_none(spark, odd_dir, tmp_
         assert Store(spark, tmp_path).version == REPLAY_BATCHES
 
 
-def test_small_state_takes_few_partitions_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
-    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+def test_small_state_takes_few_partitions_and_never_touches_the_session(spark, odd_dir, tmp_path, monkeypatch):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}), monkeypatch.context() as patch:
+        patch.setattr(spark.conf, "set", lambda *_: pytest.fail("the caller's session was changed"))
         result = queries.stream_approval_windows(spark, odd_dir, out_dir=tmp_path)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
-    assert len(result.inputFiles()) <= 4
+    assert len(result.inputFiles()) <= 4 and len(list((tmp_path / "stream/state/0").glob("[0-9]*"))) == 4
 
 
 def test_table_of_many_files_is_replayed_without_a_copy(spark, odd_dir, tmp_path):
@@ -101,6 +123,56 @@ def test_table_of_many_files_is_replayed_without_a_copy(spark, odd_dir, tmp_path
     assert not (tmp_path / "out/replay").exists()
 
 
+@pytest.mark.parametrize("files", [1, 2, 3, 30])
+def test_stored_types_are_cast_however_many_files_there_are(spark, tmp_path, files):
+    """The amounts are doubles, the ids are narrow, the times are text, and there is no load time."""
+    same = {"site": "MLB", "card_type": "chip", "op_type": "purchase", "status": "approved", "op_at": "2023-05-01 10:00:00"}
+    rows = pa.Table.from_pylist([{**same, "amount_usd": 1.5}] * 30).append_column("account_id", pa.array(range(30), pa.int32()))
+    (tmp_path / "purchases.parquet").mkdir()
+    for number in range(files):
+        pq.write_table(rows[number::files], tmp_path / f"purchases.parquet/{number}.parquet")
+    result = queries.stream_monthly_volume(spark, str(tmp_path), out_dir=tmp_path / "out")
+    assert rows_of(result) == [("2023-05", "MLB", "chip", 45, 30, at("2023-05-01 10:00"))]
+    assert Store(spark, tmp_path / "out").version >= REPLAY_BATCHES
+
+
+def test_batches_grow_in_number_and_not_in_size(spark, tmp_path):
+    (tmp_path / "purchases.parquet").mkdir()
+    for number in range(12):
+        pq.write_table(arrow_table("purchases", "1"), file := tmp_path / f"purchases.parquet/{number}.parquet")
+    stream, sizes = replay(Portfolio.in_folder(spark, tmp_path), "purchases", tmp_path, 2 * file.stat().st_size), []
+    writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/checkpoint")
+    writer.foreachBatch(lambda rows, _: sizes.append(rows.count())).start().awaitTermination()
+    assert sizes == [2] * 6
+
+
+@pytest.mark.parametrize("case", [JOBS[5], JOBS[6], JOBS[8]], ids=lambda case: case[0].__name__)
+def test_folded_log_holds_only_live_entries_and_gives_the_same_mart(spark, odd_dir, store, monkeypatch, case):
+    monkeypatch.setattr(merging, "FOLD_BYTES", 0)
+    monkeypatch.setattr(merging, "FOLD_SHARE", 0)
+    kind, options, expected = case
+    job, tables = kind(store, *options), list(map(Portfolio.in_folder(spark, odd_dir).read, kind.INPUTS))
+    for part in range(3):
+        job.apply(Batch("test", part), *[table.where(F.pmod(F.hash("*"), F.lit(3)) == part) for table in tables])
+    assert_matches_sql(with_doubles(job.current()), odd_dir, expected)
+    [log] = [store.read(name) for name in store.table_names if name != job.TABLE]
+    keys = [column for column in log.columns if column in ("op_id", "customer_id", "site")]
+    assert log.drop("product_id", "proposals").distinct().count() == log.select(keys).distinct().count()
+
+
+def test_bursts_that_last_for_days_are_stitched_whatever_the_arrival_order(store, tmp_path):
+    make, start = random.Random(3), at("2023-05-29 22:00")
+    minutes = [*range(0, 4000, 5), *(make.randrange(4020, 9000) for _ in range(500))]
+    late = [make.randrange(9000) for _ in range(200)]
+    rows = [
+        {"account_id": 1, "op_type": "purchase", "status": "approved", "amount_usd": 1, "op_at": start + timedelta(minutes=m)}
+        for m in make.sample(minutes, len(minutes)) + late
+    ]
+    job = PurchaseBursts(store)
+    feed(job, "purchases", rows[:700], rows[700:1300], rows[1300:1400], rows[1400:])
+    assert_matches_sql(with_doubles(job.current()), write_tables(tmp_path, {"purchases": rows}), sql.STREAM_PURCHASE_BURSTS)
+
+
 def feed(job, table: str, *batches: str) -> list[list[tuple]]:
     """The job's result after each of the batches."""
     results = []
