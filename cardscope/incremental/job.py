@@ -112,9 +112,10 @@ class IncrementalJob(ABC):
             still_open = update.overwrite(OPEN_ROWS, open_rows).read()
             # Loads that no earlier call has looked at need no comparison, and so no shuffle.
             if was_ahead:
-                self.merge(update, newly_closed.union(still_open).exceptAll(known))
+                unseen = newly_closed.union(still_open).exceptAll(known)
             else:
-                self.merge(update, newly_closed.union(still_open.exceptAll(known) if self.store.version else still_open))
+                unseen = newly_closed.union(still_open.exceptAll(known) if self.store.version else still_open)
+            self.merge(update, unseen)
             update.properties.update(closed_on=closing and closing.isoformat(), reads_ahead=is_ahead)
 
     def check_settings(self) -> None:

@@ -149,7 +149,8 @@ class KeyedLog:
         return rows.repartitionByRange(*self.keys).sortWithinPartitions(*self.keys)
 
     def _note_base(self, update: Update, base: Table) -> Table:
-        update.properties[self._property] = {"base": _write_id(base.pieces[0]), "base_bytes": _size(base), "tail_bytes": 0}
+        sizes = {"base": _write_id(base.pieces[0]), "base_bytes": _size(base), "tail_bytes": 0}
+        update.properties[self._property] = sizes
         return base
 
 

@@ -38,13 +38,17 @@ def unite_feeds(portfolio: Portfolio, store: Store) -> Portfolio:
     counts the rows of each origin by outcome. All four tables are replaced in one step, and only
     if the counts add up, so a rerun stores each row once.
     """
-    checks = (_checked_messages, _checked_lines, _final_operations)
-    steps = [partial(materialize, check(portfolio.read(feed)), feed) for check, feed in zip(checks, _FEEDS, strict=True)]
+    checks = {_MESSAGES: _checked_messages, _LINES: _checked_lines, _CHANGES: _final_operations}
+    steps = [partial(materialize, check(portfolio.read(feed)), feed) for feed, check in checks.items()]
     messages, lines, operations = side_by_side(store.spark, *steps)
     is_deleted = F.col("change_kind") == "delete"
 
     proposals = {"proposals": portfolio.proposals, _MESSAGES: messages.where(is_accepted())}
-    purchases = {"purchases": portfolio.purchases, _LINES: lines.where(is_accepted()), _CHANGES: operations.where(~is_deleted)}
+    purchases = {
+        "purchases": portfolio.purchases,
+        _LINES: lines.where(is_accepted()),
+        _CHANGES: operations.where(~is_deleted),
+    }
     rejected = {_MESSAGES: messages.where(~is_accepted()), _LINES: lines.where(~is_accepted())}
     tables = {
         "proposals": _with_origin(proposals, *PROPOSAL_COLUMNS),
@@ -104,8 +108,9 @@ def _account_for(portfolio: Portfolio, update: Update, dropped: list[DataFrame])
         _tally(update.read(QUARANTINE), rejected=one),
         *dropped,
     )
+    accounting = update.overwrite(ACCOUNTING, add_up(tallies, ["origin", "outcome"], ["rows"])).read()
     balance = Counter()
-    for origin, outcome, rows in update.overwrite(ACCOUNTING, add_up(tallies, ["origin", "outcome"], ["rows"])).read().collect():
+    for origin, outcome, rows in accounting.collect():
         balance[origin] += rows if outcome == "received" else -rows
     if unexplained := {origin: rows for origin, rows in balance.items() if rows}:
         raise UnaccountedRowsError(f"rows received less rows accounted for: {unexplained}")

@@ -5,20 +5,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.storage.folders import estimated_bytes
-
-# The filter has about a bit per stored byte of its keys, within 512 KiB and 32 MiB.
-_MIN_WORDS, _MAX_WORDS = 1 << 16, 1 << 22
+# The filter never takes more than 32 MiB.
+_MAX_WORDS = 1 << 22
+_KEYS_PER_WORD = 2
 _WORDS_PER_PAGE = 4096
 _BITS_PER_KEY = 3
 
 
-def may_contain(keys: DataFrame, *values: Column) -> Column:
+def may_contain(keys: DataFrame, *values: Column, expected_keys: int) -> Column:
     """True for every row whose values are a row of `keys`, and for a few others.
 
-    The values must have the keys' types. Too many keys only make the filter pass more rows.
+    The values must have the keys' types. More keys than expected, or than fit, only make the filter pass more rows.
     """
-    words = min(max(estimated_bytes(keys) // 64, _MIN_WORDS), _MAX_WORDS)
+    words = min(max(expected_keys // _KEYS_PER_WORD, _WORDS_PER_PAGE), _MAX_WORDS)
 
     def place(*columns: Column | str) -> tuple[Column, Column]:
         """The word in which a key lies, and its bits there."""

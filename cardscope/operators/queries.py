@@ -21,7 +21,8 @@ def trailing_months(spark: SparkSession, data: Data, run_date: date = DEFAULT_RU
 
 def first_seen(spark: SparkSession, data: Data) -> DataFrame:
     """When each customer first got a proposal on each site."""
-    return history.first_seen(Portfolio.of(spark, data).within(proposals=ReportWindow(HISTORY_START, date.max)).proposals)
+    portfolio = Portfolio.of(spark, data).within(proposals=ReportWindow(HISTORY_START, date.max))
+    return history.first_seen(portfolio.proposals)
 
 
 def first_month_tags(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:

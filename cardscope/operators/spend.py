@@ -20,6 +20,7 @@ from cardscope.storage.folders import estimated_bytes
 
 COHORT_KEY = ("month", "site", "product_id")
 PREFILTER_BYTES = 64 * 1024**2
+_BYTES_PER_ACCOUNT = 10
 
 
 def daily_issues(
@@ -83,7 +84,8 @@ def _may_follow_an_issue(accounts: DataFrame, window: ReportWindow, days: int) -
     """Whether a purchase may lie in one of the two blocks of days that follow an issue of its account."""
     blocks = F.sequence(day_block("created_at", days + 1), day_block(F.date_add("created_at", days), days + 1))
     reached = accounts.where(dated_in("created_at", window)).select(F.col("account_id").cast("long"), F.explode(blocks))
-    return may_contain(reached, F.col("account_id").cast("long"), day_block("op_at", days + 1))
+    purchase_key = F.col("account_id").cast("long"), day_block("op_at", days + 1)
+    return may_contain(reached, *purchase_key, expected_keys=estimated_bytes(accounts) // _BYTES_PER_ACCOUNT)
 
 
 def account_spend(

@@ -1,11 +1,13 @@
 """Folds the small pieces that frequent appends leave behind into larger ones."""
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 from cardscope.storage.folders import Folder
 from cardscope.storage.store import Store, partition_of
 
 SMALL_PIECE_BYTES = 32 * 1024**2
+_SIZE_REQUESTS = 16
 
 
 def compact(store: Store, min_pieces: int = 8, small_bytes: int = SMALL_PIECE_BYTES) -> None:
@@ -17,9 +19,10 @@ def compact(store: Store, min_pieces: int = 8, small_bytes: int = SMALL_PIECE_BY
     for name in store.table_names:
         table, folder = store.table(name), Folder(store.spark, f"{store.path}/{name}")
         small = defaultdict(list)
-        for piece in table.pieces:
-            if folder.size_of(piece) < small_bytes:
-                small[partition_of(piece)].append(piece)
+        with ThreadPoolExecutor(_SIZE_REQUESTS) as pool:
+            for piece, size in zip(table.pieces, pool.map(folder.size_of, table.pieces), strict=True):
+                if size < small_bytes:
+                    small[partition_of(piece)].append(piece)
         crowded = [pieces for pieces in small.values() if len(pieces) >= min_pieces]
         if not crowded:
             continue

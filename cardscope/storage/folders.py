@@ -32,7 +32,10 @@ class Folder:
         path = self._hadoop_path(self.path)
         if not self._file_system.exists(path):
             return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(path))
+        # The paths leave the JVM as one text, where asking for each would take three calls per file.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(path))
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (child.rpartition("/")[2] for child in listing.split("\0") if child)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def has(self, name: str) -> bool:

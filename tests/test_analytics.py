@@ -119,8 +119,12 @@ def test_refund_finds_the_latest_purchase_of_its_amount_within_reach(spark):
 
 
 def test_slow_refunds_are_matched_and_the_unmatched_tell_why(spark):
-    refunds = [(account, amount, "2023-05-10", "refund") for account, amount in ((1, 5), (1, 6), ("", 5), ("", 5), (1, ""))]
-    matches = related_charges.refund_matches(bought(spark, (1, 5, "2020-05-10"), ("", 5, "2023-05-01"), *refunds), WINDOW)
+    refunds = [
+        (account, amount, "2023-05-10", "refund") for account, amount in ((1, 5), (1, 6), ("", 5), ("", 5), (1, ""))
+    ]
+    matches = related_charges.refund_matches(
+        bought(spark, (1, 5, "2020-05-10"), ("", 5, "2023-05-01"), *refunds), WINDOW
+    )
     assert_same_rows(
         matches.select("refunds", "days_to_refund", "unmatched_reason"),
         [(1, 1095, None), (1, None, "no_purchase"), (2, None, "no_account"), (1, None, "no_amount")],

@@ -110,13 +110,21 @@ def test_missing_and_far_future_load_times_hide_no_row(spark, tmp_path, name):
 
 
 def test_closed_loads_are_skipped_in_every_scan(spark, store, tmp_path, monkeypatch):
-    rows = frame(spark, "purchases", "\n".join(f"1,,,purchase,approved,1,2023-05-01,{t}" for t in ("", "2024-01-05", "2024-02-05")))
+    rows = frame(
+        spark, "purchases", "\n".join(
+            f"1,,,purchase,approved,1,2023-05-01,{t}" for t in ("", "2024-01-05", "2024-02-05")
+        )
+    )
     rows.withColumn("load", F.to_date("loaded_at")).write.partitionBy("load").parquet(f"{tmp_path}/in")
-    portfolio, job = Portfolio(spark, {"purchases": Source(f"{tmp_path}/in", load_partition="load")}), VolumeMart(store, WINDOW)
+    portfolio, job = Portfolio(
+        spark, {"purchases": Source(f"{tmp_path}/in", load_partition="load")}
+    ), VolumeMart(store, WINDOW)
     job.follow_loads(portfolio, before=on("2024-02-01"))
 
     plans, relevant = [], VolumeMart.relevant
-    monkeypatch.setattr(VolumeMart, "relevant", lambda self, table: plans.append(plan_of(table)) or relevant(self, table))
+    monkeypatch.setattr(
+        VolumeMart, "relevant", lambda self, table: plans.append(plan_of(table)) or relevant(self, table)
+    )
     for file in (tmp_path / "in/load=2024-01-05").glob("*.parquet"):
         file.write_text("corrupted on purpose, so that reading it again would fail")
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):

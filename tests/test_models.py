@@ -164,7 +164,9 @@ def test_reloaded_outlier_keeps_its_score_and_rare_values_never_pass_for_each_ot
 def test_daily_forecast_learns_the_yearly_season_from_earlier_years(spark):
     days = [at("2020-01-01") + timedelta(days=n) for n in range((at("2024-03-01") - at("2020-01-01")).days)]
     bought = {"site": "MLB", "op_type": "purchase", "status": "approved"}
-    purchases = frame(spark, "purchases", [bought | {"op_at": day} for day in days for _ in range(15 if day.month == 3 else 10)])
+    purchases = frame(
+        spark, "purchases", [bought | {"op_at": day} for day in days for _ in range(15 if day.month == 3 else 10)]
+    )
     forecasts = transaction_forecast(purchases, WINDOW.end).where("site = 'MLB'").collect()
     assert [row.forecast for row in forecasts] == pytest.approx([15] * 28, abs=0.6)
 

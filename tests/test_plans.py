@@ -50,7 +50,7 @@ def test_early_spend_reads_purchases_only_until_thirty_days_after_the_window(mar
 
 
 def test_membership_filter_passes_all_members_and_few_others(spark):
-    passed = spark.range(200_000).where(may_contain(spark.range(0, 200_000, 4), F.col("id")))
+    passed = spark.range(200_000).where(may_contain(spark.range(0, 200_000, 4), F.col("id"), expected_keys=50_000))
     members, others = passed.agg(F.count_if(F.col("id") % 4 == 0), F.count_if(F.col("id") % 4 > 0)).first()
     assert members == 50_000 and others < 500
 

@@ -151,7 +151,9 @@ def test_bad_messages_get_the_first_reason_that_applies(spark):
 
 def test_message_beyond_the_parsers_limits_is_quarantined_and_not_lost(spark):
     # Made-up messages whose ignored member is absurdly deep or long.
-    members = {"[" * 900 + "]" * 900: None, "1" * 900: None, "[" * 1200 + "]" * 1200: "malformed", "1" * 1500: "malformed"}
+    members = {
+        "[" * 900 + "]" * 900: None, "1" * 900: None, "[" * 1200 + "]" * 1200: "malformed", "1" * 1500: "malformed"
+    }
     expected = {f'{{"site": "MLB", "ignored": {member}}}': reason for member, reason in members.items()}
     assert dict(rows_of(parsed(spark, expected).select("payload", "reject_reason"))) == expected
 

@@ -77,7 +77,9 @@ def test_stream_resumes_without_losing_or_repeating_a_row(spark, odd_dir, tmp_pa
     if options == [WINDOW]:
         next_month = kind(Store(spark, tmp_path / "out"), ReportWindow.trailing(on("2024-04-15")))
         next_month.check_settings()
-        assert_matches_sql(with_doubles(next_month.current()), odd_dir, for_window(expected, "2023-04-01", "2024-03-31"))
+        assert_matches_sql(
+            with_doubles(next_month.current()), odd_dir, for_window(expected, "2023-04-01", "2024-03-31")
+        )
 
 
 def test_command_line_follows_a_folder_of_json_files(spark, tmp_path):
@@ -126,8 +128,12 @@ def test_table_of_many_files_is_replayed_without_a_copy(spark, odd_dir, tmp_path
 @pytest.mark.parametrize("files", [1, 2, 3, 30])
 def test_stored_types_are_cast_however_many_files_there_are(spark, tmp_path, files):
     """The amounts are doubles, the ids are narrow, the times are text, and there is no load time."""
-    same = {"site": "MLB", "card_type": "chip", "op_type": "purchase", "status": "approved", "op_at": "2023-05-01 10:00:00"}
-    rows = pa.Table.from_pylist([{**same, "amount_usd": 1.5}] * 30).append_column("account_id", pa.array(range(30), pa.int32()))
+    same = {
+        "site": "MLB", "card_type": "chip", "op_type": "purchase", "status": "approved", "op_at": "2023-05-01 10:00:00"
+    }
+    rows = pa.Table.from_pylist([{**same, "amount_usd": 1.5}] * 30).append_column(
+        "account_id", pa.array(range(30), pa.int32())
+    )
     (tmp_path / "purchases.parquet").mkdir()
     for number in range(files):
         pq.write_table(rows[number::files], tmp_path / f"purchases.parquet/{number}.parquet")
@@ -165,12 +171,18 @@ def test_bursts_that_last_for_days_are_stitched_whatever_the_arrival_order(store
     minutes = [*range(0, 4000, 5), *(make.randrange(4020, 9000) for _ in range(500))]
     late = [make.randrange(9000) for _ in range(200)]
     rows = [
-        {"account_id": 1, "op_type": "purchase", "status": "approved", "amount_usd": 1, "op_at": start + timedelta(minutes=m)}
+        {
+            "account_id": 1, "op_type": "purchase", "status": "approved", "amount_usd": 1, "op_at": start + timedelta(
+                minutes=m
+            )
+        }
         for m in make.sample(minutes, len(minutes)) + late
     ]
     job = PurchaseBursts(store)
     feed(job, "purchases", rows[:700], rows[700:1300], rows[1300:1400], rows[1400:])
-    assert_matches_sql(with_doubles(job.current()), write_tables(tmp_path, {"purchases": rows}), sql.STREAM_PURCHASE_BURSTS)
+    assert_matches_sql(
+        with_doubles(job.current()), write_tables(tmp_path, {"purchases": rows}), sql.STREAM_PURCHASE_BURSTS
+    )
 
 
 def feed(job, table: str, *batches: str) -> list[list[tuple]]:

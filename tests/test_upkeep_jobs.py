@@ -17,7 +17,7 @@ from cardscope.operators.sql import for_window
 from cardscope.plans.marts import MARTS, MartSettings
 from cardscope.plans.sql import full_report
 from cardscope.sources.validation import QUARANTINE
-from tests.support import assert_matches_sql, assert_same_rows, frame, on, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, frame, on, write_tables
 from tests.worked_example import TABLES
 
 
@@ -58,14 +58,18 @@ def with_feeds(spark, tmp_path) -> Portfolio:
     lines = [{"line_id": line, "raw_line": text} for line, text in enumerate(["7||||||", "7|", "7||||||"])]
     changes = "1,1,insert,7\n2,1,update,7\n2,1,update,7\n3,2,insert,8\n4,2,delete"
     tables = {"proposal_feed": messages, "purchase_export": lines, "purchase_changes": changes}
-    return Portfolio.in_folder(spark, write_tables(tmp_path / "data", {"proposals": "7\n7", "purchases": "7", **tables}))
+    return Portfolio.in_folder(
+        spark, write_tables(tmp_path / "data", {"proposals": "7\n7", "purchases": "7", **tables})
+    )
 
 
 def test_every_delivered_row_is_accounted_for_once_however_often_the_job_runs(with_feeds, store):
     feeds.unite_feeds(with_feeds, store)
     united = feeds.unite_feeds(with_feeds, store)
     assert (united.proposals.count(), united.purchases.count()) == (3, 4)
-    assert_same_rows(store.read(QUARANTINE), [("proposal_feed", 2, "{", "malformed"), ("purchase_export", 1, "7|", "shape")])
+    assert_same_rows(
+        store.read(QUARANTINE), [("proposal_feed", 2, "{", "malformed"), ("purchase_export", 1, "7|", "shape")]
+    )
     outcomes = {
         "proposals": {"received": 2, "kept": 2},
         "purchases": {"received": 1, "kept": 1},
@@ -73,7 +77,9 @@ def test_every_delivered_row_is_accounted_for_once_however_often_the_job_runs(wi
         "purchase_export": {"received": 3, "kept": 2, "rejected": 1},
         "purchase_changes": {"received": 5, "kept": 1, "redelivered": 1, "superseded": 2, "deleted": 1},
     }
-    assert_same_rows(store.read(feeds.ACCOUNTING), [(origin, *n) for origin, own in outcomes.items() for n in own.items()])
+    assert_same_rows(
+        store.read(feeds.ACCOUNTING), [(origin, *n) for origin, own in outcomes.items() for n in own.items()]
+    )
 
 
 def test_lost_row_stops_the_feeds_from_being_published(with_feeds, store, monkeypatch):
@@ -107,7 +113,9 @@ OFFERS = """
 
 
 def test_no_file_holds_an_erased_row_and_erasing_again_changes_nothing(spark, tmp_path):
-    data_dir, out = write_tables(tmp_path / "data", {"proposals": OFFERS, "account_holders": ",3,\n9,,"}), tmp_path / "out"
+    data_dir, out = write_tables(
+        tmp_path / "data", {"proposals": OFFERS, "account_holders": ",3,\n9,,"}
+    ), tmp_path / "out"
     for _ in range(2):
         summary = queries.expired_prospect_erasure(spark, data_dir, out_dir=out)
         assert_same_rows(summary, [("2022-03", "MLB", 2, 3, 1), ("2022-03", "MLM", 0, 1, 0), (None, None, 1, 1, 1)])

@@ -100,7 +100,9 @@ def test_first_month_tags(run):
 
 def test_top_spenders(run):
     may = [(account, 5, "2023-05-01") for account in range(11, 0, -1)] + [(12, 10, "2023-05-02")] * 2
-    purchases = buys(*may, ("", 25, "2023-05-03"), (1, "", "2023-06-01"), (2, -1, "2023-06-01"), (3, 9, "2023-06-01", "XXA"))
+    purchases = buys(
+        *may, ("", 25, "2023-05-03"), (1, "", "2023-06-01"), (2, -1, "2023-06-01"), (3, 9, "2023-06-01", "XXA")
+    )
     assert_same_rows(
         run("top_spenders", purchases=purchases),
         [
@@ -113,7 +115,9 @@ def test_top_spenders(run):
 
 
 def test_subtotals_keep_real_nulls_apart(run):
-    purchases = buys((1, 0.004, "2023-05-01", "", "chip"), (1, 0.004, "2023-06-01", "", "chip"), ("", "", "2023-06-02", "", ""))
+    purchases = buys(
+        (1, 0.004, "2023-05-01", "", "chip"), (1, 0.004, "2023-06-01", "", "chip"), ("", "", "2023-06-02", "", "")
+    )
     cells = [
         (0, "2023-05", "chip", 1, 1, 0.0),
         (0, "2023-06", "chip", 1, 1, 0.0),
@@ -129,8 +133,17 @@ def test_subtotals_keep_real_nulls_apart(run):
 
 
 def test_vintage(run):
-    accounts = "1,MLB,1,2023-12-31\n1,MLA,1,2024-01-05\n2,MLB,1,2023-12-01\n3,,1,2024-02-29\n4,MLB,1,2019-12-31\n4,MLB,1,2023-12-01"
-    purchases = buys((1, 9, "2023-11-30"), *[(1, 3, "2023-12-01", "MLM")] * 2, (2, "", "2024-02-01"), (4, 9, "2024-01-01"))
+    accounts = """
+        1,MLB,1,2023-12-31
+        1,MLA,1,2024-01-05  # restated
+        2,MLB,1,2023-12-01
+        3,,1,2024-02-29
+        4,MLB,1,2019-12-31  # first issued before the history starts
+        4,MLB,1,2023-12-01
+    """
+    purchases = buys(
+        (1, 9, "2023-11-30"), *[(1, 3, "2023-12-01", "MLM")] * 2, (2, "", "2024-02-01"), (4, 9, "2024-01-01")
+    )
     assert_same_rows(
         run("cohort_vintage", accounts=accounts, purchases=purchases),
         [
@@ -143,18 +156,28 @@ def test_vintage(run):
 
 
 def test_activity_flows(run):
-    days = [(1, "2023-02-28"), (1, "2023-03-01"), (2, "1970-01-01"), (2, "2023-03-09"), (3, "2023-03-31"), (3, "2023-05-01")]
+    days = [
+        (1, "2023-02-28"), (1, "2023-03-01"), (2, "1970-01-01"), (2, "2023-03-09"), (3, "2023-03-31"), (3, "2023-05-01")
+    ]
     flows = run("account_activity_flows", purchases=buys(*[(a, 1, day) for a, day in days * 2], ("", 1, "2023-08-01")))
     assert flows.count() == 36
     assert_same_rows(
         flows.where("active + lapsed > 0").drop("site"),
-        [("2023-03", 3, 1, 1, 1, 0), ("2023-04", 0, 0, 0, 0, 3), ("2023-05", 1, 0, 0, 1, 0), ("2023-06", 0, 0, 0, 0, 1)],
+        [
+            (
+                "2023-03", 3, 1, 1, 1, 0
+            ), ("2023-04", 0, 0, 0, 0, 3), ("2023-05", 1, 0, 0, 1, 0), ("2023-06", 0, 0, 0, 0, 1)
+        ],
     )
 
 
 def test_usage_profile(run):
     purchases = buys(
-        *[(1, amount, day) for amount, day in ((1, "2023-03-01"), (2, "2023-12-31"), (2, "2023-12-31"), ("", "2024-01-01"))],
+        *[
+            (1, amount, day) for amount, day in (
+                (1, "2023-03-01"), (2, "2023-12-31"), (2, "2023-12-31"), ("", "2024-01-01")
+            )
+        ],
         (1, 0, "2024-02-27", "MLB", "chip"),
         (2, "", "2024-02-29"),
         (4, 5, "2024-02-01"),
@@ -186,14 +209,20 @@ def test_late_rows(run):
 
 def test_activity_projection(run):
     """Of two light accounts one turned heavy, and the idle one turned light. Heavy was never left, so it stays."""
-    purchases = buys((1, 1, "2024-01-09"), *[(1, 1, "2024-02-09")] * 5, (2, 1, "2024-01-09"), *[(2, 1, "2024-02-09")] * 4)
+    purchases = buys(
+        (1, 1, "2024-01-09"), *[(1, 1, "2024-02-09")] * 5, (2, 1, "2024-01-09"), *[(2, 1, "2024-02-09")] * 4
+    )
     accounts = "1,MLA,,2024-01-01\n2,MLA,,2024-01-31\n3,MLA,,2024-01-01\n4,MLA,,2024-02-01\n5,,,2024-01-01"
     shares = run("activity_projection", accounts=accounts, purchases=purchases + "\n" + buys((3, 1, "2024-02-01")))
     expected = [(1 / 4, 1 / 2, 1 / 4), (0.0, 1 / 2, 1 / 2), (0.0, 1 / 4, 3 / 4)]
     assert shares.count() == 39
     assert_same_rows(
         shares.where("months_ahead < 3"),
-        [("MLA", n, *pair) for n, row in enumerate(expected) for pair in zip(("idle", "light", "heavy"), row, strict=True)],
+        [
+            ("MLA", n, *pair) for n, row in enumerate(expected) for pair in zip(
+                ("idle", "light", "heavy"), row, strict=True
+            )
+        ],
     )
 
 
@@ -227,7 +256,9 @@ def test_snapshots_know_only_what_was_loaded_by_the_close(run):
 def test_maturity_ignores_rows_loaded_from_the_run_date_on(run):
     accounts = "1,MLB,1,2024-02-01,2024-03-14 23:00\n2,MLB,1,2024-02-01,2024-03-15"
     purchases = buys((1, 8, "2024-02-02"), (1, 100, "2024-02-03", "", "", "2024-03-15"))
-    assert rows_of(run("early_spend_maturity", accounts=accounts, purchases=purchases)) == [("2024-02", "MLB", 1, 1, 8, 8)]
+    assert rows_of(
+        run("early_spend_maturity", accounts=accounts, purchases=purchases)
+    ) == [("2024-02", "MLB", 1, 1, 8, 8)]
 
 
 def test_window_of_more_months_than_an_integer_has_bits(spark):
