@@ -70,7 +70,8 @@ def candidate_groups(sets: DataFrame, threshold: float, recall: float, leaf_size
 
     leaves = reduce(DataFrame.union, leaves)
     large = leaves.where(F.col("size") > leaf_size).select("node", "doc", "first")
-    return materialize(large.union(_similar_within(leaves.where(F.col("size") <= leaf_size), sets, threshold)), "groups")
+    small = _similar_within(leaves.where(F.col("size") <= leaf_size), sets, threshold)
+    return materialize(large.union(small), "groups")
 
 
 def _descend(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -113,9 +114,9 @@ def _similar_within(leaves: DataFrame, sets: DataFrame, threshold: float) -> Dat
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_steps(batches):
             sketch = pack_rows(sketches(unpack_rows(batch["signature"], np.uint16)))
-            yield batch.drop_columns("signature").append_column("sketch", sketch)
+            yield batch.select(["doc", "n_shingles"]).append_column("sketch", sketch)
 
-    sketched = sets.select("doc", "n_shingles", "signature").mapInArrow(shorten, "doc long, n_shingles long, sketch binary")
+    sketched = sets.mapInArrow(shorten, "doc long, n_shingles long, sketch binary")
     members = F.sort_array(F.collect_list(F.struct("doc", "n_shingles", "sketch"))).alias("members")
     gathered = leaves.join(sketched, "doc").groupBy("node").agg(members).select("members")
     groups = gathered.mapInArrow(partial(_split_leaves, threshold=threshold), "docs array<long>").distinct()

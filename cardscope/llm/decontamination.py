@@ -144,7 +144,8 @@ def _suspect_passages(texts: DataFrame, known: _Benchmark) -> DataFrame:
     step = max(_MIN_TILE, 2 * longest)
     shingles = _with_shingle_hashes(texts.select("id", _words("text")), known.shingle_words)
     hits = shingles.join(known.slots, known.slot == F.col("slot"))
-    tiles = F.sequence(F.floor(F.greatest(F.col("position") - longest + 1, F.lit(0)) / step), F.floor(F.col("position") / step))
+    earliest_start = F.greatest(F.col("position") - longest + 1, F.lit(0))
+    tiles = F.sequence(F.floor(earliest_start / step), F.floor(F.col("position") / step))
     stretches = (
         hits.select("id", "position", F.explode(tiles).alias("tile"))
         .groupBy("id", (F.col("tile") * step).cast("int").alias("tile_start"))
@@ -161,7 +162,7 @@ def _suspect_passages(texts: DataFrame, known: _Benchmark) -> DataFrame:
     slack = int(longest * (1 - known.threshold) / (1 + known.threshold))
     offset = F.greatest(F.col("first_hit") - slack, "tile_start")
     words = F.slice("tile_words", offset - F.col("tile_start") + 1, F.col("last_hit") + slack + tail + 1 - offset)
-    cut = tiled.join(stretches, ["id", "tile_start"]).select("id", "n_words", offset.alias("offset"), words.alias("words"))
+    cut = tiled.join(stretches, ["id", "tile_start"]).withColumns({"offset": offset, "words": words})
     is_whole = F.size("words") == F.col("n_words")
     passage = F.unhex(F.sha1(F.concat_ws(" ", is_whole.cast("string"), "words")))
     return cut.select("id", "offset", "words", is_whole.alias("is_whole"), passage.alias("passage"))
@@ -169,14 +170,16 @@ def _suspect_passages(texts: DataFrame, known: _Benchmark) -> DataFrame:
 
 def _fingerprinted_windows(passages: DataFrame, known: _Benchmark) -> DataFrame:
     """The `fingerprint` of each window from `start` for items of `size` shingles, if enough of it is known."""
-    shingles = _with_shingle_hashes(passages, known.shingle_words).join(known.slots, known.slot == F.col("slot"), "left")
+    shingles = _with_shingle_hashes(passages, known.shingle_words)
     so_far = Window.partitionBy("passage").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     sums = F.array(*(F.sum(vote).over(so_far) for vote in simhash.votes("hash")), F.count("slot").over(so_far))
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct("position", "sums")))["sums"])
+    from_zero = F.concat(F.array_repeat(F.lit(0), _SUMS), in_order)
     summed = (
-        shingles.select("passage", "is_whole", "position", sums.alias("sums"))
+        shingles.join(known.slots, known.slot == F.col("slot"), "left")
+        .select("passage", "is_whole", "position", sums.alias("sums"))
         .groupBy("passage", "is_whole")
-        .agg(F.concat(F.array_repeat(F.lit(0), _SUMS), in_order).alias("sums"), F.count("*").cast("int").alias("length"))
+        .agg(from_zero.alias("sums"), F.count("*").cast("int").alias("length"))
     )
 
     def inside(number: int) -> Column:
@@ -230,7 +233,7 @@ def _verify(near: DataFrame, passages: DataFrame, known: _Benchmark) -> DataFram
     )
     shared_once = F.size(F.array_intersect("ours", "theirs"))
     overlap = F.aggregate(F.array_intersect("ours", "repeated"), shared_once, further_shared)
-    measured = windows.select("passage", "item_id", "size", "start", F.size("ours").alias("width"), overlap.alias("overlap"))
+    measured = windows.withColumns({"width": F.size("ours"), "overlap": overlap})
     best = measured.groupBy("passage", "item_id", "size", "width").agg(
         F.max("overlap").alias("overlap"), F.max_by("start", F.struct("overlap", -F.col("start"))).alias("start")
     )

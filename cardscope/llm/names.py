@@ -45,7 +45,8 @@ LATIN = Script(
     ),
     family=NameStyle(
         """Anderson Becker Bernard Brown Costa Davis Dubois Fernández Fischer García Johnson Jones Laurent López Martin
-        Meyer Miller Moreau Müller Oliveira Patel Rossi Santos Schmidt Silva Smith Taylor Weber Williams Wilson""".split(),
+        Meyer Miller Moreau Müller Oliveira Patel Rossi Santos Schmidt Silva Smith Taylor Weber Williams
+        Wilson""".split(),
         "son",
     ),
     female_family=NameStyle("Dvořáková Ivanova Kowalska Nováková Petrova Svobodová Wiśniewska".split(), "nova"),

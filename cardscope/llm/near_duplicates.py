@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardscope.llm.batches import slices, utf8
 from cardscope.llm.chosen_path import candidate_groups
 from cardscope.llm.shingle_sets import first_reachable, similar_pairs, summarize
-from cardscope.llm.tables import Lookup
+from cardscope.llm.tables import Lookup, without
 from cardscope.operators.components import connected_components
 from cardscope.storage.scratch import materialize
 
@@ -82,6 +82,24 @@ def near_duplicates(
     )
 
 
+def deduplicate(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """The one document of each group that `near_duplicates` keeps, with all its columns.
+
+    Of repeated rows, or other rows that share an id, the one with the least text stays. Null and
+    wordless texts and rows without an id belong to no group, so they all stay.
+    """
+    groups = near_duplicates(docs, id_column=id_column, text_column=text_column, **options)
+    by_id = groups.dropna(subset=id_column).groupBy(F.col(id_column).alias("id"))
+    verdicts = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    touched = materialize(verdicts.where(~F.col("kept") | (F.col("rows") > 1)), "duplicates")
+    unique = without(docs, touched.select(F.col("id").alias(id_column)), id_column)
+    repeated = Lookup(touched.where("kept").select("id", "rows"), "id", uses="rows")
+    if not repeated.size:
+        return unique
+    rows = docs.select(F.col(id_column).cast("long"), utf8(text_column), F.struct("*")).toDF("id", "text", "row")
+    return unique.union(repeated.join(rows).groupBy("id").agg(F.min_by("row", "text").alias("row")).select("row.*"))
+
+
 def _one_of_each(summaries: DataFrame, copies: DataFrame) -> DataFrame:
     """The summaries of the documents that stand for their set."""
     marked = Lookup(copies.where(F.col("copies") > 1), "digest", uses="copies").join(summaries.dropna(), "left")
@@ -140,7 +158,8 @@ def _confirmed_links(candidates: DataFrame, compare: Callable[[DataFrame], DataF
         return F.sequence(F.lit(0), end - 1)
 
     anchor = F.max_by("doc", F.struct("centrality", "doc")).alias("anchor")
-    plans = candidates.groupBy("neighbourhood").agg(anchor, blocks(F.lit(True)).alias("blocks"), F.count("*").alias("size"))
+    size = F.count("*").alias("size")
+    plans = candidates.groupBy("neighbourhood").agg(anchor, blocks(F.lit(True)).alias("blocks"), size)
     planned = Lookup(plans, "neighbourhood", uses="size").join(candidates)
     planned = planned.withColumns({"is_anchor": F.col("doc") == F.col("anchor"), "is_split": F.col("blocks") > 1})
     tiles = F.when(F.col("is_anchor"), all_below(F.col("blocks"))).otherwise(F.array(own("blocks")))
@@ -148,7 +167,7 @@ def _confirmed_links(candidates: DataFrame, compare: Callable[[DataFrame], DataF
 
     split, is_anchored = compared.where(F.col("text").isNotNull()), F.col("is_anchored")
     plans = split.groupBy("neighbourhood").agg(
-        blocks(~is_anchored).alias("strays"), blocks(is_anchored).alias("anchored"), F.count("*").alias("size")
+        blocks(~is_anchored).alias("strays"), blocks(is_anchored).alias("anchored"), size
     )
     plans = Lookup(plans.where(F.col("strays") > 0), "neighbourhood", uses="size")
     if plans.size:
@@ -156,5 +175,6 @@ def _confirmed_links(candidates: DataFrame, compare: Callable[[DataFrame], DataF
         partners = all_below(F.col("strays") + F.when(is_anchored, 0).otherwise(F.col("anchored")))
         met = plans.join(split).withColumn("partner", F.explode(partners))
         tile = F.sort_array(F.array(block, "partner"))
-        compared = compared.union(compare(met.withColumns({"tile": tile, "is_anchor": F.lit(False), "is_split": F.lit(False)})))
+        tiled = met.withColumns({"tile": tile, "is_anchor": F.lit(False), "is_split": F.lit(False)})
+        compared = compared.union(compare(tiled))
     return compared.select(F.col("doc").alias("node"), F.col("reaches").alias("neighbour"))

@@ -70,9 +70,9 @@ def hilbert_shards(
 
     ranges = int(spark.conf.get(SHUFFLE_PARTITIONS))
     shares = [number / ranges for number in range(ranges)]
-    boundaries = _on_curve(narrow, levels, bits, []).approxQuantile("key", shares, 0.05 / ranges)
+    boundaries = _on_curve(narrow, levels, bits, []).approxQuantile("key", shares, 0.05 / ranges)[1:]
     planned = _on_curve(narrow, levels, bits, boundaries)
-    place = _placement(planned, shards)
+    place = _placement(planned, ranges, shards)
     starts = place(planned).groupBy("shard").agg(F.min("position")).collect()
 
     placed = place(_on_curve(whole, levels, bits, boundaries))
@@ -148,7 +148,7 @@ def _on_curve(rows: DataFrame, levels: list[Column], bits: int, boundaries: list
     return rows.withColumn("spot", spot).select(*rows.columns, "spot.*")
 
 
-def _placement(planned: DataFrame, shards: int) -> Callable[[DataFrame], DataFrame]:
+def _placement(planned: DataFrame, ranges: int, shards: int) -> Callable[[DataFrame], DataFrame]:
     """Measures the ranges and returns a function that adds the overall `position` and the `shard`."""
     offsets, rows_before, weight_before = [], 0, 0
     for number, count, weight in sorted(planned.groupBy("range").agg(F.count("*"), F.sum("weight")).collect()):
@@ -164,7 +164,7 @@ def _placement(planned: DataFrame, shards: int) -> Callable[[DataFrame], DataFra
             "position": F.col("rows_before") + F.count("*").over(in_order) - 1,
             "through": F.col("weight_before") + F.sum("weight").over(in_order),
         }
-        ranged = rows.repartitionById(max(len(offsets), 1), F.col("range")).join(before, "range")
+        ranged = rows.repartitionById(ranges, F.col("range")).join(before, "range")
         return ranged.withColumns(running).withColumn("shard", shard)
 
     return place

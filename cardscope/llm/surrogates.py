@@ -57,7 +57,8 @@ def pseudonymize(docs: DataFrame, key: bytes | None = None, text_column: str = "
         .agg(in_order.alias("replacements"), F.sort_array(F.collect_set("kind")).alias("kinds"))
     )
     pieces = F.zip_with(F.split("text", F.col("pattern")), "replacements", lambda gap, new: F.concat_ws("", gap, new))
-    rewritten = flagged.join(replacements, "row_id").select("row", F.array_join(pieces, ""), F.size("replacements"), "kinds")
+    rewritten = flagged.join(replacements, "row_id")
+    rewritten = rewritten.select("row", F.array_join(pieces, ""), F.size("replacements"), "kinds")
     clean = rows.where(~has_entity(F.col("text"))).select("row", "text", F.lit(0), F.array())
 
     kept = [name for name in docs.columns if name.lower() not in _ADDED]

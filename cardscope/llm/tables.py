@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardscope.operators.membership import may_contain
 from cardscope.operators.skew import HotKeys, salted_join
 from cardscope.storage.scratch import materialize
 
@@ -30,8 +31,10 @@ def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> D
 class Lookup:
     """A table of narrow rows, written once to the shared folder and counted before it is joined.
 
-    Where the table tells how many of the rows to be joined have each key, name that column as
-    `uses`: hot keys are then salted when the table is too large to broadcast.
+    A small table is broadcast. A large one is joined through a shuffle, from which a Bloom filter
+    of bounded size keeps the rows that cannot match, so finding a few documents does not move all
+    texts. Where the table tells how many of the rows to be joined have each key, name that column
+    as `uses`, and hot keys are salted.
     """
 
     def __init__(self, table: DataFrame, key: str, uses: str | None = None) -> None:
@@ -45,6 +48,13 @@ class Lookup:
         limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
         if self.size <= limit:
             return rows.join(F.broadcast(self.table), self._key, how)
+        if how == "left" or rows.schema[self._key].dataType != self.table.schema[self._key].dataType:
+            return self._shuffle_join(rows, how)
+        may_match = may_contain(self.table.select(self._key), F.col(self._key), expected_keys=self.size)
+        joined = self._shuffle_join(rows.where(may_match), how)
+        return rows.where(~may_match).unionByName(joined) if how == "left_anti" else joined
+
+    def _shuffle_join(self, rows: DataFrame, how: str) -> DataFrame:
         if self._uses is None:
             return rows.join(self.table, self._key, how)
         return salted_join(rows, self.table, [self._key], how, HotKeys(self.table, [self._key], self._uses))

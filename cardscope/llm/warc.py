@@ -55,8 +55,9 @@ def write_archives(pages: DataFrame, path: str, captured_at: datetime, min_revis
             encoded = [capture_bytes(date=date, **page)[:-1] for page in batch.to_pylist()]
             yield pa.record_batch({"value": pa.array(encoded, pa.binary())})
 
-    captures = marked.select("capture", "page_id", "url", "payload", "sha1", original).mapInArrow(encode, "value binary")
-    captures.select(F.col("value").cast("string")).write.text(path, compression="none", lineSep="\0")
+    captures = marked.select("capture", "page_id", "url", "payload", "sha1", original)
+    members = captures.mapInArrow(encode, "value binary").select(F.col("value").cast("string"))
+    members.write.text(path, compression="none", lineSep="\0")
     folder = Folder(pages.sparkSession, path)
     for name in folder.names():
         folder.rename(name, f"{name.removesuffix('.txt')}.warc.gz")

@@ -40,7 +40,9 @@ def test_fingerprint_takes_the_majority_of_each_bit(spark):
     groups = [[draw.getrandbits(64) - (1 << 63) for _ in range(size)] for size in (1, 2, 7, 300)]
     rows = literal_frame(spark, "id int, hash long", [(n, value) for n, group in enumerate(groups) for value in group])
     value = simhash.fingerprint([F.sum(vote) for vote in simhash.votes("hash")], F.count("*"))
-    expected = [sum((2 * sum(h >> bit & 1 for h in group) > len(group)) << bit for bit in range(63)) for group in groups]
+    expected = [
+        sum((2 * sum(h >> bit & 1 for h in group) > len(group)) << bit for bit in range(63)) for group in groups
+    ]
     assert [row[1] for row in by_id(rows.groupBy("id").agg(value))] == expected
 
 
@@ -59,7 +61,9 @@ def test_matches_equal_brute_force_for_edits_cuts_repeats_and_tile_edges(spark):
     texts = [None, "", "too short", items[0], items[1].upper().replace(" ", " |\n"), " ".join(items[:5] * 3)]
     texts += [f"{prose(seed, seed)} {items[2]} {prose(seed + 1, 30)}" for seed in (220, 223, 291, 292, 293, 583)]
     texts += [f"{prose(seed, 40)} {edited(items[3], seed, seed % 6)} {prose(seed, 9)}" for seed in range(20, 32)]
-    texts += [" ".join(items[2].split()[:kept]) + tail for kept in (55, 57, 62, 64) for tail in ("", f" {prose(9, 20)}")]
+    texts += [
+        " ".join(items[2].split()[:kept]) + tail for kept in (55, 57, 62, 64) for tail in ("", f" {prose(9, 20)}")
+    ]
     texts += ["la di da " * repeats + prose(5, 9) + f" {prose(8, 20)}" for repeats in (3, 11, 40)]
     with settings(spark, SHUFFLE_EVERYTHING):
         matches = benchmark_matches(documents(spark, texts), benchmark(spark, enumerate(items)))
@@ -73,7 +77,9 @@ def test_radius_decides_the_candidates_and_odd_rows_have_defined_results(spark):
     items = benchmark(spark, [(7, item), (7, item), (None, item)])
     matches = benchmark_matches(docs.union(docs), items, radius=0)
     places = [(0, 300_000, 300_099), (2, 0, 99)]
-    assert_same_rows(matches, [(doc, item_id, first, last, 1.0) for doc, first, last in places for item_id in (7, None)])
+    assert_same_rows(
+        matches, [(doc, item_id, first, last, 1.0) for doc, first, last in places for item_id in (7, None)]
+    )
     clean = without(docs, matches)
     assert [row.doc_id for row in by_id(clean)] == [1, 3] and clean.columns == docs.columns
 

@@ -25,11 +25,15 @@ def test_posterior_is_that_of_naive_bayes_worked_out_plainly(spark):
     counts = {"x": grams(" abab ") + grams(" ab c "), "y": grams(" cc b ")}
     seen = set(counts["x"] | counts["y"])
     x, y = (
-        prior * math.prod((own[gram] + 1) / (own.total() + len(seen)) for gram in grams(" cbz ").elements() if gram in seen)
+        prior * math.prod(
+            (own[gram] + 1) / (own.total() + len(seen)) for gram in grams(" cbz ").elements() if gram in seen
+        )
         for prior, own in zip((2 / 3, 1 / 3), counts.values(), strict=True)
     )
     model = fit_language_model(labelled(spark, examples), longest_ngram=2, smoothing=1)
-    assert by_id(identify_languages(documents(spark, ["CBZ!"]), model)) == [(0, "y", pytest.approx(y / (x + y), rel=1e-5))]
+    assert by_id(
+        identify_languages(documents(spark, ["CBZ!"]), model)
+    ) == [(0, "y", pytest.approx(y / (x + y), rel=1e-5))]
 
 
 def test_odd_texts_have_defined_languages(spark):
@@ -59,6 +63,8 @@ def test_model_too_large_to_broadcast_is_refused(spark):
 def test_query_is_accurate_on_held_out_documents_whose_labels_it_never_sees(spark, tmp_path):
     docs = read_rows(sample_folder("sf0.01"), "documents")
     rows = by_id(queries.language_predictions(spark, sample_folder("sf0.01")))
-    assert np.mean([rows[doc["doc_id"]].lang_pred == doc["lang"] for doc in docs if rows[doc["doc_id"]].held_out]) > 0.98
+    assert np.mean(
+        [rows[doc["doc_id"]].lang_pred == doc["lang"] for doc in docs if rows[doc["doc_id"]].held_out]
+    ) > 0.98
     hidden = [(doc["doc_id"], doc["text"], "xx" if rows[doc["doc_id"]].held_out else doc["lang"]) for doc in docs]
     assert by_id(queries.language_predictions(spark, write_corpus(tmp_path, {"documents": hidden}))) == rows

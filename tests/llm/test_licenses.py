@@ -69,7 +69,9 @@ def test_query_counts_base_phrases_like_a_plain_search(spark, tmp_path):
     def expected(doc_id: int, text: str | None) -> tuple:
         own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
         phrases = [(template.label, template.text.split()) for template in BASE_PHRASES]
-        found = [(at, label) for label, phrase in phrases for at in range(len(own)) if own[at : at + len(phrase)] == phrase]
+        found = [
+            (at, label) for label, phrase in phrases for at in range(len(own)) if own[at : at + len(phrase)] == phrase
+        ]
         starts, labels = [at for at, _ in found], ",".join(sorted({label for _, label in found}))
         return doc_id, len(own), len(found), min(starts, default=None), max(starts, default=None), labels
 

@@ -38,7 +38,9 @@ def test_fractional_targets_are_met_closely_after_the_certain_copies(spark):
     size = F.exp(F.pmod(F.hash("doc_id"), F.lit(800)) / 100)
     plan = plan_mix(docs, {"a": 2, "b": 1}, volume=0.7, size=size)
     assert plan_of(plan).count(") Exchange") == 0
-    totals = plan.groupBy("document.source", "target").agg(F.sum(F.col("size") * F.col("copies")), F.collect_set("copies"))
+    totals = plan.groupBy("document.source", "target").agg(
+        F.sum(F.col("size") * F.col("copies")), F.collect_set("copies")
+    )
     for source, target, taken, copies in totals.collect():
         assert taken == pytest.approx(target, rel=0.005)
         assert sorted(copies) == {"a": [1, 2], "b": [0, 1]}[source]

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from cardscope.llm import queries
 from cardscope.llm.chosen_path import trees_for_recall
-from cardscope.llm.near_duplicates import near_duplicates
+from cardscope.llm.near_duplicates import deduplicate, near_duplicates
 from cardscope.llm.shingle_sets import SIGNATURE_SIZE, first_reachable, similar_pairs, summarize
 from tests import support
 from tests.llm.corpus import SHUFFLE_EVERYTHING, by_id, documents, edited, prose, read_rows, with_clashes
@@ -60,7 +60,9 @@ def test_local_components_are_those_of_a_search(pairs):
 
 
 def test_signatures_agree_like_independent_draws_at_the_jaccard_similarity():
-    texts = [" ".join(f"{pair}-{word}" for word in range(start, start + 90)) for pair in range(400) for start in (0, 10)]
+    texts = [
+        " ".join(f"{pair}-{word}" for word in range(start, start + 90)) for pair in range(400) for start in (0, 10)
+    ]
     signatures = summarize([text.encode() for text in texts], 1)["signature"].to_pylist()
     tokens = np.frombuffer(b"".join(signatures), np.uint16).reshape(400, 2, SIGNATURE_SIZE)
     agreement = (tokens[:, 0] == tokens[:, 1]).mean(axis=1)
@@ -100,3 +102,9 @@ def test_odd_rows_have_defined_results(spark):
     result = near_duplicates(with_clashes(support.literal_frame(spark, "doc_id long, text string", rows)))
     assert by_id(result) == [*expected[:5], *expected[4:], (None, 1, None, True)]
     assert [row[2] for row in expected] == [0, 1, 2, 3, 4, 4, 6, 7, 8, 9, 9]
+
+
+def test_one_row_of_each_group_stays_even_if_rows_are_repeated(spark):
+    docs = documents(spark, [prose(1, 99), edited(prose(1, 99), 1, 1), prose(2, 99), None, None])
+    kept = deduplicate(docs.union(docs.where("doc_id < 2")))
+    assert kept.columns == docs.columns and [row.doc_id for row in by_id(kept)] == [0, 2, 3, 4]

@@ -8,7 +8,9 @@ from cardscope.llm.tables import read_table
 from cardscope.storage.scratch import materialize
 from tests.llm.corpus import edited, prose, write_corpus
 
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
+QUERIES = [
+    query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__
+]
 
 
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
@@ -27,7 +29,9 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
         stages.append(materialize(stage(spark, stages[-1], folder), name))
     assert all(stage.dtypes == stages[0].dtypes for stage in stages[1:-1])
     _, good, distinct, unleaked, mixed, sharded = (Counter(row.doc_id for row in stage.collect()) for stage in stages)
-    assert (good, distinct, unleaked) == tuple(Counter(list(kept)) for kept in (clean | copies | leaks, clean | leaks, clean))
+    assert (good, distinct, unleaked) == tuple(
+        Counter(list(kept)) for kept in (clean | copies | leaks, clean | leaks, clean)
+    )
     assert mixed == sharded == {doc: 2 - doc % 2 for doc in clean}
     assert {count for _, count in stages[-1].groupBy("shard").count().collect()} == {5, 6}
 
