@@ -1,43 +1,60 @@
 """From raw documents to training shards.
 
 Each stage takes a session, the documents that its predecessor kept and the folder of the corpus
-tables. All but the last return the columns that they were given.
+tables. All but the last return the columns that they were given, extra ones included. Texts are
+read whole however long they are, and no documents in gives no documents out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardscope.llm import recipe
 from cardscope.llm.decontamination import benchmark_matches
 from cardscope.llm.mixing import mixed_documents
-from cardscope.llm.near_duplicates import near_duplicates
+from cardscope.llm.near_duplicates import deduplicate
 from cardscope.llm.quality import keep_good
 from cardscope.llm.tables import read_table, without
 from cardscope.storage.scratch import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops what a classifier trained on the `labels` table rejects."""
+    """Drops what a classifier trained on the `labels` table rejects.
+
+    Null and empty texts get the classifier's score for no evidence, and equal texts share their
+    fate. Without labels everything stays.
+    """
     return keep_good(docs, recipe.quality_model(docs, read_table(spark, data_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the smallest id of each group of near duplicates. Texts without words belong to no group."""
-    return without(docs, near_duplicates(docs).where(~F.col("kept")))
+    """Keeps the smallest id of each group that is linked by five-word shingles at a similarity of 0.8.
+
+    A repeated row stays once. Null and wordless texts belong to no group and all stay.
+    """
+    return deduplicate(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops the documents that hold an item of the `benchmark` table."""
+    """Drops the documents that hold an item of the `benchmark` table, with all rows of their id.
+
+    Null and empty texts stay, as does everything if the benchmark is empty.
+    """
     return without(docs, benchmark_matches(docs, read_table(spark, data_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeats each document as often as the standard mix takes it: not at all, once or twice."""
+    """Repeats each document as often as the standard mix takes it: not at all, once or twice.
+
+    Null is a source of its own. Wordless texts get only their source's certain copies, and repeated
+    rows are treated alike.
+    """
     return mixed_documents(recipe.mix(docs))
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Orders the documents along a Hilbert curve and adds `curve_index`, `shard` and `slot`."""
+    """Orders the documents along a Hilbert curve and adds `curve_index`, `shard` and `slot`.
+
+    Nulls sort first, ties follow a hash of the id, and each copy of a document gets its own slot.
+    """
     return recipe.shards(docs, recipe.stored_size())
 
 
