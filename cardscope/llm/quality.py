@@ -92,21 +92,19 @@ def fit_quality_model(
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     marks = marks.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.min("label").alias("label"))
     examples = Lookup(marks, "id").join(docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text")))
-    sample, classes = _sample(examples, sample_rows, sample_bytes)
-    good = int(classes.sum())
-    if good in (0, len(classes)):
-        nothing = np.zeros(WIDTH, np.float32)
-        return QualityModel(nothing, nothing, math.log((good + 1) / (len(classes) - good + 1)))
+    counts = docs.sparkSession.sparkContext.broadcast(class_counts(examples, ngram_indicators, 2, WIDTH))
 
-    counts = class_counts(examples, ngram_indicators, 2, WIDTH)
-    signs = 2 * classes - 1
-    slope, offset = fit_sigmoid(_left_out_margins(sample, classes, counts, cost), signs)
-    ratios = log_count_ratios(counts)
-    weights, bias = fit_hinge([_vector(columns, ratios) for columns in sample], signs, WIDTH, cost)
-    if slope <= 0:
-        # Too few labels to calibrate on; the margins at least point the right way.
-        slope, offset = 1.0, 0.0
-    return QualityModel(ratios, slope * weights, slope * bias + offset)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist())
+        sample, classes = [np.frombuffer(row[2], np.int32) for row in rows], np.array([row[1] for row in rows], int)
+        model = _fit_sample(sample, classes, counts.value, cost)
+        yield pa.record_batch({"both": [np.stack([model.ratios, model.weights]).tobytes()], "bias": [model.bias]})
+
+    # The bounded sample is fitted in a task, so that only the model comes back.
+    fitted = _sample(examples, sample_rows, sample_bytes).repartition(1).mapInArrow(fit, "both binary, bias double")
+    if (row := fitted.first()) is None:
+        return _constant_model(good=0, bad=0)
+    return QualityModel(*np.frombuffer(row["both"], np.float32).reshape(2, WIDTH), row["bias"])
 
 
 def score_quality(
@@ -161,8 +159,8 @@ def _vector(columns: np.ndarray, ratios: np.ndarray) -> SparseVector:
     return columns, _scaled(0, columns, ratios).astype(np.float32)
 
 
-def _sample(examples: DataFrame, max_rows: int, max_bytes: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The indicator columns and labels of the examples with the smallest hashes, copies taken once."""
+def _sample(examples: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """The `draw`, `label` and indicator `columns` of the examples with the smallest hashes, copies taken once."""
     drawn = examples.withColumn("draw", F.xxhash64("id", "text"))
     # However long a text is, it has no more indicators than there are buckets.
     sizes = drawn.select("draw", F.least(F.length("text"), F.lit(4 * WIDTH)).alias("size"))
@@ -178,8 +176,25 @@ def _sample(examples: DataFrame, max_rows: int, max_bytes: int) -> tuple[list[np
             yield pa.record_batch({"draw": batch["draw"], "label": batch["label"], "columns": packed})
 
     chosen = drawn.join(small_table(examples.sparkSession, "draw long", draws), "draw").select("draw", "label", "text")
-    rows = sorted(chosen.mapInArrow(featurize, "draw long, label int, columns binary").distinct().collect())
-    return [np.frombuffer(row["columns"], np.int32) for row in rows], np.array([row["label"] for row in rows], int)
+    return chosen.mapInArrow(featurize, "draw long, label int, columns binary").distinct()
+
+
+def _constant_model(good: int, bad: int) -> QualityModel:
+    return QualityModel(*np.zeros((2, WIDTH), np.float32), math.log((good + 1) / (bad + 1)))
+
+
+def _fit_sample(sample: list[np.ndarray], classes: np.ndarray, counts: np.ndarray, cost: float) -> QualityModel:
+    bad, good = np.bincount(classes, minlength=2)
+    if not (good and bad):
+        return _constant_model(good, bad)
+    signs = 2 * classes - 1
+    slope, offset = fit_sigmoid(_left_out_margins(sample, classes, counts, cost), signs)
+    if slope <= 0:
+        # Too few labels to calibrate on; the margins at least point the right way.
+        slope, offset = 1.0, 0.0
+    ratios = log_count_ratios(counts)
+    weights, bias = fit_hinge([_vector(columns, ratios) for columns in sample], signs, WIDTH, cost)
+    return QualityModel(ratios, slope * weights, slope * bias + offset)
 
 
 def _left_out_margins(sample: list[np.ndarray], classes: np.ndarray, counts: np.ndarray, cost: float) -> np.ndarray:
@@ -193,9 +208,9 @@ def _left_out_margins(sample: list[np.ndarray], classes: np.ndarray, counts: np.
         for row in left_out:
             remaining[classes[row], sample[row]] -= 1
         ratios = log_count_ratios(remaining)
-        vectors = [_vector(columns, ratios) for columns in sample]
-        weights, bias = fit_hinge([vectors[row] for row in fitted], 2 * classes[fitted] - 1, WIDTH, cost)
+        signs = 2 * classes[fitted] - 1
+        weights, bias = fit_hinge([_vector(sample[row], ratios) for row in fitted], signs, WIDTH, cost)
         for row in left_out:
-            columns, values = vectors[row]
+            columns, values = _vector(sample[row], ratios)
             margins[row] = weights[columns] @ values + bias
     return margins
