@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardscope.functions.columns import ColumnOrName, all_of
 from cardscope.operators.grids import add_up, stacked
+from cardscope.operators.ranking import amount_band
 from cardscope.storage.folders import Folder
 from cardscope.storage.scratch import materialize
 from cardscope.storage.store import Store, Table, Update
@@ -19,6 +20,7 @@ from cardscope.storage.store import Store, Table, Update
 # Up to this many 8-byte fingerprints of a batch's keys are broadcast; more are shuffled.
 BROADCAST_KEYS = 2_000_000
 _FINGERPRINT = "_fingerprint"
+_MAX_RANGES = 32
 # A mart has few cells, however large the batch that changes them.
 _CELL_PARTITIONS = 4
 # A log is folded once its tail exceeds both this share of its base and this size.
@@ -42,16 +44,20 @@ def touched_months(rows: DataFrame, month: ColumnOrName = "month") -> list[str]:
 class BatchKeys:
     """Tells the stored rows that a batch may concern from the rest, by a fingerprint of the key.
 
-    The first key must be an id: its range is pushed into the scan. If the batch `is_small`, its
-    fingerprints are broadcast and the stored rows are never shuffled.
+    The first key must be an id: the ranges that it falls into are pushed into the scan, which skips
+    the rest of a table that is sorted by it. If the batch `is_small`, its fingerprints are broadcast
+    and the stored rows are never shuffled.
     """
 
     def __init__(self, incoming: DataFrame, keys: Sequence[str]) -> None:
         self._keys = keys
         lead = F.col(keys[0])
-        size, lowest, highest = incoming.agg(F.count("*"), F.min(lead), F.max(lead)).first()
-        self.is_small = size <= BROADCAST_KEYS
-        self._in_range = lead.isNull() | lead.between(F.lit(lowest or 0), F.lit(highest or 0))
+        # All 64-bit ids fall into fewer than 90,000 bands.
+        bands = incoming.groupBy(amount_band(lead.cast("double"))).agg(F.count("*"), F.min(lead), F.max(lead)).collect()
+        self.is_small = sum(band[1] for band in bands) <= BROADCAST_KEYS
+        self._in_range = lead.isNull()
+        for lowest, highest in _joined_up(sorted(band[2:] for band in bands if band[0] is not None)):
+            self._in_range |= lead.between(lowest, highest)
         fingerprints = self._fingerprinted(incoming).select(F.col(_FINGERPRINT).alias("_wanted"))
         self._fingerprints = F.broadcast(fingerprints) if self.is_small else fingerprints
 
@@ -77,6 +83,17 @@ class BatchKeys:
         return self._fingerprinted(rows).join(self._fingerprints, matches, how)
 
 
+def _joined_up(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Closes all but the widest gaps between sorted ranges, which leaves at most `_MAX_RANGES`."""
+    joined = ranges[:1]
+    for lowest, highest in ranges[1:]:
+        if (lowest - joined[-1][1]) * _MAX_RANGES > ranges[-1][1] - ranges[0][0]:
+            joined.append((lowest, highest))
+        else:
+            joined[-1] = joined[-1][0], highest
+    return joined
+
+
 def not_yet_stored(
     incoming: DataFrame, table: Table, keys: Sequence[str], covered: Column | None = None
 ) -> DataFrame:

@@ -74,7 +74,8 @@ def salted_join(
         return facts.join(dimension, list(keys), how)
     # The partition number separates identical rows. Unlike a random number it is the same when
     # a lost task runs again.
-    scatter = F.xxhash64(*facts.columns, F.spark_partition_id())
+    hashable = [f"`{name}`" for name, data_type in facts.dtypes if "map<" not in data_type]
+    scatter = F.xxhash64(*hashable, F.spark_partition_id())
     scattered = facts.withColumn("_salt", F.pmod(scatter, hot.spread).cast("int"))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.spread - 1)))
     return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")

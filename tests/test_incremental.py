@@ -80,6 +80,16 @@ def test_unseen_rows_are_the_same_however_large_the_batch_counts_as(spark, store
     assert_same_rows(merging.not_yet_stored(incoming, table, incoming.columns), unseen)
 
 
+def test_few_old_ids_do_not_make_a_batch_scan_all_that_lies_between(spark, store):
+    stored = store.publish("log", spark.range(100_000))
+    wanted = [(7,), (50_000,), *((key,) for key in range(99_990, 100_000))]
+    found = merging.BatchKeys(literal_frame(spark, "id long", [*wanted, (None,)]), ["id"]).candidates(stored)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        pushed = re.findall(r"GreaterThanOrEqual\(id,(\d+)\),LessThanOrEqual\(id,(\d+)\)", plan_of(found))
+    assert pushed == [("7", "7"), ("50000", "50000"), ("99990", "99999")]
+    assert_same_rows(found, wanted)
+
+
 def test_rerun_merges_only_what_was_loaded_since(spark, odd_dir, tmp_path):
     so_far = [row for row in odd_tables()["purchases"] if str(row["loaded_at"] or "") < "2024-04-01 01"]
     volume_incremental(spark, write_tables(tmp_path, {"purchases": so_far}), out_dir=tmp_path / "out")
@@ -110,15 +120,11 @@ def test_missing_and_far_future_load_times_hide_no_row(spark, tmp_path, name):
 
 
 def test_closed_loads_are_skipped_in_every_scan(spark, store, tmp_path, monkeypatch):
-    rows = frame(
-        spark, "purchases", "\n".join(
-            f"1,,,purchase,approved,1,2023-05-01,{t}" for t in ("", "2024-01-05", "2024-02-05")
-        )
-    )
+    purchases = [f"1,,,purchase,approved,1,2023-05-01,{load}" for load in ("", "2024-01-05", "2024-02-05")]
+    rows = frame(spark, "purchases", "\n".join(purchases))
     rows.withColumn("load", F.to_date("loaded_at")).write.partitionBy("load").parquet(f"{tmp_path}/in")
-    portfolio, job = Portfolio(
-        spark, {"purchases": Source(f"{tmp_path}/in", load_partition="load")}
-    ), VolumeMart(store, WINDOW)
+    portfolio = Portfolio(spark, {"purchases": Source(f"{tmp_path}/in", load_partition="load")})
+    job = VolumeMart(store, WINDOW)
     job.follow_loads(portfolio, before=on("2024-02-01"))
 
     plans, relevant = [], VolumeMart.relevant

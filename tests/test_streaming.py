@@ -170,14 +170,8 @@ def test_bursts_that_last_for_days_are_stitched_whatever_the_arrival_order(store
     make, start = random.Random(3), at("2023-05-29 22:00")
     minutes = [*range(0, 4000, 5), *(make.randrange(4020, 9000) for _ in range(500))]
     late = [make.randrange(9000) for _ in range(200)]
-    rows = [
-        {
-            "account_id": 1, "op_type": "purchase", "status": "approved", "amount_usd": 1, "op_at": start + timedelta(
-                minutes=m
-            )
-        }
-        for m in make.sample(minutes, len(minutes)) + late
-    ]
+    attempt = {"account_id": 1, "op_type": "purchase", "status": "approved", "amount_usd": 1}
+    rows = [attempt | {"op_at": start + timedelta(minutes=m)} for m in make.sample(minutes, len(minutes)) + late]
     job = PurchaseBursts(store)
     feed(job, "purchases", rows[:700], rows[700:1300], rows[1300:1400], rows[1400:])
     assert_matches_sql(

@@ -113,9 +113,8 @@ OFFERS = """
 
 
 def test_no_file_holds_an_erased_row_and_erasing_again_changes_nothing(spark, tmp_path):
-    data_dir, out = write_tables(
-        tmp_path / "data", {"proposals": OFFERS, "account_holders": ",3,\n9,,"}
-    ), tmp_path / "out"
+    data_dir = write_tables(tmp_path / "data", {"proposals": OFFERS, "account_holders": ",3,\n9,,"})
+    out = tmp_path / "out"
     for _ in range(2):
         summary = queries.expired_prospect_erasure(spark, data_dir, out_dir=out)
         assert_same_rows(summary, [("2022-03", "MLB", 2, 3, 1), ("2022-03", "MLM", 0, 1, 0), (None, None, 1, 1, 1)])

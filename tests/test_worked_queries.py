@@ -164,20 +164,19 @@ def test_activity_flows(run):
     assert_same_rows(
         flows.where("active + lapsed > 0").drop("site"),
         [
-            (
-                "2023-03", 3, 1, 1, 1, 0
-            ), ("2023-04", 0, 0, 0, 0, 3), ("2023-05", 1, 0, 0, 1, 0), ("2023-06", 0, 0, 0, 0, 1)
+            ("2023-03", 3, 1, 1, 1, 0),
+            ("2023-04", 0, 0, 0, 0, 3),
+            ("2023-05", 1, 0, 0, 1, 0),
+            ("2023-06", 0, 0, 0, 0, 1),
         ],
     )
 
 
 def test_usage_profile(run):
     purchases = buys(
-        *[
-            (1, amount, day) for amount, day in (
-                (1, "2023-03-01"), (2, "2023-12-31"), (2, "2023-12-31"), ("", "2024-01-01")
-            )
-        ],
+        (1, 1, "2023-03-01"),
+        *[(1, 2, "2023-12-31")] * 2,
+        (1, "", "2024-01-01"),
         (1, 0, "2024-02-27", "MLB", "chip"),
         (2, "", "2024-02-29"),
         (4, 5, "2024-02-01"),
@@ -216,14 +215,9 @@ def test_activity_projection(run):
     shares = run("activity_projection", accounts=accounts, purchases=purchases + "\n" + buys((3, 1, "2024-02-01")))
     expected = [(1 / 4, 1 / 2, 1 / 4), (0.0, 1 / 2, 1 / 2), (0.0, 1 / 4, 3 / 4)]
     assert shares.count() == 39
-    assert_same_rows(
-        shares.where("months_ahead < 3"),
-        [
-            ("MLA", n, *pair) for n, row in enumerate(expected) for pair in zip(
-                ("idle", "light", "heavy"), row, strict=True
-            )
-        ],
-    )
+    for months, row in enumerate(expected):
+        states = zip(("idle", "light", "heavy"), row, strict=True)
+        assert_same_rows(shares.where(f"months_ahead = {months}"), [("MLA", months, *state) for state in states])
 
 
 @pytest.mark.parametrize(
@@ -256,9 +250,8 @@ def test_snapshots_know_only_what_was_loaded_by_the_close(run):
 def test_maturity_ignores_rows_loaded_from_the_run_date_on(run):
     accounts = "1,MLB,1,2024-02-01,2024-03-14 23:00\n2,MLB,1,2024-02-01,2024-03-15"
     purchases = buys((1, 8, "2024-02-02"), (1, 100, "2024-02-03", "", "", "2024-03-15"))
-    assert rows_of(
-        run("early_spend_maturity", accounts=accounts, purchases=purchases)
-    ) == [("2024-02", "MLB", 1, 1, 8, 8)]
+    maturity = run("early_spend_maturity", accounts=accounts, purchases=purchases)
+    assert rows_of(maturity) == [("2024-02", "MLB", 1, 1, 8, 8)]
 
 
 def test_window_of_more_months_than_an_integer_has_bits(spark):
