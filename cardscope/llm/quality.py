@@ -90,9 +90,9 @@ def fit_quality_model(
     Unless both classes occur, every text gets the smoothed share of good ones: 0.5 without labels.
     """
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
-    marks = marks.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.min("label").alias("label"))
-    examples = Lookup(marks, "id").join(docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text")))
-    counts = docs.sparkSession.sparkContext.broadcast(class_counts(examples, ngram_indicators, 2, WIDTH))
+    marks = Lookup(marks.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.min("label").alias("label")), "id")
+    texts = docs.select(F.col(id_column).alias("id"), utf8(text_column).alias("text"))
+    counts = docs.sparkSession.sparkContext.broadcast(class_counts(marks.join(texts), ngram_indicators, 2, WIDTH))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist())
@@ -101,8 +101,8 @@ def fit_quality_model(
         yield pa.record_batch({"both": [np.stack([model.ratios, model.weights]).tobytes()], "bias": [model.bias]})
 
     # The bounded sample is fitted in a task, so that only the model comes back.
-    fitted = _sample(examples, sample_rows, sample_bytes).repartition(1).mapInArrow(fit, "both binary, bias double")
-    if (row := fitted.first()) is None:
+    gathered = _sample(texts, marks, sample_rows, sample_bytes).repartition(1)
+    if (row := gathered.mapInArrow(fit, "both binary, bias double").first()) is None:
         return _constant_model(good=0, bad=0)
     return QualityModel(*np.frombuffer(row["both"], np.float32).reshape(2, WIDTH), row["bias"])
 
@@ -159,14 +159,14 @@ def _vector(columns: np.ndarray, ratios: np.ndarray) -> SparseVector:
     return columns, _scaled(0, columns, ratios).astype(np.float32)
 
 
-def _sample(examples: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """The `draw`, `label` and indicator `columns` of the examples with the smallest hashes, copies taken once."""
-    drawn = examples.withColumn("draw", F.xxhash64("id", "text"))
+def _sample(texts: DataFrame, marks: Lookup, max_rows: int, max_bytes: int) -> DataFrame:
+    """The `draw`, `label` and indicator `columns` of the labelled texts with the smallest hashes, copies taken once."""
+    drawn = texts.withColumn("draw", F.xxhash64("id", "text"))
     # However long a text is, it has no more indicators than there are buckets.
-    sizes = drawn.select("draw", F.least(F.length("text"), F.lit(4 * WIDTH)).alias("size"))
-    first = sizes.distinct().orderBy("draw").limit(max_rows).collect()
+    sizes = marks.join(drawn.select("id", "draw", F.least(F.length("text"), F.lit(4 * WIDTH)).alias("size")))
+    first = sizes.drop("id").distinct().orderBy("draw").limit(max_rows).collect()
     used = accumulate(row["size"] for row in first)
-    draws = [(row["draw"],) for row, total in zip(first, used, strict=True) if total <= max_bytes]
+    draws = [(row["draw"], row["label"]) for row, total in zip(first, used, strict=True) if total <= max_bytes]
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -175,7 +175,7 @@ def _sample(examples: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
             packed = pa.array([columns.tobytes() for columns in rows], pa.binary())
             yield pa.record_batch({"draw": batch["draw"], "label": batch["label"], "columns": packed})
 
-    chosen = drawn.join(small_table(examples.sparkSession, "draw long", draws), "draw").select("draw", "label", "text")
+    chosen = drawn.join(small_table(texts.sparkSession, "draw long, label int", draws), "draw").drop("id")
     return chosen.mapInArrow(featurize, "draw long, label int, columns binary").distinct()
 
 
