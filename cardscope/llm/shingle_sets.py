@@ -66,7 +66,8 @@ def similar_pairs(texts: list[bytes], width: int, threshold: Fraction) -> tuple[
         holds[step_owners, step_columns % _SHINGLES_PER_STEP] = 1
         overlaps += (holds @ holds.T).astype(np.int32)
     top, bottom = map(np.int64, threshold.as_integer_ratio())
-    return np.nonzero(np.triu((top + bottom) * overlaps >= top * sizes[:, None] + top * sizes, 1))
+    is_similar = (top + bottom) * overlaps >= top * sizes[:, None] + top * sizes
+    return np.nonzero(np.triu(is_similar & (overlaps > 0), 1))
 
 
 def first_reachable(count: int, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:

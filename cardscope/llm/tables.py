@@ -33,8 +33,8 @@ class Lookup:
 
     A small table is broadcast. A large one is joined through a shuffle, from which a Bloom filter
     of bounded size keeps the rows that cannot match, so finding a few documents does not move all
-    texts. Where the table tells how many of the rows to be joined have each key, name that column
-    as `uses`, and hot keys are salted.
+    texts. Hot keys are salted. Where the table tells how many of the rows to be joined have each
+    key, name that column as `uses`, which saves a pass over the rows to find them.
     """
 
     def __init__(self, table: DataFrame, key: str, uses: str | None = None) -> None:
@@ -55,9 +55,8 @@ class Lookup:
         return rows.where(~may_match).unionByName(joined) if how == "left_anti" else joined
 
     def _shuffle_join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self._uses is None:
-            return rows.join(self.table, self._key, how)
-        return salted_join(rows, self.table, [self._key], how, HotKeys(self.table, [self._key], self._uses))
+        hot = HotKeys(self.table, [self._key], self._uses) if self._uses else None
+        return salted_join(rows, self.table, [self._key], how, hot)
 
 
 def without(docs: DataFrame, unwanted: DataFrame, id_column: str = "doc_id") -> DataFrame:

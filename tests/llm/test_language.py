@@ -31,9 +31,8 @@ def test_posterior_is_that_of_naive_bayes_worked_out_plainly(spark):
         for prior, own in zip((2 / 3, 1 / 3), counts.values(), strict=True)
     )
     model = fit_language_model(labelled(spark, examples), longest_ngram=2, smoothing=1)
-    assert by_id(
-        identify_languages(documents(spark, ["CBZ!"]), model)
-    ) == [(0, "y", pytest.approx(y / (x + y), rel=1e-5))]
+    [row] = identify_languages(documents(spark, ["CBZ!"]), model).collect()
+    assert row == (0, "y", pytest.approx(y / (x + y), rel=1e-5))
 
 
 def test_odd_texts_have_defined_languages(spark):
@@ -63,8 +62,7 @@ def test_model_too_large_to_broadcast_is_refused(spark):
 def test_query_is_accurate_on_held_out_documents_whose_labels_it_never_sees(spark, tmp_path):
     docs = read_rows(sample_folder("sf0.01"), "documents")
     rows = by_id(queries.language_predictions(spark, sample_folder("sf0.01")))
-    assert np.mean(
-        [rows[doc["doc_id"]].lang_pred == doc["lang"] for doc in docs if rows[doc["doc_id"]].held_out]
-    ) > 0.98
+    held_out = [doc for doc in docs if rows[doc["doc_id"]].held_out]
+    assert np.mean([rows[doc["doc_id"]].lang_pred == doc["lang"] for doc in held_out]) > 0.98
     hidden = [(doc["doc_id"], doc["text"], "xx" if rows[doc["doc_id"]].held_out else doc["lang"]) for doc in docs]
     assert by_id(queries.language_predictions(spark, write_corpus(tmp_path, {"documents": hidden}))) == rows

@@ -46,7 +46,7 @@ def brute_force(texts: list[str | None], width: int) -> list[tuple]:
     return [(doc, len(sets[doc]), label, label == doc) for doc, label in enumerate(labels)]
 
 
-@given(st.lists(st.lists(st.sampled_from("aAbé"), min_size=1, max_size=9).map(" ".join), min_size=1), st.integers(1, 5))
+@given(st.lists(st.lists(st.sampled_from("aAbé"), max_size=9).map(" ".join), min_size=1), st.integers(1, 5))
 @settings(deadline=None)
 def test_tile_comparison_and_set_sizes_are_exact(texts, width):
     sets, encoded = [shingles(text, width) for text in texts], [text.encode() for text in texts]

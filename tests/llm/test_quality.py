@@ -25,9 +25,8 @@ def test_coordinate_descent_reaches_the_optimum_of_a_grid_search():
     [weight], bias = fit_hinge(rows, signs, 1, cost=2.0, tolerance=1e-6, max_passes=5000)
 
     def objective(w, b):
-        return (w * w + b * b) / 2 + 2 * sum(
-            np.maximum(1 - y * (w * x + b), 0) for x, y in zip(points, signs, strict=True)
-        )
+        losses = [np.maximum(1 - y * (w * x + b), 0) for x, y in zip(points, signs, strict=True)]
+        return (w * w + b * b) / 2 + 2 * sum(losses)
 
     assert objective(weight, bias) <= objective(*np.meshgrid(*[np.linspace(-3, 3, 601)] * 2)).min() + 1e-4
 
@@ -71,9 +70,8 @@ def test_query_is_accurate_on_held_out_labels_and_never_learns_from_them(spark,
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     for label in (0, 1):
-        assert np.mean(
-            [row.predicted == label for row in rows if row.held_out and truth.get(row.doc_id) == label]
-        ) > 0.9
+        held_out = [row for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in held_out]) > 0.9
 
     flipped = [(doc, 1 - label if rows[doc].held_out else label) for doc, label in truth.items()]
     texts = [(row["doc_id"], row["text"]) for row in read_rows(folder, "documents")]

@@ -46,9 +46,7 @@ def test_written_archives_are_standard_and_read_back_exactly(spark, tmp_path):
     write_archives(pages, f"{tmp_path}/out", datetime(2024, 3, 15, tzinfo=UTC), min_revisit_bytes=1)
 
     files = [path.read_bytes() for path in (tmp_path / "out").glob("*.warc.gz") if path.stat().st_size]
-    assert sum(
-        gzip.decompress(data).count(b"\r\nWARC-Date: 2024-03-15T00:00:00Z\r\n") for data in files
-    ) == 3 * len(html)
+    assert gzip.decompress(b"".join(files)).count(b"\r\nWARC-Date: 2024-03-15T00:00:00Z\r\n") == 3 * len(html)
     assert zlib.decompressobj(wbits=31).decompress(files[0]).count(b"WARC-Record-ID") == 1
 
     captures = assemble_captures(read_records(spark, f"{tmp_path}/out")).collect()
@@ -56,9 +54,8 @@ def test_written_archives_are_standard_and_read_back_exactly(spark, tmp_path):
     responses = [capture.response for capture in captures]
     assert [row.payload.decode() for row in responses] == [html[0], "", *html[2:5], "", ""]
     assert [row.record_type for row in responses] == ["response"] * 5 + ["revisit", "response"]
-    assert (
-        responses[5].refers_to, responses[5].declared_digest
-    ) == (responses[0].record_id, responses[0].declared_digest)
+    assert responses[5].refers_to == responses[0].record_id
+    assert responses[5].declared_digest == responses[0].declared_digest
     assert [row.target_uri for row in responses[:2]] == ["about:blank", "http://example.com/a%20b%0D%0AX:%20y"]
     assert [request.fields for request in captures[1].requests] == [{"host": "example.com"}]
 
@@ -95,6 +92,5 @@ def test_query_reports_each_page_with_its_full_payload_and_first_holder(spark, t
             (page, len(payload), digest, "revisit" if payload in holders else "response", holders.get(payload))
         )
         holders.setdefault(payload, page)
-    assert [
-        row[:5] for row in by_id(queries.archived_pages(spark, write_corpus(tmp_path, {"pages": pages})))
-    ] == expected
+    result = queries.archived_pages(spark, write_corpus(tmp_path, {"pages": pages}))
+    assert [row[:5] for row in by_id(result)] == expected
