@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given, extra ones inc
 read whole however long they are, and no documents in gives no documents out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardscope.llm import recipe
@@ -12,7 +14,9 @@ from cardscope.llm.decontamination import benchmark_matches
 from cardscope.llm.mixing import mixed_documents
 from cardscope.llm.near_duplicates import deduplicate
 from cardscope.llm.quality import keep_good
+from cardscope.llm.sharding import write_shards
 from cardscope.llm.tables import read_table, without
+from cardscope.session import spark_session
 from cardscope.storage.scratch import materialize
 
 
@@ -73,3 +77,15 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turns raw documents into training shards.")
+    parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder that gets one subfolder per shard")
+    arguments = parser.parse_args()
+    write_shards(run(spark_session(), arguments.data), arguments.out)
+
+
+if __name__ == "__main__":
+    main()
