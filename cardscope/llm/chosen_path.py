@@ -4,7 +4,7 @@ The method is that of Christiani, Pagh and Sivertsen, "Scalable and robust set s
 (ICDE 2018). Each node selects on average 1 / threshold positions of the MinHash signature and
 branches its documents by their minwise token there, so a pair at the threshold expects to meet
 again in one child while less similar pairs die out. A node becomes a leaf when it is small, or
-when its members are so alike that branching no longer separates them.
+when its members are so alike that further branching would not separate them.
 """
 
 import math
@@ -14,7 +14,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscope.llm.batches import in_steps, pack_rows, scramble, unpack_rows
@@ -24,6 +24,9 @@ from cardscope.storage.scratch import materialize
 
 # Node sizes are counted, which takes a shuffle, after this many levels.
 LEVELS_PER_PASS = 4
+# Each member of a node votes +1 or -1 by the tokens that it would show in a further pass, for two such passes.
+_VOTES = ("vote", "second_vote")
+_REACHED = f"node long, doc long, {_VOTES[0]} byte, {_VOTES[1]} byte"
 
 
 def trees_for_recall(threshold: float, depth: int, recall: float) -> int:
@@ -52,20 +55,19 @@ def candidate_groups(sets: DataFrame, threshold: float, recall: float, leaf_size
     leaves, which are dense or lie at the greatest depth, are passed on whole.
     """
     trees = trees_for_recall(threshold, passes * LEVELS_PER_PASS, recall)
-    everything = F.lit(sets.count()).cast("long").alias("size")
-    roots = F.array(*(F.struct(F.xxhash64(F.lit(tree)).alias("node"), everything) for tree in range(trees)))
+    roots = F.array(*(F.xxhash64(F.lit(tree)) for tree in range(trees)))
     signatures = sets.select("doc", "signature")
     frontier, leaves = signatures.withColumn("parents", roots), []
     for passes_left in reversed(range(passes)):
-        reached = frontier.mapInArrow(partial(_descend, threshold=threshold), "node long, doc long, parent_size long")
-        is_mixed = F.col("size") < threshold**LEVELS_PER_PASS * F.col("parent_size")
-        nodes = _shared_nodes(reached).withColumn("is_open", (F.col("size") > leaf_size) & is_mixed & (passes_left > 0))
+        reached = frontier.mapInArrow(partial(_descend, threshold=threshold), _REACHED)
+        is_open = (F.col("size") > leaf_size) & ~_is_dense(threshold) & (passes_left > 0)
+        nodes = _shared_nodes(reached).withColumn("is_open", is_open)
         nodes = Lookup(_without_equal_leaves(nodes), "node", uses="size")
         members = materialize(nodes.join(reached.select("node", "doc")), "members")
         leaves.append(members.where(~F.col("is_open")))
         if nodes.table.where("is_open").isEmpty():
             break
-        parents = F.collect_list(F.struct("node", "size")).alias("parents")
+        parents = F.collect_list("node").alias("parents")
         frontier = signatures.join(members.where("is_open").groupBy("doc").agg(parents), "doc")
 
     leaves = reduce(DataFrame.union, leaves)
@@ -80,7 +82,7 @@ def _descend(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa
     for batch in in_steps(batches):
         signatures, parents = unpack_rows(batch["signature"], np.uint16), batch["parents"].flatten()
         owners = np.repeat(np.arange(len(batch)), batch["parents"].value_lengths().to_numpy())
-        nodes, origins = parents.field("node").to_numpy().view(np.uint64), np.arange(len(parents))
+        nodes, origins = parents.to_numpy().view(np.uint64), np.arange(len(parents))
         positions = nodes % SIGNATURE_SIZE
         for _ in range(LEVELS_PER_PASS):
             children = int(certain) + (nodes / 2.0**64 < extra)
@@ -90,8 +92,22 @@ def _descend(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa
             # Short steps around the signature never select a position twice within a pass.
             positions = (positions[paths] + 1 + choices % (SIGNATURE_SIZE // LEVELS_PER_PASS)) % SIGNATURE_SIZE
             nodes = scramble(choices + signatures[owners[origins], positions])
-        docs, sizes = batch["doc"].take(owners[origins]), parents.field("size").take(origins)
-        yield pa.record_batch({"node": nodes.view(np.int64), "doc": docs, "parent_size": sizes})
+        owners, votes = owners[origins], {}
+        for name in _VOTES:
+            ahead = (positions + np.arange(1, LEVELS_PER_PASS + 1, dtype=np.uint64)[:, None]) % SIGNATURE_SIZE
+            parity = np.bitwise_xor.reduce(signatures[owners, ahead]) & 1
+            votes[name], positions = 2 * parity.astype(np.int8) - 1, ahead[-1]
+        yield pa.record_batch({"node": nodes.view(np.int64), "doc": batch["doc"].take(owners), **votes})
+
+
+def _is_dense(threshold: float) -> Column:
+    """Whether as many members would stay together in a further pass as if all were at the threshold to one set.
+
+    Members that stay together vote alike, while the votes of the others cancel out to within about
+    twice the square root of their number.
+    """
+    together = F.least(*map(F.abs, _VOTES)).cast("double")
+    return together**2 - 4 * F.col("size") >= (threshold**LEVELS_PER_PASS * F.col("size")) ** 2
 
 
 def _shared_nodes(reached: DataFrame) -> DataFrame:
@@ -99,7 +115,7 @@ def _shared_nodes(reached: DataFrame) -> DataFrame:
         F.count("*").alias("size"),
         F.min("doc").alias("first"),
         F.bit_xor(F.xxhash64("doc")).alias("content"),
-        F.max("parent_size").alias("parent_size"),
+        *(F.sum(name).alias(name) for name in _VOTES),
     )
     return described.where(F.col("size") > 1)
 

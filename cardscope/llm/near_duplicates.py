@@ -67,10 +67,8 @@ def near_duplicates(
     groups = candidate_groups(sets, threshold, recall, leaf_size, passes)
     compare = _tile_comparison(shingle_words, Fraction(threshold).limit_denominator(1_000_000))
     candidates = materialize(Lookup(_neighbourhoods(groups), "doc").join(texts), "candidates")
-    components = materialize(connected_components(_confirmed_links(candidates, compare, block_rows)), "components")
+    named = _smallest_reachable(_confirmed_links(candidates, compare, block_rows)).toDF("node", "smallest")
 
-    names = components.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("members"))
-    named = Lookup(names, "component", uses="members").join(components)
     grouped = copies.join(named, "node", "left").where(F.col("smallest").isNotNull() | (F.col("copies") > 1))
     grouped = grouped.select("digest", "copies", F.coalesce("smallest", "node").alias("smallest"))
     component = F.coalesce("smallest", "doc")
@@ -123,6 +121,7 @@ def _tile_comparison(shingle_words: int, threshold: Fraction) -> Callable[[DataF
     """Compares the texts of each `tile` of a neighbourhood, passing on those marked `is_split`."""
 
     def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("doc")
         labels = first_reachable(len(tile), *similar_pairs(tile["text"].to_pylist(), shingle_words, threshold))
         reaches = tile["doc"].take(labels)
         return pa.table(
@@ -140,7 +139,7 @@ def _tile_comparison(shingle_words: int, threshold: Fraction) -> Callable[[DataF
 
 
 def _confirmed_links(candidates: DataFrame, compare: Callable[[DataFrame], DataFrame], block_rows: int) -> DataFrame:
-    """Links that connect exactly what all similar pairs within each neighbourhood would connect.
+    """Each `doc` with the smallest that it `reaches` in a tile. Together, these connect what all similar pairs would.
 
     Each block is first compared within itself and with the neighbourhood's most central document.
     Documents that reach this anchor are connected and need not meet each other, so a crowd of near
@@ -170,11 +169,24 @@ def _confirmed_links(candidates: DataFrame, compare: Callable[[DataFrame], DataF
         blocks(~is_anchored).alias("strays"), blocks(is_anchored).alias("anchored"), size
     )
     plans = Lookup(plans.where(F.col("strays") > 0), "neighbourhood", uses="size")
-    if plans.size:
-        block = F.when(is_anchored, F.col("strays") + own("anchored")).otherwise(own("strays"))
-        partners = all_below(F.col("strays") + F.when(is_anchored, 0).otherwise(F.col("anchored")))
-        met = plans.join(split).withColumn("partner", F.explode(partners))
-        tile = F.sort_array(F.array(block, "partner"))
-        tiled = met.withColumns({"tile": tile, "is_anchor": F.lit(False), "is_split": F.lit(False)})
-        compared = compared.union(compare(tiled))
-    return compared.select(F.col("doc").alias("node"), F.col("reaches").alias("neighbour"))
+    links = compared.select("doc", "reaches")
+    if not plans.size:
+        return links
+    block = F.when(is_anchored, F.col("strays") + own("anchored")).otherwise(own("strays"))
+    partners = all_below(F.col("strays") + F.when(is_anchored, 0).otherwise(F.col("anchored")))
+    met = plans.join(split).withColumn("partner", F.explode(partners))
+    tile = F.sort_array(F.array(block, "partner"))
+    tiled = met.withColumns({"tile": tile, "is_anchor": F.lit(False), "is_split": F.lit(False)})
+    return links.union(materialize(compare(tiled).select("doc", "reaches"), "links"))
+
+
+def _smallest_reachable(links: DataFrame) -> DataFrame:
+    """Each doc with the smallest of its component.
+
+    Tiles have already named their own parts, so only the names that meet in a document are connected.
+    """
+    names = materialize(links.groupBy("doc").agg(F.min("reaches").alias("node")), "names")
+    meetings = links.join(names, "doc").select("node", F.col("reaches").alias("neighbour"))
+    connected = materialize(connected_components(meetings), "components")
+    renamed = connected.join(connected.groupBy("component").agg(F.min("node").alias("smallest")), "component")
+    return Lookup(renamed, "node").join(names, "left").select("doc", F.coalesce("smallest", "node"))
