@@ -16,6 +16,7 @@ from cardscope.operators.sql import for_window
 from cardscope.sources.readers import read_stream
 from cardscope.sources.schemas import SCHEMAS
 from cardscope.sources.validation import QUARANTINE
+from cardscope.storage.store import Update
 from cardscope.streaming import queries, sql
 from cardscope.streaming.aggregates import ApprovalMonitor, LiveVolume
 from cardscope.streaming.bursts import PurchaseBursts
@@ -179,6 +180,21 @@ def test_bursts_that_last_for_days_are_stitched_whatever_the_arrival_order(store
     )
 
 
+def test_bursts_of_one_busy_account_are_fused_by_many_tasks(spark, store, monkeypatch):
+    tasks, replace = [], Update.replace
+
+    def counting_tasks(update, stale, rows, *options):
+        if stale.name == PurchaseBursts.BURSTS:
+            tasks.append(len(set(rows_of(rows.select(F.spark_partition_id())))))
+        return replace(update, stale, rows, *options)
+
+    monkeypatch.setattr(Update, "replace", counting_tasks)
+    noons = "\n".join(f"1,,,purchase,,,2023-05-{day:02} 12:00" for day in range(1, 32) for _ in range(3))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        feed(PurchaseBursts(store), "purchases", noons, noons)
+    assert len(tasks) == 2 and min(tasks) >= 6
+
+
 def feed(job, table: str, *batches: str) -> list[list[tuple]]:
     """The job's result after each of the batches."""
     results = []

@@ -59,6 +59,10 @@ def test_query_reads_only_the_months_that_it_needs(warehouse, name, ranges):
     assert sorted(set(re.findall(r"PartitionFilters: .* >= ([\d-]+).* <= ([\d-]+)", plan))) == ranges
 
 
+def test_catalog_table_is_replayed_as_a_stream(warehouse, odd_dir):
+    assert_matches_sql(run_query("stream_monthly_volume", warehouse), odd_dir, sql_of("stream_monthly_volume"))
+
+
 def test_command_line_runs_any_query_on_described_sources(warehouse, odd_dir, tmp_path):
     (tmp_path / "sources.json").write_text(json.dumps({t: asdict(warehouse.sources[t]) for t in EVENT_TIME}))
     arguments = ["--sources", f"{tmp_path}/sources.json", "--run-date", "2024-03-15", "--out", f"{tmp_path}/out"]
