@@ -72,8 +72,8 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     taken, settled = entities.select(F.col("value").alias("surrogate")), []
     for attempt in range(_MAX_DRAWS):
         seeded = pending.withColumn("seed", _hmac(key, F.concat(F.lit(f"{attempt}:"), "entity")))
-        free = seeded.withColumn("surrogate", _draw(attempt)).join(taken, "surrogate", "left_anti")
-        winners = free.groupBy("surrogate").agg(F.min(F.struct(*entities.columns)).alias("winner"))
+        claims = seeded.withColumn("surrogate", _draw(attempt)).groupBy("surrogate")
+        winners = claims.agg(F.min(F.struct(*entities.columns)).alias("winner")).join(taken, "surrogate", "left_anti")
         settled.append(materialize(winners.select("winner.*", "surrogate"), "surrogates"))
         if not (missing := missing - settled[-1].count()):
             return reduce(DataFrame.union, settled)
