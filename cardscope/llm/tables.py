@@ -44,15 +44,15 @@ class Lookup:
         self._uses = uses
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Joins the table to `rows`, which are the left side."""
+        """Joins the table to `rows`, which are the left side: "inner", "left" or "left_anti"."""
         limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
         if self.size <= limit:
             return rows.join(F.broadcast(self.table), self._key, how)
-        if how == "left" or rows.schema[self._key].dataType != self.table.schema[self._key].dataType:
+        if rows.schema[self._key].dataType != self.table.schema[self._key].dataType:
             return self._shuffle_join(rows, how)
         may_match = may_contain(self.table.select(self._key), F.col(self._key), expected_keys=self.size)
         joined = self._shuffle_join(rows.where(may_match), how)
-        return rows.where(~may_match).unionByName(joined) if how == "left_anti" else joined
+        return joined if how == "inner" else joined.unionByName(rows.where(~may_match), allowMissingColumns=True)
 
     def _shuffle_join(self, rows: DataFrame, how: str) -> DataFrame:
         hot = HotKeys(self.table, [self._key], self._uses) if self._uses else None
