@@ -27,6 +27,6 @@ def stored_size() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
 
 
-def shards(docs: DataFrame, size: Column) -> DataFrame:
+def shards(docs: DataFrame, size: Column, row_bytes: Column | None = None) -> DataFrame:
     """Sixteen shards of equal row counts that can be pruned by language, source and size."""
-    return hilbert_shards(docs, ["lang", "source", size], shards=16)
+    return hilbert_shards(docs, ["lang", "source", size], shards=16, row_bytes=row_bytes)

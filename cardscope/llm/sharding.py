@@ -19,6 +19,7 @@ from cardscope.storage.scratch import materialize
 _KEY_BITS = 62
 # The rest of a sort key comes from the row's id, which lets a crowded cell be cut anywhere.
 _MAX_CURVE_BITS = 40
+_POINTS_PER_RANGE = 200
 
 
 def hilbert_index(axes: Sequence[np.ndarray], bits: int) -> np.ndarray:
@@ -44,6 +45,7 @@ def hilbert_shards(
     dimensions: Sequence[Column | str],
     shards: int,
     weight: Column | None = None,
+    row_bytes: Column | None = None,
     bits: int = 6,
     id_column: str = "doc_id",
 ) -> DataFrame:
@@ -57,20 +59,21 @@ def hilbert_shards(
     are replaced. An empty table gives an empty one.
 
     The cuts are planned on a narrow copy of the dimensions. Whole rows are shuffled only once, in
-    even ranges of the curve that split crowded cells.
+    ranges of the curve that split crowded cells. The ranges are even in weight, or in `row_bytes`
+    if that is given, which matters when a dimension sorts the long rows together.
     """
     if shards < 1 or not 0 < bits * len(dimensions) <= _MAX_CURVE_BITS:
         raise ValueError(f"need at least one shard and 1 to {_MAX_CURVE_BITS} bits over all dimensions")
     spark = rows.sparkSession
     axes = [f"axis_{number}" for number in range(len(dimensions))]
-    weight = F.lit(1) if weight is None else F.greatest(weight, F.lit(1))
-    whole = rows.select(F.struct("*"), id_column, weight.cast("long"), *dimensions).toDF("row", "id", "weight", *axes)
+    weight = F.lit(1) if weight is None else weight
+    sizes = [F.greatest(size, F.lit(1)).cast("long") for size in (weight, weight if row_bytes is None else row_bytes)]
+    whole = rows.select(F.struct("*"), id_column, *sizes, *dimensions).toDF("row", "id", "weight", "load", *axes)
     narrow = materialize(whole.drop("row"), "dimensions")
     levels = [_level(F.col(axis), cuts) for axis, cuts in zip(axes, _level_cuts(narrow, axes, bits), strict=True)]
 
     ranges = int(spark.conf.get(SHUFFLE_PARTITIONS))
-    shares = [number / ranges for number in range(ranges)]
-    boundaries = _on_curve(narrow, levels, bits, []).approxQuantile("key", shares, 0.05 / ranges)[1:]
+    boundaries = _even_boundaries(_on_curve(narrow, levels, bits, []), ranges)
     planned = _on_curve(narrow, levels, bits, boundaries)
     place = _placement(planned, ranges, shards)
     starts = place(planned).groupBy("shard").agg(F.min("position")).collect()
@@ -148,6 +151,14 @@ def _on_curve(rows: DataFrame, levels: list[Column], bits: int, boundaries: list
     return rows.withColumn("spot", spot).select(*rows.columns, "spot.*")
 
 
+def _even_boundaries(keyed: DataFrame, ranges: int) -> list[float]:
+    """Keys that cut the rows into ranges of about equal `load`. They decide the tasks, never the result."""
+    step = (keyed.agg(F.sum("load")).first()[0] or 1) / (ranges * _POINTS_PER_RANGE)
+    points = F.floor(F.col("load") / step + F.pmod(F.xxhash64("key"), F.lit(1 << 40)) / (1 << 40)).cast("int")
+    weighted = keyed.select(F.explode(F.array_repeat("key", points)).alias("key"))
+    return weighted.approxQuantile("key", [number / ranges for number in range(ranges)], 0.05 / ranges)[1:]
+
+
 def _placement(planned: DataFrame, ranges: int, shards: int) -> Callable[[DataFrame], DataFrame]:
     """Measures the ranges and returns a function that adds the overall `position` and the `shard`."""
     offsets, rows_before, weight_before = [], 0, 0

@@ -60,6 +60,14 @@ def test_weights_are_equal_to_within_the_heaviest_row(spark):
     assert len(runs) == 5 and np.abs(totals - totals.mean()).max() < 1000
 
 
+def test_tasks_get_even_bytes_although_long_rows_sort_together(spark):
+    docs = spark.range(8000).selectExpr("id AS doc_id", "if(id % 10 = 0, 1000, 1) AS bytes")
+    placed = hilbert_shards(docs, ["bytes"], shards=4, row_bytes=F.col("bytes"))
+    loads = [load for _, load in placed.groupBy(F.spark_partition_id()).sum("bytes").collect()]
+    assert max(loads) < 1.2 * sum(loads) / 8
+    assert set(placed.collect()) == set(hilbert_shards(docs, ["bytes"], shards=4).collect())
+
+
 def test_query_measures_odd_texts(spark, tmp_path):
     folder = write_corpus(tmp_path, {"documents": enumerate([None, "", "123456789", "é" * 2_000_000])})
     rows = by_id(queries.shard_assignment(spark, folder))
