@@ -59,7 +59,7 @@ def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
     Nulls sort first, ties follow a hash of the id, and each copy of a document gets its own slot.
     """
-    return recipe.shards(docs, recipe.stored_size())
+    return recipe.shards(docs, recipe.stored_size(), row_bytes=recipe.stored_size())
 
 
 STAGES = [
