@@ -46,7 +46,8 @@ def transaction_forecast(purchases: DataFrame, cutoff: date, days: int = 28) ->
     past_level = F.when(is_past, F.col("level"))
     before, after = (shift(past_level, _HALF_YEAR_DAYS).over(in_order) for shift in (F.lag, F.lead))
     is_steady = (after < _STEADY_GROWTH * before) & (before < _STEADY_GROWTH * after)
-    year_level = F.when(is_steady, F.avg("seen").over(in_order.rowsBetween(-_HALF_YEAR_DAYS, _HALF_YEAR_DAYS)))
+    year_start, year_end = (shift("so_far", _HALF_YEAR_DAYS).over(in_order) for shift in (F.lag, F.lead))
+    year_level = F.when(is_steady, (year_end - year_start) / (2 * _HALF_YEAR_DAYS))
     within_month = factor("seen", "level", "site", weekday) * factor("seen", "level", "site", is_first_week)
 
     def recent_sum(column: str) -> Column:
@@ -59,7 +60,7 @@ def transaction_forecast(purchases: DataFrame, cutoff: date, days: int = 28) ->
         .withColumn("level", F.avg("seen").over(around))
         .withColumn("usual", F.col("level") * factor("seen", "level", "site", weekday))
         .withColumn("seen", F.when(is_past, clipped))
-        .withColumn("level", F.avg("seen").over(around))
+        .withColumns({"level": F.avg("seen").over(around), "so_far": F.sum("seen").over(in_order)})
         .withColumns({"year_level": year_level, "season": within_month})
         .withColumn("season", F.col("season") * factor("seen", "year_level", F.month(day)))
         .withColumn("forecast", F.col("season") * recent_sum("seen") / recent_sum("season"))
