@@ -67,8 +67,9 @@ def candidate_groups(sets: DataFrame, threshold: float, recall: float, leaf_size
         leaves.append(members.where(~F.col("is_open")))
         if nodes.table.where("is_open").isEmpty():
             break
-        parents = F.collect_list("node").alias("parents")
-        frontier = signatures.join(members.where("is_open").groupBy("doc").agg(parents), "doc")
+        parents = members.where("is_open").groupBy("doc").agg(F.collect_list("node").alias("parents"))
+        continuing = Lookup(parents.select("doc"), "doc").join(signatures)
+        frontier = materialize(continuing.join(parents, "doc"), "frontier")
 
     leaves = reduce(DataFrame.union, leaves)
     large = leaves.where(F.col("size") > leaf_size).select("node", "doc", "first")
