@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardscope.functions.columns import or_zero
 from cardscope.llm.tables import small_table
 from cardscope.session import SHUFFLE_PARTITIONS
 from cardscope.storage.scratch import materialize
@@ -148,7 +149,8 @@ def _on_curve(rows: DataFrame, levels: list[Column], bits: int, boundaries: list
         return pd.DataFrame({"key": keys, "range": np.searchsorted(edges, keys, "right").astype(np.int32)})
 
     spot = locate(F.struct(*levels), F.shiftrightunsigned(F.xxhash64("id"), 64 - tie_bits))
-    return rows.withColumn("spot", spot).select(*rows.columns, "spot.*")
+    # A range that cannot be null keeps joins from adding a filter that would run the function a second time.
+    return rows.withColumn("spot", spot).select(*rows.columns, "spot.key", or_zero("spot.range").alias("range"))
 
 
 def _even_boundaries(keyed: DataFrame, ranges: int) -> list[float]:

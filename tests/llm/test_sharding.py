@@ -33,7 +33,7 @@ def test_curve_visits_every_cell_once_in_steps_of_one(axes, bits):
 def test_skewed_grid_is_cut_into_boxes_that_prune_on_both_axes(spark, tmp_path):
     rows = spark.range(4096).selectExpr("id AS doc_id", "exp(id % 64) AS x", "lpad(id div 64, 2, '0') AS y")
     placed = hilbert_shards(rows, ["x", "y"], shards=16)
-    assert plan_of(placed).count(") Exchange") == 1
+    assert plan_of(placed).count(") Exchange") == plan_of(placed).count(") ArrowEvalPython") == 1
     write_shards(placed, f"{tmp_path}/shards")
     boxes = shard_bounds(spark.read.parquet(f"{tmp_path}/shards"), ["x", "y"]).collect()
     assert len(boxes) == 16
