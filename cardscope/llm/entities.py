@@ -6,7 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.llm.names import FEMALE_NAMES, FEMALE_TITLES, MALE_NAMES, MALE_TITLES, NEUTRAL_TITLES
+from cardscope.llm.names import (
+    FEMALE_NAMES,
+    FEMALE_TITLES,
+    INTRODUCTIONS,
+    MALE_NAMES,
+    MALE_TITLES,
+    NEUTRAL_TITLES,
+    PARTICLES,
+)
 
 ALPHANUMERIC = r"\p{L}\p{N}"
 _START, _END = f"(?<![{ALPHANUMERIC}])", f"(?![{ALPHANUMERIC}])"
@@ -21,7 +29,42 @@ class Format(NamedTuple):
     suffix: str = ""
 
 
-_ASSIGNMENT = r"""(?i:api[_-]?key|password|secret|token)["']? ?[=:] ?["']?"""
+def _any_of(patterns: Iterable[str]) -> str:
+    return f"(?:{'|'.join(patterns)})"
+
+
+# The length of an international bank account number (ISO 13616), and countries that use it.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    20: "AT LU",
+    21: "CH",
+    22: "BG DE GB IE",
+    24: "CZ ES RO SE",
+    25: "PT",
+    27: "FR GR IT",
+    28: "HU PL",
+    29: "BR UA",
+}
+_IBAN = _any_of(
+    rf"{_any_of(countries.split())}\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in _IBAN_COUNTRIES.items()
+)
+# Access tokens that show what they are: how each begins, and what follows.
+_TOKENS = {
+    "AKIA": "[0-9A-Z]{16}",
+    "AIza": r"[\w-]{35}",
+    "gh[opsu]_": "[0-9A-Za-z]{36}",
+    "sk_(?:live|test)_": "[0-9A-Za-z]{16,128}",
+    "xox[abprs]-": r"\d[0-9A-Za-z-]{9,255}",
+    "eyJ": r"[\w-]{8,512}+\.[\w-]{8,4096}+\.[\w-]{8,1024}",
+}
+_TOKEN_START = _any_of(_TOKENS)
+_STREET = _any_of("Avenue Boulevard Lane Road Street".split())
+_HEX = "[0-9A-Fa-f]"
+_HEXTET = f"{_HEX}{{1,4}}"
+_IPV6 = _any_of([f"(?:{_HEXTET}:){{7}}{_HEXTET}", f"(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}"])
+_ASSIGNMENT = r"""(?:(?i:api[_-]?key|password|secret|token)["']? ?[=:] ?["']?|Bearer )"""
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 FORMATS = (
     Format(
@@ -31,13 +74,18 @@ FORMATS = (
     ),
     Format(
         "secret",
-        rf"{_ASSIGNMENT}(?=[A-Za-z_+/-]{{0,64}}\d)[\w+/-]{{8,512}}|AKIA[0-9A-Z]{{16}}|gh[opsu]_[0-9A-Za-z]{{36}}",
-        prefix=rf"{_ASSIGNMENT}(?:AKIA|gh[opsu]_)?|AKIA|gh[opsu]_",
+        rf"{_ASSIGNMENT}?{_any_of(map(''.join, _TOKENS.items()))}"
+        rf"|{_ASSIGNMENT}(?=[A-Za-z_+/-]{{0,64}}\d)[\w+/-]{{8,512}}",
+        prefix=rf"{_ASSIGNMENT}?{_TOKEN_START}?",
     ),
+    Format("bank_account", rf"(?=[A-Z]{{2}}\d){_IBAN}", prefix="[A-Z]{2}"),
     # Mistyped card numbers identify their owner too, so the check digit is not tested.
     Format("card", r"(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})", prefix=r"\d"),
     Format("national_id", r"\d{3}-\d{2}-\d{4}"),
     Format("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
+    Format("ipv6_address", f"(?={_HEX}{{4}}:){_IPV6}"),
+    Format("mac_address", rf"(?={_HEX}{{2}}:)(?<!\b{_HEX}{{2}}:)(?:{_HEX}{{2}}:){{5}}{_HEX}{{2}}(?!:{_HEX})"),
+    Format("street_address", rf"\d{{1,5}}[A-Z]? (?:\p{{Lu}}\p{{Ll}}{{1,30}}+ ){{1,3}}{_STREET}", suffix=f" {_STREET}"),
     Format(
         "phone",
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ -]?\d){7,14}",
@@ -45,18 +93,24 @@ FORMATS = (
     ),
 )
 NAME_KINDS = ("female_name", "male_name", "family_name")
-
-
-def _any_of(patterns: Iterable[str]) -> str:
-    return f"(?:{'|'.join(patterns)})"
-
+# Their check digits depend on the prefix, which is therefore part of the value.
+CHECKED_KINDS = ("card", "bank_account")
 
 _FORMATTED = _any_of(entity.pattern for entity in FORMATS)
 _TITLE = _any_of(FEMALE_TITLES + MALE_TITLES + NEUTRAL_TITLES)
-_NAME = rf"(?!{_TITLE}{_END})(?:O'|Ma?c)?\p{{Lu}}\p{{Ll}}{{1,30}}+(?:-\p{{Lu}}\p{{Ll}}{{1,30}}+)?{_END}"
-# A person is a title or a known given name, followed by one or two capitalised words. The lookahead
-# spares nearly all words the two long lists.
-_PERSON = rf"(?=\p{{L}}++\.? \p{{Lu}})(?:{_TITLE}\.?|{_any_of(FEMALE_NAMES + MALE_NAMES)})(?: {_NAME}){{1,2}}"
+_CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+"
+_NAME = rf"(?!(?:{_TITLE}|{_STREET}){_END})(?:O'|Ma?c)?{_CAPITALISED}(?:-{_CAPITALISED})?{_END}"
+_PARTICLES = f"(?:{_any_of(PARTICLES)} ){{0,2}}"
+_NEXT_NAME = rf"(?: (?:\p{{Lu}}\. ?){{0,3}}{_PARTICLES}{_NAME})"
+_OPENER = rf"(?:{_TITLE}\.?|{_any_of(FEMALE_NAMES + MALE_NAMES)})"
+# A person is a title or a known given name followed by one or two names, or whoever introduces
+# themselves. The lookaheads spare nearly all words the long lists.
+_PERSON = _any_of(
+    [
+        rf"(?=\p{{L}}++\.? {_PARTICLES}\p{{Lu}}){_OPENER}{_NEXT_NAME}{{1,2}}",
+        rf"(?=\p{{Lu}})(?<=(?iu:{_any_of(INTRODUCTIONS)}) ){_NAME}{_NEXT_NAME}{{0,2}}",
+    ]
+)
 
 
 def has_entity(text: Column) -> Column:
@@ -98,7 +152,7 @@ def mentions(texts: DataFrame) -> DataFrame:
     plain = F.regexp_replace(F.lower("body"), f"[^{ALPHANUMERIC}]", "")
     value = (
         F.when(F.col("kind").isin("ip_address", *NAME_KINDS), F.col("body"))
-        .when(F.col("kind") == "card", F.concat("prefix", plain))
+        .when(F.col("kind").isin(*CHECKED_KINDS), F.concat("prefix", plain))
         .otherwise(plain)
     )
     found = F.posexplode(F.regexp_extract_all("text", F.col("pattern"), 0)).alias("place", "mention")

@@ -5,6 +5,9 @@ from typing import NamedTuple
 FEMALE_TITLES = "Mrs Ms Miss Frau Mme Madame Sra Señora Госпожа госпожа Κυρία κυρία".split()
 MALE_TITLES = "Mr Herr Monsieur Sr Señor Господин господин Κύριος κύριος".split()
 NEUTRAL_TITLES = "Dr Prof Mx".split()
+# Small words inside a full name, and the words with which people introduce themselves.
+PARTICLES = "da de del den der di do dos du la van von".split()
+INTRODUCTIONS = ["my name is", "mein Name ist", "ich heiße", "je m'appelle", "me llamo", "meu nome é", "меня зовут"]
 
 
 class NameStyle(NamedTuple):

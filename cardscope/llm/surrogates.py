@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardscope.llm.entities import ALPHANUMERIC, NAME_KINDS, has_entity, mention_pattern, mentions
+from cardscope.llm.entities import ALPHANUMERIC, CHECKED_KINDS, NAME_KINDS, has_entity, mention_pattern, mentions
 from cardscope.llm.names import LATIN, SCRIPTS, NameStyle, Script
 from cardscope.llm.tables import Lookup
 from cardscope.storage.scratch import materialize
@@ -27,10 +27,11 @@ _ADDED = ("n_entities", "kinds")
 def pseudonymize(docs: DataFrame, key: bytes | None = None, text_column: str = "text") -> DataFrame:
     """Every row with its text rewritten, plus its number of mentions `n_entities` and their sorted `kinds`.
 
-    E-mail addresses, secrets, card and national id numbers, IPv4 addresses and phone numbers keep
-    their length, punctuation, case and script, and cards get a valid check digit. Names are
-    replaced word by word with names of the same gender and script, so "Ms. Weber" still refers to
-    "Anna Weber". Scripts other than Latin, Cyrillic and Greek get Latin letters.
+    E-mail, street, IP and MAC addresses, secrets, and card, bank account, national id and phone
+    numbers keep their length, punctuation, case and script. Cards and bank accounts get valid check
+    digits. Names are replaced word by word with names of the same gender and script, so "Ms. Weber"
+    still refers to "Anna Weber". Initials and particles stay, and a name of unknown gender gets a
+    family name. Scripts other than Latin, Cyrillic and Greek get Latin letters.
 
     The same `key` gives the same surrogates, except where another corpus causes other collisions.
     Without one, a digest of all entities serves, which nobody can know without the whole original.
@@ -115,16 +116,21 @@ def _draw(attempt: int) -> Column:
         F.when(kind.isin(*NAME_KINDS), _by_script(F.col("value"), lambda script: _draw_name(script, attempt)))
         .when(kind == "ip_address", _draw_address(keep_lengths=attempt < _DRAWS_IN_FORMAT))
         .when(kind == "card", _with_check_digit(F.concat(F.substring("value", 1, 1), F.substr(scrambled, F.lit(3)))))
+        .when(kind == "bank_account", _as_iban(F.substring("value", 1, 2), F.substr(scrambled, F.lit(5))))
         .otherwise(scrambled)
     )
 
 
 def _draw_characters(extra: int) -> Column:
-    """A character of the same class for each of the value's, and `extra` digits."""
-    is_hexadecimal = F.col("value").rlike("^[0-9a-f]{16,}$")
+    """A character of the same class for each of the value's, and `extra` digits. Streets can be pronounced."""
+    is_hexadecimal = F.col("kind").isin("ipv6_address", "mac_address") | F.col("value").rlike("^[0-9a-f]{16,}$")
 
     def redraw(character: Column, place: Column) -> Column:
-        letters = _by_script(character, lambda script: F.lit(script.consonants + script.vowels))
+        def letters_of(script: Script) -> Column:
+            in_turn = F.when(place % 2 == 0, script.consonants).otherwise(script.vowels)
+            return F.when(F.col("kind") == "street_address", in_turn).otherwise(script.consonants + script.vowels)
+
+        letters = _by_script(character, letters_of)
         alphabet = F.when(character.rlike(r"\p{N}"), string.digits).when(is_hexadecimal, "abcdef").otherwise(letters)
         return _letter(alphabet, place)
 
@@ -150,6 +156,17 @@ def _with_check_digit(digits: Column) -> Column:
     return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _as_iban(country: Column, account: Column) -> Column:
+    """Joins the two with the check digits of ISO 13616, in which letters count from 10 to 35."""
+
+    def shifted(remainder: Column, character: Column) -> Column:
+        number = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), shifted)
+    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
+
+
 def _draw_name(script: Script, attempt: int) -> Column:
     def in_style(style: NameStyle) -> Column:
         if attempt < _DRAWS_FROM_LISTS:
@@ -172,8 +189,7 @@ def _in_format() -> Column:
         cased = F.when(old.rlike(r"\p{Lu}$"), F.upper(new)).otherwise(new)
         return F.concat_ws("", F.left(old, F.length(old) - 1), cased)
 
-    # A card's first digit is both part of its value and its prefix.
-    drawn = F.substr("surrogate", F.when(F.col("kind") == "card", 2).otherwise(1))
+    drawn = F.substr("surrogate", F.when(F.col("kind").isin(*CHECKED_KINDS), F.length("prefix") + 1).otherwise(1))
     characters = F.regexp_extract_all("body", F.lit(f"[^{ALPHANUMERIC}]*[{ALPHANUMERIC}]"), 0)
     respelled = F.array_join(F.zip_with(characters, F.split(drawn, ""), respell), "")
     trailing = F.regexp_extract("body", f"[^{ALPHANUMERIC}]*$", 0)
