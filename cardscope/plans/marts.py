@@ -17,7 +17,7 @@ from cardscope.functions.dates import dated_from, dated_in, month_key, month_of
 from cardscope.functions.labels import label_products
 from cardscope.functions.numbers import round_cents, rounded_ratio
 from cardscope.operators.filters import approved_purchases
-from cardscope.operators.grids import stacked
+from cardscope.operators.grids import add_up, stacked
 from cardscope.operators.history import CUSTOMER_KEY, new_customers
 from cardscope.operators.joins import align_counts
 from cardscope.operators.spend import COHORT_KEY, account_spend
@@ -43,6 +43,14 @@ def first_vs_repeat(
 
     Every proposal in the month in which its (customer, site) pair was first seen since
     `history_start` is a first one. Proposals without a customer or site are repeats.
+    """
+    return first_vs_repeat_of(proposal_cells(proposals, window, history_start))
+
+
+def proposal_cells(proposals: DataFrame, window: ReportWindow, history_start: date = HISTORY_START) -> DataFrame:
+    """All that the marts need of the proposals: `proposals`, `first_proposals` and `new_customers` per cohort.
+
+    A customer whose first instant holds several products is new under the smallest of them.
 
     The table is scanned once and reduced before the shuffle: a pair's past becomes one row, and
     its proposals in the window one row per month and product.
@@ -61,15 +69,26 @@ def first_vs_repeat(
             F.min(F.when(in_history, F.col("created_at"))).alias("first_at"),
         )
     )
-    first_month = month_of(F.min("first_at").over(Window.partitionBy(*CUSTOMER_KEY)))
+    per_customer, arrival = Window.partitionBy(*CUSTOMER_KEY), F.struct("first_at", "product_id")
+    first_month = month_of(F.min("first_at").over(per_customer))
+    first_arrival = F.min(F.when(not_null("first_at"), arrival)).over(per_customer)
     is_first = not_null(*CUSTOMER_KEY) & (F.col("month") == first_month)
-    cells = (
-        customer_cells.withColumn("first_proposals", F.when(is_first, F.col("proposals")))
+    firsts = {
+        "first_proposals": F.when(is_first, F.col("proposals")),
+        "new_customers": ((arrival == first_arrival) & dated_in("month", window)).cast("long"),
+    }
+    return (
+        customer_cells.withColumns(firsts)
         .where(not_null("month"))
         .groupBy(*COHORT_KEY)
-        .agg(total("proposals").alias("proposals"), total("first_proposals").alias("first_proposals"))
+        .agg(*(total(measure).alias(measure) for measure in ("proposals", *firsts)))
+        .withColumn("month", month_key("month"))
     )
-    return label_products(with_repeats(cells).withColumn("month", month_key("month")))
+
+
+def first_vs_repeat_of(cells: DataFrame) -> DataFrame:
+    """The `first_vs_repeat` mart from `proposal_cells`."""
+    return label_products(with_repeats(cells.drop("new_customers")))
 
 
 def with_repeats(cells: DataFrame) -> DataFrame:
@@ -133,6 +152,12 @@ def adoption_rate(
     return with_adoption(align_counts(issued_by(accounts, window, "site"), newcomers, SITE_KEY))
 
 
+def adoption_rate_of(cells: DataFrame, issuance: DataFrame) -> DataFrame:
+    """The `adoption_rate` mart from `proposal_cells` and the `monthly_issuance` mart."""
+    issued, newcomers = add_up(issuance, SITE_KEY, ["issued"]), add_up(cells, SITE_KEY, ["new_customers"])
+    return with_adoption(align_counts(issued, newcomers.where(F.col("new_customers") > 0), SITE_KEY))
+
+
 def with_adoption(counts: DataFrame) -> DataFrame:
     """Adds `adoption_pct` with two places; it is null without new customers."""
     return counts.withColumn("adoption_pct", rounded_ratio(F.col("issued") * 100, "new_customers"))
@@ -161,8 +186,12 @@ class Mart:
     settings: tuple[str, ...] = ()
 
     def build(self, portfolio: Portfolio, settings: MartSettings) -> DataFrame:
+        return self._apply(self.inputs(portfolio, settings), settings)
+
+    def inputs(self, portfolio: Portfolio, settings: MartSettings) -> dict[str, DataFrame]:
+        """The source tables, with only the columns and date partitions that the mart needs."""
         portfolio = portfolio.within(**dict.fromkeys(self.reads, self._dates_read(settings)))
-        return self._apply({name: portfolio.read(name, *columns) for name, columns in self.reads.items()}, settings)
+        return {name: portfolio.read(name, *columns) for name, columns in self.reads.items()}
 
     def empty(self, spark: SparkSession, settings: MartSettings) -> DataFrame:
         """No rows under the mart's schema, without touching a source."""

@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardscope.functions.numbers import with_doubles
 from cardscope.operators import grids
-from cardscope.operators.filters import DEFAULT_SLICE, Slice, slice_rows
+from cardscope.operators.filters import DEFAULT_SLICE, Slice, on_sites, slice_rows
 from cardscope.periods import DEFAULT_RUN_DATE, ReportWindow
 from cardscope.plans import reports, slices
-from cardscope.plans.marts import MARTS, MartSettings
+from cardscope.plans.marts import MARTS, MartSettings, adoption_rate_of, first_vs_repeat_of, proposal_cells
 from cardscope.sources.readers import Data, Portfolio
 from cardscope.storage.scratch import materialize, output_store
 
 EXAMPLE_SLICE = Slice(("MLA", "MLB"), "2023-05", "2023-11", "Full Brasil", "virtual")
 
 _TOTAL_MARTS = ("first_vs_repeat", "monthly_issuance", "monthly_volume")
-_KPI_MARTS = (*_TOTAL_MARTS, "adoption_rate")
 
 
 def _marts(spark: SparkSession, data: Data, run_date: date, chosen: Slice, *names: str) -> list[DataFrame]:
@@ -28,6 +27,20 @@ def _marts(spark: SparkSession, data: Data, run_date: date, chosen: Slice, *name
     return [MARTS[name].build(portfolio, settings) for name in names]
 
 
+def _kpi_marts(spark: SparkSession, data: Data, run_date: date, chosen: Slice | None = None) -> list[DataFrame]:
+    """The four marts behind the headline figures, for one slice or else for any.
+
+    Two of them need the whole proposal history. It is read once, into a small table that they share.
+    """
+    months = chosen or DEFAULT_SLICE
+    settings = MartSettings(months.narrow(ReportWindow.trailing(run_date)))
+    history = MARTS["first_vs_repeat"].inputs(Portfolio.of(spark, data), settings)["proposals"]
+    history = history.where(on_sites(chosen.sites)) if chosen else history
+    cells = materialize(proposal_cells(history, settings.window), "proposal-cells")
+    issuance, volume = _marts(spark, data, run_date, months, "monthly_issuance", "monthly_volume")
+    return [first_vs_repeat_of(cells), issuance, volume, adoption_rate_of(cells, issuance)]
+
+
 def kpi_totals(
     spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
 ) -> DataFrame:
@@ -48,7 +61,7 @@ def kpi_display(
     spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, chosen: Slice = DEFAULT_SLICE
 ) -> DataFrame:
     """The six headline figures as rows with compact labels."""
-    *marts, adoption = _marts(spark, data, run_date, chosen, *_KPI_MARTS)
+    *marts, adoption = _kpi_marts(spark, data, run_date, chosen)
     totals = reports.kpi_totals(*marts, chosen)
     return reports.kpi_display(totals, reports.mean_adoption(adoption, chosen))
 
@@ -131,7 +144,7 @@ def slice_by_card(
 
 def kpis_per_saved_slice(spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The six headline figures for every stored filter setting."""
-    cells = slices.kpi_cells(*_marts(spark, data, run_date, DEFAULT_SLICE, *_KPI_MARTS))
+    cells = slices.kpi_cells(*_kpi_marts(spark, data, run_date))
     saved = Portfolio.of(spark, data).read("report_slices")
     return with_doubles(slices.kpis_per_slice(cells, saved))
 
@@ -140,7 +153,7 @@ def kpis_all_filter_choices(
     spark: SparkSession, data: Data, run_date: date = DEFAULT_RUN_DATE, out_dir: str | None = None
 ) -> DataFrame:
     """Publishes a lookup table of the headline figures for every filter combination on offer."""
-    cells = slices.kpi_cells(*_marts(spark, data, run_date, DEFAULT_SLICE, *_KPI_MARTS))
+    cells = slices.kpi_cells(*_kpi_marts(spark, data, run_date, DEFAULT_SLICE))
     lookup = slices.kpis_for_all_choices(cells, ReportWindow.trailing(run_date))
     store = output_store(spark, out_dir, "kpi-lookup")
     return with_doubles(store.publish("kpi_lookup", lookup))

@@ -9,7 +9,7 @@ from cardscope import Portfolio, Source
 from cardscope.catalog import ready_made_queries
 from cardscope.operators import spend
 from cardscope.operators.membership import may_contain
-from cardscope.plans.marts import MARTS, MartSettings
+from cardscope.plans.marts import MARTS, MartSettings, adoption_rate_of, proposal_cells
 from cardscope.sources.schemas import EVENT_TIME
 from tests.support import WINDOW, assert_same_rows, plan_of, settings
 
@@ -49,6 +49,18 @@ def test_early_spend_reads_purchases_only_until_thirty_days_after_the_window(mar
     assert "LessThan(op_at,2024-03-31T00:00)" in mart_plan("early_spend")
 
 
+def test_adoption_from_shared_cells_equals_the_mart(spark, odd_dir):
+    tables, standard = Portfolio.in_folder(spark, odd_dir), MartSettings(WINDOW)
+    issuance, adoption = (MARTS[name].build(tables, standard) for name in ("monthly_issuance", "adoption_rate"))
+    assert_same_rows(adoption_rate_of(proposal_cells(tables.proposals, WINDOW), issuance), adoption)
+
+
+@pytest.mark.parametrize("name", ["kpi_display", "kpis_per_saved_slice"])
+def test_headline_figures_do_not_return_to_the_proposals_after_sharing_their_cells(spark, example_dir, name):
+    files = " ".join(QUERIES[name](spark, example_dir).inputFiles())
+    assert "proposal-cells" in files and "proposals.parquet" not in files
+
+
 def test_membership_filter_passes_all_members_and_few_others(spark):
     passed = spark.range(200_000).where(may_contain(spark.range(0, 200_000, 4), F.col("id"), expected_keys=50_000))
     members, others = passed.agg(F.count_if(F.col("id") % 4 == 0), F.count_if(F.col("id") % 4 > 0)).first()
