@@ -96,18 +96,23 @@ NAME_KINDS = ("female_name", "male_name", "family_name")
 # Their check digits depend on the prefix, which is therefore part of the value.
 CHECKED_KINDS = ("card", "bank_account")
 
-_FORMATTED = _any_of(entity.pattern for entity in FORMATS)
-_TITLE = _any_of(FEMALE_TITLES + MALE_TITLES + NEUTRAL_TITLES)
+# No format begins with a plain word of running text, so one test spares nearly all words the whole list.
+_PLAIN_WORD = r"\p{L}\p{Ll}*+[,.]? (?![=:])(?<!Bearer )"
+_FORMATTED = f"(?!{_PLAIN_WORD}){_any_of(entity.pattern for entity in FORMATS)}"
+_TITLES = FEMALE_TITLES + MALE_TITLES + NEUTRAL_TITLES
+_GIVEN_NAMES = FEMALE_NAMES + MALE_NAMES
+_TITLE = _any_of(_TITLES)
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+"
 _NAME = rf"(?!(?:{_TITLE}|{_STREET}){_END})(?:O'|Ma?c)?{_CAPITALISED}(?:-{_CAPITALISED})?{_END}"
 _PARTICLES = f"(?:{_any_of(PARTICLES)} ){{0,2}}"
 _NEXT_NAME = rf"(?: (?:\p{{Lu}}\. ?){{0,3}}{_PARTICLES}{_NAME})"
-_OPENER = rf"(?:{_TITLE}\.?|{_any_of(FEMALE_NAMES + MALE_NAMES)})"
+_OPENER = rf"(?:{_TITLE}\.?|{_any_of(_GIVEN_NAMES)})"
+_OPENING_LETTERS = "".join(sorted({word[0] for word in _TITLES + _GIVEN_NAMES}))
 # A person is a title or a known given name followed by one or two names, or whoever introduces
 # themselves. The lookaheads spare nearly all words the long lists.
 _PERSON = _any_of(
     [
-        rf"(?=\p{{L}}++\.? {_PARTICLES}\p{{Lu}}){_OPENER}{_NEXT_NAME}{{1,2}}",
+        rf"(?=[{_OPENING_LETTERS}]\p{{L}}++\.? {_PARTICLES}\p{{Lu}}){_OPENER}{_NEXT_NAME}{{1,2}}",
         rf"(?=\p{{Lu}})(?<=(?iu:{_any_of(INTRODUCTIONS)}) ){_NAME}{_NEXT_NAME}{{0,2}}",
     ]
 )
